@@ -1,0 +1,20 @@
+"""Setting rows beside the totals of their group."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+
+from chaincrew.sources.workspace import materialize
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add ``aggregates`` over each row's group, whose ``keys`` must not be null.
+
+    A window would do the same in one task per group. This join spreads a large group over many,
+    and computes ``rows`` only once.
+    """
+    rows = materialize(rows, "grouped")
+    totals = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return rows.join(totals, list(keys))
