@@ -1,9 +1,13 @@
 WITH new_plays AS (
     SELECT DISTINCT season, game_id, play_id, old_game_id, week, posteam, defteam,
         passer_player_id, passer_player_name,
-        nullif(pass, 'NaN') AS pass, nullif(rush, 'NaN') AS rush, nullif(epa, 'NaN') AS epa,
-        nullif(down, 'NaN') AS down, nullif(ydstogo, 'NaN') AS ydstogo,
-        nullif(series, 'NaN') AS series, nullif(series_success, 'NaN') AS series_success
+        if(isnan(pass), NULL, pass) AS pass,
+        if(isnan(rush), NULL, rush) AS rush,
+        if(isnan(epa), NULL, epa) AS epa,
+        if(isnan(down), NULL, down) AS down,
+        if(isnan(ydstogo), NULL, ydstogo) AS ydstogo,
+        if(isnan(series), NULL, series) AS series,
+        if(isnan(series_success), NULL, series_success) AS series_success
     FROM play_reloads JOIN good_downloads USING (download_id)
     WHERE is_newest
 ),
