@@ -2,12 +2,13 @@
 
 Four numbers describe any set of plays: ``n_plays``, ``n_success``, ``n_failure`` and ``epa_sum``.
 They add up across sets, so a job reduces the plays once, at the finest grain it needs, and derives
-every coarser figure from that small table. Each figure takes an optional condition that picks the
-rows of totals to combine.
+every coarser figure from that small table.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from chaincrew.functions.aggregates import ratio, sum_or_zero
 from chaincrew.functions.predicates import is_failure, is_success
 
 
-def of_plays(weight: Column | None = None) -> list[Column]:
+def epa_totals(weight: Column | None = None) -> list[Column]:
     """The aggregates that reduce plays to their totals, counting each play ``weight`` times."""
     weight = F.lit(1) if weight is None else weight
     return [
@@ -26,42 +27,40 @@ def of_plays(weight: Column | None = None) -> list[Column]:
     ]
 
 
-def n_plays(where: Column | None = None) -> Column:
-    return _add("n_plays", where)
-
-
-def n_success(where: Column | None = None) -> Column:
-    return _add("n_success", where)
-
-
-def n_failure(where: Column | None = None) -> Column:
-    return _add("n_failure", where)
-
-
-def n_with_epa(where: Column | None = None) -> Column:
-    return n_success(where) + n_failure(where)
-
-
-def mean_epa(where: Column | None = None) -> Column:
-    return ratio(_add("epa_sum", where), n_with_epa(where))
+class Totals:
+    """Aggregates that combine rows of totals: all rows of a group, or those that meet ``where``."""
 
+    def __init__(self, where: Column | None = None) -> None:
+        self._where = where
 
-def success_rate(where: Column | None = None) -> Column:
-    return ratio(n_success(where), n_with_epa(where))
+    @cached_property
+    def n_plays(self) -> Column:
+        return self._add("n_plays")
 
+    @cached_property
+    def n_success(self) -> Column:
+        return self._add("n_success")
 
-def chart_success_rate(where: Column | None = None) -> Column:
-    """The success rate as charts show it: null unless there is both a success and a failure."""
-    return F.when((n_success(where) > 0) & (n_failure(where) > 0), success_rate(where))
+    @cached_property
+    def n_failure(self) -> Column:
+        return self._add("n_failure")
 
+    @cached_property
+    def n_with_epa(self) -> Column:
+        return self.n_success + self.n_failure
 
-def usage_rate(used: Column, among: Column) -> Column:
-    """Plays with an EPA that meet ``used``, per play that meets ``among``.
+    @property
+    def mean_epa(self) -> Column:
+        return ratio(self._add("epa_sum"), self.n_with_epa)
 
-    Neither set need contain the other, so the rate can exceed 1.
-    """
-    return ratio(n_with_epa(used), n_plays(among))
+    @property
+    def success_rate(self) -> Column:
+        return ratio(self.n_success, self.n_with_epa)
 
+    @property
+    def chart_success_rate(self) -> Column:
+        """The success rate as charts show it: null unless there is both a success and a failure."""
+        return F.when(F.least(self.n_success, self.n_failure) > 0, self.success_rate)
 
-def _add(total: str, where: Column | None) -> Column:
-    return sum_or_zero(total if where is None else F.when(where, F.col(total)))
+    def _add(self, total: str) -> Column:
+        return sum_or_zero(total if self._where is None else F.when(self._where, F.col(total)))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaincrew.arguments import choose
+from chaincrew.operators.skew import measured, salted_join
 from chaincrew.sources.schemas import PARTICIPATION_KEY, PLAY_KEY, TAG_COLUMNS
 
 PLAY_AND_WEEK_KEY = [*PLAY_KEY, "week"]
@@ -22,7 +23,7 @@ PLAY_AND_WEEK_KEY = [*PLAY_KEY, "week"]
 def with_participation(plays: DataFrame, participation: DataFrame) -> DataFrame:
     """Each play with each of its participation rows, or alone with ``matched`` false."""
     side = _prefix_shared(participation, "participation", plays, PARTICIPATION_KEY)
-    joined = plays.join(side.withColumn("matched", F.lit(True)), PARTICIPATION_KEY, "left")
+    joined = salted_join(plays, side.withColumn("matched", F.lit(True)), PARTICIPATION_KEY, "left")
     return joined.withColumn("matched", F.col("matched").isNotNull())
 
 
@@ -36,33 +37,24 @@ def with_charting(
         .when(F.col("in_plays").isNull(), "charting")
         .otherwise("both")
     )
-    return (
-        plays.withColumn("in_plays", F.lit(True))
-        .join(side, list(key), "full")
-        .withColumn("found_in", found_in)
-        .drop("in_plays", "in_charting")
-    )
+    joined = salted_join(plays.withColumn("in_plays", F.lit(True)), side, key, "full")
+    return joined.withColumn("found_in", found_in).drop("in_plays", "in_charting")
 
 
 def repeated_participation(participation: DataFrame) -> DataFrame:
-    """The keys that have more than one participation row, with their ``n_rows``.
-
-    They are usually a sliver of the table. The rebalance ends a stage here, so that Spark measures
-    them and either broadcasts them or shuffles them with skewed partitions split.
-    """
+    """The keys with more than one participation row, usually a sliver, with their ``n_rows``."""
     return (
         participation.dropna(subset=PARTICIPATION_KEY)
         .groupBy(*PARTICIPATION_KEY)
         .agg(F.count("*").alias("n_rows"))
         .where(F.col("n_rows") > 1)
-        .hint("rebalance")
     )
 
 
 def weighted_by_participation(plays: DataFrame, participation: DataFrame) -> DataFrame:
     """Plays whose ``weight`` is the number of rows that `with_participation` makes of them."""
     return (
-        plays.join(repeated_participation(participation), PARTICIPATION_KEY, "left")
+        plays.join(measured(repeated_participation(participation)), PARTICIPATION_KEY, "left")
         .withColumn("weight", F.coalesce("n_rows", F.lit(1)))
         .drop("n_rows")
     )

@@ -36,6 +36,7 @@ class OrderedGroups:
     blocks: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
+    has_few_cuts: bool = False
 
     @classmethod
     def by_range(
@@ -47,7 +48,7 @@ class OrderedGroups:
         and every retry of one, must see the same cuts.
         """
         blocks = rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
-        return cls(materialize(blocks, "ordered"), keys, order)
+        return cls(materialize(blocks, "ordered"), keys, order, has_few_cuts=True)
 
     @classmethod
     def by_play_id(
@@ -107,6 +108,7 @@ class OrderedGroups:
         """Add the ``in_block`` columns, each raised by its amount's sum over earlier blocks.
 
         Only a group that straddles a cut carries anything in, so there is one such row per cut.
+        Ranges have fewer cuts than shuffle partitions, which makes these rows safe to broadcast.
         """
         earlier = Window.partitionBy(*self.keys).orderBy(BLOCK)
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
@@ -124,7 +126,7 @@ class OrderedGroups:
         )
         blocks = (
             self.blocks.withColumns({**in_block, "_block_key": block_key})
-            .join(carried_in, "_block_key", "left")
+            .join(F.broadcast(carried_in) if self.has_few_cuts else carried_in, "_block_key", "left")
             .withColumns({name: F.col(name) + F.zeroifnull(f"_in.{name}") for name in amounts})
             .drop(*carried_in.columns)
         )

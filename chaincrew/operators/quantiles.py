@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaincrew.operators.ordered import OrderedGroups
+from chaincrew.operators.skew import measured
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class SortedValues:
         sizes = self.counts.groupBy(*groups).agg(F.sum("count").alias("_size"))
         return (
             self.ordered.running_sums(_end=F.col("count"))
-            .rows.join(sizes, groups)
+            .rows.join(measured(sizes), groups)
             .groupBy(*groups)
             .agg(*(figure.alias(name) for name, figure in figures.items()))
         )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chaincrew.functions.documents import parse_document, without_bare_nan
 from chaincrew.operators.dedupe import latest_per_key
 from chaincrew.operators.ordered import OrderedGroups, previous
+from chaincrew.operators.skew import measured
 from chaincrew.sources import site
 from chaincrew.sources.inputs import read_table
 from chaincrew.sources.schemas import CHART_FILES
@@ -55,7 +56,7 @@ def current_chart_documents(
     age = F.struct(*OLDEST_FIRST)
     unreadable = index.where(F.col("n_records").isNull()).select(*DOCUMENT_KEY, age.alias("bad"))
     chosen = (
-        unreadable.join(newest, DOCUMENT_KEY)
+        unreadable.join(measured(newest), DOCUMENT_KEY)
         .where(F.col("bad") > age)
         .unionByName(newest, allowMissingColumns=True)
         .groupBy(*DOCUMENT_KEY, "file_id", "written_at", "n_records")

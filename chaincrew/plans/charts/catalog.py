@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from chaincrew.arguments import at_least_one, choose
 from chaincrew.functions import predicates
-from chaincrew.functions.totals import chart_success_rate, mean_epa, usage_rate
+from chaincrew.functions.aggregates import ratio
+from chaincrew.functions.totals import Totals
 from chaincrew.operators.sides import DEFENSE, OFFENSE, is_side
 from chaincrew.plans.charts.inputs import ChartInputs
 from chaincrew.plans.charts.summaries import ShortSeriesTotals, design_totals, play_totals
@@ -64,14 +65,14 @@ Chart = TeamChart | PasserChart
 
 def epa() -> TeamChart:
     """EPA per play on offense against EPA per play allowed."""
-    return TeamChart("epa", x=mean_epa(is_side(OFFENSE)), y=mean_epa(is_side(DEFENSE)))
+    offense, defense = Totals(is_side(OFFENSE)), Totals(is_side(DEFENSE))
+    return TeamChart("epa", x=offense.mean_epa, y=defense.mean_epa)
 
 
 def success() -> TeamChart:
     """Success rate on offense against success rate allowed."""
-    return TeamChart(
-        "succ", x=chart_success_rate(is_side(OFFENSE)), y=chart_success_rate(is_side(DEFENSE))
-    )
+    offense, defense = Totals(is_side(OFFENSE)), Totals(is_side(DEFENSE))
+    return TeamChart("succ", x=offense.chart_success_rate, y=defense.chart_success_rate)
 
 
 def success_and_epa(side: str) -> TeamChart:
@@ -88,8 +89,8 @@ def dropback_and_rush(side: str) -> TeamChart:
     """EPA per dropback against EPA per rush. A play with both flags counts in both."""
     return TeamChart(
         _name(side, "dropback_rush"),
-        x=mean_epa(is_side(side) & predicates.is_dropback()),
-        y=mean_epa(is_side(side) & predicates.is_rush()),
+        x=Totals(is_side(side) & predicates.is_dropback()).mean_epa,
+        y=Totals(is_side(side) & predicates.is_rush()).mean_epa,
         splits=PLAY_FLAGS,
     )
 
@@ -106,28 +107,33 @@ def short_yardage(side: str, max_yards: int = predicates.SHORT_YARDS) -> TeamCha
     label = "short" if max_yards == predicates.SHORT_YARDS else f"short_{max_yards}"
     return TeamChart(
         _name(side, label),
-        x=mean_epa(is_side(side)),
+        x=Totals(is_side(side)).mean_epa,
         y=F.avg(F.when(is_side(side), F.col("series_success"))),
         summary=ShortSeriesTotals(max_yards),
     )
 
 
 def play_design(side: str, tag: str) -> TeamChart:
-    """EPA and success rate of the plays with a design tag, sized by how often it is used."""
+    """EPA and success rate of the plays with a design tag, sized by how often it is used.
+
+    Usage is tagged plays with an EPA, kicks included, per scrimmage play. It can exceed 1.
+    """
     column = choose("tag", tag, DESIGN_TAGS)
-    tagged = is_side(side) & predicates.has_tag(tag)
+    tagged = Totals(is_side(side) & predicates.has_tag(tag))
+    scrimmage = Totals(is_side(side) & predicates.is_scrimmage())
     return TeamChart(
         _name(side, tag),
-        x=mean_epa(tagged),
-        y=chart_success_rate(tagged),
-        r=usage_rate(tagged, among=is_side(side) & predicates.is_scrimmage()),
+        x=tagged.mean_epa,
+        y=tagged.chart_success_rate,
+        r=ratio(tagged.n_with_epa, scrimmage.n_plays),
         splits=(*PLAY_FLAGS, column),
         summary=design_totals,
     )
 
 
 def _efficiency(name: str, plays: Column, splits: tuple[str, ...] = ()) -> TeamChart:
-    return TeamChart(name, x=mean_epa(plays), y=chart_success_rate(plays), splits=splits)
+    totals = Totals(plays)
+    return TeamChart(name, x=totals.mean_epa, y=totals.chart_success_rate, splits=splits)
 
 
 def _name(side: str, label: str) -> str:

@@ -6,19 +6,22 @@ Every job writes to ``out_dir``, replacing the files of its own charts and no ot
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaincrew.arguments import choose
+from chaincrew.concurrency import run_together
 from chaincrew.functions.aggregates import ratio
 from chaincrew.functions.documents import bubble_record, parse_document, record_json, scatter_record
 from chaincrew.functions.predicates import PLAY_TYPE_FLAGS
 from chaincrew.plans.charts import catalog
 from chaincrew.plans.charts.inputs import ChartInputs
-from chaincrew.plans.charts.records import chart_records
+from chaincrew.plans.charts.records import chart_records, stacked
 from chaincrew.sources import site
 from chaincrew.sources.workspace import materialize, new_folder
 
@@ -44,14 +47,25 @@ def publish(
     inputs: ChartInputs, charts: Sequence[catalog.Chart], out_dir: str | None = None
 ) -> Publication:
     """Compute ``charts`` and write a file for each of them and each season that has plays."""
-    site_dir = out_dir or new_folder(inputs.plays.sparkSession, "charts")
-    records = materialize(chart_records(inputs, charts), "chart-records")
-    documents = (
-        inputs.plays.select("season")
-        .distinct()
-        .withColumn("chart", F.explode(F.lit([chart.name for chart in charts])))
+    spark = inputs.plays.sparkSession
+    site_dir = out_dir or new_folder(spark, "charts")
+
+    def compute(family: Sequence[catalog.Chart]) -> DataFrame:
+        return materialize(chart_records(inputs, family), "chart-records")
+
+    def seasons_played() -> list[int]:
+        return sorted(row.season for row in inputs.plays.select("season").distinct().collect())
+
+    # Scatter charts, team bubbles and the passer chart share no work, so they run side by side.
+    families = defaultdict(list)
+    for chart in charts:
+        families[type(chart), chart.shape].append(chart)
+    seasons, *computed = run_together(
+        spark, seasons_played, *(partial(compute, family) for family in families.values())
     )
-    seasons = site.publish_records(_with_json(records, charts), documents, site_dir)
+    records = stacked(computed)
+    names = [chart.name for chart in charts]
+    site.publish_records(_with_json(records, charts), seasons, names, site_dir)
     return Publication(site_dir, seasons, charts, records)
 
 

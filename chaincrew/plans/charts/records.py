@@ -9,8 +9,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaincrew.functions import totals
 from chaincrew.functions.predicates import has_tag, is_dropback
+from chaincrew.functions.totals import Totals
 from chaincrew.operators.joins import with_team
 from chaincrew.operators.ordered import OrderedGroups
 from chaincrew.plans.charts.catalog import BUBBLE, SCATTER, Chart, PasserChart, TeamChart
@@ -42,7 +42,11 @@ def chart_records(inputs: ChartInputs, charts: Sequence[Chart]) -> DataFrame:
         else:
             team_charts[chart.summary, chart.shape].append(chart)
     parts += [_team_records(inputs, alike) for alike in team_charts.values()]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stacked(parts)
+
+
+def stacked(records: Sequence[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), records)
 
 
 def _team_records(inputs: ChartInputs, charts: Sequence[TeamChart]) -> DataFrame:
@@ -76,16 +80,16 @@ def _passer_records(inputs: ChartInputs, chart: PasserChart) -> DataFrame:
 
     Nobody is left out for missing values: a passer without play-action has no team, x or colors.
     """
-    play_action = has_tag("play_action")
+    play_action = Totals(has_tag("play_action"))
     per_team = (
         passer_totals(inputs)
         .groupBy(*PASSER_KEY, "team")
         .agg(
-            totals.n_plays(is_dropback()).alias("dropbacks"),
-            totals.n_plays(play_action).alias("n_plays"),
-            totals.n_success(play_action).alias("n_success"),
-            totals.n_failure(play_action).alias("n_failure"),
-            totals.mean_epa(play_action).alias("x"),
+            Totals(is_dropback()).n_plays.alias("dropbacks"),
+            play_action.n_plays.alias("n_plays"),
+            play_action.n_success.alias("n_success"),
+            play_action.n_failure.alias("n_failure"),
+            play_action.mean_epa.alias("x"),
         )
     )
     gets_bubble = F.col("team").isNotNull() & (F.col("n_plays") > 0)
@@ -93,7 +97,7 @@ def _passer_records(inputs: ChartInputs, chart: PasserChart) -> DataFrame:
         per_team.groupBy(*PASSER_KEY)
         .agg(
             F.collect_list(F.when(gets_bubble, F.struct("team", "x"))).alias("teams"),
-            totals.chart_success_rate().alias("y"),
+            Totals().chart_success_rate.alias("y"),
             F.sum("dropbacks").cast("double").alias("r"),
         )
         .where(F.col("r") > chart.more_dropbacks_than)

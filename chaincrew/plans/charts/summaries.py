@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaincrew.functions import totals
 from chaincrew.functions.aggregates import on_first_play
 from chaincrew.functions.predicates import is_scrimmage, is_short_yardage
+from chaincrew.functions.totals import epa_totals
 from chaincrew.operators.joins import (
     PLAY_AND_WEEK_KEY,
     weighted_by_charting,
@@ -55,7 +55,7 @@ class ShortSeriesTotals:
             by_side(weighted_by_participation(plays, inputs.participation))
             .groupBy("season", "side", "team", "game_id", "series", *splits)
             .agg(
-                *totals.of_plays(F.col("weight")),
+                *epa_totals(F.col("weight")),
                 on_first_play("series_success").alias("series_success"),
             )
         )
@@ -73,10 +73,10 @@ def passer_totals(inputs: ChartInputs) -> DataFrame:
             plays.dropna(subset=PASSER_KEY), inputs.charting, ["play_action"], PLAY_AND_WEEK_KEY
         )
         .groupBy(*PASSER_KEY, "team", "pass", "is_play_action")
-        .agg(*totals.of_plays(F.col("weight")))
+        .agg(*epa_totals(F.col("weight")))
     )
 
 
 def _team_totals(weighted_plays: DataFrame, splits: Sequence[str]) -> DataFrame:
     pairings = weighted_plays.groupBy("season", "posteam", "defteam", *splits)
-    return by_side(pairings.agg(*totals.of_plays(F.col("weight"))))
+    return by_side(pairings.agg(*epa_totals(F.col("weight"))))

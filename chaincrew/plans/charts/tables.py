@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaincrew.functions import predicates, totals
+from chaincrew.functions import predicates
 from chaincrew.functions.aggregates import on_first_play
+from chaincrew.functions.totals import Totals
 from chaincrew.operators.dedupe import distinct_plays
 from chaincrew.operators.joins import with_team
 from chaincrew.operators.sides import DEFENSE, OFFENSE, for_side, is_side
@@ -25,7 +26,7 @@ def team_epa(spark: SparkSession, data_dir: str, side: str | None = None) -> Dat
     return (
         _on_side(play_totals(ChartInputs.from_folder(spark, data_dir)), side)
         .groupBy("season", "side", "team")
-        .agg(totals.mean_epa().alias("epa"))
+        .agg(Totals().mean_epa.alias("epa"))
     )
 
 
@@ -38,9 +39,9 @@ def team_success(spark: SparkSession, data_dir: str, side: str | None = None) ->
         _on_side(play_totals(ChartInputs.from_folder(spark, data_dir)), side)
         .groupBy("season", "side", "team")
         .agg(
-            F.nullifzero(totals.n_success()).alias("positive_plays"),
-            F.nullifzero(totals.n_failure()).alias("negative_plays"),
-            totals.chart_success_rate().alias("success_rate"),
+            F.nullifzero(Totals().n_success).alias("positive_plays"),
+            F.nullifzero(Totals().n_failure).alias("negative_plays"),
+            Totals().chart_success_rate.alias("success_rate"),
         )
         .dropna(how="all", subset=["positive_plays", "negative_plays"])
     )
@@ -62,9 +63,9 @@ def pooled_seasons_report(
         .groupBy("side", "team")
         .agg(
             F.count_distinct("season").alias("n_seasons"),
-            totals.n_plays().alias("n_plays"),
-            totals.mean_epa().alias("epa"),
-            totals.chart_success_rate().alias("success_rate"),
+            Totals().n_plays.alias("n_plays"),
+            Totals().mean_epa.alias("epa"),
+            Totals().chart_success_rate.alias("success_rate"),
         )
     )
 
@@ -115,12 +116,12 @@ def chart_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _data_gap(tag: str) -> Column:
     """The first thing that a team's plays lack for the tag's chart; null if they lack nothing."""
-    tagged = predicates.has_tag(tag)
+    tagged = Totals(predicates.has_tag(tag))
     return (
-        F.when(totals.n_with_epa(tagged) == 0, "no_tagged_epa")
-        .when(totals.n_success(tagged) == 0, "no_success")
-        .when(totals.n_failure(tagged) == 0, "no_failure")
-        .when(totals.n_plays(predicates.is_scrimmage()) == 0, "no_scrimmage")
+        F.when(tagged.n_with_epa == 0, "no_tagged_epa")
+        .when(tagged.n_success == 0, "no_success")
+        .when(tagged.n_failure == 0, "no_failure")
+        .when(Totals(predicates.is_scrimmage()).n_plays == 0, "no_scrimmage")
     )
 
 

@@ -36,7 +36,7 @@ def merge_charting(
 def merge_delivery(delivery: DataFrame, out_dir: str) -> None:
     """Merge one pull of charting rows into the tables in ``out_dir``.
 
-    Every look is kept in a ledger, from which the delivered plays are worked out anew. Order and
+    Every look is kept in a ledger, from which the delivered games are worked out anew. Order and
     repetition of deliveries therefore do not matter. Rows that name no play go to quarantine.
     """
     extent = Extent.of(delivery)
@@ -49,8 +49,9 @@ def merge_delivery(delivery: DataFrame, out_dir: str) -> None:
         lambda: looks.add(keyed, extent),
         lambda: quarantine.add(delivery.where(~has_key), extent),
     )
-    of_delivered_plays = looks.within(extent).join(keyed, PLAY_KEY, "left_semi")
-    _latest_table(delivery, out_dir).upsert(_latest(of_delivered_plays), PLAY_KEY, extent.seasons)
+    latest = _latest_table(delivery, out_dir)
+    of_other_games = latest.read().where(extent.has_season() & ~extent.has_game())
+    latest.replace_partitions(of_other_games.unionByName(_latest(looks.within(extent))))
 
 
 def _latest(looks: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaincrew.functions import totals
 from chaincrew.functions.predicates import is_scrimmage
+from chaincrew.functions.totals import epa_totals
 from chaincrew.operators.dedupe import distinct_plays
 from chaincrew.operators.sides import by_side
 from chaincrew.sources.inputs import read_table
@@ -44,7 +44,7 @@ def team_week_totals(plays: DataFrame) -> DataFrame:
     return (
         by_side(distinct_plays(plays, is_scrimmage()))
         .groupBy(*WEEK_KEY, "side", "team")
-        .agg(*totals.of_plays())
+        .agg(*epa_totals())
     )
 
 

@@ -15,7 +15,7 @@ from chaincrew.functions import predicates
 from chaincrew.functions.aggregates import on_first_play, share
 from chaincrew.functions.predicates import all_known, holds
 from chaincrew.operators.dedupe import distinct_plays
-from chaincrew.operators.group_totals import with_group_totals
+from chaincrew.operators.skew import with_group_totals
 from chaincrew.plans.models.predictions import (
     FIELD_GOAL_POINTS,
     SITUATION,

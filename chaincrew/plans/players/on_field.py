@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from chaincrew.functions.aggregates import ratio, share, success_share
 from chaincrew.functions.predicates import all_known, is_dropback, is_rated, is_scrimmage
 from chaincrew.operators.dedupe import distinct_plays
-from chaincrew.operators.group_totals import with_group_totals
+from chaincrew.operators.skew import with_group_totals
 from chaincrew.operators.lineups import LINEUP_SIZE, with_players
+from chaincrew.operators.ordered import play_id_block
 from chaincrew.operators.partners import top_partners
 from chaincrew.operators.sides import DEFENSE, OFFENSE, by_side, for_side
 from chaincrew.sources.inputs import read_table
@@ -22,6 +23,8 @@ def player_snap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's snaps in every game, and their share of the team's plays that list players."""
     unit = ["game_id", "side", "team"]
     plays = _plays_with_players(spark, data_dir, is_scrimmage(), OFFENSE, DEFENSE)
+    # With a game's plays together, its 22 rows per play are counted before they are shuffled.
+    plays = plays.repartition("game_id", play_id_block())
     return _player_and_unit_totals(plays, unit, snaps=F.count("*")).select(
         *unit, "player_id", "snaps", (F.col("snaps") / F.col("unit_snaps")).alias("snap_share")
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chaincrew.functions import totals
 from chaincrew.functions.aggregates import most_frequent, ratio, share, sum_or_zero
 from chaincrew.functions.predicates import (
     all_known,
@@ -16,8 +15,9 @@ from chaincrew.functions.predicates import (
     is_set,
     is_success,
 )
+from chaincrew.functions.totals import Totals, epa_totals
 from chaincrew.operators.dedupe import distinct_plays
-from chaincrew.operators.group_totals import with_group_totals
+from chaincrew.operators.skew import with_group_totals
 from chaincrew.operators.neighbors import nearest_neighbors
 from chaincrew.operators.ordered import OrderedGroups, play_id_block, previous
 from chaincrew.plans.charts.catalog import QUALIFYING_DROPBACKS
@@ -46,14 +46,14 @@ def passer_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     qualified = (
         _dropbacks(spark, data_dir)
         .groupBy("season", PASSER, "passer_player_name")
-        .agg(*totals.of_plays(), *(count.alias(name) for name, count in counts.items()))
+        .agg(*epa_totals(), *(count.alias(name) for name, count in counts.items()))
         .groupBy("season", PASSER)
         .agg(
             most_frequent("passer_player_name", "n_plays").alias("name"),
-            totals.n_plays().alias("dropbacks"),
+            Totals().n_plays.alias("dropbacks"),
             *(F.sum(name).alias(name) for name in counts),
-            totals.mean_epa().alias("epa"),
-            totals.success_rate().alias("success_rate"),
+            Totals().mean_epa.alias("epa"),
+            Totals().success_rate.alias("success_rate"),
         )
         .where(F.col("dropbacks") > QUALIFYING_DROPBACKS)
     )
@@ -94,8 +94,8 @@ def passer_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by("game_id", when).alias("first_game_id"),
         F.max_by("game_id", when).alias("last_game_id"),
         F.count_distinct("game_id").alias("n_games"),
-        totals.n_plays().alias("dropbacks"),
-        totals.mean_epa().alias("epa"),
+        Totals().n_plays.alias("dropbacks"),
+        Totals().mean_epa.alias("epa"),
     )
 
 
@@ -143,17 +143,17 @@ def receiver_target_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumnRenamed("posteam", "team")
         .groupBy(*receiver, PASSER)
         .agg(
-            *totals.of_plays(),
+            *epa_totals(),
             F.count_if(is_set("complete_pass")).alias("catches"),
             F.sum("air_yards").alias("air_yards"),
             F.count("air_yards").alias("n_measured"),
         )
         .groupBy(*receiver)
         .agg(
-            totals.n_plays().alias("targets"),
+            Totals().n_plays.alias("targets"),
             F.sum("catches").alias("catches"),
             ratio(F.sum("air_yards"), F.sum("n_measured")).alias("mean_air_yards"),
-            totals.mean_epa().alias("epa"),
+            Totals().mean_epa.alias("epa"),
             most_frequent(PASSER, "n_plays").alias("main_passer_id"),
         )
     )
@@ -183,6 +183,6 @@ def _runs_within_games(dropbacks: DataFrame) -> DataFrame:
         dropbacks.withColumns({"team": F.col("posteam"), "block": play_id_block()})
         .withColumn("run", number_in_game - number_for_team)
         .groupBy(*game, "team", "run")
-        .agg(F.min("play_id").alias("play_id"), *totals.of_plays())
+        .agg(F.min("play_id").alias("play_id"), *epa_totals())
         .drop("block", "run")
     )

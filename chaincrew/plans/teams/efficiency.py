@@ -7,8 +7,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chaincrew.functions import predicates, totals
+from chaincrew.functions import predicates
 from chaincrew.functions.aggregates import ratio, share, success_share, sum_over_others
+from chaincrew.functions.totals import Totals, epa_totals
 from chaincrew.operators.dedupe import distinct_plays
 from chaincrew.operators.joins import with_team
 from chaincrew.operators.sides import DEFENSE, OFFENSE, by_side, is_side
@@ -29,7 +30,7 @@ def efficiency_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         _rated_sides(spark, data_dir)
         .withColumns({"kind": predicates.play_kind(), "distance": predicates.distance_band()})
         .groupBy("season", "side", *CUBE_DIMENSIONS)
-        .agg(*totals.of_plays())
+        .agg(*epa_totals())
     )
     subsets = [
         ["season", "side", *subset]
@@ -41,9 +42,9 @@ def efficiency_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         cells.groupingSets(subsets, "season", "side", *CUBE_DIMENSIONS)
         .agg(
             F.when(names == "", "none").otherwise(names).alias("grouped_by"),
-            totals.n_plays().alias("n_plays"),
-            totals.mean_epa().alias("epa"),
-            totals.success_rate().alias("success_rate"),
+            Totals().n_plays.alias("n_plays"),
+            Totals().mean_epa.alias("epa"),
+            Totals().success_rate.alias("success_rate"),
         )
         .select("season", "side", "grouped_by", *CUBE_DIMENSIONS, "n_plays", "epa", "success_rate")
     )
@@ -62,7 +63,7 @@ def weekly_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         _rated_sides(spark, data_dir)
         .groupBy("season", "side", "team", "week")
-        .agg(*totals.of_plays())
+        .agg(*epa_totals())
         .select(
             *("season", "side", "team", "week", "n_plays"),
             ratio("epa_sum", "n_plays").alias("epa"),
@@ -103,20 +104,20 @@ def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     pairings = (
         _rated_sides(spark, data_dir, F.col("posteam") != F.col("defteam"))
         .groupBy("season", "side", "team", "opponent")
-        .agg(*totals.of_plays())
+        .agg(*epa_totals())
     )
     same_opponent = Window.partitionBy("season", "side", "opponent").orderBy("team")
     benchmark = ratio(
         sum_over_others("epa_sum", same_opponent), sum_over_others("n_plays", same_opponent)
     )
-    benchmarked_plays = totals.n_plays(F.col("benchmark").isNotNull())
+    benchmarked_plays = Totals(F.col("benchmark").isNotNull()).n_plays
     return (
         pairings.withColumn("benchmark", benchmark)
         .groupBy("season", "side", "team")
         .agg(
-            totals.n_plays().alias("n_plays"),
+            Totals().n_plays.alias("n_plays"),
             F.count("*").alias("n_opponents"),
-            totals.mean_epa().alias("epa"),
+            Totals().mean_epa.alias("epa"),
             ratio(F.sum(F.col("benchmark") * F.col("n_plays")), benchmarked_plays).alias(
                 "opponent_epa"
             ),

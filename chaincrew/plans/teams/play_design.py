@@ -8,9 +8,9 @@ from operator import add, mul
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chaincrew.functions import totals
 from chaincrew.functions.aggregates import ratio, share
 from chaincrew.functions.predicates import all_known, has_tag, is_dropback, is_rated, is_set
+from chaincrew.functions.totals import Totals, epa_totals
 from chaincrew.operators.dedupe import distinct_plays
 from chaincrew.operators.joins import with_tags
 from chaincrew.sources.inputs import read_table
@@ -58,13 +58,13 @@ def tag_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     exact_sets = (
         _charted_plays(spark, data_dir, is_rated())
         .groupBy("season", tag_set.alias("held"))
-        .agg(*totals.of_plays())
+        .agg(*epa_totals())
     )
     subsets = (
         exact_sets.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(ALL_TAGS))))
         .where(F.col("held").bitwiseAND(F.col("subset")) == F.col("subset"))
         .groupBy("season", "subset")
-        .agg(totals.n_plays().alias("n_plays"), totals.mean_epa().alias("epa"))
+        .agg(Totals().n_plays.alias("n_plays"), Totals().mean_epa.alias("epa"))
     )
 
     def plays_holding(subset: int) -> Column:

@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Where every partition of a join's smaller side is this small, a hash join saves two sorts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Sketches for a few hundred teams and passers fit in memory; by default Spark sorts beyond 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Recording the Python call site of every expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -34,6 +34,8 @@ class Extent:
     def has_game(self) -> Column:
         """Rows without a game id are in every extent."""
         game = F.col("game_id")
+        if self.first_game is None:
+            return game.isNull()
         return game.between(self.first_game, self.last_game) | game.isNull()
 
 

@@ -27,8 +27,10 @@ def chart_path(site_dir: str, season: int, chart: str) -> str:
     return f"{site_dir}/{season}/{folder}/{chart}.json"
 
 
-def publish_records(records: DataFrame, documents: DataFrame, site_dir: str) -> list[int]:
-    """Publish a JSON array for each (season, chart) row of ``documents``; return the seasons.
+def publish_records(
+    records: DataFrame, seasons: Sequence[int], charts: Sequence[str], site_dir: str
+) -> None:
+    """Publish a JSON array for each of the seasons and charts.
 
     ``records`` has season, chart, a position counted from 1 and the JSON text ``record``. A chart
     without records becomes an empty array. Each record is a line of its own, so a document streams
@@ -42,14 +44,18 @@ def publish_records(records: DataFrame, documents: DataFrame, site_dir: str) ->
         F.concat(F.when(position > 1, ",").otherwise(" "), "record").alias("line"),
     )
     brackets = F.create_map(F.lit(float("-inf")), F.lit("["), F.lit(float("inf")), F.lit("]"))
-    frames = documents.select("season", "chart", F.explode(brackets).alias("place", "line"))
-    return _publish_lines(entries.unionByName(frames), site_dir)
+    frames = (
+        records.sparkSession.range(1, numPartitions=1)
+        .select(F.explode(F.lit(list(seasons)).cast("array<int>")).alias("season"))
+        .withColumn("chart", F.explode(F.lit(list(charts))))
+        .select("season", "chart", F.explode(brackets).alias("place", "line"))
+    )
+    _publish_lines(entries.unionByName(frames), site_dir)
 
 
-def publish_bodies(documents: DataFrame, site_dir: str) -> list[int]:
-    """Publish finished documents, given as season, chart and body; return the seasons."""
-    lines = documents.withColumns({"place": F.lit(0), "line": F.col("body")})
-    return _publish_lines(lines, site_dir)
+def publish_bodies(documents: DataFrame, site_dir: str) -> None:
+    """Publish finished documents, given as season, chart and body."""
+    _publish_lines(documents.withColumns({"place": F.lit(0), "line": F.col("body")}), site_dir)
 
 
 def read_documents(
@@ -75,10 +81,9 @@ def _relative_path() -> Column:
     return F.format_string("%d/%s/%s.json", "season", folder, F.url_encode("chart"))
 
 
-def _publish_lines(lines: DataFrame, site_dir: str) -> list[int]:
+def _publish_lines(lines: DataFrame, site_dir: str) -> None:
     """Executors write the files to a hidden folder; each is then renamed to its public name."""
     file_system = FileSystem(lines.sparkSession, site_dir)
-    seasons = set()
     with file_system.staging_folder(site_dir) as staging:
         (
             lines.select(_relative_path().alias("target"), "place", "line")
@@ -93,5 +98,3 @@ def _publish_lines(lines: DataFrame, site_dir: str) -> list[int]:
             (finished_file,) = file_system.children(folder)
             target = unquote(folder.rpartition("/target=")[2])
             file_system.move_into_place(finished_file, f"{site_dir}/{target}")
-            seasons.add(int(target.partition("/")[0]))
-    return sorted(seasons)

@@ -76,28 +76,22 @@ class StoredTable:
             for partition in covered - {tuple(key) for key in written.get["keys"]}:
                 self._clear(partition)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], seasons: Sequence[int]) -> None:
-        """Put ``rows`` in the place of all stored rows with the same key.
-
-        Only ``seasons`` are rewritten; they must include those of the new and the replaced rows.
-        """
-        if not seasons:
-            return
-        stored = self.read().where(F.col("season").isin(list(seasons)))
-        untouched = stored.join(rows, list(key), "left_anti")
-        self.replace_partitions(untouched.unionByName(rows), [(season,) for season in seasons])
-
     def merge(
         self, incoming: DataFrame, key: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Upsert what ``resolve`` makes of the incoming rows and the stored rows of their keys."""
+        """Replace the rows of every incoming key, rewriting only the seasons that hold such rows.
+
+        ``resolve`` receives the incoming rows together with the stored rows of the same keys, and
+        returns the rows to keep for those keys. A key may move from one season to another.
+        """
+        key = list(key)
         stored, keys = self.read(), incoming.select(*key).distinct()
-        involved = incoming.select("season")
-        if "season" not in key:
-            involved = involved.union(stored.join(keys, list(key), "left_semi").select("season"))
-        seasons = [row.season for row in involved.distinct().collect()]
-        matched = stored.where(F.col("season").isin(seasons)).join(keys, list(key), "left_semi")
-        self.upsert(resolve(matched.unionByName(incoming, allowMissingColumns=True)), key, seasons)
+        held_in = stored.join(keys, key, "left_semi").select("season")
+        seasons = held_in.union(incoming.select("season")).distinct().collect()
+        stored = stored.where(F.col("season").isin([row.season for row in seasons]))
+        matched, untouched = (stored.join(keys, key, how) for how in ("left_semi", "left_anti"))
+        resolved = resolve(matched.unionByName(incoming, allowMissingColumns=True))
+        self.replace_partitions(untouched.unionByName(resolved), covering=seasons)
 
     def _write(self, rows: DataFrame, mode: str, **options: str | int) -> None:
         writer = rows.select(*self.schema.names).write.mode(mode).options(**options)

@@ -14,6 +14,7 @@ from chaincrew.sources.stored import StoredTable
 # A backlog is worked off in this many batches, so that a restart repeats only part of it.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
+MAX_ROWS_PER_DELIVERY = 200_000
 
 
 def open_feed(
@@ -35,7 +36,8 @@ def open_feed(
         return table.conform(_watch(raw, path)).select(*columns)
     landing = StoredTable.like(rows, f"{out_dir}/deliveries/{table.name}", partition_by=())
     if not landing.is_written():
-        landing.overwrite(rows, maxRecordsPerFile=math.ceil(rows.count() / BACKLOG_BATCHES))
+        rows_per_file = min(math.ceil(rows.count() / BACKLOG_BATCHES), MAX_ROWS_PER_DELIVERY)
+        landing.overwrite(rows, maxRecordsPerFile=rows_per_file)
     return _watch(landing.read(), landing.path)
 
 

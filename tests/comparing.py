@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -42,6 +44,7 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     expected = run_sql(sql, data_dir)
+    assert expected.num_rows, "the data should give the job something to return"
     assert result.columns == expected.column_names
     assert_same_rows(rows_of(result), rows_of(expected))
 
@@ -50,6 +53,12 @@ def assert_as_defined(result: DataFrame, job: Callable, data_dir: str | Path) ->
     assert_matches_sql(result, definition_sql(job), data_dir)
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, (int, float)):
         both_nan = math.isnan(got) and math.isnan(wanted)
