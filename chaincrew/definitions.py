@@ -17,8 +17,13 @@ def has_definition(job: Callable) -> bool:
 
 def definition_sql(job: Callable) -> str:
     """The job's definition as one statement over views that are named like the input tables."""
+    return with_common_tables(_file_of(job).read_text(encoding="utf-8"))
+
+
+def with_common_tables(query: str) -> str:
+    """``query`` preceded by the table expressions that definitions share, such as distinct plays."""
     common_tables = (files("chaincrew") / "sql" / "common_tables.sql").read_text(encoding="utf-8")
-    return f"WITH\n{common_tables}SELECT * FROM (\n{_file_of(job).read_text(encoding='utf-8')})"
+    return f"WITH\n{common_tables}SELECT * FROM (\n{query})"
 
 
 def _file_of(job: Callable) -> Traversable:

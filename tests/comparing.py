@@ -9,10 +9,11 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chaincrew.definitions import definition_sql
+from chaincrew.definitions import definition_sql, with_common_tables
 
 TOLERANCE = 1e-9
 
@@ -27,6 +28,11 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     return pa.table(connection.sql(sql))
 
 
+def query(sql: str, data_dir: str | Path) -> pd.DataFrame:
+    """Rows for a brute-force check, selected with the definitions' common tables at hand."""
+    return run_sql(with_common_tables(sql), data_dir).to_pandas()
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order. Arrow keeps timestamps in UTC, whatever the machine."""
     if isinstance(table, DataFrame):

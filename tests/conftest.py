@@ -52,6 +52,12 @@ def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_league(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
 
 
+@pytest.fixture(params=["sample_dir", "messy_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Runs a test on the sample data and again on the messy league."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def league(tmp_path) -> Callable[..., str]:
     """Writes the given tables to a new folder and returns it."""
