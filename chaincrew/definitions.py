@@ -21,7 +21,7 @@ def definition_sql(job: Callable) -> str:
 
 
 def with_common_tables(query: str) -> str:
-    """``query`` preceded by the table expressions that definitions share, such as distinct plays."""
+    """``query`` preceded by the table expressions that all definitions share."""
     common_tables = (files("chaincrew") / "sql" / "common_tables.sql").read_text(encoding="utf-8")
     return f"WITH\n{common_tables}SELECT * FROM (\n{query})"
 

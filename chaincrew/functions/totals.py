@@ -28,10 +28,14 @@ def epa_totals(weight: Column | None = None) -> list[Column]:
 
 
 class Totals:
-    """Aggregates that combine rows of totals: all rows of a group, or those that meet ``where``."""
+    """Aggregates that combine rows of totals: all rows of a group, or those that meet ``where``.
 
-    def __init__(self, where: Column | None = None) -> None:
+    With ``times``, each row counts as often as that column says, and not at all where it is null.
+    """
+
+    def __init__(self, where: Column | None = None, times: str | None = None) -> None:
         self._where = where
+        self._times = times
 
     @cached_property
     def n_plays(self) -> Column:
@@ -63,4 +67,5 @@ class Totals:
         return F.when(F.least(self.n_success, self.n_failure) > 0, self.success_rate)
 
     def _add(self, total: str) -> Column:
-        return sum_or_zero(total if self._where is None else F.when(self._where, F.col(total)))
+        amount = F.col(total) if self._times is None else F.col(total) * F.col(self._times)
+        return sum_or_zero(amount if self._where is None else F.when(self._where, amount))

@@ -78,7 +78,7 @@ def _resampler(
     word_numbers = np.arange(1, math.ceil(resamples / DRAWS_PER_WORD) + 1, dtype=np.uint64)
 
     def draw(seeds: np.ndarray) -> np.ndarray:
-        """How often each row enters each resample, by the SplitMix64 generator and its constants."""
+        """How often each row enters each resample. The constants are those of SplitMix64."""
         words = seeds.astype(np.uint64)[:, None] + word_numbers * np.uint64(0x9E3779B97F4A7C15)
         words = (words ^ (words >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
         words = (words ^ (words >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)

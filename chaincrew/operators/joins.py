@@ -1,19 +1,19 @@
 """Joining plays to participation, charting and teams.
 
 Neither side table promises one row per play. The row-level joins keep every pair. Reports only need
-to know how many pairs there are, so their joins count the side rows first and attach a ``weight``:
+to know how many pairs there are, so their joins count the side rows first and attach the counts:
 a play with a million copies and a million side rows then costs a million rows, not their product.
 Null keys never match.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaincrew.arguments import choose
+from chaincrew.functions.predicates import has_tag
 from chaincrew.operators.skew import measured, salted_join
 from chaincrew.sources.schemas import PARTICIPATION_KEY, PLAY_KEY, TAG_COLUMNS
 
@@ -60,18 +60,23 @@ def weighted_by_participation(plays: DataFrame, participation: DataFrame) -> Dat
     )
 
 
-def weighted_by_charting(
-    plays: DataFrame, charting: DataFrame, tags: Iterable[str], key: Sequence[str] = PLAY_KEY
+def with_look_counts(
+    plays: DataFrame, charting: DataFrame, key: Sequence[str] = PLAY_KEY
 ) -> DataFrame:
-    """Each play once per combination of ``tags`` that charting gives it.
+    """Plays with ``n_looks``, the number of rows that `with_charting` makes of them.
 
-    ``weight`` counts the charting rows with that combination. An uncharted play has null tags and
-    weighs 1.
+    For each tag, the column `looks_with` counts those of the rows that have it; null means none.
     """
-    columns = [choose("tag", tag, TAG_COLUMNS) for tag in tags]
-    looks = charting.groupBy(*key, *columns).agg(F.count("*").alias("weight"))
-    joined = plays.join(looks, list(key), "left")
-    return joined.withColumn("weight", F.coalesce("weight", F.lit(1)))
+    counts = charting.groupBy(*key).agg(
+        F.count("*").alias("n_looks"),
+        *(F.nullifzero(F.count_if(has_tag(tag))).alias(looks_with(tag)) for tag in TAG_COLUMNS),
+    )
+    joined = salted_join(plays, counts, key, "left", right_is_unique=True)
+    return joined.withColumn("n_looks", F.coalesce("n_looks", F.lit(1)))
+
+
+def looks_with(tag: str) -> str:
+    return f"n_{tag}_looks"
 
 
 def with_tags(plays: DataFrame, charting: DataFrame, how: str = "inner") -> DataFrame:

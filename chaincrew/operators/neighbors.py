@@ -89,7 +89,7 @@ class _Space:
         return F.sequence(self.cell(start), self.cell(end))
 
     def curve_position(self) -> Column:
-        """For each level, coarse to fine, which half of its cell the point is in along each axis."""
+        """For each level, coarse to fine, the half of its cell that a point is in on each axis."""
 
         def corner(level: Column) -> Column:
             halves = (self.cell(F.col("at")[axis], level) % 2 * 2**axis for axis in self.axes)

@@ -124,9 +124,11 @@ class OrderedGroups:
             )
             .where(F.col("_earlier_blocks") > 0)
         )
+        if self.has_few_cuts:
+            carried_in = F.broadcast(carried_in)
         blocks = (
             self.blocks.withColumns({**in_block, "_block_key": block_key})
-            .join(F.broadcast(carried_in) if self.has_few_cuts else carried_in, "_block_key", "left")
+            .join(carried_in, "_block_key", "left")
             .withColumns({name: F.col(name) + F.zeroifnull(f"_in.{name}") for name in amounts})
             .drop(*carried_in.columns)
         )

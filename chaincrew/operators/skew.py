@@ -40,18 +40,22 @@ def salted_join(
     right: DataFrame,
     key: Sequence[str],
     how: str,
+    right_is_unique: bool = False,
     rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
-    """The same rows as ``left.join(right, key, how)`` for two tables, with hot keys split up.
+    """The same rows as ``left.join(right, key, how)``, with hot keys split up.
 
     Spark never splits the optional side of an outer join. So a sample finds the hot keys, null ones
     included; their rows are dealt into parts, and the other side's rows visit every part. The
-    sample decides only where rows are joined, never whether.
+    sample decides only where rows are joined, never whether. A right side that is known to have
+    one row per key is not sampled.
     """
     key = list(key)
-    parts = materialize(_parts_of_hot_keys(left, right, key, rows_per_part), "hot-keys")
+    sampled_right = right.limit(0) if right_is_unique else right
+    parts = _parts_of_hot_keys(left, sampled_right, key, rows_per_part)
     if parts.isEmpty():
         return left.join(right, key, how)
+    parts = materialize(parts, "hot-keys")
     salts = ["_left_salt", "_right_salt"]
     joined = _salted(left, parts, key, "_left", "_right").join(
         _salted(right, parts, key, "_right", "_left"), [*key, *salts], how

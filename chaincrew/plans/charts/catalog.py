@@ -17,6 +17,7 @@ from chaincrew.arguments import at_least_one, choose
 from chaincrew.functions import predicates
 from chaincrew.functions.aggregates import ratio
 from chaincrew.functions.totals import Totals
+from chaincrew.operators.joins import looks_with
 from chaincrew.operators.sides import DEFENSE, OFFENSE, is_side
 from chaincrew.plans.charts.inputs import ChartInputs
 from chaincrew.plans.charts.summaries import ShortSeriesTotals, design_totals, play_totals
@@ -118,15 +119,15 @@ def play_design(side: str, tag: str) -> TeamChart:
 
     Usage is tagged plays with an EPA, kicks included, per scrimmage play. It can exceed 1.
     """
-    column = choose("tag", tag, DESIGN_TAGS)
-    tagged = Totals(is_side(side) & predicates.has_tag(tag))
-    scrimmage = Totals(is_side(side) & predicates.is_scrimmage())
+    choose("tag", tag, DESIGN_TAGS)
+    tagged = Totals(is_side(side), times=looks_with(tag))
+    scrimmage = Totals(is_side(side) & predicates.is_scrimmage(), times="n_looks")
     return TeamChart(
         _name(side, tag),
         x=tagged.mean_epa,
         y=tagged.chart_success_rate,
         r=ratio(tagged.n_with_epa, scrimmage.n_plays),
-        splits=(*PLAY_FLAGS, column),
+        splits=(*PLAY_FLAGS, "n_looks", looks_with(tag)),
         summary=design_totals,
     )
 

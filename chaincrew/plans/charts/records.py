@@ -9,9 +9,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaincrew.functions.predicates import has_tag, is_dropback
+from chaincrew.functions.predicates import is_dropback
 from chaincrew.functions.totals import Totals
-from chaincrew.operators.joins import with_team
+from chaincrew.operators.joins import looks_with, with_team
 from chaincrew.operators.ordered import OrderedGroups
 from chaincrew.plans.charts.catalog import BUBBLE, SCATTER, Chart, PasserChart, TeamChart
 from chaincrew.plans.charts.inputs import ChartInputs
@@ -80,12 +80,12 @@ def _passer_records(inputs: ChartInputs, chart: PasserChart) -> DataFrame:
 
     Nobody is left out for missing values: a passer without play-action has no team, x or colors.
     """
-    play_action = Totals(has_tag("play_action"))
+    play_action = Totals(times=looks_with("play_action"))
     per_team = (
         passer_totals(inputs)
         .groupBy(*PASSER_KEY, "team")
         .agg(
-            Totals(is_dropback()).n_plays.alias("dropbacks"),
+            Totals(is_dropback(), times="n_looks").n_plays.alias("dropbacks"),
             play_action.n_plays.alias("n_plays"),
             play_action.n_success.alias("n_success"),
             play_action.n_failure.alias("n_failure"),

@@ -17,12 +17,12 @@ from chaincrew.functions.predicates import is_scrimmage, is_short_yardage
 from chaincrew.functions.totals import epa_totals
 from chaincrew.operators.joins import (
     PLAY_AND_WEEK_KEY,
-    weighted_by_charting,
+    looks_with,
     weighted_by_participation,
+    with_look_counts,
 )
 from chaincrew.operators.sides import by_side
 from chaincrew.plans.charts.inputs import ChartInputs
-from chaincrew.sources.schemas import TAG_COLUMNS
 
 PASSER_KEY = ["season", "passer_player_id", "name"]
 
@@ -30,13 +30,12 @@ PASSER_KEY = ["season", "passer_player_id", "name"]
 def play_totals(inputs: ChartInputs, splits: Sequence[str] = ()) -> DataFrame:
     """Totals of scrimmage plays by season, side, team and the ``splits`` columns."""
     plays = weighted_by_participation(inputs.plays.where(is_scrimmage()), inputs.participation)
-    return _team_totals(plays, splits)
+    return _team_totals(plays, splits, F.col("weight"))
 
 
 def design_totals(inputs: ChartInputs, splits: Sequence[str]) -> DataFrame:
-    """Like `play_totals`, with tag columns among the ``splits``. Kicks stay: they can be tagged."""
-    tags = [tag for tag, column in TAG_COLUMNS.items() if column in splits]
-    return _team_totals(weighted_by_charting(inputs.plays, inputs.charting, tags), splits)
+    """Totals of all plays, as kicks can be tagged too. ``splits`` may name counts of looks."""
+    return _team_totals(with_look_counts(inputs.plays, inputs.charting), splits)
 
 
 @dataclass(frozen=True)
@@ -62,21 +61,21 @@ class ShortSeriesTotals:
 
 
 def passer_totals(inputs: ChartInputs) -> DataFrame:
-    """Totals by season, passer, team (null included), dropback flag and play-action tag.
+    """Totals by season, passer, team (null included), dropback flag and counts of looks.
 
     A passer is the pair of id and name. Charting must agree with the play on the week here, so a
     row filed under a wrong week tags nothing.
     """
     plays = inputs.plays.withColumnsRenamed({"passer_player_name": "name", "posteam": "team"})
     return (
-        weighted_by_charting(
-            plays.dropna(subset=PASSER_KEY), inputs.charting, ["play_action"], PLAY_AND_WEEK_KEY
-        )
-        .groupBy(*PASSER_KEY, "team", "pass", "is_play_action")
-        .agg(*epa_totals(F.col("weight")))
+        with_look_counts(plays.dropna(subset=PASSER_KEY), inputs.charting, PLAY_AND_WEEK_KEY)
+        .groupBy(*PASSER_KEY, "team", "pass", "n_looks", looks_with("play_action"))
+        .agg(*epa_totals())
     )
 
 
-def _team_totals(weighted_plays: DataFrame, splits: Sequence[str]) -> DataFrame:
-    pairings = weighted_plays.groupBy("season", "posteam", "defteam", *splits)
-    return by_side(pairings.agg(*epa_totals(F.col("weight"))))
+def _team_totals(
+    plays: DataFrame, splits: Sequence[str], weight: Column | None = None
+) -> DataFrame:
+    pairings = plays.groupBy("season", "posteam", "defteam", *splits)
+    return by_side(pairings.agg(*epa_totals(weight)))

@@ -11,7 +11,7 @@ from chaincrew.functions import predicates
 from chaincrew.functions.aggregates import on_first_play
 from chaincrew.functions.totals import Totals
 from chaincrew.operators.dedupe import distinct_plays
-from chaincrew.operators.joins import with_team
+from chaincrew.operators.joins import looks_with, with_team
 from chaincrew.operators.sides import DEFENSE, OFFENSE, for_side, is_side
 from chaincrew.plans.charts.catalog import BUBBLE, DESIGN_TAGS, PLAY_FLAGS, SIDE_PREFIXES
 from chaincrew.plans.charts.inputs import ChartInputs
@@ -95,7 +95,7 @@ def chart_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     teams = inputs.teams.withColumn("is_complete", is_complete)
     gaps = [F.struct(F.lit(tag).alias("tag"), _data_gap(tag).alias("gap")) for tag in DESIGN_TAGS]
     candidates = (
-        design_totals(inputs, [*PLAY_FLAGS, *DESIGN_TAGS.values()])
+        design_totals(inputs, [*PLAY_FLAGS, *map(looks_with, DESIGN_TAGS)])
         .groupBy("season", "side", "team")
         .agg(F.array(*gaps).alias("gaps"))
         .select("season", "side", "team", F.inline("gaps"))
@@ -116,7 +116,7 @@ def chart_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _data_gap(tag: str) -> Column:
     """The first thing that a team's plays lack for the tag's chart; null if they lack nothing."""
-    tagged = Totals(predicates.has_tag(tag))
+    tagged = Totals(times=looks_with(tag))
     return (
         F.when(tagged.n_with_epa == 0, "no_tagged_epa")
         .when(tagged.n_success == 0, "no_success")

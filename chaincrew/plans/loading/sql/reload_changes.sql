@@ -31,7 +31,8 @@ compared AS (
             if(o.series IS DISTINCT FROM n.series, 'series', NULL),
             if(o.series_success IS DISTINCT FROM n.series_success, 'series_success', NULL),
             if(o.passer_player_id IS DISTINCT FROM n.passer_player_id, 'passer_player_id', NULL),
-            if(o.passer_player_name IS DISTINCT FROM n.passer_player_name, 'passer_player_name', NULL)
+            if(o.passer_player_name IS DISTINCT FROM n.passer_player_name,
+                'passer_player_name', NULL)
         ] AS differences
     FROM old_plays AS o FULL JOIN new_plays AS n USING (season, game_id, play_id)
 )

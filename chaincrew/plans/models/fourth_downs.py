@@ -33,7 +33,7 @@ CHOICES = ("go", "punt", "field_goal")
 SECONDS_PER_PLAY = 6
 FIRST_DOWN_YARDS = 10
 
-# Yards from the goal line at which a drive starts after a kickoff, and at worst after a missed kick.
+# Yards to the goal line after a kickoff, and at most after a missed field goal.
 KICKOFF_YARDLINE = 75
 MISSED_KICK_YARDLINE = 80
 
@@ -83,7 +83,8 @@ def fourth_down_scorecard(
 
 def _advise(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     plays, games = read_table(spark, data_dir, PLAYS), read_table(spark, data_dir, GAMES)
-    p_win, p_convert, p_make, punt_spot = _train(plays, games, out_dir or new_folder(spark, "models"))
+    models_dir = out_dir or new_folder(spark, "models")
+    p_win, p_convert, p_make, punt_spot = _train(plays, games, f"{models_dir}/fourth_down")
     decisions = (
         distinct_plays(plays, predicates.is_fourth_down_decision())
         .join(games.select("game_id", "home_team"), "game_id", "left")

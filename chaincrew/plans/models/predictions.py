@@ -107,14 +107,15 @@ def is_situation() -> Column:
 
 def with_result(plays: DataFrame, games: DataFrame) -> DataFrame:
     """Plays of decided games, with ``is_home`` and a ``label`` of 1 where the offense won."""
-    decided = games.where(F.col("home_score") != F.col("away_score")).select(
-        "game_id", "home_team", "away_team", (F.col("home_score") > F.col("away_score")).alias("won")
+    home, away = F.col("home_score"), F.col("away_score")
+    decided = games.where(home != away).select(
+        "game_id", "home_team", "away_team", (home > away).alias("home_won")
     )
     is_home, is_away = (F.col("posteam") == F.col(team) for team in ("home_team", "away_team"))
     return (
         plays.join(decided, "game_id")
         .where(is_home != is_away)
-        .withColumns({"is_home": is_home, "label": (is_home == F.col("won")).cast("int")})
+        .withColumns({"is_home": is_home, "label": (is_home == F.col("home_won")).cast("int")})
     )
 
 

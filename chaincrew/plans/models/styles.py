@@ -23,6 +23,7 @@ MIN_CHARTED_PLAYS = 20
 
 # k-means can settle in a poor local optimum, so the best of several starts is kept.
 STARTS = 3
+MAX_ITERATIONS = 50
 
 
 def offense_style_clusters(spark: SparkSession, data_dir: str, styles: int = 4) -> DataFrame:
@@ -31,7 +32,8 @@ def offense_style_clusters(spark: SparkSession, data_dir: str, styles: int = 4)
         "pass_rate": share(is_dropback()),
         **{f"{tag}_rate": share(has_tag(tag)) for tag in STYLE_TAGS},
     }
-    plays = distinct_plays(read_table(spark, data_dir, PLAYS), is_scrimmage() & all_known("posteam"))
+    is_taken = is_scrimmage() & all_known("posteam")
+    plays = distinct_plays(read_table(spark, data_dir, PLAYS), is_taken)
     game_plans = materialize(
         with_tags(plays, read_table(spark, data_dir, CHARTING))
         .groupBy("game_id", F.col("posteam").alias("team"))
@@ -42,7 +44,8 @@ def offense_style_clusters(spark: SparkSession, data_dir: str, styles: int = 4)
     if game_plans.isEmpty():
         return game_plans.withColumn("style", F.lit(0))
     vectors = game_plans.withColumn("features", array_to_vector(F.array(*rates)))
-    starts = [KMeans(k=styles, seed=seed, maxIter=50, predictionCol="style") for seed in range(STARTS)]
+    kmeans = partial(KMeans, k=styles, maxIter=MAX_ITERATIONS, predictionCol="style")
+    starts = [kmeans(seed=seed) for seed in range(STARTS)]
     models = run_together(spark, *(partial(start.fit, vectors) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).drop("features")

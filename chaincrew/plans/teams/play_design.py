@@ -28,14 +28,13 @@ def tag_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A play whose charting says nothing about a tag is in neither group.
     """
+    verdicts = [has_tag(tag).alias(tag) for tag in TAG_COLUMNS]
     with_tag, without_tag = F.when(F.col("has"), F.col("epa")), F.when(~F.col("has"), F.col("epa"))
     variance = sum(ratio(F.var_samp(epa), F.count(epa)) for epa in (with_tag, without_tag))
     return (
         _charted_plays(spark, data_dir, is_rated() & all_known("posteam"))
         .withColumnRenamed("posteam", "team")
-        .unpivot(
-            ["season", "team", "epa"], [has_tag(tag).alias(tag) for tag in TAG_COLUMNS], "tag", "has"
-        )
+        .unpivot(["season", "team", "epa"], verdicts, "tag", "has")
         .dropna(subset="has")
         .groupBy("season", "team", "tag")
         .agg(

@@ -28,7 +28,8 @@ def stream_passer_qualification(
     correct the announcement, but none that was pushed out can ever matter again.
     """
     out_dir = f"{out_dir or new_folder(spark, 'stream')}/passer_qualification"
-    columns = [*PLAY_KEY, "week", "passer_player_id", "passer_player_name", "posteam", "pass", "epa"]
+    passer = ["passer_player_id", "passer_player_name"]
+    columns = [*PLAY_KEY, "week", *passer, "posteam", "pass", "epa"]
     dropbacks = (
         open_feed(spark, data_dir, PLAYS, out_dir, columns)
         .withColumnsRenamed({"passer_player_name": "name", "posteam": "team"})

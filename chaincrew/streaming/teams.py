@@ -44,8 +44,8 @@ def stream_team_efficiency(
         )
     )
     teams = read_table(spark, data_dir, TEAMS)
-    colored = with_team(running, teams, "left", color="team_color").select(*running.columns, "color")
-    stored = StoredTable.like(colored, f"{out_dir}/teams")
+    colored = with_team(running, teams, "left", color="team_color")
+    stored = StoredTable.like(colored.select(*running.columns, "color"), f"{out_dir}/teams")
     run_until_caught_up(
         colored,
         f"{out_dir}/checkpoint",
@@ -82,7 +82,7 @@ def stream_game_state(spark: SparkSession, data_dir: str, out_dir: str | None =
 def _keep_summarized(
     plays: DataFrame, key: Sequence[str], summarize: Callable[[DataFrame], DataFrame], out_dir: str
 ) -> DataFrame:
-    """After each batch, summarize anew the groups that it touched, from all their distinct plays."""
+    """After each batch, summarize the groups that it touched from all their distinct plays."""
     seen = Ledger.like(plays, f"{out_dir}/plays", PLAY_KEY)
     summaries = RevisedTable.like(summarize(seen.read()), f"{out_dir}/revisions", key)
 

@@ -18,7 +18,7 @@ SEASONS = (2021, 2022, 2023)
 
 # Case, accents and characters beyond the basic plane all matter for equality and order.
 TEAM_CODES = ("A", "A", "A", "B", "b", "Ö", "ｚ", "🏈", "NOLOGO", "UNLISTED")
-PASSERS = (("q1", "A.One"),) * 8 + (("q1", "A. One"), ("q2", "A.One"), ("q2", "A.One"), ("q3", None))
+PASSERS = (("q1", "A.One"),) * 8 + (("q2", "A.One"),) * 2 + (("q1", "A. One"), ("q3", None))
 PERSONNEL = (
     "1 RB, 1 TE, 3 WR",
     "3 wr,1 te,1 rb ",
@@ -154,7 +154,8 @@ def _on_field(dice: _Dice, play: dict) -> dict:
         ids = [f"{prefix}{number}" for number in (*range(10), dice.choice((10, 10, 11, 12)))]
         dice.shuffle(ids)
         text = ";".join(ids)
-        return dice.mostly(text, "", " ; ", f" {text.replace(';', ' ; ')};", f"{text};{ids[0]}", "x y")
+        padded = f" {' ; '.join(ids)};"
+        return dice.mostly(text, "", " ; ", padded, f"{text};{ids[0]}", "x y")
 
     values = {
         "old_game_id": play["old_game_id"],

@@ -16,6 +16,6 @@ def empty_dir(tmp_path_factory):
     return write_league(tmp_path_factory.mktemp("empty"), teams=[])
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in JOBS_BY_TOPIC["single charts"]])
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - JOBS_BY_TOPIC["single charts"].keys()))
 def test_job_runs_on_empty_tables(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == ROWS_WITHOUT_INPUT.get(name, [])

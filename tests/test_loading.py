@@ -32,8 +32,12 @@ def exchange(epa: float, **values) -> list[dict]:
 
 
 ORIGINAL = exchange(1.0) + exchange(9.0, season=2022, game_id="G0")
-RELOADS = [row for number, epa in ((1, 2.0), (2, 3.0), (3, 2.0), (4, 8.0)) for row in exchange(epa, download_id=number)]
-DOWNLOADS = [download(1, 1), download(2, 2), download(3, 3), download(4, 4, status=500), download(5, 5)]
+RELOADS = [
+    row
+    for number, epa in {1: 2.0, 2: 3.0, 3: 2.0, 4: 8.0}.items()
+    for row in exchange(epa, download_id=number)
+]
+DOWNLOADS = [download(n, day=n, status=500 if n == 4 else 200) for n in range(1, 6)]
 
 
 def test_loaded_tables_serve_as_input_and_a_reload_doubles_nothing(spark, sample_dir, out_dir):
@@ -97,7 +101,7 @@ def test_an_older_download_may_turn_up_late(spark, league, out_dir, job):
 @pytest.mark.parametrize(
     ("job", "log_entry"), [(reload_and_refresh, 3), (upsert_plays, 1), (play_epa_history, 1)]
 )
-def test_a_job_stopped_before_logging_resumes_and_then_rests(spark, league, out_dir, job, log_entry):
+def test_a_job_stopped_before_logging_resumes_then_rests(spark, league, out_dir, job, log_entry):
     data_dir = league(plays=ORIGINAL, downloads=DOWNLOADS, play_reloads=RELOADS)
     with stop_at_call(StoredTable, "append", log_entry), pytest.raises(Stopped):
         job(spark, data_dir, out_dir)
@@ -136,7 +140,7 @@ def test_an_upsert_can_move_all_plays_out_of_a_season(spark, league):
 def test_charting_deliveries_may_come_in_any_order_and_twice(spark, messy_dir, out_dir):
     charting = read_table(spark, messy_dir, CHARTING)
     is_later_game = F.col("game_id") >= "g"
-    for delivery in (F.col("charting_id") % 2 == 1, ~is_later_game, "game_id is null", is_later_game):
+    for delivery in ("charting_id % 2 = 1", ~is_later_game, "game_id is null", is_later_game):
         merge_delivery(charting.where(delivery), out_dir)
 
     latest = merge_charting(spark, messy_dir, out_dir, deliveries=0)

@@ -59,7 +59,8 @@ EXPECTATIONS = {
         f"""
         FROM {SITUATIONS} JOIN (
             SELECT game_id, drive, posteam,
-                if(bool_or(touchdown = 1), 7, if(bool_or(field_goal_result = 'made'), 3, 0)) AS label
+                if(bool_or(touchdown = 1), 7, if(bool_or(field_goal_result = 'made'), 3, 0))
+                    AS label
             FROM plays GROUP BY ALL
         ) USING (game_id, drive, posteam)
         """,

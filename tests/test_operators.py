@@ -130,12 +130,11 @@ def test_top_partners_are_exact_with_and_without_crowds(spark, crowd_size):
     for members, value in zip(sets, values):
         for member, partner in permutations(members, 2):
             shared[member][partner].append(value)
-    expected = [
-        (member, partner, position, len(partners[partner]), sum(partners[partner]))
-        for member, partners in shared.items()
-        for position, partner in enumerate(sorted(partners, key=lambda p: (-len(partners[p]), p)), 1)
-        if position <= 3
-    ]
+    expected = []
+    for member, partners in shared.items():
+        closest = sorted(partners.items(), key=lambda pair: (-len(pair[1]), pair[0]))
+        for position, (partner, together) in enumerate(closest[:3], 1):
+            expected.append((member, partner, position, len(together), sum(together)))
 
     rows = frame(spark, group=[1] * len(sets), members=sets, value=values)
     found = top_partners(rows, ["group"], limit=3, crowd_size=crowd_size)

@@ -52,7 +52,8 @@ def defined_documents(data_dir: str) -> dict[tuple[int, str], list[dict]]:
 
 def describe(records: list[dict]) -> tuple:
     names = [record.get("name") or record["data"]["name"] for record in records] or [None]
-    values = ([r["data"][axis] for r in records if r["data"].get(axis) is not None] for axis in "xyr")
+    points = [record["data"] for record in records]
+    values = ([point[axis] for point in points if point.get(axis) is not None] for axis in "xyr")
     return len(records), names[0], names[-1], *(fmean(known) if known else None for known in values)
 
 
@@ -89,7 +90,8 @@ def test_a_request_replaces_only_its_own_file_and_returns_it(spark, league, out_
 
 def test_missing_and_infinite_values_are_written_as_null(spark, league, out_dir):
     passer = {"passer_player_id": "q", "passer_player_name": 'Q."Ñ"\n'}
-    data_dir = league(plays=[*BOTH_WAYS, *(play(n, epa=float("inf"), **passer) for n in range(3, 94))])
+    dropbacks = [play(number, epa=float("inf"), **passer) for number in range(3, 94)]
+    data_dir = league(plays=BOTH_WAYS + dropbacks)
     publishing.refresh_all_charts(spark, data_dir, out_dir, charts=["epa", "qb_pa"])
     assert published(out_dir, 2023, "epa")[0]["data"] == {"x": None, "y": -0.5}
     assert published(out_dir, 2023, "qb_pa") == [
