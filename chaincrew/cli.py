@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or load one season of a dataset."""
+"""The command line: list the jobs, run one, load a season, or bucket the tables."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import json
 from collections.abc import Sequence
 
 from chaincrew.jobs import JOBS, JOBS_BY_TOPIC, Job
+from chaincrew.plans.loading.bucketed import load_bucketed_tables
 from chaincrew.plans.loading.raw import SEASONAL_TABLES, ingest_season
 from chaincrew.session import start_session
 
@@ -43,6 +44,12 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("season", type=int)
     ingest.add_argument("source", help="Parquet file or folder with the season's rows")
     ingest.add_argument("--out", required=True, help="folder of stored tables")
+
+    bucket = commands.add_parser("bucket", help="copy the inputs into bucketed catalog tables")
+    bucket.set_defaults(command=_bucket)
+    bucket.add_argument("database", help="existing database of the session's catalog")
+    bucket.add_argument("buckets", type=int)
+    bucket.add_argument("--data", required=True, help="folder of input tables")
     return parser
 
 
@@ -78,6 +85,12 @@ def _ingest(arguments: argparse.Namespace) -> None:
     print(f"{dataset} now has {stored.count()} rows for {season}")
 
 
+def _bucket(arguments: argparse.Namespace) -> None:
+    spark = start_session(arguments.master)
+    source = load_bucketed_tables(spark, arguments.data, arguments.database, arguments.buckets)
+    print(f"Run jobs with --data {source}")
+
+
 def _options_of(job: Job) -> list[str]:
     return list(inspect.signature(job).parameters)[2:]
 

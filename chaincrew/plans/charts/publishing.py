@@ -69,6 +69,14 @@ def publish(
     return Publication(site_dir, seasons, charts, records)
 
 
+def read_published(spark: SparkSession, site_dir: str, season: int, chart: str) -> DataFrame:
+    """The typed records of a published chart with their ``position``, without recomputing it."""
+    choose("chart", chart, catalog.PUBLISHED)
+    document = spark.read.text(site.chart_path(site_dir, season, chart), wholetext=True)
+    records = document.select(F.posexplode(parse_document(F.col("value"))))
+    return records.select((F.col("pos") + 1).alias("position"), "col.*")
+
+
 def refresh_all_charts(
     spark: SparkSession,
     data_dir: str,

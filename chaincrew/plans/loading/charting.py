@@ -22,15 +22,19 @@ OLDEST_FIRST = ["date_pulled", "charting_id"]
 def merge_charting(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
 ) -> DataFrame:
-    """Merge the charting table in several deliveries; return the latest tags of every play.
+    """Merge the charting table period by period; return the latest tags of every play.
 
-    Each delivery is committed on its own, so a stopped backfill loses at most one.
+    The time over which the rows were pulled is cut into ``deliveries`` periods. Each is committed
+    on its own, as regular pulls would have been.
     """
     out_dir = out_dir or new_folder(spark, "charting")
     charting = read_table(spark, data_dir, CHARTING)
-    for delivery in range(deliveries):
-        merge_delivery(charting.where(F.pmod(F.hash("week"), deliveries) == delivery), out_dir)
-    return _latest_table(charting, out_dir).read()
+    pulled = F.unix_seconds("date_pulled")
+    first, last = charting.agg(F.min(pulled), F.max(pulled)).first()
+    period = F.width_bucket(pulled, F.lit(first or 0), F.lit((last or 0) + 1), deliveries)
+    for number in range(1, deliveries + 1):
+        merge_delivery(charting.where(F.coalesce(period, F.lit(1)) == number), out_dir)
+    return latest_charting(charting, out_dir).read()
 
 
 def merge_delivery(delivery: DataFrame, out_dir: str) -> None:
@@ -49,16 +53,17 @@ def merge_delivery(delivery: DataFrame, out_dir: str) -> None:
         lambda: looks.add(keyed, extent),
         lambda: quarantine.add(delivery.where(~has_key), extent),
     )
-    latest = _latest_table(delivery, out_dir)
+    latest = latest_charting(delivery, out_dir)
     of_other_games = latest.read().where(extent.has_season() & ~extent.has_game())
     latest.replace_partitions(of_other_games.unionByName(_latest(looks.within(extent))))
 
 
+def latest_charting(like: DataFrame, out_dir: str) -> StoredTable:
+    """The table of latest tags in ``out_dir``, for deliveries with the columns of ``like``."""
+    return StoredTable.like(_latest(like), f"{out_dir}/latest_charting")
+
+
 def _latest(looks: DataFrame) -> DataFrame:
     return latest_per_key(
         looks.select(*LOOK_COLUMNS), PLAY_KEY, OLDEST_FIRST, n_versions=F.count("*")
     )
-
-
-def _latest_table(charting: DataFrame, out_dir: str) -> StoredTable:
-    return StoredTable.like(_latest(charting), f"{out_dir}/latest_charting")

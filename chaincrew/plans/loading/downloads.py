@@ -22,7 +22,7 @@ PLAY_COLUMNS = [*PLAY_KEY, *PLAY_FACTS]
 
 @dataclass(frozen=True)
 class Downloads:
-    """The log has one row per attempt, however many plays there are, so its ids fit the driver."""
+    """The log has one row per attempt, however many plays there are, so listing ids is safe."""
 
     log: DataFrame
     reloads: DataFrame
@@ -31,7 +31,7 @@ class Downloads:
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Downloads:
         return cls(*(read_table(spark, data_dir, table) for table in (DOWNLOADS, PLAY_RELOADS)))
 
-    def reviewed(self) -> DataFrame:
+    def outcomes(self) -> DataFrame:
         """The log with each attempt's ``outcome``, and the good ones' ``version`` of their season.
 
         A download is good if it succeeded and brought rows. Rows left by a failed one are ignored.

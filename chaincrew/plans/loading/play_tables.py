@@ -77,7 +77,7 @@ def play_side_facts(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "is_short": predicates.is_short_yardage(),
     }
     facts = by_side(read_table(spark, data_dir, PLAYS)).select(
-        *("season", "week", "game_id", "play_id", "side", "team", "opponent", "epa"),
+        "season", "week", "game_id", "play_id", "side", "team", "opponent", "epa",
         *(predicates.holds(test).alias(name) for name, test in tests.items()),
         predicates.is_success().alias("is_success"),
     )

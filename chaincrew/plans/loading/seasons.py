@@ -72,26 +72,26 @@ def reload_and_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or new_folder(spark, "reload")
     downloads = Downloads.from_folder(spark, data_dir)
-    reviewed = materialize(downloads.reviewed(), "downloads")
-    log = StoredTable.like(reviewed, f"{out_dir}/download_log", partition_by=())
+    outcomes = materialize(downloads.outcomes(), "downloads")
+    log = StoredTable.like(outcomes, f"{out_dir}/download_log", partition_by=())
     stored = _stored_plays(spark, data_dir, out_dir)
     chart = _VersionedChart.open(spark, data_dir, out_dir)
     if not log.is_written():
         chart.refresh(stored.read(), version=0, download_id=None)
-        log.append(reviewed.limit(0))
+        log.append(outcomes.limit(0))
 
     unlogged = []
-    for download in reviewed.subtract(log.read()).sort(*FETCH_ORDER).collect():
+    for download in outcomes.subtract(log.read()).sort(*FETCH_ORDER).collect():
         unlogged.append(download.download_id)
         if download.outcome == REPLACED:
             stored.replace_partitions(downloads.plays([download.download_id]))
             chart.refresh(stored.read(), download.version, download.download_id, download.season)
-            log.append(reviewed.where(F.col("download_id").isin(unlogged)))
+            log.append(outcomes.where(F.col("download_id").isin(unlogged)))
             unlogged = []
     if unlogged:
-        log.append(reviewed.where(F.col("download_id").isin(unlogged)))
+        log.append(outcomes.where(F.col("download_id").isin(unlogged)))
 
-    current = reviewed.groupBy("season").agg(F.max("version").alias("current"))
+    current = outcomes.groupBy("season").agg(F.max("version").alias("current"))
     return (
         chart.versions.read()
         .join(current, "season", "left")

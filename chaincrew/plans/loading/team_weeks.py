@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chaincrew.functions.predicates import is_scrimmage
@@ -20,23 +22,22 @@ WEEK_KEY = ["season", "week"]
 def incremental_team_weeks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 2
 ) -> DataFrame:
-    """Build the weekly totals in several runs of whole weeks; return the stored table.
+    """Build the weekly totals in several runs of consecutive weeks; return the stored table.
 
     The totals are additive, so season figures follow from them without reading the plays again.
     """
     out_dir = out_dir or new_folder(spark, "team-weeks")
     plays = read_table(spark, data_dir, PLAYS)
+    weeks = _weeks_in(plays)
     for run in range(runs):
-        update_team_weeks(plays.where(F.pmod("week", runs) == run), out_dir)
+        if part := weeks[run * len(weeks) // runs : (run + 1) * len(weeks) // runs]:
+            _replace_weeks(plays.where(_is_between(part[0], part[-1])), part, out_dir)
     return _table(team_week_totals(plays), out_dir).read()
 
 
 def update_team_weeks(whole_weeks: DataFrame, out_dir: str) -> None:
     """Replace the stored totals of exactly the weeks that these plays belong to."""
-    weekly = team_week_totals(whole_weeks)
-    weeks = whole_weeks.select(*WEEK_KEY).distinct().collect()
-    parallelism = whole_weeks.sparkSession.sparkContext.defaultParallelism
-    _table(weekly, out_dir).replace_partitions(weekly.repartition(parallelism, *WEEK_KEY), weeks)
+    _replace_weeks(whole_weeks, _weeks_in(whole_weeks), out_dir)
 
 
 def team_week_totals(plays: DataFrame) -> DataFrame:
@@ -48,5 +49,25 @@ def team_week_totals(plays: DataFrame) -> DataFrame:
     )
 
 
+def _replace_weeks(plays: DataFrame, weeks: Sequence[Row], out_dir: str) -> None:
+    weekly = team_week_totals(plays)
+    parallelism = plays.sparkSession.sparkContext.defaultParallelism
+    _table(weekly, out_dir).replace_partitions(weekly.repartition(parallelism, *WEEK_KEY), weeks)
+
+
+def _weeks_in(plays: DataFrame) -> list[Row]:
+    return sorted(plays.select(*WEEK_KEY).distinct().collect())
+
+
+def _is_between(first: Row, last: Row) -> Column:
+    """Spelled out column by column, so that the scan can skip the other weeks."""
+    season, week = F.col("season"), F.col("week")
+    return (
+        season.between(first.season, last.season)
+        & ((season > first.season) | (week >= first.week))
+        & ((season < last.season) | (week <= last.week))
+    )
+
+
 def _table(weekly: DataFrame, out_dir: str) -> StoredTable:
     return StoredTable.like(weekly, f"{out_dir}/team_weeks", WEEK_KEY)

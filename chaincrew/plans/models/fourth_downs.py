@@ -1,8 +1,8 @@
-"""What to do on fourth down, judged by the chance of winning after each choice.
+"""What to do on fourth down, going by the chance of winning after each choice.
 
 Each choice leads to one or two outcomes. Three models say how likely these are and where they leave
 the ball, and the win probability model values the situation that follows. All four are fitted to
-every season, since the aim is to review past decisions and not to forecast.
+every season, since the aim is to assess past decisions and not to forecast.
 """
 
 from __future__ import annotations

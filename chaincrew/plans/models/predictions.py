@@ -127,7 +127,7 @@ def expected_pass_model(
     label = holds(is_dropback()).cast("int")
     examples = distinct_plays(plays, is_situation()).withColumn("label", label)
     return _score_latest_season(PASS_MODEL, examples, plays, out_dir).select(
-        *("game_id", "play_id", F.col("posteam").alias("team"), "label"),
+        "game_id", "play_id", F.col("posteam").alias("team"), "label",
         F.col("prediction").alias("p_pass"),
         (F.col("label") - F.col("prediction")).alias("pass_over_expected"),
     )
@@ -141,7 +141,7 @@ def win_probability_model(
     games = read_table(spark, data_dir, GAMES)
     examples = with_result(distinct_plays(plays, is_situation()), games)
     return _score_latest_season(WIN_MODEL, examples, plays, out_dir).select(
-        *("game_id", "play_id", F.col("posteam").alias("team"), "label"),
+        "game_id", "play_id", F.col("posteam").alias("team"), "label",
         F.col("prediction").alias("p_win"),
     )
 
@@ -154,7 +154,7 @@ def completion_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
     examples = distinct_plays(plays, is_throw).withColumn("label", F.col("complete_pass"))
     return _score_latest_season(COMPLETION_MODEL, examples, plays, out_dir).select(
-        *("game_id", "play_id", "passer_player_id", "label"),
+        "game_id", "play_id", "passer_player_id", "label",
         F.col("prediction").alias("p_complete"),
         (F.col("label") - F.col("prediction")).alias("over_expected"),
     )

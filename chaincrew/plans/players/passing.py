@@ -71,7 +71,7 @@ def passer_rolling_epa(spark: SparkSession, data_dir: str) -> DataFrame:
         .looking_back(reach, recent=lambda rows: F.avg("epa").over(rows.rowsBetween(-reach, 0)))
     )
     return careers.rows.select(
-        *("game_id", "play_id", PASSER, "dropback_number"),
+        "game_id", "play_id", PASSER, "dropback_number",
         F.when(F.col("dropback_number") >= ROLLING_DROPBACKS, F.col("recent")).alias("rolling_epa"),
         (F.col("epa_so_far") / F.col("dropback_number")).alias("career_epa"),
     )
@@ -158,9 +158,9 @@ def receiver_target_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return with_group_totals(receivers, ["season", "team"], team_targets=F.sum("targets")).select(
-        *(*receiver, "targets", "catches"),
+        *receiver, "targets", "catches",
         (F.col("targets") / F.col("team_targets")).alias("target_share"),
-        *("mean_air_yards", "epa", "main_passer_id"),
+        "mean_air_yards", "epa", "main_passer_id",
     )
 
 

@@ -65,7 +65,7 @@ def weekly_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("season", "side", "team", "week")
         .agg(*epa_totals())
         .select(
-            *("season", "side", "team", "week", "n_plays"),
+            "season", "side", "team", "week", "n_plays",
             ratio("epa_sum", "n_plays").alias("epa"),
             *(
                 ratio(F.sum(total).over(span), F.sum("n_plays").over(span)).alias(name)
@@ -91,7 +91,7 @@ def team_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     in_division = F.rank().over(Window.partitionBy("season", "division").orderBy(F.desc("net_epa")))
     teams = read_table(spark, data_dir, TEAMS)
     return with_team(figures, teams, "left", division="team_division").select(
-        *("season", "team", "division", "off_epa", "def_epa", "net_epa"),
+        "season", "team", "division", "off_epa", "def_epa", "net_epa",
         F.rank().over(league.orderBy(F.desc("off_epa"))).alias("off_rank"),
         F.rank().over(league.orderBy("def_epa")).alias("def_rank"),
         F.rank().over(league.orderBy(F.desc("net_epa"))).alias("net_rank"),

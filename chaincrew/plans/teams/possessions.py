@@ -69,7 +69,7 @@ def game_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         team_games(read_table(spark, data_dir, GAMES))
         .join(offenses, ["game_id", "team"], "left")
         .select(
-            *("game_id", "is_home", "season", "week", "team", "opponent", "points"),
+            "game_id", "is_home", "season", "week", "team", "opponent", "points",
             outcome.alias("outcome"),
             *(F.zeroifnull(name).alias(name) for name in counts),
             "epa",

@@ -51,8 +51,8 @@ def top_plays(spark: SparkSession, data_dir: str, per_team: int = 10) -> DataFra
         score=for_side(F.col("epa"), -F.col("epa")),
         limit=per_team,
     ).select(
-        *("season", "side", "team", "position"),
-        *("game_id", "play_id", "week", "epa", "description"),
+        "season", "side", "team", "position",
+        "game_id", "play_id", "week", "epa", "description",
     )
 
 

@@ -44,7 +44,7 @@ def down_distance_vs_league(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("epa").alias("epa_sum"),
         )
         .select(
-            *("season", "team", "down", "distance", "n_plays"),
+            "season", "team", "down", "distance", "n_plays",
             ratio("n_dropbacks", "n_plays").alias("pass_rate"),
             ratio("epa_sum", "n_plays").alias("epa"),
             ratio(sum_over_others("n_dropbacks", league), others_plays).alias("others_pass_rate"),

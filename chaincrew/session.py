@@ -1,4 +1,4 @@
-"""A Spark session set up for this library's jobs."""
+"""A Spark session set up for this library's jobs. They run in any other session too."""
 
 from __future__ import annotations
 
@@ -11,18 +11,39 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Where every partition of a join's smaller side is this small, a hash join saves two sorts.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Tables bucketed by game and play then join on season, game and play without a shuffle.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Sketches for a few hundred teams and passers fit in memory; by default Spark sorts beyond 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Jobs share many stages, and one full refresh alone overflows the default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine a job is many short stages, whose fixed costs these settings keep low.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
+}
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or return the running one. Without ``master``, spark-submit decides."""
-    builder = SparkSession.builder.appName("chaincrew")
+    builder = SparkSession.builder.appName("chaincrew").config(map=DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if master and is_local(master):
+        builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether all tasks run in this one process."""
+    return master.partition("[")[0] == "local"

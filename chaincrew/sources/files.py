@@ -38,6 +38,10 @@ class FileSystem:
         finally:
             self._fs.delete(self._path(staging), True)
 
+    def discard_on_exit(self, own_folder: str) -> None:
+        """Have a working folder that this run has just made removed when the application ends."""
+        self._fs.deleteOnExit(self._path(own_folder))
+
     def move_into_place(self, source: str, target: str) -> None:
         """Rename a finished file to ``target``, so that readers see the old file or the new."""
         source_path, target_path = self._path(source), self._path(target)

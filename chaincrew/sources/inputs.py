@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from chaincrew.arguments import at_least_one
 from chaincrew.sources.schemas import InputTable
 
+CATALOG_PREFIX = "catalog:"
+
 
 def read_table(
     spark: SparkSession, data_dir: str, table: InputTable, seasons: Iterable[int] | None = None
@@ -17,9 +19,14 @@ def read_table(
     """Read one table against its declared schema, whole or for the listed seasons.
 
     ``data_dir`` may hold raw deliveries or the tables that the loading jobs store. Stored tables
-    are split by season, so there the other seasons' files are never opened.
+    are split by season, so there the other seasons' files are never opened. In the form
+    ``catalog:<database>`` it names a database of the session's catalog, such as a bucketed one.
     """
-    rows = table.conform(spark.read.parquet(table.path(data_dir)))
+    if str(data_dir).startswith(CATALOG_PREFIX):
+        stored = spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{table.name}")
+    else:
+        stored = spark.read.parquet(table.path(data_dir))
+    rows = table.conform(stored)
     if seasons is None:
         return rows
     return rows.where(F.col("season").isin(at_least_one("seasons", seasons)))

@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chaincrew.session import is_local
+from chaincrew.sources.files import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -20,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(context.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="chaincrew-"))
     return context.getCheckpointDir()
@@ -35,8 +38,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, and return that table.
 
     The result survives the loss of any executor and has no lineage. Spark also knows its true
-    size, so a later join broadcasts it only if it really is small.
+    size, so a later join broadcasts it only if it really is small. The table is made for this run
+    alone, and is removed when the application ends.
     """
-    path = new_folder(rows.sparkSession, purpose)
+    spark = rows.sparkSession
+    path = new_folder(spark, purpose)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    FileSystem(spark, path).discard_on_exit(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -29,8 +29,8 @@ def stream_ingest_plays(
         feed, f"{out_dir}/ingest/checkpoint", lambda batch, _: stored.add(batch, Extent.of(batch))
     )
     return stored.read().select(
-        *("game_id", "play_id", "season", "week", "posteam", "defteam"),
-        *("pass", "rush", "epa", "time_of_day"),
+        "game_id", "play_id", "season", "week", "posteam", "defteam",
+        "pass", "rush", "epa", "time_of_day",
     )
 
 
@@ -68,7 +68,7 @@ def _pair(snaps: DataFrame, looks: DataFrame) -> DataFrame:
         snaps.join(looks, PLAY_KEY)
         .where(lag.between(0, CHARTING_DEADLINE_SECONDS))
         .select(
-            *("charting_id", *PLAY_KEY, "posteam", "epa", *TAG_COLUMNS.values()),
+            "charting_id", *PLAY_KEY, "posteam", "epa", *TAG_COLUMNS.values(),
             F.floor(lag).alias("lag_seconds"),
         )
     )

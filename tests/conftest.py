@@ -19,12 +19,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[4,2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "2g",
             # Thousands of tiny queries finish sooner without the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            "spark.driver.defaultJavaOptions": (
+                "-Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             ),
         },
     )

@@ -10,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from chaincrew.plans.charts.tables import pooled_seasons_report
-from chaincrew.plans.loading.charting import merge_charting, merge_delivery
+from chaincrew.plans.loading.charting import latest_charting, merge_charting, merge_delivery
 from chaincrew.plans.loading.play_tables import plays_with_charting, plays_with_participation
 from chaincrew.plans.loading.raw import ingest_season, load_raw_tables
 from chaincrew.plans.loading.revisions import play_epa_history, upsert_plays
@@ -143,7 +143,7 @@ def test_charting_deliveries_may_come_in_any_order_and_twice(spark, messy_dir, o
     for delivery in ("charting_id % 2 = 1", ~is_later_game, "game_id is null", is_later_game):
         merge_delivery(charting.where(delivery), out_dir)
 
-    latest = merge_charting(spark, messy_dir, out_dir, deliveries=0)
+    latest = latest_charting(charting, out_dir).read()
     assert_as_defined(latest, merge_charting, messy_dir)
     without_key = charting.where("game_id is null or play_id is null").distinct()
     quarantined = spark.read.parquet(f"{out_dir}/charting_quarantine")

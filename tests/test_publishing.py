@@ -88,6 +88,13 @@ def test_a_request_replaces_only_its_own_file_and_returns_it(spark, league, out_
     assert file_contents(out_dir) == {**before, "2023/general/epa.json": row.body.encode()}
 
 
+def test_published_records_read_back_unchanged(spark, messy_dir, out_dir):
+    written = publishing.chart_epa(spark, messy_dir, out_dir).where("season = 2022")
+    read_back = publishing.read_published(spark, out_dir, 2022, "epa")
+    shown = ["position", "x", "y", "logo", "color"]
+    assert rows_of(read_back, "name", *shown) == rows_of(written, "team", *shown) != []
+
+
 def test_missing_and_infinite_values_are_written_as_null(spark, league, out_dir):
     passer = {"passer_player_id": "q", "passer_player_name": 'Q."Ñ"\n'}
     dropbacks = [play(number, epa=float("inf"), **passer) for number in range(3, 94)]
