@@ -63,8 +63,9 @@ def _win_features() -> list[Column]:
     time_left = ramp("game_seconds_remaining", 0, GAME_SECONDS)
     urgency = 1 / F.sqrt(time_left + 0.02)
     edges = [_lead(35), ramp("yardline_100", 1, 99), ramp("down", 1, 4), ramp("ydstogo", 1, 20)]
-    venue = 2 * indicator(F.col("is_home")) - 1
-    return [_lead(35), urgency, *(edge * urgency for edge in edges), venue * F.sqrt(time_left)]
+    # A game's plays repeat one observation of home advantage, so a small scale shrinks it harder.
+    venue = F.when(F.col("is_home"), 0.02).otherwise(-0.02)
+    return [urgency, *(edge * urgency for edge in edges), venue * F.sqrt(time_left)]
 
 
 def _completion_features() -> list[Column]:
