@@ -9,8 +9,15 @@ from pyspark.sql import DataFrame
 
 from chaincrew.plans.charts import archive, previews, publishing, tables
 from chaincrew.plans.loading import charting, play_tables, raw, revisions, seasons, team_weeks
-from chaincrew.plans.models import drive_chain, fourth_downs, predictions, ratings, styles
-from chaincrew.plans.players import on_field, passing, sketches
+from chaincrew.plans.models import (
+    drive_chain,
+    fourth_downs,
+    game_flow,
+    predictions,
+    ratings,
+    styles,
+)
+from chaincrew.plans.players import on_field, passing, rushing, sketches
 from chaincrew.plans.quality import audits, validation
 from chaincrew.plans.teams import efficiency, play_design, possessions, spread, tendencies
 from chaincrew.streaming import ingest, passers, teams
@@ -23,8 +30,8 @@ _MODULES_BY_TOPIC = {
     "loading": (raw, play_tables, seasons, revisions, charting, team_weeks),
     "quality": (validation, audits),
     "teams": (efficiency, possessions, tendencies, play_design, spread),
-    "players": (passing, on_field, sketches),
-    "models": (ratings, drive_chain, predictions, styles, fourth_downs),
+    "players": (passing, rushing, on_field, sketches),
+    "models": (ratings, drive_chain, predictions, styles, fourth_downs, game_flow),
     "streaming": (ingest, teams, passers),
 }
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,6 +26,14 @@ def play_id_block() -> Column:
     return F.shiftright("play_id", PLAY_ID_BLOCK_BITS)
 
 
+class Cuts(Enum):
+    """What is known about the number of cuts between blocks."""
+
+    NONE = auto()
+    FEWER_THAN_PARTITIONS = auto()
+    ANY = auto()
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys`` and cut into blocks along ``order``.
@@ -36,7 +45,7 @@ class OrderedGroups:
     blocks: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
-    has_few_cuts: bool = False
+    cuts: Cuts
 
     @classmethod
     def by_range(
@@ -48,16 +57,21 @@ class OrderedGroups:
         and every retry of one, must see the same cuts.
         """
         blocks = rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
-        return cls(materialize(blocks, "ordered"), keys, order, has_few_cuts=True)
+        return cls(materialize(blocks, "ordered"), keys, order, Cuts.FEWER_THAN_PARTITIONS)
 
     @classmethod
     def by_play_id(
         cls, plays: DataFrame, keys: Sequence[str], backwards: bool = False
     ) -> OrderedGroups:
-        """Put the distinct plays of a game in order of play. This needs no pass over the data."""
-        if backwards:
-            return cls(plays.withColumn(BLOCK, -play_id_block()), keys, [F.desc("play_id")])
-        return cls(plays.withColumn(BLOCK, play_id_block()), keys, ["play_id"])
+        """Put the distinct plays of a game in order of play, cut by their ids.
+
+        Usually a scan of the ids shows that all lie in one block, and so that no group is large.
+        """
+        block = -play_id_block() if backwards else play_id_block()
+        first, last = plays.agg(F.min(block), F.max(block)).first()
+        order = F.desc("play_id") if backwards else "play_id"
+        cuts = Cuts.NONE if first == last else Cuts.ANY
+        return cls(plays.withColumn(BLOCK, block), keys, [order], cuts)
 
     @property
     def rows(self) -> DataFrame:
@@ -81,6 +95,9 @@ class OrderedGroups:
         window, together with the last ``reach`` rows of every block.
         """
         in_block = self._in_block()
+        within_blocks = {name: value(in_block) for name, value in values.items()}
+        if self.cuts is Cuts.NONE:
+            return replace(self, blocks=self.blocks.withColumns(within_blocks))
         across_blocks = Window.partitionBy(*self.keys).orderBy(*self.order)
         marked = self.blocks.withColumns(
             {
@@ -88,9 +105,7 @@ class OrderedGroups:
                 "_near_end": F.lead(BLOCK, reach).over(in_block).isNull(),
             }
         )
-        inner_rows = marked.withColumns(
-            {name: value(in_block) for name, value in values.items()}
-        ).where(~F.col("_near_start"))
+        inner_rows = marked.withColumns(within_blocks).where(~F.col("_near_start"))
         first_rows = (
             marked.where(F.col("_near_start") | F.col("_near_end"))
             .withColumns({name: value(across_blocks) for name, value in values.items()})
@@ -124,7 +139,7 @@ class OrderedGroups:
             )
             .where(F.col("_earlier_blocks") > 0)
         )
-        if self.has_few_cuts:
+        if self.cuts is Cuts.FEWER_THAN_PARTITIONS:
             carried_in = F.broadcast(carried_in)
         blocks = (
             self.blocks.withColumns({**in_block, "_block_key": block_key})

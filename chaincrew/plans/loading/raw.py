@@ -11,6 +11,7 @@ from chaincrew.arguments import choose
 from chaincrew.concurrency import run_together
 from chaincrew.functions.aggregates import sum_or_zero
 from chaincrew.functions.predicates import all_known
+from chaincrew.sources.files import FileSystem
 from chaincrew.sources.inputs import read_table
 from chaincrew.sources.schemas import CHARTING, PARTICIPATION, PLAYS, TEAMS, InputTable
 from chaincrew.sources.stored import StoredTable, store
@@ -33,6 +34,8 @@ def load_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ``data_dir`` of any job that reads these tables.
     """
     out_dir = out_dir or new_folder(spark, "tables")
+    if FileSystem(spark, out_dir).is_same(out_dir, data_dir):
+        raise ValueError("The stored tables would replace the raw ones; choose another out_dir")
     tables = [*SEASONAL_TABLES.values(), TEAMS]
     loads = [partial(_load, read_table(spark, data_dir, table), table, out_dir) for table in tables]
     stored = run_together(spark, *loads)

@@ -76,9 +76,9 @@ def reload_and_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     log = StoredTable.like(outcomes, f"{out_dir}/download_log", partition_by=())
     stored = _stored_plays(spark, data_dir, out_dir)
     chart = _VersionedChart.open(spark, data_dir, out_dir)
-    if not log.is_written():
+    if not log.exists():
         chart.refresh(stored.read(), version=0, download_id=None)
-        log.append(outcomes.limit(0))
+        log.create(outcomes.limit(0))
 
     unlogged = []
     for download in outcomes.subtract(log.read()).sort(*FETCH_ORDER).collect():

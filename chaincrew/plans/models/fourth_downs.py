@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chaincrew.concurrency import run_together
 from chaincrew.functions import predicates
 from chaincrew.functions.aggregates import on_first_play, share
-from chaincrew.functions.predicates import all_known, holds
+from chaincrew.functions.predicates import all_known
 from chaincrew.operators.dedupe import distinct_plays
 from chaincrew.operators.skew import with_group_totals
 from chaincrew.plans.models.predictions import (
@@ -23,6 +23,7 @@ from chaincrew.plans.models.predictions import (
     WIN_MODEL,
     is_situation,
     with_result,
+    with_venue,
 )
 from chaincrew.plans.models.rate_model import RateModel, curve, indicator, ramp
 from chaincrew.sources.inputs import read_table
@@ -84,20 +85,16 @@ def fourth_down_scorecard(
 def _advise(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     plays, games = read_table(spark, data_dir, PLAYS), read_table(spark, data_dir, GAMES)
     models_dir = out_dir or new_folder(spark, "models")
-    p_win, p_convert, p_make, punt_spot = _train(plays, games, f"{models_dir}/fourth_down")
-    decisions = (
-        distinct_plays(plays, predicates.is_fourth_down_decision())
-        .join(games.select("game_id", "home_team"), "game_id", "left")
-        .withColumns(
-            {
-                "team": F.col("posteam"),
-                "is_home": holds(F.col("posteam") == F.col("home_team")),
-                "choice": predicates.fourth_down_choice(),
-                "p_convert": p_convert,
-                "p_make": p_make,
-                "punt_yardline": 100 * punt_spot,
-            }
-        )
+    p_win, p_convert, p_make, punt_spot = _train(plays, games, f"{models_dir}/all_seasons")
+    fourth_downs = distinct_plays(plays, predicates.is_fourth_down_decision())
+    decisions = with_venue(fourth_downs, games).withColumns(
+        {
+            "team": F.col("posteam"),
+            "choice": predicates.fourth_down_choice(),
+            "p_convert": p_convert,
+            "p_make": p_make,
+            "punt_yardline": 100 * punt_spot,
+        }
     )
     described_by = ["team", *SITUATION[1:], "choice"]
     outcomes = decisions.select(

@@ -64,7 +64,7 @@ def _win_features() -> list[Column]:
     urgency = 1 / F.sqrt(time_left + 0.02)
     edges = [_lead(35), ramp("yardline_100", 1, 99), ramp("down", 1, 4), ramp("ydstogo", 1, 20)]
     # A game's plays repeat one observation of home advantage, so a small scale shrinks it harder.
-    venue = F.when(F.col("is_home"), 0.02).otherwise(-0.02)
+    venue = 0.02 * (indicator(F.col("is_home")) - indicator(~F.col("is_home")))
     return [urgency, *(edge * urgency for edge in edges), venue * F.sqrt(time_left)]
 
 
@@ -106,18 +106,20 @@ def is_situation() -> Column:
     return predicates.is_scrimmage() & has_legal_down() & all_known(*SITUATION)
 
 
+def with_venue(plays: DataFrame, games: DataFrame) -> DataFrame:
+    """Plays with their game's final score and ``is_home``; null where the schedule is silent."""
+    schedule = games.select("game_id", "home_team", "away_team", "home_score", "away_score")
+    is_home, is_away = (F.col("posteam") == F.col(team) for team in ("home_team", "away_team"))
+    # Some providers repeat these columns on every play; the schedule's are the ones that count.
+    joined = plays.drop(*schedule.columns[1:]).join(schedule, "game_id", "left")
+    return joined.withColumn("is_home", F.when(is_home != is_away, is_home))
+
+
 def with_result(plays: DataFrame, games: DataFrame) -> DataFrame:
     """Plays of decided games, with ``is_home`` and a ``label`` of 1 where the offense won."""
     home, away = F.col("home_score"), F.col("away_score")
-    decided = games.where(home != away).select(
-        "game_id", "home_team", "away_team", (home > away).alias("home_won")
-    )
-    is_home, is_away = (F.col("posteam") == F.col(team) for team in ("home_team", "away_team"))
-    return (
-        plays.join(decided, "game_id")
-        .where(is_home != is_away)
-        .withColumns({"is_home": is_home, "label": (is_home == F.col("home_won")).cast("int")})
-    )
+    decided = with_venue(plays, games).where((home != away) & all_known("is_home"))
+    return decided.withColumn("label", (F.col("is_home") == (home > away)).cast("int"))
 
 
 def expected_pass_model(

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from chaincrew.functions.aggregates import on_last_play, sum_or_zero
+from chaincrew.functions.aggregates import on_last_play, ratio, sum_or_zero
 from chaincrew.functions.predicates import all_known, holds
 from chaincrew.operators.dedupe import distinct_plays
 from chaincrew.sources import schemas
@@ -78,6 +79,43 @@ def game_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def charting_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliable each tag is, going by the plays that were charted more than once.
+
+    ``agreement`` is the chance that two looks at such a play say the same. ``kappa`` (Fleiss, 1971)
+    rescales it to 1 for perfect agreement and 0 for that of chance, which is high for a rare tag.
+    """
+    tallies = [
+        F.struct(
+            F.lit(tag).alias("tag"),
+            F.count_if(column).alias("yes"),
+            F.count_if(~F.col(column)).alias("no"),
+        )
+        for tag, column in schemas.TAG_COLUMNS.items()
+    ]
+    yes, no = F.col("yes"), F.col("no")
+    looks = yes + no
+    agreement = F.avg((yes * (yes - 1.0) + no * (no - 1.0)) / (looks * (looks - 1.0)))
+    tag_rate = F.avg(yes / looks)
+    by_chance = tag_rate**2 + (1 - tag_rate) ** 2
+    return (
+        read_table(spark, data_dir, CHARTING)
+        .dropna(subset=PLAY_KEY)
+        .dropDuplicates(["charting_id"])
+        .groupBy(*PLAY_KEY)
+        .agg(F.array(*tallies).alias("tallies"))
+        .select("season", F.inline("tallies"))
+        .where(looks > 1)
+        .groupBy("season", "tag")
+        .agg(
+            F.count("*").alias("n_plays"),
+            tag_rate.alias("tag_rate"),
+            agreement.alias("agreement"),
+            ratio(agreement - by_chance, 1 - by_chance).alias("kappa"),
+        )
+    )
+
+
 def profile_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, exact distinct values and range of each required column, by season.
 
@@ -121,7 +159,7 @@ def _audit_keys(plays: DataFrame, side: DataFrame, name: str, key: Sequence[str]
     )
 
 
-def _typed_cell(name: str, kind: object) -> Column:
+def _typed_cell(name: str, kind: DataType) -> Column:
     """A value in the slot of its type. Whole numbers have their own: a double would merge ids."""
     slots = {"text": schemas.TEXT, "whole": schemas.LONG, "real": schemas.DOUBLE}
     own_type = schemas.LONG if kind == schemas.INT else kind

@@ -13,6 +13,7 @@ from chaincrew.functions import predicates
 from chaincrew.functions.aggregates import (
     on_first_play,
     on_last_play,
+    ratio,
     share,
     success_share,
     sum_or_zero,
@@ -25,6 +26,9 @@ from chaincrew.sources.schemas import GAMES, PLAYS
 
 RED_ZONE_YARDS = 20
 
+# A team's expected share of wins is for**e / (for**e + against**e), with this e in football.
+PYTHAGOREAN_EXPONENT = 2.37
+
 
 def team_games(games: DataFrame) -> DataFrame:
     """Each game twice, as the home team and as the away team sees it."""
@@ -78,6 +82,30 @@ def game_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's regular-season record, beside the wins that its points suggest.
+
+    ``luck`` is wins, with ties as halves, less those expected. It rarely lasts.
+    """
+    points, allowed = F.col("points"), F.col("points_allowed")
+    scored, conceded = (F.pow(F.sum(side), PYTHAGOREAN_EXPONENT) for side in (points, allowed))
+    regular_season = read_table(spark, data_dir, GAMES).where(~holds(F.col("game_type") == "POST"))
+    return (
+        team_games(regular_season)
+        .where(all_known("points", "points_allowed") & (F.col("team") != F.col("opponent")))
+        .groupBy("season", "team")
+        .agg(
+            F.count_if(points > allowed).alias("wins"),
+            F.count_if(points < allowed).alias("losses"),
+            F.count_if(points == allowed).alias("ties"),
+            F.sum(points).alias("points_for"),
+            F.sum(allowed).alias("points_against"),
+            (F.count("*") * ratio(scored, scored + conceded)).alias("expected_wins"),
+        )
+        .withColumn("luck", F.col("wins") + F.col("ties") / 2 - F.col("expected_wins"))
+    )
+
+
 def drive_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every drive's starting position, length, clock used and outcome, without kicks and tries."""
     outcome = (

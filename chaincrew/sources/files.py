@@ -21,6 +21,14 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_same(self, path: str, other: str) -> bool:
+        """Whether two spellings name one location."""
+        first, second = (
+            self._path(name).makeQualified(self._fs.getUri(), self._fs.getWorkingDirectory())
+            for name in (path, other)
+        )
+        return first.equals(second)
+
     def is_folder(self, path: str) -> bool:
         return self._fs.getFileStatus(self._path(path)).isDirectory()
 
@@ -43,7 +51,7 @@ class FileSystem:
         self._fs.deleteOnExit(self._path(own_folder))
 
     def move_into_place(self, source: str, target: str) -> None:
-        """Rename a finished file to ``target``, so that readers see the old file or the new."""
+        """Rename a finished file, or a new folder, so that readers never see it half written."""
         source_path, target_path = self._path(source), self._path(target)
         if not self._fs.exists(target_path.getParent()):
             self._fs.mkdirs(target_path.getParent())

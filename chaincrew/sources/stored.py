@@ -7,7 +7,7 @@ only after every task has succeeded, so a failed update leaves the table as it w
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +17,6 @@ from chaincrew.sources import files
 
 BY_SEASON = ("season",)
 
-# `is_written` relies on the marker file, so it is asked for even where a cluster turns it off.
-WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -39,25 +36,31 @@ class StoredTable:
 
     @classmethod
     def starting_as(cls, rows: DataFrame, path: str) -> StoredTable:
-        """The table at ``path``, filled with ``rows`` unless an earlier run has filled it."""
+        """The table at ``path``, created from ``rows`` unless it is there already."""
         table = cls.like(rows, path)
-        if not table.is_written():
-            table.overwrite(rows)
+        if not table.exists():
+            table.create(rows)
         return table
 
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """The rows stored now; none if the table has not been written yet."""
-        if not files.exists(self.spark, self.path):
+        if not self.exists():
             return self._no_rows()
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
-    def is_written(self) -> bool:
-        """Whether a full write of the table has ever finished."""
-        return files.exists(self.spark, f"{self.path}/_SUCCESS")
+    def create(self, rows: DataFrame, **options: str | int) -> None:
+        """Write a table that does not exist yet. It appears whole or not at all."""
+        file_system = files.FileSystem(self.spark, self.path)
+        with file_system.staging_folder(self.path.rpartition("/")[0]) as staging:
+            replace(self, path=staging)._write(rows, "error", **options)
+            file_system.move_into_place(staging, self.path)
 
-    def overwrite(self, rows: DataFrame, **options: str | int) -> None:
+    def overwrite(self, rows: DataFrame) -> None:
         """Rebuild the whole table. It is unreadable meanwhile, so this suits derived tables."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static", **options)
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
@@ -95,7 +98,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, mode: str, **options: str | int) -> None:
         writer = rows.select(*self.schema.names).write.mode(mode).options(**options)
-        writer.option(WRITE_SUCCESS_MARKER, True).partitionBy(*self.partition_by).parquet(self.path)
+        writer.partitionBy(*self.partition_by).parquet(self.path)
 
     def _clear(self, partition: tuple) -> None:
         folder = "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition))

@@ -35,7 +35,7 @@ tag_names (tag, place) AS (
         ('play_action', 5)
 ),
 look_tags AS (
-    SELECT season, game_id, play_id, tag, place,
+    SELECT charting_id, season, game_id, play_id, tag, place,
         [is_screen_pass, is_trick_play, is_motion, is_no_huddle, is_rpo, is_play_action][place + 1]
             AS is_tagged
     FROM looks, tag_names

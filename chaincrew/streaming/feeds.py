@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,9 +36,9 @@ def open_feed(
     if FileSystem(spark, path).is_folder(path):
         return table.conform(_watch(raw, path)).select(*columns)
     landing = StoredTable.like(rows, f"{out_dir}/deliveries/{table.name}", partition_by=())
-    if not landing.is_written():
+    if not landing.exists():
         rows_per_file = min(math.ceil(rows.count() / BACKLOG_BATCHES), MAX_ROWS_PER_DELIVERY)
-        landing.overwrite(rows, maxRecordsPerFile=rows_per_file)
+        landing.create(rows, maxRecordsPerFile=rows_per_file)
     return _watch(landing.read(), landing.path)
 
 
@@ -58,6 +59,18 @@ def run_until_caught_up(
     )
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, number: int) -> Iterator[None]:
+    """Give the streams started here this many state stores, and not one per shuffle partition."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, number)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def _watch(backlog: DataFrame, folder: str) -> DataFrame:
     files_per_batch = max(1, math.ceil(len(backlog.inputFiles()) / BACKLOG_BATCHES))
     return (

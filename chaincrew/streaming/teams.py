@@ -17,9 +17,12 @@ from chaincrew.sources.ledger import Extent, Ledger
 from chaincrew.sources.schemas import PLAY_KEY, PLAYS, TEAMS
 from chaincrew.sources.stored import StoredTable
 from chaincrew.sources.workspace import new_folder
-from chaincrew.streaming.feeds import open_feed, run_until_caught_up
+from chaincrew.streaming.feeds import open_feed, run_until_caught_up, state_partitions
 from chaincrew.streaming.revisions import RevisedTable
 
+# Tasks total their plays before the shuffle, so a few stores serve a cluster of any size.
+TEAM_STATE_PARTITIONS = 4
+
 WINDOW_LENGTH = "20 minutes"
 WINDOW_KEY = ["game_id", "team", "window_start"]
 GAME_SITUATION = ["qtr", "game_seconds_remaining", "total_home_score", "total_away_score"]
@@ -46,12 +49,13 @@ def stream_team_efficiency(
     teams = read_table(spark, data_dir, TEAMS)
     colored = with_team(running, teams, "left", color="team_color")
     stored = StoredTable.like(colored.select(*running.columns, "color"), f"{out_dir}/teams")
-    run_until_caught_up(
-        colored,
-        f"{out_dir}/checkpoint",
-        lambda figures, _: stored.replace_partitions(figures),
-        output_mode="complete",
-    )
+    with state_partitions(spark, TEAM_STATE_PARTITIONS):
+        run_until_caught_up(
+            colored,
+            f"{out_dir}/checkpoint",
+            lambda figures, _: stored.replace_partitions(figures),
+            output_mode="complete",
+        )
     return stored.read()
 
 
@@ -84,7 +88,7 @@ def _keep_summarized(
 ) -> DataFrame:
     """After each batch, summarize the groups that it touched from all their distinct plays."""
     seen = Ledger.like(plays, f"{out_dir}/plays", PLAY_KEY)
-    summaries = RevisedTable.like(summarize(seen.read()), f"{out_dir}/revisions", key)
+    summaries = RevisedTable.like(summarize(seen.read().limit(0)), f"{out_dir}/revisions", key)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         extent = Extent.of(batch)

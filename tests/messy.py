@@ -99,6 +99,7 @@ def _game(dice: _Dice, number: int) -> dict:
         "game_id": f"{dice.choice('Ggé')}{number}",
         "season": SEASONS[number % len(SEASONS)],
         "week": dice.choice((1, 2, 4, 9)),
+        "game_type": ("REG", "REG", "REG", None, "POST")[number % 5],
         "home_team": dice.choice(TEAM_CODES),
         "away_team": dice.choice(TEAM_CODES),
         **dice.holes(scores, rate=0.1),
@@ -127,6 +128,7 @@ def _plays(dice: _Dice, game: dict) -> list[dict]:
             "passer_player_id": passer_id,
             "passer_player_name": passer_name,
             "receiver_player_id": dice.choice(("r1", "r2", "R1")),
+            "rusher_player_id": ("b1", "b2")[number % 2],
             "time_of_day": at(seconds=dice.mostly(seconds, -90_000)),
             "qtr": number // 18 + 1,
             "game_seconds_remaining": 3600 - 50 * number,
@@ -162,6 +164,7 @@ def _on_field(dice: _Dice, play: dict) -> dict:
         "play_id": dice.mostly(play["play_id"], 7),
         "possession_team": play["posteam"],
         "offense_personnel": dice.choice(PERSONNEL),
+        "defenders_in_box": 5 + play["play_id"] % 4,
         "number_of_pass_rushers": dice.randint(3, 6),
         "offense_players": players("o"),
         "defense_players": players(dice.choice("do")),

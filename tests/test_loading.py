@@ -58,6 +58,12 @@ def test_a_missing_column_is_named_and_nothing_is_written(spark, league, out_dir
     assert not Path(out_dir).exists()
 
 
+def test_raw_tables_are_never_loaded_onto_themselves(spark, league):
+    data_dir = league(plays=ORIGINAL)
+    with pytest.raises(ValueError, match="another out_dir"):
+        load_raw_tables(spark, data_dir, f"file://{data_dir}/")
+
+
 def test_ingesting_a_season_casts_floats_keeps_extras_and_spares_other_seasons(spark, tmp_path):
     def ingest(season: int, play_ids: list[float]) -> None:
         source = str(tmp_path / f"{season}-{len(play_ids)}.parquet")

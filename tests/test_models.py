@@ -3,16 +3,19 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from chaincrew.jobs import JOBS
 from chaincrew.plans.models.fourth_downs import fourth_down_advice, fourth_down_scorecard
-from chaincrew.plans.models.predictions import COMPLETION_MODEL, completion_model
+from chaincrew.plans.models.game_flow import competitive_team_epa, game_excitement
+from chaincrew.plans.models.predictions import COMPLETION_MODEL, WIN_MODEL, completion_model
 from chaincrew.plans.models.styles import offense_style_clusters
 from chaincrew.sources.inputs import read_table
 from chaincrew.sources.schemas import PLAYS
-from tests.comparing import query, rows_of
+from tests.comparing import assert_same_rows, query, rows_of
 from tests.league import play
 
 PLAY = ["game_id", "play_id"]
@@ -130,7 +133,7 @@ def lloyd_cost(points: np.ndarray, seed: int) -> float:
     return squares.min(axis=1).sum()
 
 
-def test_styles_are_good_clusters_of_the_true_rates(spark, sample_dir):
+def test_styles_are_good_clusters_of_the_true_rates(spark, data_dir):
     expected = query(
         """
         SELECT game_id, posteam, count(DISTINCT play_id), avg(if(pass = 1, 1, 0)),
@@ -141,10 +144,10 @@ def test_styles_are_good_clusters_of_the_true_rates(spark, sample_dir):
         JOIN (SELECT *, if(is_tagged, 1, 0) AS used FROM play_tags) USING (season, game_id, play_id)
         WHERE posteam IS NOT NULL GROUP BY ALL HAVING count(DISTINCT play_id) >= 20 ORDER BY ALL
         """,
-        sample_dir,
+        data_dir,
     )
 
-    found = offense_style_clusters(spark, sample_dir).sort("game_id", "team").toPandas()
+    found = offense_style_clusters(spark, data_dir).sort("game_id", "team").toPandas()
 
     rates = found.filter(like="_rate")
     assert np.array_equal(found.iloc[:, :3], expected.iloc[:, :3])
@@ -194,3 +197,42 @@ def test_the_advice_makes_football_sense_and_the_scorecard_adds_it_up(spark, sam
     assert usual_advice("ydstogo >= 10 and yardline_100 < 25") == "field_goal"
     league = fourth_down_scorecard(spark, sample_dir).agg(F.sum("n_decisions"), F.sum("wp_lost"))
     assert league.first() == pytest.approx((advice.recommended.count(), advice.wp_lost.sum()))
+
+
+def snaps_scored_by_saved_model(spark, data_dir: str, out_dir: str) -> pd.DataFrame:
+    snaps = query(
+        f"""
+        SELECT p.* EXCLUDE (time_of_day),
+            if((posteam = home_team) <> (posteam = away_team), posteam = home_team, NULL) AS is_home
+        FROM {SITUATIONS} AS p LEFT JOIN games USING (game_id)
+        """,
+        data_dir,
+    )
+    p_win = WIN_MODEL.saved_prediction(f"{out_dir}/all_seasons")
+    scored = spark.createDataFrame(pa.table(snaps)).withColumn("p_win", p_win)
+    return scored.toPandas().sort_values("play_id")
+
+
+def test_competitive_epa_leaves_out_the_decided_moments(spark, data_dir, out_dir):
+    found = competitive_team_epa(spark, data_dir, out_dir).where("side = 'defense'").drop("side")
+
+    snaps = snaps_scored_by_saved_model(spark, data_dir, out_dir).dropna(subset="epa")
+    expected = []
+    for (season, team), plays in snaps.groupby(["season", "defteam"]):
+        kept = plays.epa[plays.p_win.between(0.1, 0.9)]
+        figures = (kept.mean(), (kept > 0).mean()) if len(kept) else (None, None)
+        expected.append((int(season), team, len(plays), plays.epa.mean(), len(kept), *figures))
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_excitement_adds_up_the_swings_between_snaps(spark, data_dir, out_dir):
+    found = game_excitement(spark, data_dir, out_dir)
+
+    snaps = snaps_scored_by_saved_model(spark, data_dir, out_dir).dropna(subset="is_home")
+    p_home = snaps.p_win.where(snaps.is_home.astype(bool), 1 - snaps.p_win)
+    expected = []
+    for game_id, chances in p_home.groupby(snaps.game_id):
+        swings = chances.diff().abs()
+        lowest = chances.min(), 1 - chances.max()
+        expected.append((game_id, len(chances), swings.sum(), swings.max(), *lowest))
+    assert_same_rows(rows_of(found), expected)
