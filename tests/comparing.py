@@ -48,14 +48,14 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str | Path) -> None:
     expected = run_sql(sql, data_dir)
     assert expected.num_rows, "the data should give the job something to return"
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.column_names
     assert_same_rows(rows_of(result), rows_of(expected))
 
 
-def assert_as_defined(result: DataFrame, job: Callable, data_dir: str | Path) -> None:
+def assert_as_defined(result: DataFrame | pa.Table, job: Callable, data_dir: str | Path) -> None:
     assert_matches_sql(result, definition_sql(job), data_dir)
 
 

@@ -7,6 +7,7 @@ from chaincrew.definitions import definition_sql
 from chaincrew.plans.charts import catalog, previews, publishing, tables
 from chaincrew.plans.charts.inputs import ChartInputs
 from chaincrew.plans.charts.records import chart_records
+from tests.ahead import run_ahead
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.league import look, on_field, play, rush, team, write_league
 
@@ -162,11 +163,16 @@ PREVIEW_FAMILIES = {
 }
 
 
-@pytest.mark.parametrize("chart", [name for name in catalog.PUBLISHED if name != "qb_pa"])
-def test_preview_is_its_part_of_the_published_family(spark, sample_dir, chart):
-    family = definition_sql(PREVIEW_FAMILIES[chart.removeprefix("off_").removeprefix("def_")])
-    sql = f"SELECT * EXCLUDE (chart) FROM ({family}) WHERE chart = '{chart}'"
-    assert_matches_sql(getattr(previews, chart)(spark, sample_dir), sql, sample_dir)
+@pytest.fixture(scope="module")
+def previewed(request, spark, sample_dir):
+    yield from run_ahead(request, lambda name: getattr(previews, name)(spark, sample_dir).toArrow())
+
+
+@pytest.mark.parametrize("name", [name for name in catalog.PUBLISHED if name != "qb_pa"])
+def test_preview_is_its_part_of_the_published_family(previewed, sample_dir, name):
+    family = definition_sql(PREVIEW_FAMILIES[name.removeprefix("off_").removeprefix("def_")])
+    sql = f"SELECT * EXCLUDE (chart) FROM ({family}) WHERE chart = '{name}'"
+    assert_matches_sql(previewed[name].result(), sql, sample_dir)
 
 
 @pytest.mark.parametrize(

@@ -4,20 +4,35 @@ import pytest
 
 from chaincrew.definitions import has_definition
 from chaincrew.jobs import JOBS
+from tests.ahead import run_ahead
 from tests.comparing import assert_as_defined, plan_of
 
 DEFINED = [name for name, job in JOBS.items() if has_definition(job)]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    def frame_and_rows(name):
+        result = JOBS[name](spark, sample_dir)
+        return result, result.toArrow()
+
+    yield from run_ahead(request, frame_and_rows)
+
+
+@pytest.fixture(scope="module")
+def messy_results(request, spark_at_scale, messy_dir):
+    yield from run_ahead(request, lambda name: JOBS[name](spark_at_scale, messy_dir).toArrow())
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir)
-    assert_as_defined(result, JOBS[name], sample_dir)
+def test_on_sample_data(sample_results, sample_dir, name):
+    result, rows = sample_results[name].result()
+    assert_as_defined(rows, JOBS[name], sample_dir)
     plan = plan_of(result)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_messy_data(spark, messy_dir, many_blocks, name):
-    assert_as_defined(JOBS[name](spark, messy_dir), JOBS[name], messy_dir)
+def test_on_messy_data(messy_results, messy_dir, name):
+    assert_as_defined(messy_results[name].result(), JOBS[name], messy_dir)

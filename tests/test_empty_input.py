@@ -3,6 +3,7 @@
 import pytest
 
 from chaincrew.jobs import JOBS, JOBS_BY_TOPIC
+from tests.ahead import run_ahead
 from tests.league import write_league
 
 ROWS_WITHOUT_INPUT = {
@@ -12,10 +13,11 @@ ROWS_WITHOUT_INPUT = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_league(tmp_path_factory.mktemp("empty"), teams=[])
+def results(request, spark, tmp_path_factory):
+    empty_dir = write_league(tmp_path_factory.mktemp("empty"), teams=[])
+    yield from run_ahead(request, lambda name: JOBS[name](spark, empty_dir).collect())
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - JOBS_BY_TOPIC["single charts"].keys()))
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == ROWS_WITHOUT_INPUT.get(name, [])
+def test_job_runs_on_empty_tables(results, name):
+    assert results[name].result() == ROWS_WITHOUT_INPUT.get(name, [])

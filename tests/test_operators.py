@@ -22,20 +22,19 @@ from chaincrew.operators.skew import salted_join
 from chaincrew.operators.top import top_distinct
 from tests.comparing import assert_same_rows, rows_of
 
-pytestmark = pytest.mark.usefixtures("many_blocks")
 
-
-def frame(spark, **columns: list) -> DataFrame:
-    return spark.createDataFrame(pa.table(columns))
+@pytest.fixture
+def frame(spark_at_scale):
+    """Makes a DataFrame from lists of column values."""
+    return lambda **columns: spark_at_scale.createDataFrame(pa.table(columns))
 
 
 @pytest.fixture
-def skewed(spark) -> DataFrame:
+def skewed(frame) -> DataFrame:
     """Most rows have one key; another key is null and another has a single row."""
     dice = Random(0)
     keys = ["hot"] * 400 + [None] * 150 + ["cold"] * 9 + ["alone"]
     return frame(
-        spark,
         key=keys,
         play_id=dice.sample(range(-(2**22), 2**22), len(keys)),
         value=[dice.randint(-20, 20) / 4 for _ in keys],
@@ -91,9 +90,9 @@ def test_quantiles_are_exact(skewed):
     assert_same_rows(rows_of(found), rows_of(plain))
 
 
-def test_copies_of_the_best_row_do_not_crowd_out_the_others(spark):
+def test_copies_of_the_best_row_do_not_crowd_out_the_others(frame):
     ids = [*range(200), *[199] * 300]
-    rows = frame(spark, group=[n >= 2 for n in ids], id=ids, score=[n // 2 for n in ids])
+    rows = frame(group=[n >= 2 for n in ids], id=ids, score=[n // 2 for n in ids])
     top = top_distinct(rows, ["group"], ["id"], F.col("score"), limit=3)
     assert rows_of(top, "group", "position", "id") == [
         (False, 1, 0),
@@ -105,13 +104,13 @@ def test_copies_of_the_best_row_do_not_crowd_out_the_others(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "full"])
-def test_salted_join_equals_the_plain_join(spark, how):
+def test_salted_join_equals_the_plain_join(frame, how):
     counts = {"both": (30, 20), "left": (60, 1), "right": (2, 60), None: (40, 40)}
     counts |= {"left only": (50, 0), "right only": (0, 50), "cold": (1, 1), "lonely": (1, 0)}
     left_keys = [key for key, (n, _) in counts.items() for _ in range(n)]
     right_keys = [key for key, (_, n) in counts.items() for _ in range(n)]
-    left = frame(spark, key=left_keys, a=[n % 3 for n in range(len(left_keys))])
-    right = frame(spark, key=right_keys, b=list(range(len(right_keys))))
+    left = frame(key=left_keys, a=[n % 3 for n in range(len(left_keys))])
+    right = frame(key=right_keys, b=list(range(len(right_keys))))
 
     salted = salted_join(left, right, ["key"], how, rows_per_part=2)
 
@@ -120,7 +119,7 @@ def test_salted_join_equals_the_plain_join(spark, how):
 
 
 @pytest.mark.parametrize("crowd_size", [5, 1000])
-def test_top_partners_are_exact_with_and_without_crowds(spark, crowd_size):
+def test_top_partners_are_exact_with_and_without_crowds(frame, crowd_size):
     dice = Random(0)
     everyone = [f"p{number:02}" for number in range(60)]
     sets = [dice.sample(everyone[20:], dice.randint(0, 4)) for _ in range(25)]
@@ -136,7 +135,7 @@ def test_top_partners_are_exact_with_and_without_crowds(spark, crowd_size):
         for position, (partner, together) in enumerate(closest[:3], 1):
             expected.append((member, partner, position, len(together), sum(together)))
 
-    rows = frame(spark, group=[1] * len(sets), members=sets, value=values)
+    rows = frame(group=[1] * len(sets), members=sets, value=values)
     found = top_partners(rows, ["group"], limit=3, crowd_size=crowd_size)
 
     assert_same_rows(rows_of(found, "member", "partner", "position", "count", "total"), expected)
@@ -154,11 +153,11 @@ def point_clouds() -> dict[str, np.ndarray]:
 
 
 @pytest.mark.parametrize("cloud", point_clouds())
-def test_nearest_neighbors_are_exact(spark, cloud):
+def test_nearest_neighbors_are_exact(frame, cloud):
     at = point_clouds()[cloud]
     owners = np.arange(len(at)) // 3
     distances = np.linalg.norm(at[:, None] - at[None], axis=2)
-    points = frame(spark, owner=owners, item=np.arange(len(at)), at=at.tolist())
+    points = frame(owner=owners, item=np.arange(len(at)), at=at.tolist())
 
     found = nearest_neighbors(points, dimensions=4, limit=5).collect()
 
@@ -175,7 +174,7 @@ def test_nearest_neighbors_are_exact(spark, cloud):
 
 
 @pytest.mark.parametrize("broadcast_features", [0, 100])
-def test_ridge_reaches_the_exact_solution_with_and_without_broadcasting(spark, broadcast_features):
+def test_ridge_reaches_the_exact_solution_with_and_without_broadcasting(frame, broadcast_features):
     dice = Random(0)
     names = ["everywhere", "a", "b", "c", "d"]
     features = [[names[0], *dice.sample(names[1:], dice.randint(0, 3))] for _ in range(200)]
@@ -185,7 +184,7 @@ def test_ridge_reaches_the_exact_solution_with_and_without_broadcasting(spark, b
         design.T @ design + 10 * np.eye(len(names)), design.T @ (targets - targets.mean())
     )
 
-    rows = frame(spark, features=[*features, None], target=[*targets, 1e6])
+    rows = frame(features=[*features, None], target=[*targets, 1e6])
     fitted = {row.feature: row for row in fit_ridge(rows, 10, 1e-4, broadcast_features).collect()}
 
     assert [fitted[name].coefficient for name in names] == pytest.approx(exact, abs=1e-4)

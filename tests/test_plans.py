@@ -2,8 +2,6 @@
 
 import re
 
-import pytest
-
 from chaincrew.cli import main
 from chaincrew.plans.charts import catalog
 from chaincrew.plans.charts.inputs import ChartInputs
@@ -14,8 +12,6 @@ from chaincrew.plans.teams.play_design import tag_lift
 from chaincrew.plans.teams.spread import sample_plays_per_team
 from tests.comparing import assert_as_defined, plan_of
 
-BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
-
 
 def columns_read(plan: str, table: str) -> list[set[str]]:
     """For each scan of the table, the columns that it reads."""
@@ -27,14 +23,6 @@ def shuffles_by_play(plan: str) -> int:
     return len(re.findall(r"hashpartitioning\([^)]*play_id", plan))
 
 
-@pytest.fixture
-def no_broadcasts(spark):
-    """Plan joins as for tables too large to broadcast."""
-    spark.conf.set(BROADCAST_LIMIT, -1)
-    yield
-    spark.conf.unset(BROADCAST_LIMIT)
-
-
 def test_filters_and_projections_reach_the_scans(spark, sample_dir):
     plan = plan_of(team_epa(spark, sample_dir))
     key = {"season", "old_game_id", "play_id"}
@@ -54,8 +42,8 @@ def test_the_26_team_charts_share_three_passes_over_the_plays(spark, sample_dir)
     assert len(columns_read(plan_of(records), "plays")) == 3
 
 
-def test_dropping_copies_and_joining_charting_share_a_shuffle(spark, sample_dir, no_broadcasts):
-    assert shuffles_by_play(plan_of(tag_lift(spark, sample_dir))) == 2
+def test_dropping_copies_and_joining_charting_share_a_shuffle(spark_at_scale, sample_dir):
+    assert shuffles_by_play(plan_of(tag_lift(spark_at_scale, sample_dir))) == 2
 
 
 def test_the_sample_is_cut_down_before_it_is_shuffled_by_team(spark, sample_dir):
@@ -63,11 +51,11 @@ def test_the_sample_is_cut_down_before_it_is_shuffled_by_team(spark, sample_dir)
 
 
 def test_bucketed_tables_give_the_same_results_without_shuffling_plays(
-    spark, messy_dir, tmp_path, no_broadcasts
+    spark_at_scale, messy_dir, tmp_path
 ):
-    spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
+    spark_at_scale.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
     main(["bucket", "bucketed", "4", "--data", messy_dir])
     for job in (team_rankings, tag_lift, chart_exclusions):
-        result = job(spark, "catalog:bucketed")
+        result = job(spark_at_scale, "catalog:bucketed")
         assert shuffles_by_play(plan_of(result)) == 0
         assert_as_defined(result, job, messy_dir)
