@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaincrew.functions.predicates import has_tag
-from chaincrew.operators.skew import measured, salted_join
+from chaincrew.operators.skew import join_summary, salted_join
 from chaincrew.sources.schemas import PARTICIPATION_KEY, PLAY_KEY, TAG_COLUMNS
 
 PLAY_AND_WEEK_KEY = [*PLAY_KEY, "week"]
@@ -54,7 +54,7 @@ def repeated_participation(participation: DataFrame) -> DataFrame:
 def weighted_by_participation(plays: DataFrame, participation: DataFrame) -> DataFrame:
     """Plays whose ``weight`` is the number of rows that `with_participation` makes of them."""
     return (
-        plays.join(measured(repeated_participation(participation)), PARTICIPATION_KEY, "left")
+        join_summary(plays, repeated_participation(participation), PARTICIPATION_KEY, "left")
         .withColumn("weight", F.coalesce("n_rows", F.lit(1)))
         .drop("n_rows")
     )

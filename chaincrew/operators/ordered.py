@@ -54,7 +54,8 @@ class OrderedGroups:
         """Cut any order into blocks of even size.
 
         Spark picks the cuts from a sample, so the blocks are written out once: every later step,
-        and every retry of one, must see the same cuts.
+        and every retry of one, must see the same cuts. For the same reason, materialize rows first
+        if their order is a floating-point aggregate, whose last digit a retry can change.
         """
         blocks = rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
         return cls(materialize(blocks, "ordered"), keys, order, Cuts.FEWER_THAN_PARTITIONS)

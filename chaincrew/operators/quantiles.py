@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaincrew.operators.ordered import OrderedGroups
-from chaincrew.operators.skew import measured
+from chaincrew.operators.skew import join_summary
 
 
 @dataclass(frozen=True)
@@ -38,9 +38,9 @@ class SortedValues:
         """One row per group, with figures made by `count`, `mean` and `quantile`."""
         groups = list(self.ordered.keys)
         sizes = self.counts.groupBy(*groups).agg(F.sum("count").alias("_size"))
+        placed = self.ordered.running_sums(_end=F.col("count")).rows
         return (
-            self.ordered.running_sums(_end=F.col("count"))
-            .rows.join(measured(sizes), groups)
+            join_summary(placed, sizes, groups)
             .groupBy(*groups)
             .agg(*(figure.alias(name) for name, figure in figures.items()))
         )

@@ -15,13 +15,15 @@ ROWS_PER_PART = 200_000
 SAMPLED_ROWS_PER_PART = 50
 
 
-def measured(rows: DataFrame) -> DataFrame:
-    """End a stage after an aggregate that is about to be joined, so that Spark learns its size.
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate over the same ``keys``, without sending a whole key to one task.
 
-    Adaptive execution then broadcasts it if it is small, and otherwise splits the join's oversized
-    partitions. It does neither reliably while the aggregate shares a stage with the join.
+    An aggregate would normally share a stage with such a join. In a stage of its own it is measured
+    first: Spark then broadcasts it if it is small, and otherwise splits oversized partitions.
     """
-    return rows.hint("rebalance")
+    return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -32,7 +34,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     """
     rows = materialize(rows, "grouped")
     totals = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-    return rows.join(measured(totals), list(keys))
+    return join_summary(rows, totals, keys)
 
 
 def salted_join(

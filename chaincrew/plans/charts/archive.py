@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chaincrew.functions.documents import parse_document, without_bare_nan
 from chaincrew.operators.dedupe import latest_per_key
 from chaincrew.operators.ordered import OrderedGroups, previous
-from chaincrew.operators.skew import measured
+from chaincrew.operators.skew import join_summary
 from chaincrew.sources import site
 from chaincrew.sources.inputs import read_table
 from chaincrew.sources.schemas import CHART_FILES
@@ -56,7 +56,7 @@ def current_chart_documents(
     age = F.struct(*OLDEST_FIRST)
     unreadable = index.where(F.col("n_records").isNull()).select(*DOCUMENT_KEY, age.alias("bad"))
     chosen = (
-        unreadable.join(measured(newest), DOCUMENT_KEY)
+        join_summary(unreadable, newest, DOCUMENT_KEY)
         .where(F.col("bad") > age)
         .unionByName(newest, allowMissingColumns=True)
         .groupBy(*DOCUMENT_KEY, "file_id", "written_at", "n_records")
@@ -109,6 +109,10 @@ def chart_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed(files: DataFrame) -> DataFrame:
+    """Parsing costs far more than shuffling, so an archive in few files is spread out first."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if len(files.inputFiles()) < cores:
+        files = files.repartition(cores, "file_id")
     return files.withColumn("records", parse_document(F.col("body")))
 
 

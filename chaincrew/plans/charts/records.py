@@ -16,11 +16,12 @@ from chaincrew.operators.ordered import OrderedGroups
 from chaincrew.plans.charts.catalog import BUBBLE, SCATTER, Chart, PasserChart, TeamChart
 from chaincrew.plans.charts.inputs import ChartInputs
 from chaincrew.plans.charts.summaries import PASSER_KEY, passer_totals
+from chaincrew.sources.workspace import materialize
 
 AXES = {SCATTER: ["x", "y"], BUBBLE: ["x", "y", "r"]}
 
 # The columns of teams that each shape draws with.
-TEAM_LOOKS = {
+TEAM_BRANDING = {
     SCATTER: {"logo": "team_logo_espn", "color": "team_color"},
     BUBBLE: {"primary_color": "team_color", "secondary_color": "team_color2"},
 }
@@ -52,7 +53,7 @@ def stacked(records: Sequence[DataFrame]) -> DataFrame:
 def _team_records(inputs: ChartInputs, charts: Sequence[TeamChart]) -> DataFrame:
     """Charts of one summary and shape, in a single aggregation. Incomplete teams are left out."""
     summary, shape = charts[0].summary, charts[0].shape
-    axes, looks = AXES[shape], TEAM_LOOKS[shape]
+    axes, branding = AXES[shape], TEAM_BRANDING[shape]
     splits = sorted({column for chart in charts for column in chart.splits})
     points = [
         F.struct(
@@ -67,11 +68,11 @@ def _team_records(inputs: ChartInputs, charts: Sequence[TeamChart]) -> DataFrame
         .select("season", "team", F.inline("points"))
         .dropna(subset=axes)
     )
-    complete_teams = inputs.teams.dropna(subset=[*ALWAYS_REQUIRED, *looks.values()])
+    complete_teams = inputs.teams.dropna(subset=[*ALWAYS_REQUIRED, *branding.values()])
     # After the inner join a window holds at most one row per listed team.
     position = F.row_number().over(Window.partitionBy("season", "chart").orderBy("team"))
-    return with_team(figures, complete_teams, "inner", **looks).select(
-        "season", "chart", "team", position.alias("position"), *axes, *looks
+    return with_team(figures, complete_teams, "inner", **branding).select(
+        "season", "chart", "team", position.alias("position"), *axes, *branding
     )
 
 
@@ -103,10 +104,11 @@ def _passer_records(inputs: ChartInputs, chart: PasserChart) -> DataFrame:
         .where(F.col("r") > chart.more_dropbacks_than)
         .select(*PASSER_KEY, F.inline_outer("teams"), "y", "r")
     )
-    looks = TEAM_LOOKS[BUBBLE]
+    branding = TEAM_BRANDING[BUBBLE]
     best_first = [F.desc_nulls_last("x"), "passer_player_id", F.asc_nulls_last("team"), "name"]
+    bubbles = materialize(bubbles, "passers")
     ranked = OrderedGroups.by_range(bubbles, ["season"], best_first).ranked("position").rows
-    return with_team(ranked, inputs.teams, "left", **looks).select(
+    return with_team(ranked, inputs.teams, "left", **branding).select(
         "season",
         F.lit(chart.name).alias("chart"),
         "passer_player_id",
@@ -114,5 +116,5 @@ def _passer_records(inputs: ChartInputs, chart: PasserChart) -> DataFrame:
         "team",
         F.col("position").cast("int"),
         *AXES[BUBBLE],
-        *looks,
+        *branding,
     )

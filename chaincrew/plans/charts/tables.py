@@ -15,7 +15,7 @@ from chaincrew.operators.joins import looks_with, with_team
 from chaincrew.operators.sides import DEFENSE, OFFENSE, for_side, is_side
 from chaincrew.plans.charts.catalog import BUBBLE, DESIGN_TAGS, PLAY_FLAGS, SIDE_PREFIXES
 from chaincrew.plans.charts.inputs import ChartInputs
-from chaincrew.plans.charts.records import ALWAYS_REQUIRED, TEAM_LOOKS
+from chaincrew.plans.charts.records import ALWAYS_REQUIRED, TEAM_BRANDING
 from chaincrew.plans.charts.summaries import design_totals, play_totals
 from chaincrew.sources.inputs import read_table
 from chaincrew.sources.schemas import PLAYS
@@ -91,7 +91,7 @@ def short_yardage_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams that played but are missing from a play-design chart, each with the reason."""
     inputs = ChartInputs.from_folder(spark, data_dir)
-    is_complete = predicates.all_known(*ALWAYS_REQUIRED, *TEAM_LOOKS[BUBBLE].values())
+    is_complete = predicates.all_known(*ALWAYS_REQUIRED, *TEAM_BRANDING[BUBBLE].values())
     teams = inputs.teams.withColumn("is_complete", is_complete)
     gaps = [F.struct(F.lit(tag).alias("tag"), _data_gap(tag).alias("gap")) for tag in DESIGN_TAGS]
     candidates = (

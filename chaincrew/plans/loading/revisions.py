@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chaincrew.operators.dedupe import distinct_plays, latest_per_key
@@ -31,7 +31,10 @@ def upsert_plays(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     pending = materialize(good.join(applied.read(), "download_id", "left_anti"), "downloads")
     if pending_ids := ids_of(pending):
         incoming = downloads.plays(pending_ids).withColumn("is_new", F.lit(True))
-        stored.merge(incoming, PLAY_IDENTITY, _latest_state)
+        seasons, old = _seasons_involved(stored, incoming)
+        states = old.unionByName(incoming)
+        latest = latest_per_key(states, PLAY_IDENTITY, FETCH_ORDER, is_new=F.bool_and("is_new"))
+        stored.replace_partitions(latest, covering=seasons)
         applied.append(pending)
     return stored.read().drop("fetched_at")
 
@@ -56,7 +59,7 @@ def play_epa_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     pending = good.join(applied.read(), "download_id", "left_anti")
     earliest = pending.agg(F.min("fetched_at")).scalar()
     if replayed_ids := ids_of(good.where(F.col("fetched_at") >= earliest)):
-        history.merge(downloads.plays(replayed_ids).select(*OBSERVATION), PLAY_IDENTITY, _versions)
+        _extend_history(history, downloads.plays(replayed_ids).select(*OBSERVATION))
         applied.append(pending)
     return history.read().select(
         *PLAY_IDENTITY,
@@ -68,8 +71,26 @@ def play_epa_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
-def _latest_state(states: DataFrame) -> DataFrame:
-    return latest_per_key(states, PLAY_IDENTITY, FETCH_ORDER, is_new=F.bool_and("is_new"))
+def _seasons_involved(table: StoredTable, incoming: DataFrame) -> tuple[list[Row], DataFrame]:
+    """The seasons that the incoming plays belong to or are stored under, with their rows."""
+    stored, plays = table.read(), incoming.select(*PLAY_IDENTITY).distinct()
+    own = incoming.select("season").distinct().collect()
+    elsewhere = stored.where(~_in_seasons(own)).join(plays, PLAY_IDENTITY, "left_semi")
+    seasons = own + elsewhere.select("season").distinct().collect()
+    return seasons, stored.where(_in_seasons(seasons))
+
+
+def _in_seasons(seasons: list[Row]) -> Column:
+    return F.col("season").isin([row.season for row in seasons])
+
+
+def _extend_history(history: StoredTable, observations: DataFrame) -> None:
+    """Work out the versions of the observed plays anew, from their stored and new observations."""
+    seasons, old = _seasons_involved(history, observations)
+    plays = observations.select(*PLAY_IDENTITY).distinct()
+    observed, others = (old.join(plays, PLAY_IDENTITY, how) for how in ("left_semi", "left_anti"))
+    versions = _versions(observed.select(*OBSERVATION).unionByName(observations))
+    history.replace_partitions(others.unionByName(versions), covering=seasons)
 
 
 def _versions(observations: DataFrame) -> DataFrame:
@@ -77,8 +98,7 @@ def _versions(observations: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*PLAY_IDENTITY).orderBy(*FETCH_ORDER)
     is_first = F.row_number().over(in_order) == 1
     return (
-        observations.select(*OBSERVATION)
-        .dropDuplicates([*PLAY_IDENTITY, "download_id"])
+        observations.dropDuplicates([*PLAY_IDENTITY, "download_id"])
         .withColumn("opens", is_first | ~F.col("epa").eqNullSafe(F.lag("epa").over(in_order)))
         .where("opens")
         .select(

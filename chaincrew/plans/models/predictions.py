@@ -13,7 +13,7 @@ from chaincrew.functions import predicates
 from chaincrew.functions.predicates import all_known, has_legal_down, holds, is_dropback
 from chaincrew.operators.dedupe import distinct_plays
 from chaincrew.operators.joins import with_tags
-from chaincrew.operators.skew import measured
+from chaincrew.operators.skew import join_summary
 from chaincrew.plans.models.rate_model import RateModel, curve, indicator, ramp
 from chaincrew.sources.inputs import read_table
 from chaincrew.sources.schemas import CHARTING, GAMES, PLAYS
@@ -176,11 +176,8 @@ def expected_points_model(
         .groupBy(*drive)
         .agg(F.max(points).alias("label"))
     )
-    examples = (
-        distinct_plays(plays, is_situation() & all_known(*drive))
-        .join(measured(scoring_drives), drive, "left")
-        .fillna(0, subset="label")
-    )
+    situations = distinct_plays(plays, is_situation() & all_known(*drive))
+    examples = join_summary(situations, scoring_drives, drive, "left").fillna(0, subset="label")
     scored = _score_latest_season(POINTS_MODEL, examples, plays, out_dir, scale=TOUCHDOWN_POINTS)
     return scored.select(
         "game_id", "play_id", "label", F.col("prediction").alias("expected_points")

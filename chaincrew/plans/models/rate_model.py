@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaincrew.functions.predicates import holds
+from chaincrew.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -34,23 +35,20 @@ class RateModel:
         Examples with equal inputs are merged into one weighted row first, which leaves the fit
         unchanged. Newton's method then needs only a handful of passes over those rows.
         """
-        merged = (
+        merged = materialize(
             examples.groupBy(*self.inputs)
             .agg(F.avg(rate).alias("label"), F.count("*").alias("weight"))
-            .select("label", "weight", F.array(*self.features()).alias("features"))
-            .persist()
+            .repartition(examples.sparkSession.sparkContext.defaultParallelism, *self.inputs),
+            self.name,
         )
-        try:
-            n_examples = merged.agg(F.sum("weight")).first()[0]
-            if not n_examples:
-                return F.lit(None).cast("double")
-            regression = GeneralizedLinearRegression(
-                family="binomial", weightCol="weight", regParam=self.penalty / n_examples, tol=1e-3
-            )
-            model = regression.fit(merged.withColumn("features", array_to_vector("features")))
-        finally:
-            merged.unpersist()
-        model.write().overwrite().save(self._path(models_dir))
+        n_examples = merged.agg(F.sum("weight")).first()[0]
+        if not n_examples:
+            return F.lit(None).cast("double")
+        regression = GeneralizedLinearRegression(
+            family="binomial", weightCol="weight", regParam=self.penalty / n_examples, tol=1e-3
+        )
+        vectors = merged.withColumn("features", array_to_vector(F.array(*self.features())))
+        regression.fit(vectors).write().overwrite().save(self._path(models_dir))
         return self.saved_prediction(models_dir)
 
     def saved_prediction(self, models_dir: str) -> Column:

@@ -57,6 +57,7 @@ def passer_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("dropbacks") > QUALIFYING_DROPBACKS)
     )
+    qualified = materialize(qualified, "passers")
     ranked = OrderedGroups.by_range(qualified, ["season"], [F.desc("epa")]).ranked("epa_rank").rows
     return ranked.withColumn("epa_rank", F.when(has_epa(), F.col("epa_rank").cast("int")))
 

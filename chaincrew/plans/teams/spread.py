@@ -11,7 +11,7 @@ from chaincrew.operators.bootstrap import bootstrap_mean
 from chaincrew.operators.dedupe import distinct_plays
 from chaincrew.operators.quantiles import SortedValues
 from chaincrew.operators.sides import OFFENSE, by_side, for_side
-from chaincrew.operators.skew import measured
+from chaincrew.operators.skew import join_summary
 from chaincrew.operators.top import top_distinct
 from chaincrew.sources.inputs import read_table
 from chaincrew.sources.schemas import PLAYS
@@ -31,7 +31,7 @@ def epa_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     reach = FENCE_FACTOR * (F.col("q3") - F.col("q1"))
     is_inside = F.col("epa").between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        epa.counts.join(measured(boxes), group)
+        join_summary(epa.counts, boxes, group)
         .groupBy(*boxes.columns)
         .agg(
             F.min(F.when(is_inside, F.col("epa"))).alias("whisker_low"),
