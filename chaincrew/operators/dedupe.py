@@ -1,4 +1,4 @@
-"""Reducing repeated rows to one. Both operators combine rows before they are shuffled."""
+"""Reducing repeated rows to one. All operators here combine rows before they are shuffled."""
 
 from __future__ import annotations
 
@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 
 from chaincrew.sources.schemas import PLAY_KEY
 
+BLOCK = "_block"
+
+# 65,536 consecutive ids make a block: any real game fits into one, and no block can hold more.
+PLAY_ID_BLOCK_BITS = 16
+
+
+def play_id_block() -> Column:
+    return F.shiftright("play_id", PLAY_ID_BLOCK_BITS)
+
 
 def distinct_plays(plays: DataFrame, where: Column | None = None) -> DataFrame:
     """One row for each play that meets ``where``.
@@ -20,6 +29,22 @@ def distinct_plays(plays: DataFrame, where: Column | None = None) -> DataFrame:
     return (plays if where is None else plays.where(where)).dropDuplicates(PLAY_KEY)
 
 
+def distinct_plays_by_game(plays: DataFrame, keys: Sequence[str] = ("game_id",)) -> DataFrame:
+    """One row for each play, with the plays of a game, or of a part of it, left in one partition.
+
+    Work on whole games or drives then needs no second shuffle of the plays. A game is gathered in
+    blocks of play ids, numbered in the column `BLOCK`, which bounds what one task holds however
+    large the game. All columns are shuffled, so select the needed ones first.
+    """
+    carried = [name for name in plays.columns if name not in keys]
+    return (
+        plays.withColumn(BLOCK, play_id_block())
+        .groupBy(*keys, BLOCK)
+        .agg(F.collect_set(F.struct(*carried)).alias("plays"))
+        .select(*keys, BLOCK, F.inline("plays"))
+    )
+
+
 def latest_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column
 ) -> DataFrame:

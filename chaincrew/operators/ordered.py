@@ -14,17 +14,9 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from chaincrew.operators.dedupe import BLOCK, distinct_plays_by_game, play_id_block
 from chaincrew.sources.workspace import materialize
 
-BLOCK = "_block"
-
-# 65,536 consecutive ids make a block: any real game fits into one, and no block can hold more.
-PLAY_ID_BLOCK_BITS = 16
-
-
-def play_id_block() -> Column:
-    return F.shiftright("play_id", PLAY_ID_BLOCK_BITS)
-
 
 class Cuts(Enum):
     """What is known about the number of cuts between blocks."""
@@ -46,6 +38,7 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[Column | str]
     cuts: Cuts
+    blocks_descend: bool = False
 
     @classmethod
     def by_range(
@@ -64,15 +57,14 @@ class OrderedGroups:
     def by_play_id(
         cls, plays: DataFrame, keys: Sequence[str], backwards: bool = False
     ) -> OrderedGroups:
-        """Put the distinct plays of a game in order of play, cut by their ids.
+        """Put the plays of a game, or of a part of it, in order of play. Copies are dropped.
 
-        Usually a scan of the ids shows that all lie in one block, and so that no group is large.
+        Usually a scan of the ids shows that all lie in one block, so that no group is cut at all.
         """
-        block = -play_id_block() if backwards else play_id_block()
-        first, last = plays.agg(F.min(block), F.max(block)).first()
-        order = F.desc("play_id") if backwards else "play_id"
+        first, last = plays.agg(F.min(play_id_block()), F.max(play_id_block())).first()
         cuts = Cuts.NONE if first == last else Cuts.ANY
-        return cls(plays.withColumn(BLOCK, block), keys, [order], cuts)
+        order = F.desc("play_id") if backwards else "play_id"
+        return cls(distinct_plays_by_game(plays, keys), keys, [order], cuts, backwards)
 
     @property
     def rows(self) -> DataFrame:
@@ -126,7 +118,8 @@ class OrderedGroups:
         Only a group that straddles a cut carries anything in, so there is one such row per cut.
         Ranges have fewer cuts than shuffle partitions, which makes these rows safe to broadcast.
         """
-        earlier = Window.partitionBy(*self.keys).orderBy(BLOCK)
+        block_order = F.desc(BLOCK) if self.blocks_descend else BLOCK
+        earlier = Window.partitionBy(*self.keys).orderBy(block_order)
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         # A struct as the join key lets null group keys match each other.
         block_key = F.struct(*self.keys, BLOCK)

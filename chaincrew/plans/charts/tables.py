@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chaincrew.functions import predicates
 from chaincrew.functions.aggregates import on_first_play
 from chaincrew.functions.totals import Totals
-from chaincrew.operators.dedupe import distinct_plays
+from chaincrew.operators.dedupe import distinct_plays_by_game
 from chaincrew.operators.joins import looks_with, with_team
 from chaincrew.operators.sides import DEFENSE, OFFENSE, for_side, is_side
 from chaincrew.plans.charts.catalog import BUBBLE, DESIGN_TAGS, PLAY_FLAGS, SIDE_PREFIXES
@@ -18,7 +18,7 @@ from chaincrew.plans.charts.inputs import ChartInputs
 from chaincrew.plans.charts.records import ALWAYS_REQUIRED, TEAM_BRANDING
 from chaincrew.plans.charts.summaries import design_totals, play_totals
 from chaincrew.sources.inputs import read_table
-from chaincrew.sources.schemas import PLAYS
+from chaincrew.sources.schemas import PLAY_KEY, PLAYS
 
 
 def team_epa(spark: SparkSession, data_dir: str, side: str | None = None) -> DataFrame:
@@ -76,8 +76,10 @@ def short_yardage_series(spark: SparkSession, data_dir: str) -> DataFrame:
         predicates.is_scrimmage() & predicates.is_short_yardage() & F.col("posteam").isNotNull()
     )
     from_first_play = ("defteam", "down", "ydstogo", "series_success")
+    plays = read_table(spark, data_dir, PLAYS).where(is_taken)
+    plays = plays.select(*PLAY_KEY, "posteam", "series", "epa", *from_first_play)
     return (
-        distinct_plays(read_table(spark, data_dir, PLAYS), is_taken)
+        distinct_plays_by_game(plays)
         .groupBy("season", "game_id", F.col("posteam").alias("team"), "series")
         .agg(
             F.min("play_id").alias("first_play_id"),

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaincrew.functions.predicates import all_known, has_legal_down, is_in_field, is_set
-from chaincrew.operators.dedupe import distinct_plays
 from chaincrew.operators.ordered import OrderedGroups, previous
 from chaincrew.sources.inputs import read_table
 from chaincrew.sources.schemas import PLAYS
@@ -47,10 +46,10 @@ def drive_touchdown_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     is_taken = (
         all_known("drive", "posteam") & has_legal_down() & (F.col("ydstogo") >= 1) & is_in_field()
     )
-    plays = distinct_plays(read_table(spark, data_dir, PLAYS), is_taken)
-    drives = OrderedGroups.by_play_id(
-        plays.withColumn("state", _state_code()), ["game_id", "drive", "posteam"], backwards=True
-    )
+    drive = ["game_id", "drive", "posteam"]
+    plays = read_table(spark, data_dir, PLAYS).where(is_taken)
+    states = plays.select(*drive, "play_id", "touchdown", _state_code().alias("state"))
+    drives = OrderedGroups.by_play_id(states, drive, backwards=True)
     return (
         drives.looking_back(1, next_state=previous("state"))
         .rows.groupBy("state", "next_state")

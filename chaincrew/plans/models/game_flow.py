@@ -49,9 +49,10 @@ def game_excitement(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """How much the chance of winning swung in each game, and the worst spot each team was in."""
     p_home = F.when(F.col("is_home"), F.col("p_win")).otherwise(1 - F.col("p_win"))
     snaps = _with_win_probability(spark, data_dir, out_dir).dropna(subset="is_home")
+    chances = snaps.select("game_id", "play_id", p_home.alias("p_home"))
     swing = F.abs(F.col("p_home") - F.col("p_before"))
     return (
-        OrderedGroups.by_play_id(snaps.withColumn("p_home", p_home), ["game_id"])
+        OrderedGroups.by_play_id(chances, ["game_id"])
         .looking_back(1, p_before=previous("p_home"))
         .rows.groupBy("game_id")
         .agg(

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from chaincrew.functions.aggregates import ratio, share, success_share
 from chaincrew.functions.predicates import all_known, is_dropback, is_rated, is_scrimmage
-from chaincrew.operators.dedupe import distinct_plays
+from chaincrew.operators.dedupe import distinct_plays, play_id_block
 from chaincrew.operators.lineups import LINEUP_SIZE, with_players
-from chaincrew.operators.ordered import play_id_block
 from chaincrew.operators.partners import top_partners
 from chaincrew.operators.sides import DEFENSE, OFFENSE, by_side, for_side
 from chaincrew.operators.skew import with_group_totals

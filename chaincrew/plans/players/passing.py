@@ -16,9 +16,9 @@ from chaincrew.functions.predicates import (
     is_success,
 )
 from chaincrew.functions.totals import Totals, epa_totals
-from chaincrew.operators.dedupe import distinct_plays
+from chaincrew.operators.dedupe import BLOCK, distinct_plays, distinct_plays_by_game
 from chaincrew.operators.neighbors import nearest_neighbors
-from chaincrew.operators.ordered import OrderedGroups, play_id_block, previous
+from chaincrew.operators.ordered import OrderedGroups, previous
 from chaincrew.operators.skew import with_group_totals
 from chaincrew.plans.charts.catalog import QUALIFYING_DROPBACKS
 from chaincrew.sources.inputs import read_table
@@ -81,12 +81,10 @@ def passer_rolling_epa(spark: SparkSession, data_dir: str) -> DataFrame:
 def passer_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passer's unbroken spells with one team. Returning to a team starts a new spell."""
     moved = ~F.col("team").eqNullSafe(F.col("team_before"))
+    plays = read_table(spark, data_dir, PLAYS).withColumnRenamed("posteam", "team")
+    dropbacks = plays.where(is_credited_dropback() & all_known("team"))
     runs = (
-        OrderedGroups.by_range(
-            _runs_within_games(_dropbacks(spark, data_dir, all_known("posteam"))),
-            [PASSER],
-            CAREER_ORDER,
-        )
+        OrderedGroups.by_range(_runs_within_games(dropbacks), [PASSER], CAREER_ORDER)
         .looking_back(1, team_before=previous("team"))
         .running_sums(stint=moved.cast("int"))
     )
@@ -175,15 +173,15 @@ def _runs_within_games(dropbacks: DataFrame) -> DataFrame:
 
     Within a run, a dropback's number in the game and its number for the team rise in step.
     """
-    game = [PASSER, "season", "week", "game_id", "block"]
+    game = [PASSER, "season", "week", "game_id"]
     number_in_game, number_for_team = (
-        F.row_number().over(Window.partitionBy(*key).orderBy("play_id"))
+        F.row_number().over(Window.partitionBy(*key, BLOCK).orderBy("play_id"))
         for key in (game, [*game, "team"])
     )
     return (
-        dropbacks.withColumns({"team": F.col("posteam"), "block": play_id_block()})
+        distinct_plays_by_game(dropbacks.select(*game, "play_id", "team", "epa"), game)
         .withColumn("run", number_in_game - number_for_team)
-        .groupBy(*game, "team", "run")
+        .groupBy(*game, BLOCK, "team", "run")
         .agg(F.min("play_id").alias("play_id"), *epa_totals())
-        .drop("block", "run")
+        .drop(BLOCK, "run")
     )

@@ -19,11 +19,12 @@ from chaincrew.functions.aggregates import (
     sum_or_zero,
 )
 from chaincrew.functions.predicates import all_known, holds, is_set
-from chaincrew.operators.dedupe import distinct_plays
+from chaincrew.operators.dedupe import distinct_plays_by_game
 from chaincrew.operators.sides import by_side
 from chaincrew.sources.inputs import read_table
 from chaincrew.sources.schemas import GAMES, PLAYS
 
+GAIN_COLUMNS = ["game_id", "play_id", "posteam", "yards_gained", "epa"]
 RED_ZONE_YARDS = 20
 
 # A team's expected share of wins is for**e / (for**e + against**e), with this e in football.
@@ -54,8 +55,9 @@ def game_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "sacks": F.count_if(is_set("sack")),
         "turnovers": F.count_if(predicates.is_turnover()),
     }
+    plays = read_table(spark, data_dir, PLAYS).where(predicates.is_scrimmage())
     offenses = (
-        distinct_plays(read_table(spark, data_dir, PLAYS), predicates.is_scrimmage())
+        distinct_plays_by_game(plays.select(*GAIN_COLUMNS, "sack", "interception", "fumble_lost"))
         .groupBy("game_id", F.col("posteam").alias("team"))
         .agg(
             *(count.alias(name) for name, count in counts.items()),
@@ -108,18 +110,23 @@ def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drive_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every drive's starting position, length, clock used and outcome, without kicks and tries."""
-    outcome = (
-        F.when(on_last_play(is_set("touchdown")), "touchdown")
-        .when(on_last_play(predicates.is_turnover()), "turnover")
-        .when(on_last_play(predicates.is_made_field_goal()), "field_goal")
-        .when(on_last_play(all_known("field_goal_result")), "missed_field_goal")
-        .when(on_last_play(F.col("play_type") == "punt"), "punt")
-        .when(on_last_play("down") == 4, "downs")
+    ending = (
+        F.when(is_set("touchdown"), "touchdown")
+        .when(predicates.is_turnover(), "turnover")
+        .when(predicates.is_made_field_goal(), "field_goal")
+        .when(all_known("field_goal_result"), "missed_field_goal")
+        .when(F.col("play_type") == "punt", "punt")
+        .when(F.col("down") == 4, "downs")
         .otherwise("other")
     )
     clock = "game_seconds_remaining"
+    snaps = (
+        read_table(spark, data_dir, PLAYS)
+        .where(all_known("drive", "posteam", "down"))
+        .select(*GAIN_COLUMNS, "drive", "yardline_100", clock, ending.alias("ending"))
+    )
     return (
-        distinct_plays(read_table(spark, data_dir, PLAYS), all_known("drive", "posteam", "down"))
+        distinct_plays_by_game(snaps)
         .groupBy("game_id", "drive", F.col("posteam").alias("team"))
         .agg(
             on_first_play("yardline_100").alias("start_yardline"),
@@ -127,7 +134,7 @@ def drive_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("n_plays"),
             sum_or_zero("yards_gained").alias("yards"),
             sum_or_zero("epa").alias("epa_sum"),
-            outcome.alias("outcome"),
+            on_last_play("ending").alias("outcome"),
         )
     )
 

@@ -13,7 +13,7 @@ from chaincrew.operators.joins import with_tags
 from chaincrew.operators.ordered import OrderedGroups, previous
 from chaincrew.operators.quantiles import SortedValues
 from chaincrew.sources.inputs import read_table
-from chaincrew.sources.schemas import CHARTING, PARTICIPATION, PARTICIPATION_KEY, PLAYS
+from chaincrew.sources.schemas import CHARTING, PARTICIPATION, PARTICIPATION_KEY, PLAY_KEY, PLAYS
 
 CLOSE_GAME_POINTS = 8
 LONGEST_GAP_SECONDS = 120
@@ -120,9 +120,12 @@ def personnel_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def play_call_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass rate and EPA by the two calls before in the drive: 'RP' is a run, then a pass."""
-    calls = distinct_plays(
-        read_table(spark, data_dir, PLAYS), is_scrimmage() & all_known("posteam", "drive")
-    ).withColumns({"team": F.col("posteam"), "call": F.when(is_dropback(), "P").otherwise("R")})
+    calls = (
+        read_table(spark, data_dir, PLAYS)
+        .where(is_scrimmage() & all_known("posteam", "drive"))
+        .withColumns({"team": F.col("posteam"), "call": F.when(is_dropback(), "P").otherwise("R")})
+        .select(*PLAY_KEY, "drive", "team", "call", "epa")
+    )
     return (
         OrderedGroups.by_play_id(calls, ["season", "game_id", "drive", "team"])
         .looking_back(2, older=previous("call", 2), newer=previous("call"))
@@ -130,7 +133,7 @@ def play_call_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("season", "team", F.concat("older", "newer").alias("previous_calls"))
         .agg(
             F.count("*").alias("n_plays"),
-            share(is_dropback()).alias("pass_rate"),
+            share(F.col("call") == "P").alias("pass_rate"),
             F.avg("epa").alias("epa"),
         )
     )
@@ -143,9 +146,8 @@ def offense_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     is_timed_snap = is_scrimmage() & all_known("posteam", "drive", "time_of_day")
     snap = F.struct("posteam", "drive", F.unix_micros("time_of_day").alias("micros"))
-    rows = distinct_plays(read_table(spark, data_dir, PLAYS)).withColumn(
-        "snap", F.when(is_timed_snap, snap)
-    )
+    plays = read_table(spark, data_dir, PLAYS)
+    rows = plays.select(*PLAY_KEY, F.when(is_timed_snap, snap).alias("snap"))
     gaps = (
         OrderedGroups.by_play_id(rows, ["game_id"])
         .looking_back(1, before=previous("snap"))
@@ -153,7 +155,7 @@ def offense_pace(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("snap.drive") == F.col("before.drive"))
         .withColumn("seconds", (F.col("snap.micros") - F.col("before.micros")) / MICROSECONDS)
         .where((F.col("seconds") > 0) & (F.col("seconds") <= LONGEST_GAP_SECONDS))
-        .select("season", "game_id", "play_id", F.col("snap.posteam").alias("team"), "seconds")
+        .select(*PLAY_KEY, F.col("snap.posteam").alias("team"), "seconds")
     )
     no_huddle = read_table(spark, data_dir, CHARTING).where("is_no_huddle")
     tagged_gaps = with_tags(gaps, no_huddle, "left").withColumn(

@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from chaincrew.cli import main
 from chaincrew.plans.charts import catalog
 from chaincrew.plans.charts.inputs import ChartInputs
@@ -9,7 +11,9 @@ from chaincrew.plans.charts.records import chart_records
 from chaincrew.plans.charts.tables import chart_exclusions, team_epa
 from chaincrew.plans.teams.efficiency import team_rankings
 from chaincrew.plans.teams.play_design import tag_lift
+from chaincrew.plans.teams.possessions import drive_summaries
 from chaincrew.plans.teams.spread import sample_plays_per_team
+from chaincrew.plans.teams.tendencies import play_call_sequences
 from tests.comparing import assert_as_defined, plan_of
 
 
@@ -46,6 +50,11 @@ def test_dropping_copies_and_joining_charting_share_a_shuffle(spark_at_scale, sa
     assert shuffles_by_play(plan_of(tag_lift(spark_at_scale, sample_dir))) == 2
 
 
+@pytest.mark.parametrize("job", [drive_summaries, play_call_sequences])
+def test_work_on_whole_drives_shuffles_the_plays_once_and_then_totals(spark, sample_dir, job):
+    assert plan_of(job(spark, sample_dir)).count("hashpartitioning(") == 2
+
+
 def test_the_sample_is_cut_down_before_it_is_shuffled_by_team(spark, sample_dir):
     assert "row_number(), 100, Partial" in plan_of(sample_plays_per_team(spark, sample_dir))
 
