@@ -55,14 +55,18 @@ class FileSystem:
         source_path, target_path = self._path(source), self._path(target)
         if not self._fs.exists(target_path.getParent()):
             self._fs.mkdirs(target_path.getParent())
-        if self._fs.rename(source_path, target_path):
-            return
-        # HDFS declines a plain rename onto an existing file, and offers an atomic one here.
+        if self._fs.exists(target_path):
+            self._rename_over(source, target)
+        elif not self._fs.rename(source_path, target_path):
+            raise OSError(f"Could not rename {source} to {target}")
+
+    def _rename_over(self, source: str, target: str) -> None:
+        """A plain rename declines to replace a file. This one does, and on HDFS atomically."""
         rename = getattr(self._hadoop, "Options$Rename")
         options = self._spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
         context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
-        context.rename(source_path, target_path, options)
+        context.rename(self._path(source), self._path(target), options)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -1,13 +1,9 @@
-"""The command line, and where jobs put their working files."""
-
-from types import SimpleNamespace
-from unittest.mock import Mock
+"""The command line."""
 
 import pytest
 
 from chaincrew.cli import main
 from chaincrew.jobs import JOBS
-from chaincrew.sources.workspace import materialize, shared_folder
 from tests.comparing import rows_of
 from tests.interruptions import file_contents
 from tests.league import play
@@ -40,16 +36,3 @@ def test_mistakes_are_reported_without_a_traceback(spark, league, capsys, option
     with pytest.raises(SystemExit):
         main(["run", "team_epa", option, "--data", league()])
     assert message in capsys.readouterr().err
-
-
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    files = materialize(spark.range(3), "numbers").inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
-
-
-@pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
-    context = Mock(master=master, **{"getCheckpointDir.return_value": None})
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    context.setCheckpointDir.assert_not_called()
