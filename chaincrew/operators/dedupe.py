@@ -11,8 +11,8 @@ from chaincrew.sources.schemas import PLAY_KEY
 
 BLOCK = "_block"
 
-# 65,536 consecutive ids make a block: any real game fits into one, and no block can hold more.
-PLAY_ID_BLOCK_BITS = 16
+# 8,192 consecutive ids make a block: a real game fits into one, and no block can hold more plays.
+PLAY_ID_BLOCK_BITS = 13
 
 
 def play_id_block() -> Column:

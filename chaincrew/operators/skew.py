@@ -13,6 +13,7 @@ from chaincrew.sources.workspace import materialize
 # A key with more rows than this on one side of a join is split into parts of about this size.
 ROWS_PER_PART = 200_000
 SAMPLED_ROWS_PER_PART = 50
+SALTS = ["_left_salt", "_right_salt"]
 
 
 def join_summary(
@@ -58,13 +59,12 @@ def salted_join(
     if parts.isEmpty():
         return left.join(right, key, how)
     parts = materialize(parts, "hot-keys")
-    salts = ["_left_salt", "_right_salt"]
     joined = _salted(left, parts, key, "_left", "_right").join(
-        _salted(right, parts, key, "_right", "_left"), [*key, *salts], how
+        _salted(right, parts, key, "_right", "_left"), [*key, *SALTS], how
     )
     # A visitor's key is on the other side for sure, so one that met nobody is not an unmatched row.
     visits = ["_left_visits", "_right_visits"]
-    return joined.where(all_known(*visits) | (F.coalesce(*visits) == 1)).drop(*salts, *visits)
+    return joined.where(all_known(*visits) | (F.coalesce(*visits) == 1)).drop(*SALTS, *visits)
 
 
 def _parts_of_hot_keys(
@@ -91,7 +91,8 @@ def _parts_of_hot_keys(
 def _salted(rows: DataFrame, parts: DataFrame, key: list[str], own: str, other: str) -> DataFrame:
     """Deal each row into one of its own side's parts, and send it to all of the other side's.
 
-    Copies can only be told apart by their place in the table, which a retried scan reproduces.
+    Copies can only be told apart by their place in the table, which a retried scan reproduces. The
+    shuffle is spelled out, or Spark may reuse a partitioning by the key alone and undo the salt.
     """
     own_parts = F.coalesce(f"{own}_parts", F.lit(1))
     visits = F.coalesce(F.when(all_known(*key), F.col(f"{other}_parts")), F.lit(1))
@@ -101,4 +102,5 @@ def _salted(rows: DataFrame, parts: DataFrame, key: list[str], own: str, other:
         .withColumns({f"{own}_salt": F.pmod(F.hash("_place"), own_parts), f"{own}_visits": visits})
         .withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(0).cast("long"), visits - 1)))
         .drop("_place", *parts.columns)
+        .repartition(*key, *SALTS)
     )

@@ -9,12 +9,8 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Where every partition of a join's smaller side is this small, a hash join saves two sorts.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Tables bucketed by game and play then join on season, game and play without a shuffle.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    # Sketches for a few hundred teams and passers fit in memory; by default Spark sorts beyond 128.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Jobs share many stages, and one full refresh alone overflows the default of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs more than building the expression.

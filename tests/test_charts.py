@@ -1,14 +1,19 @@
 """What the charts compute, on plays small enough to check by hand."""
 
+import re
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from chaincrew.definitions import definition_sql
+from chaincrew.operators.skew import ROWS_PER_PART
 from chaincrew.plans.charts import catalog, previews, publishing, tables
 from chaincrew.plans.charts.inputs import ChartInputs
 from chaincrew.plans.charts.records import chart_records
+from chaincrew.sources.schemas import PLAYS
 from tests.ahead import run_ahead
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tests.league import look, on_field, play, rush, team, write_league
 
 NAN = float("nan")
@@ -84,6 +89,24 @@ def test_a_play_with_both_flags_counts_on_both_axes(spark, league):
     assert rows_of(previews.off_epa(spark, data_dir), "epa") == [(1.0,)]
 
 
+def test_a_play_with_masses_of_copies_is_salted_and_still_counted_in_full(spark, league):
+    copies = 3 * ROWS_PER_PART
+    looks = [look(1, charting_id=number, is_rpo=number < 30) for number in range(100)]
+    data_dir = league(
+        plays=[play(1, epa=1.0), play(2, epa=0.0)],
+        charting=[*looks, look(2, charting_id=100, is_rpo=True)],
+    )
+    path = PLAYS.path(data_dir)
+    pq.write_table(pq.read_table(path).take([0] * copies + [1]), path)
+
+    chart = previews.off_rpo(spark, data_dir)
+
+    tagged = 30 * copies + 1
+    success_rate = (tagged - 1) / tagged
+    assert rows_of(chart, "y", "r") == [(success_rate, tagged / (100 * copies + 1))]
+    assert "salt" in "".join(re.findall(r"hashpartitioning\(.*", plan_of(chart)))
+
+
 def test_incomplete_teams_are_dropped_and_the_reason_is_reported(spark, league):
     teams = [team("A"), team("B", team_name=None), team("C", team_color2=None)]
     offenses = ["A", "B", "C", "D"] * 2

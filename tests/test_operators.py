@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaincrew.operators.bootstrap import bootstrap_mean
+from chaincrew.operators.dedupe import BLOCK, PLAY_ID_BLOCK_BITS
 from chaincrew.operators.neighbors import nearest_neighbors
-from chaincrew.operators.ordered import BLOCK, OrderedGroups, previous
+from chaincrew.operators.ordered import OrderedGroups, previous
 from chaincrew.operators.partners import top_partners
 from chaincrew.operators.quantiles import SortedValues
 from chaincrew.operators.ridge import fit_ridge
@@ -32,11 +33,11 @@ def frame(spark_at_scale):
 @pytest.fixture
 def skewed(frame) -> DataFrame:
     """Most rows have one key; another key is null and another has a single row."""
-    dice = Random(0)
+    dice, block = Random(0), 2**PLAY_ID_BLOCK_BITS
     keys = ["hot"] * 400 + [None] * 150 + ["cold"] * 9 + ["alone"]
     return frame(
         key=keys,
-        play_id=dice.sample(range(-(2**22), 2**22), len(keys)),
+        play_id=dice.sample(range(-64 * block, 64 * block), len(keys)),
         value=[dice.randint(-20, 20) / 4 for _ in keys],
     )
 
