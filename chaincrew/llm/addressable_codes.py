@@ -70,17 +70,21 @@ def access(levels: Sequence[Level], places: np.ndarray) -> np.ndarray:
     chunks = level.chunks.take(first_bits >> 3) >> (first_bits & 7)
     numbers = (chunks & (1 << level.width) - 1).astype(np.uint32)
     if deeper:
-        continues = level.bitmap.take(places >> 6) >> (places & 63).astype(np.uint64) & 1 == 1
-        numbers[continues] |= access(deeper, _rank(level, places[continues])) << level.width
+        continues, ranks = _marks_and_ranks(level, places)
+        numbers[continues] |= access(deeper, ranks[continues]) << level.width
     return numbers
 
 
-def _rank(level: Level, places: np.ndarray) -> np.ndarray:
-    blocks = places // _BITS_PER_RANK
-    words = blocks[:, None] * WORDS_PER_RANK + np.arange(WORDS_PER_RANK)
-    bits_before = np.clip(places[:, None] - 64 * words, 0, 64).astype(np.uint64)
-    marks_before = level.bitmap.take(words) & ~(~np.uint64(0) << bits_before)
-    return level.ranks.take(blocks) + np.bitwise_count(marks_before).sum(axis=1, dtype=np.int64)
+def _marks_and_ranks(level: Level, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    blocks, in_block = np.divmod(places, _BITS_PER_RANK)
+    words = level.bitmap.take(blocks[:, None] * WORDS_PER_RANK + np.arange(WORDS_PER_RANK))
+
+    def marks_before(bits: np.ndarray) -> np.ndarray:
+        in_word = np.clip(bits[:, None] - 64 * np.arange(WORDS_PER_RANK), 0, 64).astype(np.uint64)
+        return np.bitwise_count(words & ~(~np.uint64(0) << in_word)).sum(axis=1, dtype=np.int64)
+
+    before = marks_before(in_block)
+    return marks_before(in_block + 1) > before, level.ranks.take(blocks) + before
 
 
 def _ranked_bitmap(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +97,8 @@ def _ranked_bitmap(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _pack(chunks: np.ndarray, width: int) -> np.ndarray:
     per_byte = 8 // width
     padded = np.pad(chunks, (0, -len(chunks) % per_byte))
-    return np.bitwise_or.reduce([padded[lane::per_byte] << lane * width for lane in range(per_byte)])
+    lanes = [padded[lane::per_byte] << lane * width for lane in range(per_byte)]
+    return np.bitwise_or.reduce(lanes)
 
 
 def _unpack(packed: np.ndarray, width: int) -> np.ndarray:

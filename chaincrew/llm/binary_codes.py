@@ -11,7 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 
-# The error bounds hold for many dimensions, so shorter vectors are turned within a space this large.
+# The error bounds need many dimensions, so shorter vectors are turned within a space this large.
 FEWEST_BITS = 64
 
 

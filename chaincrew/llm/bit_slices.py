@@ -23,7 +23,7 @@ _ALL = ~np.uint64(0)
 def close_pairs(
     fingerprints: np.ndarray, firsts: np.ndarray, ends: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs ``(i, j)`` within ``radius`` bits, for ``firsts[i] <= j < ends[i]``, in bounded lots."""
+    """Pairs ``(i, j)`` within ``radius`` bits, for ``firsts[i] <= j < ends[i]``, in small lots."""
     planes = bit_planes(fingerprints)
     n_blocks = np.where(firsts < ends, (ends - 1) // LANES - firsts // LANES + 1, 0)
     offsets = offsets_of(n_blocks)

@@ -75,7 +75,9 @@ def _grow(bins: np.ndarray, residuals: np.ndarray, weights: np.ndarray, depth: i
     return Tree(columns, bounds, LEARNING_RATE * residual / (weight + LEAF_PENALTY))
 
 
-def _sums_up_to(bins: np.ndarray, nodes: np.ndarray, n_nodes: int, values: np.ndarray) -> np.ndarray:
+def _sums_up_to(
+    bins: np.ndarray, nodes: np.ndarray, n_nodes: int, values: np.ndarray
+) -> np.ndarray:
     """By node, feature and bound: the sum of ``values`` over the rows at or below the bound."""
     first_cells = nodes * N_BINS
     sums = [np.bincount(first_cells + column, values, n_nodes * N_BINS) for column in bins.T]

@@ -127,8 +127,8 @@ def encode(docs: DataFrame, ranks_path: str, chunking: Chunking = Chunking()) ->
 
     Special strings are ordinary text, and null and empty texts have no ids. A text that fits one
     chunk is its own single piece and needs no shuffle. If an overlap holds no seam, as inside one
-    huge word, the rest of that text stays one piece. Null ids and repeated rows are encoded like any
-    other row, other columns are ignored, and no rows give no rows.
+    huge word, the rest of that text stays one piece. Null ids and repeated rows are encoded like
+    any other row, other columns are ignored, and no rows give no rows.
     """
     vocabulary = Vocabulary(Path(ranks_path).read_bytes(), chunking.pattern)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -154,8 +154,8 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Add, or replace, the binary column ``decoded``: the bytes of the row's ``ids``, end to end.
 
     Nothing is read as UTF-8, so ids that end inside a character keep their bytes. A null or unknown
-    id gives the bytes of U+FFFD, and a null or empty list gives no bytes. All rows and other columns
-    stay.
+    id gives the bytes of U+FFFD, and a null or empty list gives no bytes. All rows and other
+    columns stay.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(Vocabulary(Path(ranks_path).read_bytes()))
 

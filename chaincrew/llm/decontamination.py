@@ -18,7 +18,9 @@ def find_contamination(
     return contamination(PositionalIndex.build(docs), benchmark, window_words, slop)
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
+def without_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10
+) -> DataFrame:
     """The rows, with all columns, in whose text no window of a benchmark item occurs."""
     phrases, _ = _windows(benchmark, window_words)
     hit = PositionalIndex.build(docs).search(phrases).select("doc.*").distinct()
@@ -39,8 +41,8 @@ def contamination(
     Both lists hold distinct ids as sorted strings.
 
     Null and empty texts have no words, on either side. An item with a null id hits words but is not
-    listed. Every document row gets its own result, whether its id is null or repeated. Other columns
-    are ignored. No documents give no rows, and no items give no hits.
+    listed. Every document row gets its own result, whether its id is null or repeated. Other
+    columns are ignored. No documents give no rows, and no items give no hits.
     """
     phrases, items = _windows(benchmark, window_words)
     matches = materialize(index.search(phrases, slop), "window-matches")
@@ -85,7 +87,8 @@ def _windows(benchmark: DataFrame, window_words: int) -> tuple[DataFrame, DataFr
         .withColumn("first", F.explode(F.sequence(F.lit(1), n_windows)))
         .select("item_id", F.slice("words", "first", window_words).alias("terms"))
     )
-    numbered = windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id())
+    distinct = windows.select("terms").distinct()
+    numbered = distinct.withColumn("phrase_id", F.monotonically_increasing_id())
     phrases = materialize(numbered, "windows")
     items = windows.join(phrases, "terms").select("phrase_id", "item_id").distinct()
     return phrases, materialize(items, "window-items")

@@ -64,9 +64,9 @@ def embedding_groups(
     ``component_id`` (the smallest id that links lead to) and ``kept`` (that is the row's own id).
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero or
-    holds a null or non-finite number; a null id is kept, with a null component. Vectors of different
-    lengths do not link. Repeated rows link with each other, and rows that share an id share a
-    component. Other columns are ignored, and no rows give no rows.
+    holds a null or non-finite number; a null id is kept, with a null component. Vectors of
+    different lengths do not link. Repeated rows link with each other, and rows that share an id
+    share a component. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")
@@ -111,7 +111,7 @@ def _can_link() -> Column:
 
 
 def _coded(distinct: DataFrame, min_cosine: float, search: Search) -> DataFrame:
-    """Store each vector with its code, correction factor, home cell and the cells that it visits."""
+    """Store each vector with its code, correction factor, home cell and the cells it visits."""
     n_cells = F.ceil(F.count("*") / search.cell_rows).alias("n_cells")
     groups = materialize(distinct.groupBy(*_GROUP).agg(n_cells), "label-sizes")
     pivots = distinct.sparkSession.sparkContext.broadcast(_sample_pivots(distinct, groups, search))
@@ -158,7 +158,7 @@ def _cells(
 
 
 def _links(coded: DataFrame, min_cosine: float, search: Search) -> DataFrame:
-    """In each cell, every block of residents meets every block of probes, residents and visitors."""
+    """In a cell, each block of residents meets each block of probes: residents and visitors."""
     probes = coded.withColumn("cell", F.explode("cells")).drop("code", "factor", "cells")
     residents = coded.withColumn("cell", F.col("home"))
     blocks = probes.groupBy(*_CELL).agg(
@@ -220,10 +220,11 @@ def _linked_pairs(
 
 
 def _is_reported_here(probes: pa.RecordBatch, residents: pa.RecordBatch) -> np.ndarray:
-    """Two vectors meet twice if each visits the other's home. Then their hashes pick one meeting."""
+    """Two vectors meet twice if each visits the other's home. Their hashes pick one meeting."""
     homes, home_of_probe = np.unique(probes["home"].to_numpy(), return_inverse=True)
     cells, offsets = list_parts(residents["cells"])
-    visitors, is_home = np.repeat(np.arange(len(residents)), np.diff(offsets)), np.isin(cells, homes)
+    visitors = np.repeat(np.arange(len(residents)), np.diff(offsets))
+    is_home = np.isin(cells, homes)
     visits = np.zeros((len(homes), len(residents)), bool)
     visits[homes.searchsorted(cells[is_home]), visitors[is_home]] = True
     low, high = (probes[name].to_numpy()[:, None] for name in _CONTENT)

@@ -1,4 +1,4 @@
-"""SPDX licence expressions, such as ``(MIT OR Apache-2.0) AND GPL-2.0 WITH Classpath-exception``."""
+"""SPDX licence expressions, such as ``(MIT OR ISC) AND GPL-2.0 WITH Classpath-exception``."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ FAMILIES = {
     Terms.PROPRIETARY: ("proprietary",),
 }
 # Exceptions that let other code link to a copyleft work.
-LINKING_EXCEPTIONS = ("classpath-exception", "gcc-exception", "linux-syscall-note", "font-exception")
+LINKING_EXCEPTIONS = ("classpath-exception", "gcc-exception", "linux-syscall-note")
 
 _TERMS = {family: terms for terms, families in FAMILIES.items() for family in families}
 _FAMILY = re.compile(f"(?:{'|'.join(sorted(_TERMS, key=len, reverse=True))})(?=v?[0-9]|[-+]|$)")

@@ -156,8 +156,9 @@ def _evaluated_tags(text: bytes, tags: list[Finding]) -> Iterator[tuple[Finding,
     for tag in tags:
         last_word = next(islice(raw_words, tag.end_word - n_passed - 1, None))
         n_passed = tag.end_word
+        start = _TAG_END.match(lowered, last_word.end()).end()
         try:
-            yield tag, evaluate(_tag_tokens(lowered, _TAG_END.match(lowered, last_word.end()).end()))
+            yield tag, evaluate(_tag_tokens(lowered, start))
         except ValueError:
             continue
 

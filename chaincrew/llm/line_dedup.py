@@ -15,14 +15,14 @@ ASCII_SPACE = " \t\n\v\f\r"
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 10) -> DataFrame:
     """Return ``doc_id``, the remaining ``text``, ``n_lines`` before dropping and ``n_dropped``.
 
-    A line's key is the line without ASCII white space at its ends and with A-Z lower-cased. A key of
-    at least ``min_chars`` code points that at least ``min_docs`` documents hold loses all its lines,
-    except in the document with the smallest id. Other lines stay as they are, in their order.
-
-    A null or empty text is one empty line, and a text that loses every line becomes empty. Rows that
-    share an id count as one document, and each gets its own result. A row with a null id does not
-    count as a document, so it loses the lines that others repeat. Other columns are ignored, and no
-    rows give no rows.
+    A line's key is the line without ASCII white space at its ends and with A-Z lower-cased. A key
+    of at least ``min_chars`` code points that at least ``min_docs`` documents hold loses all its
+    lines, except in the document with the smallest id. Other lines stay as they are, in order.
+
+    A null or empty text is one empty line, and a text that loses every line becomes empty. Rows
+    that share an id count as one document, and each gets its own result. A row with a null id does
+    not count as a document, so it loses the lines that others repeat. Other columns are ignored,
+    and no rows give no rows.
     """
     cleaned = _cleaned(docs.select("doc_id", "text"), min_docs, min_chars)
     return cleaned.select("row.doc_id", "text", "n_lines", "n_dropped")
@@ -31,7 +31,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 10)
 def without_repeated_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 10) -> DataFrame:
     """All rows and columns of ``docs``, with ``text`` as `drop_repeated_lines` leaves it."""
     cleaned = _cleaned(docs, min_docs, min_chars)
-    return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return cleaned.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 
 def _cleaned(docs: DataFrame, min_docs: int, min_chars: int) -> DataFrame:

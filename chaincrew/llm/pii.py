@@ -90,7 +90,9 @@ class PiiModel:
         log_odds, labels, kinds = trees.log_odds(rows[held_out]), labels[held_out], kinds[held_out]
         temperature = fit_temperature(log_odds, labels)
         chances = sigmoid(log_odds / temperature)
-        thresholds = {kind: _threshold(chances[kinds == kind], labels[kinds == kind]) for kind in KINDS}
+        thresholds = {
+            kind: _threshold(chances[kinds == kind], labels[kinds == kind]) for kind in KINDS
+        }
         return cls(trees, temperature, thresholds)
 
     def chances(self, rows: np.ndarray) -> np.ndarray:

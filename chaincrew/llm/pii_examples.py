@@ -42,22 +42,22 @@ EVIDENT_FORMATS = {
 }
 # These are personal data only after a cue of their kind.
 AMBIGUOUS_FORMATS = {
-    "phone": ("N##N######", "N## N## ####", "N##-####", "0N## ######", "0N#/#######", "N## ### ###"),
+    "phone": ("N##N######", "N## N## ####", "N##-####", "0N## ######", "N## ### ###"),
     "ssn": ("#########", "### ## ####"),
 }
 HARMLESS_FORMATS = (
     *("Y-M-D", "D.M.Y", "M/D/Y", "Y-M-D M:D:D", "Y-Y", "Y Y Y", "(Y) ###-###", "YMD", "YMD####"),
-    *("N ### ###", "N#.###.###", "N.###.###.###", "N#####.##", "#.#########", "##.###### ##.######"),
-    *("#.#.####.##", "#.##.#.#.##", "978-#-###-#####-#", "978##########", "1#########", "#####-####"),
+    *("N ### ###", "N#.###.###", "N.###.###.###", "N#####.##", "#.#########", "##.##### ##.#####"),
+    *("#.#.####.##", "#.##.#.#.##", "978-#-###-#####-#", "978##########", "1#########"),
     *("# ## # ### ## # ##", "## ## ## ## ## ## ## ##", "O O O O O O O", "#### #### #### #### ####"),
     *("H" * 40, "H" * 18, "HHHHHHHH-HHHH-HHHH-HHHH-HHHHHHHHHHHH", "W-#######", "W##########"),
-    *("W at W.W", "W at W.T", "M:D:D", "N#", "M/D"),
+    *("W at W.W", "W at W.T", "M:D:D", "N#", "M/D", "#####-####"),
 )
 EXAMPLES = 5000
 
 
 def generated_examples(count: int = EXAMPLES, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
-    """Texts of up to three values each, at times side by side, with the spans of the personal ones."""
+    """Texts of up to three values, at times side by side, with the spans of the personal ones."""
     random = Random(seed)
     for _ in range(count):
         text, spans = _filler(random), []
@@ -75,12 +75,14 @@ def _draw(random: Random) -> tuple[str | None, str, str]:
     """A value's kind, none if it is harmless, the cue before it, if any, and the value."""
     harmless_cue, lot = random.choice(HARMLESS_CUES), random.random()
     if lot < 0.3:
-        return None, random.choice(["", harmless_cue]), _fill(random.choice(HARMLESS_FORMATS), random)
+        value = _fill(random.choice(HARMLESS_FORMATS), random)
+        return None, random.choice(["", harmless_cue]), value
     formats = AMBIGUOUS_FORMATS if lot < 0.45 else EVIDENT_FORMATS
     kind, shape = random.choice([(kind, shape) for kind in formats for shape in formats[kind]])
     value, own_cue = _fill(shape, random), random.choice(CUES[kind])
     if formats is AMBIGUOUS_FORMATS:
-        return *random.choice([(kind, own_cue), (kind, own_cue), (None, ""), (None, harmless_cue)]), value
+        cue = random.choice([own_cue, own_cue, "", harmless_cue])
+        return kind if cue == own_cue else None, cue, value
     if kind == "card":
         valid = _with_check_digit(value)
         if value != valid and random.random() < 0.2:

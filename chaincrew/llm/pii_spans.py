@@ -186,4 +186,6 @@ def _mark_code(character: str) -> int:
     marks = "()+.-/"
     if not character.strip():
         return 0
-    return len(marks) + 2 + character.isalpha() if character.isalnum() else marks.find(character) + 2
+    if character.isalnum():
+        return len(marks) + 2 + character.isalpha()
+    return marks.find(character) + 2

@@ -78,9 +78,11 @@ class PositionalIndex:
         return _matches(self._terms_around(self._candidates(terms, slop), terms, slop), slop)
 
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
-        """Each term with its ``offset`` in the phrase and its ``rarity`` there, 1 for the rarest."""
+        """Each term with its ``offset`` in the phrase and its ``rarity``, 1 for the rarest."""
         terms = phrases.select(
-            "phrase_id", F.size("terms").alias("n_terms"), F.posexplode("terms").alias("offset", "term")
+            "phrase_id",
+            F.size("terms").alias("n_terms"),
+            F.posexplode("terms").alias("offset", "term"),
         )
         frequencies = _thinned(self.postings, terms, "term").groupBy("term").count()
         rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")

@@ -27,7 +27,9 @@ class QualityClassifier:
     network: Network
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> QualityClassifier:
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 50_000
+    ) -> QualityClassifier:
         """Learn word vectors from all ``docs``, and the network from ``doc_id`` and ``quality``.
 
         The network sees at most ``max_examples`` labelled documents, picked by a hash of their ids.
@@ -43,8 +45,8 @@ class QualityClassifier:
     def scores(self, docs: DataFrame) -> DataFrame:
         """Return ``doc_id`` and ``score``, the chance of label 1, for every row.
 
-        Null, empty and blank texts all get the score of no tokens. Null ids and repeated rows are
-        scored like any other row, other columns are ignored, and no rows give no rows.
+        Null, empty and blank texts score 0. Null ids and repeated rows are scored like any other
+        row, other columns are ignored, and no rows give no rows.
         """
         return docs.select("doc_id", self._score().alias("score"))
 
@@ -61,7 +63,7 @@ class QualityClassifier:
                 scores[start:end] = self.network.probabilities(pooled)
             return pa.array(scores)
 
-        return score(text_or_empty())
+        return F.when(F.col("text").rlike(r"\S"), score(text_or_empty())).otherwise(0.0)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, vectors: Broadcast, limit: int) -> pa.Table:

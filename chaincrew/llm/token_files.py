@@ -58,8 +58,8 @@ def write_token_files(
             part = TaskContext.get().partitionId()
             name = f"{part:06}-{number:04}-{uuid.uuid4().hex}.dac"
             write_shard(f"{out_dir}/shards/{name}", shard["doc_id"], shard["ids"], chunk_widths)
-            sizes = {"n_docs": len(shard), "n_tokens": len(shard["ids"].flatten())}
-            yield pa.RecordBatch.from_pylist([{"part": part, "number": number, "file": name} | sizes])
+            listed = {"part": part, "number": number, "file": name, "n_docs": len(shard)}
+            yield pa.RecordBatch.from_pylist([listed | {"n_tokens": len(shard["ids"].flatten())}])
 
     written = (
         ids_and_texts(docs)
@@ -111,11 +111,11 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     stretch_bits = SHARD_TOKENS.bit_length() - 1
     position, last = F.col("position"), F.col("start") + F.col("n_tokens") - 1
     stretches = F.sequence(F.shiftright("start", stretch_bits), F.shiftright(last, stretch_bits))
-    shards = read_manifest(positions.sparkSession, folder).withColumn("stretch", F.explode(stretches))
+    manifest = read_manifest(positions.sparkSession, folder)
     return (
         positions.select(position.cast("long").alias("position"))
         .withColumn("stretch", F.shiftright(position, stretch_bits))
-        .join(shards, "stretch")
+        .join(manifest.withColumn("stretch", F.explode(stretches)), "stretch")
         .where(position.between(F.col("start"), last))
         .select("file", "start", "position")
         .sortWithinPartitions("position")

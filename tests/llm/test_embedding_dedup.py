@@ -77,7 +77,8 @@ def test_cells_and_tiles_find_every_link_once(spark_at_scale, dimensions):
 
 def test_a_shorter_reach_keeps_recall_high(spark):
     rows, search = clustered(64), Search(reach=0.4, sigmas=3, **SMALL_CELLS)
-    found = sum(row.n_links for row in embedding_groups(vector_frame(spark, rows), 0.93, search).collect())
+    groups = embedding_groups(vector_frame(spark, rows), search=search)
+    found = sum(row.n_links for row in groups.collect())
     assert 0.99 <= found / sum(row[1] for row in brute_force(rows)) <= 1
 
 

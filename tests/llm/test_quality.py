@@ -50,10 +50,10 @@ def test_pooling_covers_the_whole_text_whatever_the_step(monkeypatch):
 def test_the_network_learns_what_no_line_separates_and_is_calibrated():
     random = np.random.default_rng(0)
     points = random.normal(size=(12_000, 2))
-    labels = ((points.prod(axis=1) > 0) ^ (random.random(len(points)) < 0.2)).astype(int)
+    true_chances = sigmoid(np.abs(points) @ [3, -3])
+    labels = (random.random(len(points)) < true_chances).astype(int)
     chances = fit_network(points[:8000], labels[:8000]).probabilities(points[8000:])
-    assert np.mean((chances > 0.5) == labels[8000:]) > 0.76
-    assert np.maximum(chances, 1 - chances).mean() == pytest.approx(0.79, abs=0.03)
+    assert np.abs(chances - true_chances[8000:]).mean() < 0.03
 
 
 def test_the_temperature_undoes_overconfidence():
@@ -85,7 +85,7 @@ def test_without_both_labels_every_text_gets_the_prior(spark, count, labels, sco
 
 
 def test_held_out_labels_of_the_sample_are_predicted_and_never_learned(spark, sample_dir, tmp_path):
-    labels = spark.read.parquet(f"{sample_dir}/labels.parquet").select("doc_id", "quality").collect()
+    labels = [row[:2] for row in spark.read.parquet(f"{sample_dir}/labels.parquet").collect()]
     held_out = {key: label for key, label in labels if zlib.crc32(str(key).encode()) % 4 == 2}
     scores = queries.quality_scores(spark, sample_dir).orderBy("doc_id").collect()
     tested = [row for row in scores if row.doc_id in held_out]
