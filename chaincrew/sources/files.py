@@ -5,9 +5,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+REPLACED_FOLDER = "_replaced"
+
+# The version of each path that this process has put in place. It may remove these and no others.
+_own_versions: dict[str, str] = {}
+
 
 class FileSystem:
     """The file system that holds ``location``: local, HDFS or an object store."""
@@ -37,6 +43,38 @@ class FileSystem:
         paths = (status.getPath().toString() for status in self._fs.listStatus(self._path(folder)))
         return [path for path in paths if not path.rpartition("/")[2].startswith(("_", "."))]
 
+    def count_files(self, folder: str) -> int:
+        return self._fs.getContentSummary(self._path(folder)).getFileCount()
+
+    def version(self, path: str) -> str:
+        """A label that changes whenever the file or folder is replaced."""
+        status = self._fs.getFileStatus(self._path(path))
+        return f"{status.getModificationTime()}-{status.getLen()}"
+
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+    def claim(self, path: str) -> None:
+        """Note that this run has made what now lies at ``path``."""
+        _own_versions[path] = self.version(path)
+
+    def is_own(self, path: str) -> bool:
+        return _own_versions.get(path) == self.version(path)
+
+    def retire(self, path: str, table: str, is_own: bool = False) -> None:
+        """Take superseded data out of a table in one step.
+
+        What this run made is removed. What an earlier run made is kept, by time, in a hidden folder
+        beside the table, for its owner to restore or to expire.
+        """
+        parent, _, name = table.rpartition("/")
+        if is_own:
+            with self.staging_folder(parent) as staging:
+                self.move_into_place(path, staging)
+        else:
+            stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+            self.move_into_place(path, f"{parent}/{REPLACED_FOLDER}/{name}/{stamp}")
+
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new hidden folder in ``parent`` for files in the making, removed again afterwards."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chaincrew.arguments import at_least_one
 from chaincrew.sources.schemas import InputTable
+from chaincrew.sources.swaps import TableFolder
 
 CATALOG_PREFIX = "catalog:"
 
@@ -25,7 +26,7 @@ def read_table(
     if str(data_dir).startswith(CATALOG_PREFIX):
         stored = spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{table.name}")
     else:
-        stored = spark.read.parquet(table.path(data_dir))
+        stored = TableFolder(spark, table.path(data_dir)).read()
     rows = table.conform(stored)
     if seasons is None:
         return rows

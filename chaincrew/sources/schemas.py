@@ -18,7 +18,7 @@ TIMESTAMP = T.TimestampType()
 
 
 class SchemaError(ValueError):
-    """An input lacks a column that the reports need."""
+    """An input lacks a column that is needed, or a stored table has other columns."""
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,10 @@ class InputTable:
         """Where the table lies in ``data_dir``, as one Parquet file or a folder of them."""
         return f"{data_dir}/{self.name}.parquet"
 
+    def schema(self) -> T.StructType:
+        """The required columns alone."""
+        return T.StructType([T.StructField(*column) for column in self.required.items()])
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Check the required columns, cast declared ones, turn NaN into null, keep all others."""
         if self.renames:
@@ -56,7 +60,7 @@ class InputTable:
 
 
 def convert(value: Column, found: T.DataType, wanted: T.DataType) -> Column:
-    """Cast a column. NaN becomes null, and so does a float that an integer cannot hold exactly.
+    """Cast a column. NaN becomes null, and so does a number that an integer cannot hold exactly.
 
     Spark orders NaN above every number and lets one NaN spoil a mean, so none may get past here.
     """
@@ -64,6 +68,8 @@ def convert(value: Column, found: T.DataType, wanted: T.DataType) -> Column:
         return F.nanvl(value.cast(DOUBLE), F.lit(None).cast(DOUBLE))
     if isinstance(wanted, T.IntegralType) and isinstance(found, T.FractionalType):
         return F.when(value == F.rint(value), value.try_cast(wanted))
+    if isinstance(wanted, T.IntegralType) and isinstance(found, T.IntegralType):
+        return value.try_cast(wanted)
     return value.cast(wanted)
 
 

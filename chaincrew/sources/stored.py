@@ -1,26 +1,31 @@
 """Parquet tables that jobs write, with updates that are safe to repeat.
 
-A table has one writer at a time. Spark writes new files beside the old ones and swaps them in
-only after every task has succeeded, so a failed update leaves the table as it was.
+A table has one writer at a time. An update is written beside the table and then swapped in whole,
+so one that fails or is stopped at any point leaves the table as it was.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chaincrew.sources import files
+from chaincrew.sources.schemas import SchemaError
+from chaincrew.sources.swaps import TableFolder
 
 BY_SEASON = ("season",)
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A folder of Parquet files, split by whole-number columns such as season and week."""
+    """The writer's view of a Parquet folder that is split by whole numbers such as the season.
+
+    Its first use undoes an update that was stopped midway, and refuses files with other columns.
+    """
 
     spark: SparkSession
     path: str
@@ -47,7 +52,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows stored now; none if the table has not been written yet."""
-        if not self.exists():
+        if self._open().any_file() is None:
             return self._no_rows()
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
@@ -63,6 +68,7 @@ class StoredTable:
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
+        self._open()
         self._write(rows, "append")
 
     def replace_partitions(self, rows: DataFrame, covering: Iterable[tuple] = ()) -> None:
@@ -70,31 +76,70 @@ class StoredTable:
 
         Partitions listed in ``covering`` are replaced even when no row falls into them.
         """
-        covered = {tuple(partition) for partition in covering}
-        written = Observation()
-        if covered:
-            rows = rows.observe(written, F.collect_set(F.struct(*self.partition_by)).alias("keys"))
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        if covered:
-            for partition in covered - {tuple(key) for key in written.get["keys"]}:
-                self._clear(partition)
+        names = [
+            "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition))
+            for partition in covering
+        ]
+        self._swap_in(rows, self._open(), names)
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Replace the whole table, whatever columns it had. It stays readable throughout."""
+        folder = _settled_folder(self.spark, self.path)
+        self._swap_in(rows, folder, folder.parts())
+
+    def partitions(self) -> list[tuple[int, ...]]:
+        return [
+            tuple(int(level.partition("=")[2]) for level in part.split("/"))
+            for part in self._open().parts()
+        ]
+
+    def _open(self) -> TableFolder:
+        if self._differing_columns:
+            raise SchemaError(
+                f"The table at {self.path} differs from this job's in the columns: "
+                + ", ".join(self._differing_columns)
+            )
+        return _settled_folder(self.spark, self.path)
+
+    @cached_property
+    def _differing_columns(self) -> list[str]:
+        def columns(schema: StructType) -> set[tuple[str, str]]:
+            in_files = (column for column in schema if column.name not in self.partition_by)
+            return {(column.name, column.dataType.simpleString()) for column in in_files}
+
+        found = schema_of_files(self.spark, self.path) or self.schema
+        return sorted({name for name, _ in columns(found) ^ columns(self.schema)})
+
+    def _swap_in(self, rows: DataFrame, folder: TableFolder, emptied: list[str]) -> None:
+        file_system = files.FileSystem(self.spark, self.path)
+        with file_system.staging_folder(self.path.rpartition("/")[0]) as staging:
+            replace(self, path=staging)._write(rows, "error")
+            file_system.make_folder(self.path)
+            folder.swap_in(staging, emptied)
 
     def _write(self, rows: DataFrame, mode: str, **options: str | int) -> None:
         writer = rows.select(*self.schema.names).write.mode(mode).options(**options)
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
-    def _clear(self, partition: tuple) -> None:
-        folder = "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition))
-        no_rows = self._no_rows().drop(*self.partition_by)
-        no_rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
-
     def _no_rows(self) -> DataFrame:
         # The limit tells the optimizer that the frame is empty, so joins with it fall away.
         return self.spark.createDataFrame([], self.schema).limit(0)
 
 
+def schema_of_files(spark: SparkSession, path: str) -> StructType | None:
+    """The columns in a stored table's files, which lack those that it is split by."""
+    file = _settled_folder(spark, path).any_file()
+    return spark.read.parquet(file).schema if file else None
+
+
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = BY_SEASON) -> DataFrame:
     """Rebuild the table at ``path`` from ``rows`` and return it as read back."""
     table = StoredTable.like(rows, path, partition_by)
     table.overwrite(rows)
     return table.read()
+
+
+def _settled_folder(spark: SparkSession, path: str) -> TableFolder:
+    folder = TableFolder(spark, path)
+    folder.roll_back()
+    return folder
