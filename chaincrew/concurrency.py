@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,3 +23,14 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def once(action: Callable[[], T]) -> Callable[[], T]:
+    """``action`` with its result kept. Of several threads, one runs it and the others wait."""
+    cached, lock = cache(action), Lock()
+
+    def result() -> T:
+        with lock:
+            return cached()
+
+    return result

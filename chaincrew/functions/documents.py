@@ -56,23 +56,28 @@ def parse_document(body: Column) -> Column:
     """The records of a document as an array of flat structs, or null if it is unreadable.
 
     Readable means one complete JSON array of objects. Spark's parser stops at the end of the first
-    value and salvages what it can of a cut-off one, so the body is parsed inside an envelope whose
-    last field is the body's checksum: only a well-formed body lets the parser get that far.
+    value and salvages what it can of a cut-off one. So the body is parsed as the first of two
+    elements of an array, the second being its checksum: only a well-formed body leaves that there.
     """
-    seal = F.xxhash64(body)
-    envelope = F.concat(
-        F.lit('{"records":'), without_bare_nan(body), F.lit(',"seal":'), seal, F.lit("}")
-    )
-    parsed = F.from_json(envelope, f"records array<{RECORD_SCHEMA}>, seal bigint", STRICT_JSON)
+    seal = F.xxhash64(body).cast("string")
+    ending = F.format_string(',[{"name":"%s"}]]', seal)
+    envelope = F.concat(F.lit("["), without_bare_nan(body), ending)
+    parsed = F.from_json(envelope, f"array<array<{RECORD_SCHEMA}>>", STRICT_JSON)
 
-    def records_if_whole(document: Column) -> Column:
-        is_whole = (document["seal"] == seal) & F.forall(document["records"], F.isnotnull)
-        return F.when(is_whole, F.transform(document["records"], _flat_record))
+    def records_if_whole(parts: Column) -> Column:
+        records, found_seal = F.get(parts, 0), F.get(F.get(parts, 1), 0)["name"]
+        is_whole = (found_seal == seal) & F.forall(records, F.isnotnull)
+        return F.when(is_whole, F.transform(records, _flat_record))
 
     # As the argument of a lambda, the document is parsed once however often it is referred to.
     return F.transform(F.array(parsed), records_if_whole)[0]
 
 
+def parse_record(text: Column) -> Column:
+    """One record as the flat struct that `parse_document` makes of it."""
+    return F.transform(F.array(F.from_json(text, RECORD_SCHEMA, STRICT_JSON)), _flat_record)[0]
+
+
 def _number(name: str) -> Column:
     """JSON has no spelling for NaN or infinity, so both are written as null."""
     return F.when(is_finite(name), F.col(name)).alias(name)

@@ -15,16 +15,13 @@ from pyspark.sql import functions as F
 from chaincrew.functions.aggregates import ratio, sum_or_zero
 from chaincrew.functions.predicates import is_failure, is_success
 
+TOTALS = ("n_plays", "n_success", "n_failure", "epa_sum")
 
-def epa_totals(weight: Column | None = None) -> list[Column]:
-    """The aggregates that reduce plays to their totals, counting each play ``weight`` times."""
-    weight = F.lit(1) if weight is None else weight
-    return [
-        sum_or_zero(weight).alias("n_plays"),
-        sum_or_zero(F.when(is_success(), weight)).alias("n_success"),
-        sum_or_zero(F.when(is_failure(), weight)).alias("n_failure"),
-        sum_or_zero(F.col("epa") * weight).alias("epa_sum"),
-    ]
+
+def epa_totals() -> list[Column]:
+    """The aggregates that reduce plays to their totals."""
+    totals = F.count("*"), F.count_if(is_success()), F.count_if(is_failure()), sum_or_zero("epa")
+    return [total.alias(name) for name, total in zip(TOTALS, totals)]
 
 
 class Totals:

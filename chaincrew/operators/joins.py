@@ -9,11 +9,15 @@ Null keys never match.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaincrew.functions.predicates import has_tag
+from chaincrew.functions.predicates import all_known, has_tag
+from chaincrew.functions.totals import TOTALS, epa_totals
+from chaincrew.operators.membership import flag_possible_matches
 from chaincrew.operators.skew import join_summary, salted_join
 from chaincrew.sources.schemas import PARTICIPATION_KEY, PLAY_KEY, TAG_COLUMNS
 
@@ -44,34 +48,61 @@ def with_charting(
 def repeated_participation(participation: DataFrame) -> DataFrame:
     """The keys with more than one participation row, usually a sliver, with their ``n_rows``."""
     return (
-        participation.dropna(subset=PARTICIPATION_KEY)
+        participation.where(all_known(*PARTICIPATION_KEY))
         .groupBy(*PARTICIPATION_KEY)
         .agg(F.count("*").alias("n_rows"))
         .where(F.col("n_rows") > 1)
     )
 
 
-def weighted_by_participation(plays: DataFrame, participation: DataFrame) -> DataFrame:
-    """Plays whose ``weight`` is the number of rows that `with_participation` makes of them."""
+def totals_with_participation(
+    plays: DataFrame, participation: DataFrame, keys: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """EPA totals of the rows that `with_participation` makes, in several parts per ``keys``.
+
+    Plays are totalled before they are shuffled. Only the few that may have repeated participation
+    stay apart, to be multiplied. The further ``aggregates`` are computed per part. The ``keys``
+    must include the season.
+    """
+    repeated = repeated_participation(participation)
+    may_repeat, times = F.col("_may_repeat"), F.coalesce("n_rows", F.lit(1))
+    game = F.when(may_repeat, F.col("old_game_id"))
+    # Without a game the other totals match nothing, and the hash spreads them over the tasks.
+    play = F.when(may_repeat, F.col("play_id")).otherwise(F.xxhash64(*keys))
+    play_key = ["season", "_game", "_play"]
     return (
-        join_summary(plays, repeated_participation(participation), PARTICIPATION_KEY, "left")
-        .withColumn("weight", F.coalesce("n_rows", F.lit(1)))
-        .drop("n_rows")
+        flag_possible_matches(plays, repeated, "_may_repeat", *PARTICIPATION_KEY)
+        .groupBy(*keys, game.alias("_game"), play.alias("_play"))
+        .agg(*epa_totals(), *aggregates)
+        .join(repeated.toDF(*play_key, "n_rows"), play_key, "left")
+        .withColumns({total: F.col(total) * times for total in TOTALS})
+        .drop("_game", "_play", "n_rows")
     )
 
 
+def as_look_counts(charting: DataFrame) -> DataFrame:
+    """Charting as counts that add up: ``n_looks``, and `looks_with` each tag, null for none."""
+    tags = (F.when(has_tag(tag), 1).alias(looks_with(tag)) for tag in TAG_COLUMNS)
+    return charting.select(*PLAY_AND_WEEK_KEY, F.lit(1).alias("n_looks"), *tags)
+
+
+def add_up_looks(looks: DataFrame, key: Sequence[str]) -> DataFrame:
+    counts = ["n_looks", *map(looks_with, TAG_COLUMNS)]
+    return looks.groupBy(*key).agg(*(F.sum(count).alias(count) for count in counts))
+
+
 def with_look_counts(
-    plays: DataFrame, charting: DataFrame, key: Sequence[str] = PLAY_KEY
+    plays: DataFrame, looks: DataFrame, tags: Sequence[str], key: Sequence[str] = PLAY_KEY
 ) -> DataFrame:
     """Plays with ``n_looks``, the number of rows that `with_charting` makes of them.
 
-    For each tag, the column `looks_with` counts those of the rows that have it; null means none.
+    For each of the ``tags``, the column `looks_with` counts those of the rows that have it. A
+    single look without any of them is as good as none, so it is not joined.
     """
-    counts = charting.groupBy(*key).agg(
-        F.count("*").alias("n_looks"),
-        *(F.nullifzero(F.count_if(has_tag(tag))).alias(looks_with(tag)) for tag in TAG_COLUMNS),
-    )
-    joined = salted_join(plays, counts, key, "left", right_is_unique=True)
+    tag_counts = list(map(looks_with, tags))
+    matters = reduce(or_, map(F.isnotnull, tag_counts), F.col("n_looks") > 1)
+    counts = add_up_looks(looks, key).where(matters).select(*key, "n_looks", *tag_counts)
+    joined = join_summary(plays, counts, key, "left")
     return joined.withColumn("n_looks", F.coalesce("n_looks", F.lit(1)))
 
 

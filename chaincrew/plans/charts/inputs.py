@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chaincrew.concurrency import once
+from chaincrew.operators.joins import PLAY_AND_WEEK_KEY, add_up_looks, as_look_counts
 from chaincrew.sources.inputs import read_table
 from chaincrew.sources.schemas import CHARTING, PARTICIPATION, PLAYS, TEAMS, InputTable
+from chaincrew.sources.workspace import materialize
+
+LOOKS = "looks"
 
 
 class ChartInputs:
     """Plays, participation, charting and teams. A table is opened only when a chart needs it."""
 
     def __init__(self, openers: dict[str, Callable[[], DataFrame]]) -> None:
-        self._openers = {name: cache(opener) for name, opener in openers.items()}
+        self._openers = {name: once(opener) for name, opener in openers.items()}
 
     @classmethod
     def from_folder(
@@ -39,6 +44,17 @@ class ChartInputs:
             }
         )
 
+    def with_plays(self, plays: DataFrame) -> ChartInputs:
+        return ChartInputs({**self._openers, PLAYS.name: partial(PLAYS.conform, plays)})
+
+    def with_shared_looks(self) -> ChartInputs:
+        """For several passes over the charting: the first reduces it, and all read the result."""
+
+        def reduced() -> DataFrame:
+            return materialize(add_up_looks(self.looks, PLAY_AND_WEEK_KEY), LOOKS)
+
+        return ChartInputs({**self._openers, LOOKS: reduced})
+
     @property
     def plays(self) -> DataFrame:
         return self._open(PLAYS)
@@ -51,6 +67,11 @@ class ChartInputs:
     def charting(self) -> DataFrame:
         return self._open(CHARTING)
 
+    @property
+    def looks(self) -> DataFrame:
+        """The charting as counts of looks."""
+        return self._openers[LOOKS]() if LOOKS in self._openers else as_look_counts(self.charting)
+
     @property
     def teams(self) -> DataFrame:
         return self._open(TEAMS)

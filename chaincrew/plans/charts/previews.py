@@ -6,6 +6,8 @@ plays between them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chaincrew.functions.predicates import EARLY_DOWNS, LATE_DOWNS
@@ -16,161 +18,203 @@ from chaincrew.plans.charts.records import chart_records
 from chaincrew.plans.charts.tables import team_epa, team_success
 
 
-def preview(spark: SparkSession, data_dir: str, chart: catalog.Chart) -> DataFrame:
-    """The records that publishing ``chart`` would write, for every season."""
-    return chart_records(ChartInputs.from_folder(spark, data_dir), [chart]).drop("chart")
+def preview(
+    spark: SparkSession, data_dir: str, chart: catalog.Chart, seasons: Sequence[int] | None = None
+) -> DataFrame:
+    """The records that publishing ``chart`` would write, for all seasons or those listed."""
+    return chart_records(ChartInputs.from_folder(spark, data_dir, seasons), [chart]).drop("chart")
 
 
-def off_epa(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_epa(spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
     """Mean EPA per scrimmage play of every offense."""
-    return team_epa(spark, data_dir, OFFENSE).drop("side")
+    return team_epa(spark, data_dir, OFFENSE, seasons).drop("side")
 
 
-def def_epa(spark: SparkSession, data_dir: str) -> DataFrame:
+def def_epa(spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
     """Mean EPA per scrimmage play allowed by every defense."""
-    return team_epa(spark, data_dir, DEFENSE).drop("side")
+    return team_epa(spark, data_dir, DEFENSE, seasons).drop("side")
 
 
-def off_succ(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_succ(spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
     """Successful plays, failed plays and success rate of every offense."""
-    return team_success(spark, data_dir, OFFENSE).drop("side")
+    return team_success(spark, data_dir, OFFENSE, seasons).drop("side")
 
 
-def def_succ(spark: SparkSession, data_dir: str) -> DataFrame:
+def def_succ(spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
     """Successful plays, failed plays and success rate against every defense."""
-    return team_success(spark, data_dir, DEFENSE).drop("side")
+    return team_success(spark, data_dir, DEFENSE, seasons).drop("side")
 
 
-def epa(spark: SparkSession, data_dir: str) -> DataFrame:
+def epa(spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
     """EPA per play on offense against EPA per play allowed."""
-    return preview(spark, data_dir, catalog.epa())
+    return preview(spark, data_dir, catalog.epa(), seasons)
 
 
-def succ(spark: SparkSession, data_dir: str) -> DataFrame:
+def succ(spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
     """Success rate on offense against success rate allowed."""
-    return preview(spark, data_dir, catalog.success())
+    return preview(spark, data_dir, catalog.success(), seasons)
 
 
-def off_dropback(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_dropback(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """EPA and success rate achieved on dropbacks."""
-    return preview(spark, data_dir, catalog.play_type(OFFENSE, "dropback"))
+    return preview(spark, data_dir, catalog.play_type(OFFENSE, "dropback"), seasons)
 
 
-def def_dropback(spark: SparkSession, data_dir: str) -> DataFrame:
+def def_dropback(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """EPA and success rate allowed on dropbacks."""
-    return preview(spark, data_dir, catalog.play_type(DEFENSE, "dropback"))
+    return preview(spark, data_dir, catalog.play_type(DEFENSE, "dropback"), seasons)
 
 
-def off_rush(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_rush(spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
     """EPA and success rate achieved on rushes."""
-    return preview(spark, data_dir, catalog.play_type(OFFENSE, "rush"))
+    return preview(spark, data_dir, catalog.play_type(OFFENSE, "rush"), seasons)
 
 
-def def_rush(spark: SparkSession, data_dir: str) -> DataFrame:
+def def_rush(spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
     """EPA and success rate allowed on rushes."""
-    return preview(spark, data_dir, catalog.play_type(DEFENSE, "rush"))
+    return preview(spark, data_dir, catalog.play_type(DEFENSE, "rush"), seasons)
 
 
-def off_dropback_rush(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_dropback_rush(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """EPA achieved per dropback against EPA achieved per rush."""
-    return preview(spark, data_dir, catalog.dropback_and_rush(OFFENSE))
+    return preview(spark, data_dir, catalog.dropback_and_rush(OFFENSE), seasons)
 
 
-def def_dropback_rush(spark: SparkSession, data_dir: str) -> DataFrame:
+def def_dropback_rush(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """EPA allowed per dropback against EPA allowed per rush."""
-    return preview(spark, data_dir, catalog.dropback_and_rush(DEFENSE))
+    return preview(spark, data_dir, catalog.dropback_and_rush(DEFENSE), seasons)
 
 
-def off_succ_epa(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_succ_epa(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """EPA and success rate achieved on all scrimmage plays."""
-    return preview(spark, data_dir, catalog.success_and_epa(OFFENSE))
+    return preview(spark, data_dir, catalog.success_and_epa(OFFENSE), seasons)
 
 
-def def_succ_epa(spark: SparkSession, data_dir: str) -> DataFrame:
+def def_succ_epa(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """EPA and success rate allowed on all scrimmage plays."""
-    return preview(spark, data_dir, catalog.success_and_epa(DEFENSE))
+    return preview(spark, data_dir, catalog.success_and_epa(DEFENSE), seasons)
 
 
-def off_early_downs(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_early_downs(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """EPA and success rate achieved on first and second down."""
-    return preview(spark, data_dir, catalog.on_downs(OFFENSE, EARLY_DOWNS))
+    return preview(spark, data_dir, catalog.on_downs(OFFENSE, EARLY_DOWNS), seasons)
 
 
-def def_early_downs(spark: SparkSession, data_dir: str) -> DataFrame:
+def def_early_downs(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """EPA and success rate allowed on first and second down."""
-    return preview(spark, data_dir, catalog.on_downs(DEFENSE, EARLY_DOWNS))
+    return preview(spark, data_dir, catalog.on_downs(DEFENSE, EARLY_DOWNS), seasons)
 
 
-def off_late_downs(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_late_downs(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """EPA and success rate achieved on third and fourth down."""
-    return preview(spark, data_dir, catalog.on_downs(OFFENSE, LATE_DOWNS))
+    return preview(spark, data_dir, catalog.on_downs(OFFENSE, LATE_DOWNS), seasons)
 
 
-def def_late_downs(spark: SparkSession, data_dir: str) -> DataFrame:
+def def_late_downs(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """EPA and success rate allowed on third and fourth down."""
-    return preview(spark, data_dir, catalog.on_downs(DEFENSE, LATE_DOWNS))
+    return preview(spark, data_dir, catalog.on_downs(DEFENSE, LATE_DOWNS), seasons)
 
 
-def off_short(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_short(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """EPA achieved in short yardage against the share of those series converted."""
-    return preview(spark, data_dir, catalog.short_yardage(OFFENSE))
+    return preview(spark, data_dir, catalog.short_yardage(OFFENSE), seasons)
 
 
-def def_short(spark: SparkSession, data_dir: str) -> DataFrame:
+def def_short(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """EPA allowed in short yardage against the share of those series converted."""
-    return preview(spark, data_dir, catalog.short_yardage(DEFENSE))
+    return preview(spark, data_dir, catalog.short_yardage(DEFENSE), seasons)
 
 
-def off_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_screen(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """EPA and success rate achieved on screen passes, and how often they are used."""
-    return preview(spark, data_dir, catalog.play_design(OFFENSE, "screen"))
+    return preview(spark, data_dir, catalog.play_design(OFFENSE, "screen"), seasons)
 
 
-def def_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def def_screen(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """EPA and success rate allowed on screen passes, and how often they are faced."""
-    return preview(spark, data_dir, catalog.play_design(DEFENSE, "screen"))
+    return preview(spark, data_dir, catalog.play_design(DEFENSE, "screen"), seasons)
 
 
-def off_trick(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_trick(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """EPA and success rate achieved on trick plays, and how often they are used."""
-    return preview(spark, data_dir, catalog.play_design(OFFENSE, "trick"))
+    return preview(spark, data_dir, catalog.play_design(OFFENSE, "trick"), seasons)
 
 
-def def_trick(spark: SparkSession, data_dir: str) -> DataFrame:
+def def_trick(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """EPA and success rate allowed on trick plays, and how often they are faced."""
-    return preview(spark, data_dir, catalog.play_design(DEFENSE, "trick"))
+    return preview(spark, data_dir, catalog.play_design(DEFENSE, "trick"), seasons)
 
 
-def off_motion(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_motion(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """EPA and success rate achieved with pre-snap motion, and how often it is used."""
-    return preview(spark, data_dir, catalog.play_design(OFFENSE, "motion"))
+    return preview(spark, data_dir, catalog.play_design(OFFENSE, "motion"), seasons)
 
 
-def def_motion(spark: SparkSession, data_dir: str) -> DataFrame:
+def def_motion(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """EPA and success rate allowed with pre-snap motion, and how often it is faced."""
-    return preview(spark, data_dir, catalog.play_design(DEFENSE, "motion"))
+    return preview(spark, data_dir, catalog.play_design(DEFENSE, "motion"), seasons)
 
 
-def off_no_huddle(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_no_huddle(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """EPA and success rate achieved on no-huddle snaps, and how often they are used."""
-    return preview(spark, data_dir, catalog.play_design(OFFENSE, "no_huddle"))
+    return preview(spark, data_dir, catalog.play_design(OFFENSE, "no_huddle"), seasons)
 
 
-def def_no_huddle(spark: SparkSession, data_dir: str) -> DataFrame:
+def def_no_huddle(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """EPA and success rate allowed on no-huddle snaps, and how often they are faced."""
-    return preview(spark, data_dir, catalog.play_design(DEFENSE, "no_huddle"))
+    return preview(spark, data_dir, catalog.play_design(DEFENSE, "no_huddle"), seasons)
 
 
-def off_rpo(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_rpo(spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
     """EPA and success rate achieved on run-pass options, and how often they are used."""
-    return preview(spark, data_dir, catalog.play_design(OFFENSE, "rpo"))
+    return preview(spark, data_dir, catalog.play_design(OFFENSE, "rpo"), seasons)
 
 
-def def_rpo(spark: SparkSession, data_dir: str) -> DataFrame:
+def def_rpo(spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
     """EPA and success rate allowed on run-pass options, and how often they are faced."""
-    return preview(spark, data_dir, catalog.play_design(DEFENSE, "rpo"))
+    return preview(spark, data_dir, catalog.play_design(DEFENSE, "rpo"), seasons)
 
 
-def qb_pa(spark: SparkSession, data_dir: str) -> DataFrame:
+def qb_pa(spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None) -> DataFrame:
     """Play-action EPA and success rate of the qualified passers, with their dropbacks."""
-    return preview(spark, data_dir, catalog.PasserChart())
+    return preview(spark, data_dir, catalog.PasserChart(), seasons)

@@ -1,7 +1,8 @@
 """Jobs that recompute charts and publish them as JSON files.
 
 Every job writes to ``out_dir``, replacing the files of its own charts and no others. Without
-``out_dir`` it takes a new folder in the shared workspace.
+``out_dir`` it takes a new folder in the shared workspace. With ``seasons`` it reads and publishes
+only those.
 """
 
 from __future__ import annotations
@@ -16,9 +17,15 @@ from pyspark.sql import functions as F
 
 from chaincrew.arguments import choose
 from chaincrew.concurrency import run_together
-from chaincrew.functions.aggregates import ratio
-from chaincrew.functions.documents import bubble_record, parse_document, record_json, scatter_record
+from chaincrew.functions.documents import (
+    bubble_record,
+    parse_document,
+    parse_record,
+    record_json,
+    scatter_record,
+)
 from chaincrew.functions.predicates import PLAY_TYPE_FLAGS
+from chaincrew.operators.ordered import OrderedGroups
 from chaincrew.plans.charts import catalog
 from chaincrew.plans.charts.inputs import ChartInputs
 from chaincrew.plans.charts.records import chart_records, stacked
@@ -35,12 +42,20 @@ class Publication:
     charts: Sequence[catalog.Chart]
     records: DataFrame
 
-    def read_back(self) -> DataFrame:
-        """The files as they are now: season, chart, shape, body and the parsed ``records``."""
-        names = [chart.name for chart in self.charts]
-        shape = _by_shape(self.charts, {shape: F.lit(shape) for shape in _shapes(self.charts)})
-        files = site.read_documents(self.records.sparkSession, self.site_dir, self.seasons, names)
-        return files.withColumns({"shape": shape, "records": parse_document(F.col("body"))})
+    def documents(self) -> DataFrame:
+        """The season, chart and body of the files as they are now."""
+        return site.read_documents(self.records.sparkSession, *self._files())
+
+    def lines(self) -> DataFrame:
+        """The `site.read_lines` of the files as they are now."""
+        return site.read_lines(self.records.sparkSession, *self._files())
+
+    def numbered(self) -> DataFrame:
+        """The typed records of the files as they are now, with season, chart and position."""
+        return _numbered(self.lines())
+
+    def _files(self) -> tuple[str, Sequence[int], list[str]]:
+        return self.site_dir, self.seasons, [chart.name for chart in self.charts]
 
 
 def publish(
@@ -56,10 +71,12 @@ def publish(
     def seasons_played() -> list[int]:
         return sorted(row.season for row in inputs.plays.select("season").distinct().collect())
 
-    # Scatter charts, team bubbles and the passer chart share no work, so they run side by side.
+    # Scatter charts, team bubbles and the passer chart each make their own passes, side by side.
     families = defaultdict(list)
     for chart in charts:
         families[type(chart), chart.shape].append(chart)
+    if sum(shape == catalog.BUBBLE for _, shape in families) > 1:
+        inputs = inputs.with_shared_looks()
     seasons, *computed = run_together(
         spark, seasons_played, *(partial(compute, family) for family in families.values())
     )
@@ -70,9 +87,15 @@ def publish(
 
 
 def read_published(spark: SparkSession, site_dir: str, season: int, chart: str) -> DataFrame:
-    """The typed records of a published chart with their ``position``, without recomputing it."""
+    """The typed records of a published chart with their ``position``, without recomputing it.
+
+    Only a document restored from the archive, which keeps its own layout, is read in one piece.
+    """
     choose("chart", chart, catalog.PUBLISHED)
     document = spark.read.text(site.chart_path(site_dir, season, chart), wholetext=True)
+    lines = site.read_lines(spark, site_dir, [season], [chart])
+    if lines.where(F.col("record").isNull() & ~F.col("value").isin("[", "]")).isEmpty():
+        return _numbered(lines).drop("season", "chart")
     records = document.select(F.posexplode(parse_document(F.col("value"))))
     return records.select((F.col("pos") + 1).alias("position"), "col.*")
 
@@ -89,15 +112,19 @@ def refresh_all_charts(
     The manifest is made from the files as read back, so it shows what a visitor would get.
     """
     inputs = ChartInputs.from_folder(spark, data_dir, seasons)
-    files = publish(inputs, catalog.named(charts), out_dir).read_back()
-    return files.select(
-        "season",
-        "chart",
-        "shape",
-        F.size("records").cast("long").alias("n_records"),
-        F.try_element_at("records.name", F.lit(1)).alias("first_name"),
-        F.try_element_at("records.name", F.lit(-1)).alias("last_name"),
-        *(_array_mean(F.col(f"records.{axis}")).alias(f"mean_{axis}") for axis in "xyr"),
+    published = publish(inputs, catalog.named(charts), out_dir)
+    shapes = {shape: F.lit(shape) for shape in _shapes(published.charts)}
+    place = F.when(F.col("record").isNotNull(), F.col("place"))
+    return (
+        published.lines()
+        .withColumn("point", parse_record(F.col("record")))
+        .groupBy("season", "chart", _by_shape(published.charts, shapes).alias("shape"))
+        .agg(
+            F.count("record").alias("n_records"),
+            F.min_by("point.name", place).alias("first_name"),
+            F.max_by("point.name", place).alias("last_name"),
+            *(F.avg(f"point.{axis}").alias(f"mean_{axis}") for axis in "xyr"),
+        )
     )
 
 
@@ -110,8 +137,8 @@ def refresh_chart_on_request(
 ) -> DataFrame:
     """Republish one chart by name and return the documents just written, one per season."""
     inputs = ChartInputs.from_folder(spark, data_dir, seasons)
-    files = publish(inputs, catalog.named([chart]), out_dir).read_back()
-    return files.select(
+    files = publish(inputs, catalog.named([chart]), out_dir).documents()
+    return files.withColumn("records", parse_document(F.col("body"))).select(
         "season",
         "chart",
         F.size("records").cast("long").alias("n_records"),
@@ -120,14 +147,24 @@ def refresh_chart_on_request(
     )
 
 
-def chart_epa(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def chart_epa(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seasons: Sequence[int] | None = None,
+) -> DataFrame:
     """Publish the home chart: each team's EPA per play on offense against that on defense."""
-    return _published_records(spark, data_dir, out_dir, [catalog.epa()])
+    return _published_records(spark, data_dir, out_dir, seasons, [catalog.epa()])
 
 
-def chart_succ(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def chart_succ(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seasons: Sequence[int] | None = None,
+) -> DataFrame:
     """Publish each team's success rate on offense against the rate that its defense allows."""
-    return _published_records(spark, data_dir, out_dir, [catalog.success()])
+    return _published_records(spark, data_dir, out_dir, seasons, [catalog.success()])
 
 
 def chart_play_type(
@@ -136,39 +173,59 @@ def chart_play_type(
     out_dir: str | None = None,
     side: str | None = None,
     play_type: str | None = None,
+    seasons: Sequence[int] | None = None,
 ) -> DataFrame:
     """Publish EPA against success rate on dropbacks and on rushes, for offense and defense."""
     charts = catalog.on_sides(_one_or_all("play type", play_type, PLAY_TYPE_FLAGS), side)
-    return _published_records(spark, data_dir, out_dir, charts)
+    return _published_records(spark, data_dir, out_dir, seasons, charts)
 
 
 def chart_dropback_rush(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, side: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    side: str | None = None,
+    seasons: Sequence[int] | None = None,
 ) -> DataFrame:
     """Publish EPA per dropback against EPA per rush, for offense and defense."""
-    return _published_records(spark, data_dir, out_dir, catalog.on_sides(["dropback_rush"], side))
+    charts = catalog.on_sides(["dropback_rush"], side)
+    return _published_records(spark, data_dir, out_dir, seasons, charts)
 
 
 def chart_succ_epa(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, side: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    side: str | None = None,
+    seasons: Sequence[int] | None = None,
 ) -> DataFrame:
     """Publish EPA against success rate on all scrimmage plays, for offense and defense."""
-    return _published_records(spark, data_dir, out_dir, catalog.on_sides(["succ_epa"], side))
+    charts = catalog.on_sides(["succ_epa"], side)
+    return _published_records(spark, data_dir, out_dir, seasons, charts)
 
 
 def chart_downs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, side: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    side: str | None = None,
+    seasons: Sequence[int] | None = None,
 ) -> DataFrame:
     """Publish EPA against success rate on early and on late downs, for offense and defense."""
     charts = catalog.on_sides(catalog.DOWN_GROUPS.values(), side)
-    return _published_records(spark, data_dir, out_dir, charts)
+    return _published_records(spark, data_dir, out_dir, seasons, charts)
 
 
 def chart_short_yardage(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, side: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    side: str | None = None,
+    seasons: Sequence[int] | None = None,
 ) -> DataFrame:
     """Publish EPA per short-yardage play against the share of those series converted."""
-    return _published_records(spark, data_dir, out_dir, catalog.on_sides(["short"], side))
+    charts = catalog.on_sides(["short"], side)
+    return _published_records(spark, data_dir, out_dir, seasons, charts)
 
 
 def chart_play_design(
@@ -177,10 +234,11 @@ def chart_play_design(
     out_dir: str | None = None,
     side: str | None = None,
     tag: str | None = None,
+    seasons: Sequence[int] | None = None,
 ) -> DataFrame:
     """Publish the bubble charts of screens, trick plays, motion, no-huddle and run-pass options."""
     charts = catalog.on_sides(_one_or_all("tag", tag, catalog.DESIGN_TAGS), side)
-    return _published_records(spark, data_dir, out_dir, charts)
+    return _published_records(spark, data_dir, out_dir, seasons, charts)
 
 
 def chart_qb_play_action(
@@ -188,16 +246,29 @@ def chart_qb_play_action(
     data_dir: str,
     out_dir: str | None = None,
     more_dropbacks_than: int = catalog.QUALIFYING_DROPBACKS,
+    seasons: Sequence[int] | None = None,
 ) -> DataFrame:
     """Publish the quarterback chart of play-action EPA, success rate and volume, best first."""
     charts = [catalog.PasserChart(more_dropbacks_than)]
-    return _published_records(spark, data_dir, out_dir, charts).drop("chart")
+    return _published_records(spark, data_dir, out_dir, seasons, charts).drop("chart")
 
 
 def _published_records(
-    spark: SparkSession, data_dir: str, out_dir: str | None, charts: Sequence[catalog.Chart]
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    seasons: Sequence[int] | None,
+    charts: Sequence[catalog.Chart],
 ) -> DataFrame:
-    return publish(ChartInputs.from_folder(spark, data_dir), charts, out_dir).records
+    return publish(ChartInputs.from_folder(spark, data_dir, seasons), charts, out_dir).records
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    points = lines.where(F.col("record").isNotNull()).select(
+        "season", "chart", "place", parse_record(F.col("record")).alias("point")
+    )
+    ranked = OrderedGroups.by_range(points, ["season", "chart"], ["place"]).ranked("position").rows
+    return ranked.select("season", "chart", F.col("position").cast("int"), "point.*")
 
 
 def _one_or_all(what: str, name: str | None, choices: dict[str, str]) -> list[str]:
@@ -227,8 +298,3 @@ def _by_shape(charts: Sequence[catalog.Chart], values: dict[str, Column]) -> Col
             for shape, value in values.items()
         )
     )
-
-
-def _array_mean(values: Column) -> Column:
-    known = F.array_compact(values)
-    return ratio(F.aggregate(known, F.lit(0.0), lambda total, value: total + value), F.size(known))

@@ -13,29 +13,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaincrew.functions.aggregates import on_first_play
-from chaincrew.functions.predicates import is_scrimmage, is_short_yardage
-from chaincrew.functions.totals import epa_totals
+from chaincrew.functions.predicates import all_known, is_scrimmage, is_short_yardage
+from chaincrew.functions.totals import TOTALS, epa_totals
 from chaincrew.operators.joins import (
     PLAY_AND_WEEK_KEY,
     looks_with,
-    weighted_by_participation,
+    totals_with_participation,
     with_look_counts,
 )
 from chaincrew.operators.sides import by_side
 from chaincrew.plans.charts.inputs import ChartInputs
+from chaincrew.sources.schemas import TAG_COLUMNS
 
+PAIRING = ["season", "posteam", "defteam"]
 PASSER_KEY = ["season", "passer_player_id", "name"]
 
 
 def play_totals(inputs: ChartInputs, splits: Sequence[str] = ()) -> DataFrame:
     """Totals of scrimmage plays by season, side, team and the ``splits`` columns."""
-    plays = weighted_by_participation(inputs.plays.where(is_scrimmage()), inputs.participation)
-    return _team_totals(plays, splits, F.col("weight"))
+    plays = inputs.plays.where(is_scrimmage())
+    return by_side(totals_with_participation(plays, inputs.participation, [*PAIRING, *splits]))
 
 
 def design_totals(inputs: ChartInputs, splits: Sequence[str]) -> DataFrame:
     """Totals of all plays, as kicks can be tagged too. ``splits`` may name counts of looks."""
-    return _team_totals(with_look_counts(inputs.plays, inputs.charting), splits)
+    plays = inputs.plays.where(all_known("posteam") | all_known("defteam"))
+    tags = [tag for tag in TAG_COLUMNS if looks_with(tag) in splits]
+    counted = with_look_counts(plays, inputs.looks, tags)
+    return by_side(counted.groupBy(*PAIRING, *splits).agg(*epa_totals()))
 
 
 @dataclass(frozen=True)
@@ -50,14 +55,14 @@ class ShortSeriesTotals:
 
     def __call__(self, inputs: ChartInputs, splits: Sequence[str] = ()) -> DataFrame:
         plays = inputs.plays.where(is_scrimmage() & is_short_yardage(self.max_yards))
-        return (
-            by_side(weighted_by_participation(plays, inputs.participation))
-            .groupBy("season", "side", "team", "game_id", "series", *splits)
-            .agg(
-                *epa_totals(F.col("weight")),
-                on_first_play("series_success").alias("series_success"),
-            )
+        series = ["game_id", "series", *splits]
+        first = F.min("play_id").alias("play_id")
+        converted = on_first_play("series_success").alias("series_success")
+        parts = totals_with_participation(
+            plays, inputs.participation, [*PAIRING, *series], first, converted
         )
+        totals = (F.sum(total).alias(total) for total in TOTALS)
+        return by_side(parts).groupBy("season", "side", "team", *series).agg(*totals, converted)
 
 
 def passer_totals(inputs: ChartInputs) -> DataFrame:
@@ -67,15 +72,9 @@ def passer_totals(inputs: ChartInputs) -> DataFrame:
     row filed under a wrong week tags nothing.
     """
     plays = inputs.plays.withColumnsRenamed({"passer_player_name": "name", "posteam": "team"})
+    named = plays.where(all_known(*PASSER_KEY))
     return (
-        with_look_counts(plays.dropna(subset=PASSER_KEY), inputs.charting, PLAY_AND_WEEK_KEY)
+        with_look_counts(named, inputs.looks, ["play_action"], PLAY_AND_WEEK_KEY)
         .groupBy(*PASSER_KEY, "team", "pass", "n_looks", looks_with("play_action"))
         .agg(*epa_totals())
     )
-
-
-def _team_totals(
-    plays: DataFrame, splits: Sequence[str], weight: Column | None = None
-) -> DataFrame:
-    pairings = plays.groupBy("season", "posteam", "defteam", *splits)
-    return by_side(pairings.agg(*epa_totals(weight)))

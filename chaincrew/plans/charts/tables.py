@@ -21,22 +21,42 @@ from chaincrew.sources.inputs import read_table
 from chaincrew.sources.schemas import PLAY_KEY, PLAYS
 
 
-def team_epa(spark: SparkSession, data_dir: str, side: str | None = None) -> DataFrame:
+def team_epa(
+    spark: SparkSession,
+    data_dir: str,
+    side: str | None = None,
+    seasons: Sequence[int] | None = None,
+) -> DataFrame:
     """Mean EPA per scrimmage play of every offense and defense, or of one side."""
-    return (
-        _on_side(play_totals(ChartInputs.from_folder(spark, data_dir)), side)
-        .groupBy("season", "side", "team")
-        .agg(Totals().mean_epa.alias("epa"))
-    )
+    return epa_by_team(ChartInputs.from_folder(spark, data_dir, seasons), side)
 
 
-def team_success(spark: SparkSession, data_dir: str, side: str | None = None) -> DataFrame:
+def team_success(
+    spark: SparkSession,
+    data_dir: str,
+    side: str | None = None,
+    seasons: Sequence[int] | None = None,
+) -> DataFrame:
     """Successful plays, failed plays and success rate of every offense and defense.
 
     A count of zero is given as null and leaves the team without a rate, as in the charts.
     """
+    return success_by_team(ChartInputs.from_folder(spark, data_dir, seasons), side)
+
+
+def epa_by_team(inputs: ChartInputs, side: str | None = None) -> DataFrame:
+    """`team_epa` of any plays and participation, such as the caller's own frames."""
+    return (
+        _on_side(play_totals(inputs), side)
+        .groupBy("season", "side", "team")
+        .agg(Totals().mean_epa.alias("epa"))
+    )
+
+
+def success_by_team(inputs: ChartInputs, side: str | None = None) -> DataFrame:
+    """`team_success` of any plays and participation, such as the caller's own frames."""
     return (
-        _on_side(play_totals(ChartInputs.from_folder(spark, data_dir)), side)
+        _on_side(play_totals(inputs), side)
         .groupBy("season", "side", "team")
         .agg(
             F.nullifzero(Totals().n_success).alias("positive_plays"),
@@ -55,9 +75,7 @@ def pooled_seasons_report(
 ) -> DataFrame:
     """Team efficiency on the listed downs, over the listed seasons taken together."""
     tables = ChartInputs.from_folder(spark, data_dir, seasons)
-    on_downs = ChartInputs.from_frames(
-        plays=tables.plays.where(predicates.is_on_down(downs)), participation=tables.participation
-    )
+    on_downs = tables.with_plays(tables.plays.where(predicates.is_on_down(downs)))
     return (
         play_totals(on_downs)
         .groupBy("side", "team")
@@ -70,13 +88,15 @@ def pooled_seasons_report(
     )
 
 
-def short_yardage_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def short_yardage_series(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """Every series that reached short yardage, described by its first short-yardage play."""
     is_taken = (
         predicates.is_scrimmage() & predicates.is_short_yardage() & F.col("posteam").isNotNull()
     )
     from_first_play = ("defteam", "down", "ydstogo", "series_success")
-    plays = read_table(spark, data_dir, PLAYS).where(is_taken)
+    plays = read_table(spark, data_dir, PLAYS, seasons).where(is_taken)
     plays = plays.select(*PLAY_KEY, "posteam", "series", "epa", *from_first_play)
     return (
         distinct_plays_by_game(plays)
@@ -90,9 +110,11 @@ def short_yardage_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chart_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_exclusions(
+    spark: SparkSession, data_dir: str, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """The teams that played but are missing from a play-design chart, each with the reason."""
-    inputs = ChartInputs.from_folder(spark, data_dir)
+    inputs = ChartInputs.from_folder(spark, data_dir, seasons)
     is_complete = predicates.all_known(*ALWAYS_REQUIRED, *TEAM_BRANDING[BUBBLE].values())
     teams = inputs.teams.withColumn("is_complete", is_complete)
     gaps = [F.struct(F.lit(tag).alias("tag"), _data_gap(tag).alias("gap")) for tag in DESIGN_TAGS]

@@ -62,16 +62,43 @@ def read_documents(
     spark: SparkSession, site_dir: str, seasons: Sequence[int], charts: Sequence[str]
 ) -> DataFrame:
     """The season, chart and body of the listed charts, as published for the listed seasons."""
-    path = F.input_file_name()
+    files = _read_text(spark, site_dir, seasons, charts, wholetext=True)
+    return files.select("season", "chart", F.col("value").alias("body"))
+
+
+def read_lines(
+    spark: SparkSession, site_dir: str, seasons: Sequence[int], charts: Sequence[str]
+) -> DataFrame:
+    """Files of `publish_records` line by line, so that none is ever held in memory.
+
+    Returns season, chart, a ``place`` that sorts a file's lines, the line as ``value``, and the
+    JSON text of its ``record``, which is null for the brackets.
+    """
+    line = F.col("value")
+    is_record = F.left(line, F.lit(2)).isin(" {", ",{") & line.endswith("}")
+    lines = _read_text(spark, site_dir, seasons, charts, wholetext=False)
+    return lines.withColumn("record", F.when(is_record, F.substr(line, F.lit(2))))
+
+
+def _read_text(
+    spark: SparkSession,
+    site_dir: str,
+    seasons: Sequence[int],
+    charts: Sequence[str],
+    wholetext: bool,
+) -> DataFrame:
+    path = F.col("_metadata.file_path")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
     return spark.read.text(
         [f"{site_dir}/{season}" for season in seasons],
-        wholetext=True,
+        wholetext=wholetext,
         recursiveFileLookup=True,
         pathGlobFilter=f"{{{','.join(charts)}}}.json",
     ).select(
         F.regexp_extract(path, FILE_PATTERN, 1).cast("int").alias("season"),
         F.regexp_extract(path, FILE_PATTERN, 2).alias("chart"),
-        F.col("value").alias("body"),
+        place.alias("place"),
+        "value",
     )
 
 

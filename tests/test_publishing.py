@@ -137,6 +137,12 @@ def test_only_one_complete_array_of_objects_is_readable(spark, league):
         '[{"data": {"x": Infinity}}]': "unreadable",
         '[{"data": {"x": -NaN}}]': "unreadable",
         '[], "seal": 0}': "unreadable",
+        '[],"a":1': "unreadable",
+        '[{"name":"A"}],"records":[]': "unreadable",
+        "[],[]": "unreadable",
+        "[]],[[]": "unreadable",
+        "null": "unreadable",
+        "[[]]": "unreadable",
         "[NaN]": "unreadable",
         '{"name": "A"}': "unreadable",
     }
@@ -175,6 +181,13 @@ def test_restoring_takes_the_newest_readable_document(spark, data_dir, out_dir):
         assert published(out_dir, season, chart) == records
 
 
+def test_a_restored_document_is_read_back_in_its_own_layout(spark, league, out_dir):
+    data_dir = league(chart_files=[archived(1, '[{"name": "A"},\n {"name": "B"}\n]')])
+    archive.current_chart_documents(spark, data_dir, out_dir)
+    restored = publishing.read_published(spark, out_dir, 2023, "epa")
+    assert rows_of(restored, "position", "name") == [(1, "A"), (2, "B")]
+
+
 def test_a_chart_name_from_the_archive_cannot_leave_the_folder(spark, league, out_dir):
     data_dir = league(chart_files=[archived(1, "[]", chart="../../x")])
     archive.current_chart_documents(spark, data_dir, out_dir)
