@@ -17,7 +17,7 @@ from chaincrew.operators.sides import by_side
 from chaincrew.plans.models.predictions import WIN_MODEL, is_situation, with_result, with_venue
 from chaincrew.sources.inputs import read_table
 from chaincrew.sources.schemas import GAMES, PLAYS
-from chaincrew.sources.workspace import new_folder
+from chaincrew.sources.workspace import materialize, new_folder
 
 
 def competitive_team_epa(
@@ -49,7 +49,8 @@ def game_excitement(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """How much the chance of winning swung in each game, and the worst spot each team was in."""
     p_home = F.when(F.col("is_home"), F.col("p_win")).otherwise(1 - F.col("p_win"))
     snaps = _with_win_probability(spark, data_dir, out_dir).dropna(subset="is_home")
-    chances = snaps.select("game_id", "play_id", p_home.alias("p_home"))
+    # Left partitioned by game, as the join with games leaves them, a hot game would fill one task.
+    chances = materialize(snaps.select("game_id", "play_id", p_home.alias("p_home")), "chances")
     swing = F.abs(F.col("p_home") - F.col("p_before"))
     return (
         OrderedGroups.by_play_id(chances, ["game_id"])

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from chaincrew.sources.files import FileSystem
+from chaincrew.sources.files import FileSystem, exists
 from chaincrew.sources.schemas import InputTable
 from chaincrew.sources.stored import StoredTable
 
-# A backlog is worked off in this many batches, so that a restart repeats only part of it.
+# A backlog is worked off in about this many batches, so that a restart repeats only part of it.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
 MAX_ROWS_PER_DELIVERY = 200_000
@@ -27,19 +28,30 @@ def open_feed(
 ) -> DataFrame:
     """The ``columns`` of an input table as a stream, checked against the declared schema.
 
-    A folder is watched where it lies. A table in a single file would arrive in one batch, so it is
-    first cut into consecutive deliveries under ``out_dir``.
+    A folder is watched where it lies. A table in a single file is updated by replacing the file,
+    which a stream would not notice. So each version of the file is cut into deliveries under
+    ``out_dir``: all rows of the first, and of a later one the rows not delivered before.
     """
     path = table.path(data_dir)
     raw = spark.read.parquet(path)
     rows = table.conform(raw).select(*columns)
-    if FileSystem(spark, path).is_folder(path):
-        return table.conform(_watch(raw, path)).select(*columns)
-    landing = StoredTable.like(rows, f"{out_dir}/deliveries/{table.name}", partition_by=())
+    if (version := file_version(spark, data_dir, table)) is None:
+        return table.conform(_watch(spark, raw.schema, path).parquet(path)).select(*columns)
+    folder = f"{out_dir}/deliveries/{table.name}"
+    landing = StoredTable.like(rows, f"{folder}/{version}", partition_by=())
     if not landing.exists():
         rows_per_file = min(math.ceil(rows.count() / BACKLOG_BATCHES), MAX_ROWS_PER_DELIVERY)
-        landing.create(rows, maxRecordsPerFile=rows_per_file)
-    return _watch(landing.read(), landing.path)
+        earlier = spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+        new_rows = rows.subtract(earlier.parquet(folder)) if exists(spark, folder) else rows
+        landing.create(new_rows, maxRecordsPerFile=rows_per_file)
+    return _watch(spark, rows.schema, folder).option("recursiveFileLookup", True).parquet(folder)
+
+
+def file_version(spark: SparkSession, data_dir: str, table: InputTable) -> str | None:
+    """What tells one version of a single-file table from the next; none for a folder."""
+    path = table.path(data_dir)
+    file_system = FileSystem(spark, path)
+    return None if file_system.is_folder(path) else file_system.version(path)
 
 
 def run_until_caught_up(
@@ -59,22 +71,16 @@ def run_until_caught_up(
     )
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, number: int) -> Iterator[None]:
-    """Give the streams started here this many state stores, and not one per shuffle partition."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, number)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
-
-
-def _watch(backlog: DataFrame, folder: str) -> DataFrame:
-    files_per_batch = max(1, math.ceil(len(backlog.inputFiles()) / BACKLOG_BATCHES))
-    return (
-        backlog.sparkSession.readStream.schema(backlog.schema)
-        .option("maxFilesPerTrigger", min(files_per_batch, MAX_FILES_PER_BATCH))
-        .parquet(folder)
-    )
+def with_state_partitions(spark: SparkSession, number: int) -> SparkSession:
+    """A copy of the session whose streams have this many state stores."""
+    session = spark.newSession()
+    for setting, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": number}.items():
+        if session.conf.isModifiable(setting):
+            session.conf.set(setting, value)
+    return session
+
+
+def _watch(spark: SparkSession, schema: StructType, folder: str) -> DataStreamReader:
+    files_per_batch = max(1, FileSystem(spark, folder).count_files(folder) // BACKLOG_BATCHES)
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", min(files_per_batch, MAX_FILES_PER_BATCH))

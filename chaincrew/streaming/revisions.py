@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from chaincrew.operators.dedupe import latest_per_key
 from chaincrew.sources.stored import StoredTable
 
+MERGED_AT_ONCE = 4
+
 
 @dataclass(frozen=True)
 class RevisedTable:
-    """One partition per batch, holding the rows that it changed. A key's latest row is current.
+    """One partition per revision, holding the rows that it changed. A key's latest row is current.
 
-    A batch thus costs what it changes and not what the table holds, and a consumer can follow the
-    table as a feed of changes.
+    Every 4th revision absorbs the three before it, every 16th the fifteen before it, and so on. The
+    number of partitions, and how often a row is rewritten, thus grow only with the logarithm of the
+    number of batches. Making the same revision twice does no harm.
     """
 
     table: StoredTable
@@ -27,12 +30,20 @@ class RevisedTable:
     def like(cls, rows: DataFrame, path: str, key: Sequence[str]) -> RevisedTable:
         return cls(StoredTable.like(_stamped(rows, 0), path, ["batch"]), key)
 
-    def revise(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.replace_partitions(_stamped(rows, batch_id))
+    def revise(self, rows: DataFrame) -> None:
+        stored = [number for (number,) in self.table.partitions()]
+        newest, span = max(stored, default=0) + 1, 1
+        while newest % (span * MERGED_AT_ONCE) == 0:
+            span *= MERGED_AT_ONCE
+        rows = _stamped(rows, newest)
+        if absorbed := [number for number in stored if number > newest - span]:
+            versions = self.table.read().where(F.col("batch").isin(absorbed)).unionByName(rows)
+            rows = _stamped(latest_per_key(versions, self.key, ["batch"]), newest)
+        self.table.replace_partitions(rows, covering=[(number,) for number in absorbed])
 
     def current(self) -> DataFrame:
         return latest_per_key(self.table.read(), self.key, ["batch"]).drop("batch")
 
 
-def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn("batch", F.lit(batch_id).cast("long"))
+def _stamped(rows: DataFrame, number: int) -> DataFrame:
+    return rows.withColumn("batch", F.lit(number).cast("long"))

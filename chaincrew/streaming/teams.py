@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,18 @@ from chaincrew.functions.predicates import all_known, is_rated, is_success
 from chaincrew.operators.joins import with_team
 from chaincrew.operators.ordered import OrderedGroups, previous
 from chaincrew.operators.sides import by_side
+from chaincrew.operators.skew import join_summary
 from chaincrew.sources.inputs import read_table
 from chaincrew.sources.ledger import Extent, Ledger
 from chaincrew.sources.schemas import PLAY_KEY, PLAYS, TEAMS
 from chaincrew.sources.stored import StoredTable
-from chaincrew.sources.workspace import new_folder
-from chaincrew.streaming.feeds import open_feed, run_until_caught_up, state_partitions
+from chaincrew.sources.workspace import materialize, new_folder
+from chaincrew.streaming.feeds import (
+    file_version,
+    open_feed,
+    run_until_caught_up,
+    with_state_partitions,
+)
 from chaincrew.streaming.revisions import RevisedTable
 
 # Tasks total their plays before the shuffle, so a few stores serve a cluster of any size.
@@ -34,11 +41,15 @@ def stream_team_efficiency(
     """Keep every team's season EPA and success rate current. Repeated rows count, as in the charts.
 
     The running totals are one row per season, side and team, so Spark's state store holds them.
+    A replaced single file brings its earlier rows again, so for it the totals start afresh.
     """
     out_dir = f"{out_dir or new_folder(spark, 'stream')}/team_efficiency"
+    version = file_version(spark, data_dir, PLAYS)
+    state_dir = f"{out_dir}/{version}" if version else out_dir
+    session = with_state_partitions(spark, TEAM_STATE_PARTITIONS)
     columns = ["season", "posteam", "defteam", "pass", "rush", "epa"]
     running = (
-        by_side(open_feed(spark, data_dir, PLAYS, out_dir, columns).where(is_rated()))
+        by_side(open_feed(session, data_dir, PLAYS, state_dir, columns).where(is_rated()))
         .groupBy("season", "side", "team")
         .agg(
             F.count("*").alias("n_plays"),
@@ -46,16 +57,15 @@ def stream_team_efficiency(
             success_share().alias("success_rate"),
         )
     )
-    teams = read_table(spark, data_dir, TEAMS)
-    colored = with_team(running, teams, "left", color="team_color")
-    stored = StoredTable.like(colored.select(*running.columns, "color"), f"{out_dir}/teams")
-    with state_partitions(spark, TEAM_STATE_PARTITIONS):
-        run_until_caught_up(
-            colored,
-            f"{out_dir}/checkpoint",
-            lambda figures, _: stored.replace_partitions(figures),
-            output_mode="complete",
-        )
+    colored = with_team(running, read_table(session, data_dir, TEAMS), "left", color="team_color")
+    schema = colored.select(*running.columns, "color").schema
+    stored = StoredTable(spark, f"{out_dir}/teams", schema)
+    run_until_caught_up(
+        colored,
+        f"{state_dir}/checkpoint",
+        lambda figures, _: stored.replace_all(figures),
+        output_mode="complete",
+    )
     return stored.read()
 
 
@@ -86,19 +96,25 @@ def stream_game_state(spark: SparkSession, data_dir: str, out_dir: str | None =
 def _keep_summarized(
     plays: DataFrame, key: Sequence[str], summarize: Callable[[DataFrame], DataFrame], out_dir: str
 ) -> DataFrame:
-    """After each batch, summarize the groups that it touched from all their distinct plays."""
+    """After each batch, summarize the groups that it touched from all their distinct plays.
+
+    A summary lists the ``seasons`` of its plays, so the files of all other seasons stay closed.
+    """
     seen = Ledger.like(plays, f"{out_dir}/plays", PLAY_KEY)
     summaries = RevisedTable.like(summarize(seen.read().limit(0)), f"{out_dir}/revisions", key)
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(batch: DataFrame, _: int) -> None:
         extent = Extent.of(batch)
         seen.add(batch, extent)
-        touched = batch.select(*key).distinct()
-        of_touched = seen.read().where(extent.has_game()).join(touched, list(key), "left_semi")
-        summaries.revise(summarize(of_touched), batch_id)
+        earlier = summaries.table.read().where(extent.has_game()).select(F.explode("seasons"))
+        seasons = {*extent.seasons, *(season for (season,) in earlier.distinct().collect())}
+        nearby = seen.within(replace(extent, seasons=sorted(seasons)))
+        of_touched = join_summary(nearby, batch.select(*key).distinct(), key, "left_semi")
+        # Left partitioned by game, as the join leaves them, a hot game's plays would share a task.
+        summaries.revise(summarize(materialize(of_touched, "touched-plays")))
 
     run_until_caught_up(plays, f"{out_dir}/checkpoint", apply_batch)
-    return summaries.current()
+    return summaries.current().drop("seasons")
 
 
 def _window_totals(plays: DataFrame) -> DataFrame:
@@ -106,6 +122,7 @@ def _window_totals(plays: DataFrame) -> DataFrame:
         F.count("*").alias("n_plays"),
         F.count_if(is_success()).alias("n_success"),
         F.sum("epa").alias("epa_sum"),
+        F.collect_set("season").alias("seasons"),
     )
 
 
@@ -124,5 +141,6 @@ def _scoreboards(plays: DataFrame) -> DataFrame:
             *(on_last_play(name).alias(name) for name in GAME_SITUATION),
             F.count_if(F.col("leader") != F.col("last_leader")).cast("int").alias("lead_changes"),
             F.zeroifnull(F.max(F.abs(margin))).try_cast("int").alias("largest_lead"),
+            F.collect_set("season").alias("seasons"),
         )
     )

@@ -7,8 +7,11 @@ from chaincrew.jobs import JOBS_BY_TOPIC
 from chaincrew.sources.inputs import read_table
 from chaincrew.sources.schemas import PLAYS
 from chaincrew.sources.stored import StoredTable
+from chaincrew.streaming.feeds import with_state_partitions
 from chaincrew.streaming.ingest import stream_ingest_plays
+from chaincrew.streaming.revisions import RevisedTable
 from chaincrew.streaming.teams import stream_game_state
+from tests.ahead import run_ahead
 from tests.comparing import assert_as_defined, rows_of
 from tests.interruptions import file_contents, stop_after_call
 from tests.league import play, write_table
@@ -36,6 +39,46 @@ def test_a_stream_stopped_within_a_batch_resumes_and_takes_late_files(
     assert_as_defined(STREAMS[name](spark, str(data_dir), out_dir), STREAMS[name], data_dir)
 
 
+@pytest.fixture(scope="module")
+def after_file_grew(request, spark, tmp_path_factory):
+    tables, folder = messy_tables(seed=3), tmp_path_factory.mktemp("growing")
+
+    def run_twice(name):
+        data_dir, out_dir = folder / name, str(folder / f"{name}-out")
+        write_table(data_dir / "teams.parquet", "teams", tables["teams"])
+        for length in (2, None):
+            for table in ("plays", "charting"):
+                write_table(data_dir / f"{table}.parquet", table, tables[table][:length])
+            result = STREAMS[name](spark, str(data_dir), out_dir)
+        return result, data_dir
+
+    yield from run_ahead(request, run_twice)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_single_file_may_be_replaced_by_a_longer_one(after_file_grew, name):
+    result, data_dir = after_file_grew[name].result()
+    assert_as_defined(result, STREAMS[name], data_dir)
+
+
+def test_state_partitions_are_set_in_a_copy_of_the_session(spark_at_scale):
+    session = with_state_partitions(spark_at_scale, 3)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert session.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert spark_at_scale.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
+def test_revisions_are_merged_as_they_pile_up(spark, out_dir):
+    def change(number: int):
+        return spark.sql(f"SELECT {number % 7} AS key, {number} AS value")
+
+    table = RevisedTable.like(change(0), out_dir, ["key"])
+    for number in range(1, 18):
+        table.revise(change(number))
+    assert sorted(table.table.partitions()) == [(16,), (17,)]
+    assert rows_of(table.current()) == sorted((number % 7, number) for number in range(11, 18))
+
+
 def test_a_single_file_is_ingested_whole_in_several_batches_and_once(spark, messy_dir, out_dir):
     stream_ingest_plays(spark, messy_dir, out_dir)
     assert list(file_contents(f"{out_dir}/ingest/checkpoint/commits")) == ["0", "1", "2"]
