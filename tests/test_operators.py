@@ -174,8 +174,8 @@ def test_nearest_neighbors_are_exact(frame, cloud):
         assert math.isclose(row.distance, distances[row.item, row.other_item])
 
 
-@pytest.mark.parametrize("broadcast_features", [0, 100])
-def test_ridge_reaches_the_exact_solution_with_and_without_broadcasting(frame, broadcast_features):
+@pytest.mark.parametrize("block_rows", [2, 100])
+def test_ridge_reaches_the_exact_solution_in_one_block_or_many(frame, block_rows):
     dice = Random(0)
     names = ["everywhere", "a", "b", "c", "d"]
     features = [[names[0], *dice.sample(names[1:], dice.randint(0, 3))] for _ in range(200)]
@@ -186,7 +186,7 @@ def test_ridge_reaches_the_exact_solution_with_and_without_broadcasting(frame, b
     )
 
     rows = frame(features=[*features, None], target=[*targets, 1e6])
-    fitted = {row.feature: row for row in fit_ridge(rows, 10, 1e-4, broadcast_features).collect()}
+    fitted = {row.feature: row for row in fit_ridge(rows, 10, 1e-4, block_rows).collect()}
 
     assert [fitted[name].coefficient for name in names] == pytest.approx(exact, abs=1e-4)
     assert {name: row.n_rows for name, row in fitted.items()} == Counter(sum(features, []))
