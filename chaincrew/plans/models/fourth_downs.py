@@ -38,9 +38,11 @@ FIRST_DOWN_YARDS = 10
 KICKOFF_YARDLINE = 75
 MISSED_KICK_YARDLINE = 80
 
-# A field goal is kicked 7 yards behind the line, and not considered from beyond the 45-yard line.
+# A field goal is kicked 7 yards behind the line.
 HOLD_YARDS = 7
-FIELD_GOAL_RANGE = 45
+
+# By kneeling, a leading team surely runs off one play clock, and three if nobody calls a timeout.
+KNEELING_SECONDS = (40, 120)
 
 CONVERSION_MODEL = RateModel(
     "conversion",
@@ -48,7 +50,7 @@ CONVERSION_MODEL = RateModel(
     lambda: [*curve("ydstogo", 1, 4, 10, 30), ramp("yardline_100", 1, 20)],
 )
 FIELD_GOAL_MODEL = RateModel(
-    "field_goal", ["yardline_100"], lambda: [ramp("yardline_100", 1, FIELD_GOAL_RANGE)], 0.1
+    "field_goal", ["yardline_100"], lambda: [F.col("yardline_100") / 40], 0.1
 )
 PUNT_MODEL = RateModel("punt", ["yardline_100"], lambda: curve("yardline_100", 35, 60, 99), 0.1)
 
@@ -100,7 +102,10 @@ def _advise(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFram
     outcomes = decisions.select(
         *PLAY_KEY, F.struct(*described_by).alias("decision"), F.inline(_outcomes())
     )
-    own_chance = F.when(F.col("keeps_ball"), p_win).otherwise(1 - p_win)
+    is_ahead = F.col("score_differential") > 0
+    must_play_on = F.when(is_ahead, ramp("game_seconds_remaining", *KNEELING_SECONDS)).otherwise(1)
+    p_lose = (1 - p_win) * must_play_on
+    own_chance = F.when(F.col("keeps_ball"), 1 - p_lose).otherwise(p_lose)
     worth = F.when(all_known(*SITUATION), F.col("likelihood") * own_chance)
     valued = (
         outcomes.withColumn("worth", worth)
@@ -152,11 +157,10 @@ def _punts(plays: DataFrame) -> DataFrame:
 def _outcomes() -> Column:
     """What can follow a decision: each outcome's option, likelihood and next situation."""
     yardline, to_go = F.col("yardline_100"), F.col("ydstogo")
-    p_convert = F.col("p_convert")
-    can_kick = (yardline <= FIELD_GOAL_RANGE) | (F.col("choice") == "field_goal")
-    p_make = F.when(can_kick, F.col("p_make"))
+    p_convert, p_make = F.col("p_convert"), F.col("p_make")
     kickoff = F.lit(KICKOFF_YARDLINE)
-    after_miss = F.least(100 - yardline - HOLD_YARDS, F.lit(MISSED_KICK_YARDLINE))
+    spot_of_kick = F.greatest(100 - yardline - HOLD_YARDS, F.lit(1))
+    after_miss = F.least(spot_of_kick, F.lit(MISSED_KICK_YARDLINE))
     touchdown = _first_down("go", p_convert, kickoff, points=TOUCHDOWN_POINTS)
     new_series = _first_down("go", p_convert, yardline - to_go, keeps_ball=True)
     return F.array(

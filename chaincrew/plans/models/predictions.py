@@ -24,6 +24,8 @@ GAME_SECONDS = 3600
 HALF_SECONDS = 1800
 TOUCHDOWN_POINTS = 7
 FIELD_GOAL_POINTS = 3
+MOST_POINTS_PER_SCORE = 8
+END_GAME_SECONDS = 300
 
 
 def _down_and_distance() -> list[Column]:
@@ -58,11 +60,21 @@ def _pass_features() -> list[Column]:
     ]
 
 
+def _effective_lead() -> Column:
+    """The lead in points. In the last minutes it turns into the scores needed to make it up."""
+    lead = F.col("score_differential").cast("double")
+    touchdowns = F.ceil(F.abs(lead) / MOST_POINTS_PER_SCORE) * TOUCHDOWN_POINTS
+    needed = F.when(F.abs(lead) <= FIELD_GOAL_POINTS, F.abs(lead)).otherwise(touchdowns)
+    early = ramp("game_seconds_remaining", END_GAME_SECONDS / 5, END_GAME_SECONDS)
+    return early * lead + (1 - early) * F.signum(lead) * needed
+
+
 def _win_features() -> list[Column]:
     """Scores drift like a random walk, so an edge counts by the square root of the time left."""
     time_left = ramp("game_seconds_remaining", 0, GAME_SECONDS)
     urgency = 1 / F.sqrt(time_left + 0.02)
-    edges = [_lead(35), ramp("yardline_100", 1, 99), ramp("down", 1, 4), ramp("ydstogo", 1, 20)]
+    lead = 2 * ramp(_effective_lead(), -35, 35) - 1
+    edges = [lead, ramp("yardline_100", 1, 99), ramp("down", 1, 4), ramp("ydstogo", 1, 20)]
     # A game's plays repeat one observation of home advantage, so a small scale shrinks it harder.
     venue = 0.02 * (indicator(F.col("is_home")) - indicator(~F.col("is_home")))
     return [urgency, *(edge * urgency for edge in edges), venue * F.sqrt(time_left)]

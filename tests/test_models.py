@@ -1,6 +1,7 @@
 """The learned models: held-out accuracy, no leaks from the scored season, and sound advice."""
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -9,14 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from chaincrew.jobs import JOBS
-from chaincrew.plans.models.fourth_downs import fourth_down_advice, fourth_down_scorecard
+from chaincrew.plans.models.fourth_downs import (
+    FIELD_GOAL_MODEL,
+    fourth_down_advice,
+    fourth_down_scorecard,
+)
 from chaincrew.plans.models.game_flow import competitive_team_epa, game_excitement
 from chaincrew.plans.models.predictions import COMPLETION_MODEL, WIN_MODEL, completion_model
 from chaincrew.plans.models.styles import offense_style_clusters
 from chaincrew.sources.inputs import read_table
-from chaincrew.sources.schemas import PLAYS
+from chaincrew.sources.schemas import GAMES, PLAYS
 from tests.comparing import assert_same_rows, query, rows_of
-from tests.league import play
+from tests.league import play, write_table
 
 PLAY = ["game_id", "play_id"]
 SITUATIONS = """(
@@ -199,6 +204,25 @@ def test_the_advice_makes_football_sense_and_the_scorecard_adds_it_up(spark, sam
     assert league.first() == pytest.approx((advice.recommended.count(), advice.wp_lost.sum()))
 
 
+def test_a_team_that_needs_a_touchdown_at_the_end_goes_for_it(spark, sample_dir, tmp_path, out_dir):
+    endings = product((-4, -7, -8), (9, 31), (15, 40, 80), (2, 12), ("punt", "field_goal"))
+    names = ("score_differential", "game_seconds_remaining", "yardline_100", "ydstogo", "play_type")
+    added = [play(n, down=4, **dict(zip(names, ending))) for n, ending in enumerate(endings)]
+    write_table(tmp_path / "plays.parquet" / "added.parquet", "plays", added)
+    (tmp_path / "plays.parquet" / "sample.parquet").symlink_to(PLAYS.path(sample_dir))
+    (tmp_path / "games.parquet").symlink_to(GAMES.path(sample_dir))
+
+    advice = fourth_down_advice(spark, str(tmp_path), out_dir).where("game_id = 'G1'").toPandas()
+
+    assert list(advice.recommended) == ["go"] * len(added) and (advice.wp_go > 0).all()
+    options = advice.groupby(list(names[:-1]))[["wp_go", "wp_punt", "wp_field_goal"]]
+    assert (options.nunique(dropna=False) == 1).all(axis=None)
+    spots = spark.createDataFrame([(15,), (45,), (60,), (95,)], "yardline_100 int")
+    p_make = FIELD_GOAL_MODEL.saved_prediction(f"{out_dir}/all_seasons")
+    (near,), (far,), (farther,), (hopeless,) = spots.select(p_make).collect()
+    assert near > 0.8 > far > 2 * farther > 0.01 > hopeless
+
+
 def snaps_scored_by_saved_model(spark, data_dir: str, out_dir: str) -> pd.DataFrame:
     snaps = query(
         f"""
