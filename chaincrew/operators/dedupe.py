@@ -29,6 +29,14 @@ def distinct_plays(plays: DataFrame, where: Column | None = None) -> DataFrame:
     return (plays if where is None else plays.where(where)).dropDuplicates(PLAY_KEY)
 
 
+def distinct_facts(plays: DataFrame, where: Column, *columns: str) -> DataFrame:
+    """`distinct_plays` with just the key and ``columns``, for work that joins nothing on the key.
+
+    Whole rows are compared by hashing, whereas picking a text column per key makes Spark sort.
+    """
+    return plays.where(where).select(*PLAY_KEY, *columns).distinct()
+
+
 def distinct_plays_by_game(plays: DataFrame, keys: Sequence[str] = ("game_id",)) -> DataFrame:
     """One row for each play, with the plays of a game, or of a part of it, left in one partition.
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaincrew.functions.aggregates import ratio, share, success_share
-from chaincrew.functions.predicates import all_known, is_dropback, is_rated, is_scrimmage
-from chaincrew.operators.dedupe import distinct_plays, play_id_block
-from chaincrew.operators.lineups import LINEUP_SIZE, with_players
+from chaincrew.functions.predicates import all_known, is_dropback, is_finite, is_rated, is_scrimmage
+from chaincrew.operators.dedupe import distinct_facts, play_id_block
+from chaincrew.operators.lineups import LINEUP_FACTS, LINEUP_SIZE, with_players
 from chaincrew.operators.partners import top_partners
 from chaincrew.operators.sides import DEFENSE, OFFENSE, by_side, for_side
 from chaincrew.operators.skew import with_group_totals
@@ -24,7 +24,8 @@ def player_snap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     plays = _plays_with_players(spark, data_dir, is_scrimmage(), OFFENSE, DEFENSE)
     # With a game's plays together, its 22 rows per play are counted before they are shuffled.
     plays = plays.repartition("game_id", play_id_block())
-    return _player_and_unit_totals(plays, unit, snaps=F.count("*")).select(
+    snaps = _seats(plays).groupBy(*unit, "player_id").agg(F.count("*").alias("snaps"))
+    return _beside_unit(snaps, unit, "snaps").select(
         *unit, "player_id", "snaps", (F.col("snaps") / F.col("unit_snaps")).alias("snap_share")
     )
 
@@ -33,14 +34,25 @@ def player_on_off(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's EPA in a season with a player on the field and with that player off it."""
     unit = ["season", "side", "team"]
     plays = _plays_with_players(spark, data_dir, is_rated(), OFFENSE, DEFENSE)
+    totals = (
+        _seats(plays.withColumn("band", _magnitude_band(F.col("epa"))))
+        .groupBy(*unit, "player_id", "band")
+        .agg(F.count("*").alias("n_plays"), F.sum("epa").alias("epa_sum"))
+        .groupBy(*unit, "player_id")
+        .agg(
+            F.collect_list(F.struct("band", F.struct("n_plays", "epa_sum"))).alias("bands"),
+            F.sum("n_plays").alias("n_plays"),
+            F.sum("epa_sum").alias("epa_sum"),
+        )
+    )
     n_off = F.col("unit_n_plays") - F.col("n_plays")
-    return _player_and_unit_totals(plays, unit, n_plays=F.count("*"), epa_sum=F.sum("epa")).select(
+    return _beside_unit(totals, unit, "n_plays", "bands").select(
         *unit,
         "player_id",
         F.col("n_plays").alias("n_on"),
         n_off.alias("n_off"),
         ratio("epa_sum", "n_plays").alias("epa_on"),
-        ratio(F.col("unit_epa_sum") - F.col("epa_sum"), n_off).alias("epa_off"),
+        ratio(_epa_sum_without("unit_bands", "bands"), n_off).alias("epa_off"),
     )
 
 
@@ -80,23 +92,48 @@ def teammate_pairs(spark: SparkSession, data_dir: str, per_player: int = 3) -> D
 def _plays_with_players(
     spark: SparkSession, data_dir: str, where: Column, *sides: str
 ) -> DataFrame:
-    plays = distinct_plays(read_table(spark, data_dir, PLAYS), where)
+    plays = distinct_facts(read_table(spark, data_dir, PLAYS), where, *LINEUP_FACTS)
     return with_players(plays, read_table(spark, data_dir, PARTICIPATION), *sides)
 
 
-def _player_and_unit_totals(plays: DataFrame, unit: Sequence[str], **sums: Column) -> DataFrame:
-    """``sums`` over each player's plays, and as ``unit_<name>`` over all that list any player.
+def _seats(plays: DataFrame) -> DataFrame:
+    """A row per play, side and ``player_id``, and one with a null player for the unit as a whole.
 
-    Every such play also counts for a null player, who stands for the unit as a whole.
+    A side that lists nobody has no rows.
     """
-    is_unit = F.col("player_id").isNull()
-    per_player = (
+    return (
         by_side(plays)
         .withColumn("players", for_side(F.col(OFFENSE), F.col(DEFENSE)))
         .select("*", F.posexplode(F.array_append("players", None)).alias("place", "player_id"))
-        .where(~is_unit | (F.col("place") > 0))
-        .groupBy(*unit, "player_id")
-        .agg(*(total.alias(name) for name, total in sums.items()))
+        .where(F.col("player_id").isNotNull() | (F.col("place") > 0))
     )
-    of_unit = {f"unit_{name}": F.max(F.when(is_unit, F.col(name))) for name in sums}
-    return with_group_totals(per_player, unit, **of_unit).where(~is_unit)
+
+
+def _beside_unit(totals: DataFrame, unit: Sequence[str], *names: str) -> DataFrame:
+    """Each player's totals of `_seats`, with those of the unit as ``unit_<name>``."""
+    is_unit = F.col("player_id").isNull()
+    of_unit = {f"unit_{name}": F.max(F.when(is_unit, F.col(name))) for name in names}
+    return with_group_totals(totals, unit, **of_unit).where(~is_unit)
+
+
+def _magnitude_band(value: Column) -> Column:
+    """0 for ordinary values, one further from 0 per factor of 4,096, and infinite for infinity."""
+    steps = F.rint(F.log2(F.greatest(F.abs(value), F.lit(1.0))) / 12)
+    return F.signum(value) * steps + 0.0
+
+
+def _epa_sum_without(whole: str, part: str) -> Column:
+    """The EPA sum of the plays in ``whole`` but not in ``part``, from their totals by band.
+
+    Subtracting band by band keeps a huge or infinite value of the part out of the result.
+    """
+
+    def rest(_: Column, of_whole: Column, of_part: Column) -> Column:
+        return (
+            F.when(of_whole["n_plays"] == of_part["n_plays"], 0.0)
+            .when(is_finite(of_part["epa_sum"]), of_whole["epa_sum"] - of_part["epa_sum"])
+            .otherwise(of_whole["epa_sum"])
+        )
+
+    rests = F.map_zip_with(F.map_from_entries(whole), F.map_from_entries(part), rest)
+    return F.aggregate(F.map_values(rests), F.lit(0.0), lambda total, value: total + value)

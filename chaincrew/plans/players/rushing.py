@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chaincrew.functions.aggregates import ratio
 from chaincrew.functions.predicates import all_known, distance_band, is_rush
 from chaincrew.functions.totals import Totals, epa_totals
-from chaincrew.operators.dedupe import distinct_plays
+from chaincrew.operators.dedupe import distinct_facts
 from chaincrew.operators.skew import with_group_totals
 from chaincrew.sources.inputs import read_table
 from chaincrew.sources.schemas import PARTICIPATION, PARTICIPATION_KEY, PLAYS
@@ -28,8 +28,9 @@ def rushing_over_expected(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max("defenders_in_box").alias("box"))
     )
     is_carry = is_rush() & all_known("rusher_player_id", "yards_gained")
+    facts = ("old_game_id", "rusher_player_id", "ydstogo", "yards_gained", "epa")
     by_front = (
-        distinct_plays(read_table(spark, data_dir, PLAYS), is_carry)
+        distinct_facts(read_table(spark, data_dir, PLAYS), is_carry, *facts)
         .join(boxes, PARTICIPATION_KEY, "left")
         .withColumn("front", F.struct(distance_band().alias("distance"), "box"))
         .groupBy("season", "rusher_player_id", "front")

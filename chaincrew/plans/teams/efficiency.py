@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chaincrew.functions import predicates
 from chaincrew.functions.aggregates import ratio, share, success_share, sum_over_others
 from chaincrew.functions.totals import Totals, epa_totals
-from chaincrew.operators.dedupe import distinct_plays
+from chaincrew.operators.dedupe import distinct_facts
 from chaincrew.operators.joins import with_team
 from chaincrew.operators.sides import DEFENSE, OFFENSE, by_side, is_side
 from chaincrew.sources.inputs import read_table
@@ -27,7 +27,7 @@ def efficiency_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     Plays are totalled at the finest grain first, so only the totals are copied into the 16 subsets.
     """
     cells = (
-        _rated_sides(spark, data_dir)
+        _rated_sides(spark, data_dir, "pass", "down", "ydstogo")
         .withColumns({"kind": predicates.play_kind(), "distance": predicates.distance_band()})
         .groupBy("season", "side", *CUBE_DIMENSIONS)
         .agg(*epa_totals())
@@ -61,7 +61,7 @@ def weekly_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
         "success_to_date": ("n_success", to_date),
     }
     return (
-        _rated_sides(spark, data_dir)
+        _rated_sides(spark, data_dir, "week")
         .groupBy("season", "side", "team", "week")
         .agg(*epa_totals())
         .select(
@@ -102,7 +102,8 @@ def team_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's EPA beside what the same opponents did against everyone else."""
     pairings = (
-        _rated_sides(spark, data_dir, F.col("posteam") != F.col("defteam"))
+        _rated_sides(spark, data_dir)
+        .where(F.col("posteam") != F.col("defteam"))
         .groupBy("season", "side", "team", "opponent")
         .agg(*epa_totals())
     )
@@ -137,7 +138,7 @@ def metric_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     seasons = Window.partitionBy("side", "team", "metric").orderBy("season")
     is_followed = F.lead("season").over(seasons) - 1 == F.col("season")
     pairs = (
-        _rated_sides(spark, data_dir)
+        _rated_sides(spark, data_dir, "pass", "rush")
         .groupBy("season", "side", "team")
         .agg(*(metric.alias(name) for name, metric in metrics.items()))
         .unpivot(["season", "side", "team"], list(metrics), "metric", "earlier")
@@ -156,10 +157,10 @@ def metric_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _rated_sides(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
-    """Distinct scrimmage plays with an EPA, once for each side."""
-    is_used = predicates.is_rated() if where is None else predicates.is_rated() & where
-    return by_side(distinct_plays(read_table(spark, data_dir, PLAYS), is_used))
+def _rated_sides(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Distinct scrimmage plays with their EPA and ``columns``, once for each side."""
+    plays, facts = read_table(spark, data_dir, PLAYS), ("posteam", "defteam", "epa", *columns)
+    return by_side(distinct_facts(plays, predicates.is_rated(), *facts))
 
 
 def _mean_epa(where: Column) -> Column:

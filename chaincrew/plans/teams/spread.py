@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chaincrew.functions.aggregates import sum_or_zero
 from chaincrew.functions.predicates import all_known, is_finite, is_rated, is_scrimmage, play_kind
 from chaincrew.operators.bootstrap import bootstrap_mean
-from chaincrew.operators.dedupe import distinct_plays
+from chaincrew.operators.dedupe import distinct_facts
 from chaincrew.operators.quantiles import SortedValues
 from chaincrew.operators.sides import OFFENSE, by_side, for_side
 from chaincrew.operators.skew import join_summary
@@ -90,4 +90,5 @@ def bootstrap_epa_intervals(spark: SparkSession, data_dir: str, seed: int = 0) -
 
 
 def _finite_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_plays(read_table(spark, data_dir, PLAYS), is_scrimmage() & is_finite("epa"))
+    plays, facts = read_table(spark, data_dir, PLAYS), ("posteam", "defteam", "pass", "epa")
+    return distinct_facts(plays, is_scrimmage() & is_finite("epa"), *facts)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chaincrew.functions import predicates, text
 from chaincrew.functions.aggregates import ratio, share, sum_or_zero, sum_over_others
 from chaincrew.functions.predicates import all_known, holds, is_dropback, is_rated, is_scrimmage
-from chaincrew.operators.dedupe import distinct_plays
+from chaincrew.operators.dedupe import distinct_facts
 from chaincrew.operators.joins import with_tags
 from chaincrew.operators.ordered import OrderedGroups, previous
 from chaincrew.operators.quantiles import SortedValues
@@ -34,8 +34,9 @@ def down_distance_vs_league(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     league = Window.partitionBy("season", "down", "distance").orderBy("team")
     others_plays = sum_over_others("n_plays", league)
+    facts = ("posteam", "down", "ydstogo", "pass", "epa")
     return (
-        distinct_plays(read_table(spark, data_dir, PLAYS), is_kept)
+        distinct_facts(read_table(spark, data_dir, PLAYS), is_kept, *facts)
         .withColumns({"team": F.col("posteam"), "distance": predicates.distance_band()})
         .groupBy("season", "team", "down", "distance")
         .agg(
@@ -62,8 +63,10 @@ def fourth_down_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_kicks": choice == "field_goal",
         "n_converted": (choice == "go") & predicates.gains_first_down(),
     }
+    plays = read_table(spark, data_dir, PLAYS).withColumns(counts)
+    facts = ("posteam", "ydstogo", "yardline_100", *counts)
     situations = (
-        distinct_plays(read_table(spark, data_dir, PLAYS), predicates.is_fourth_down_decision())
+        distinct_facts(plays, predicates.is_fourth_down_decision(), *facts)
         .groupBy(
             "season",
             F.col("posteam").alias("team"),
@@ -72,7 +75,7 @@ def fourth_down_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .agg(
             F.count("*").alias("n_decisions"),
-            *(F.count_if(test).alias(name) for name, test in counts.items()),
+            *(F.count_if(name).alias(name) for name in counts),
         )
     )
     league = Window.partitionBy("season", "distance", "band")
@@ -103,8 +106,9 @@ def personnel_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.lpad(agreed.cast("string"), 2, "0").alias("personnel"))
     )
     team_plays = F.sum("n_plays").over(Window.partitionBy("season", "team"))
+    plays, facts = read_table(spark, data_dir, PLAYS), ("old_game_id", "posteam", "pass", "epa")
     return (
-        distinct_plays(read_table(spark, data_dir, PLAYS), is_rated() & all_known("posteam"))
+        distinct_facts(plays, is_rated() & all_known("posteam"), *facts)
         .join(groupings, PARTICIPATION_KEY, "left")
         .fillna("unknown", subset="personnel")
         .groupBy("season", F.col("posteam").alias("team"), "personnel")
@@ -171,7 +175,7 @@ def penalties_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's accepted and declined fouls and penalty yards, read from the descriptions."""
     mentions_penalty = F.col("description").rlike(text.PENALTY_OPENING)
     return (
-        distinct_plays(read_table(spark, data_dir, PLAYS), mentions_penalty)
+        distinct_facts(read_table(spark, data_dir, PLAYS), mentions_penalty, "description")
         .select("season", F.explode(text.penalty_clauses("description")).alias("clause"))
         .select("season", *text.penalty_fields("clause"))
         .groupBy("season", "team", "foul")
