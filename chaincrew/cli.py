@@ -9,7 +9,8 @@ from collections.abc import Sequence
 
 from chaincrew.jobs import JOBS, JOBS_BY_TOPIC, Job
 from chaincrew.plans.loading.bucketed import load_bucketed_tables
-from chaincrew.plans.loading.raw import SEASONAL_TABLES, ingest_season
+from chaincrew.plans.loading.provider_files import deliver_season, load_season
+from chaincrew.plans.loading.raw import SEASONAL_TABLES
 from chaincrew.session import start_session
 
 
@@ -44,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("season", type=int)
     ingest.add_argument("source", help="Parquet file or folder with the season's rows")
     ingest.add_argument("--out", required=True, help="folder of stored tables")
+    ingest.add_argument("--publish", action="store_true", help="republish the charts that read it")
 
     bucket = commands.add_parser("bucket", help="copy the inputs into bucketed catalog tables")
     bucket.set_defaults(command=_bucket)
@@ -81,8 +83,13 @@ def _run(arguments: argparse.Namespace) -> None:
 def _ingest(arguments: argparse.Namespace) -> None:
     spark = start_session(arguments.master)
     dataset, season = arguments.dataset, arguments.season
-    stored = ingest_season(spark, arguments.source, dataset, season, arguments.out)
-    print(f"{dataset} now has {stored.count()} rows for {season}")
+    if arguments.publish:
+        records = deliver_season(spark, arguments.source, dataset, season, arguments.out)
+        print(f"Republished {records.count()} records for {season}")
+    else:
+        stored = load_season(spark, arguments.source, dataset, season, arguments.out)
+        n_rows = stored.where(stored["season"] == season).count()
+        print(f"{dataset} now has {n_rows} rows for {season}")
 
 
 def _bucket(arguments: argparse.Namespace) -> None:

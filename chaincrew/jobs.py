@@ -8,9 +8,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from chaincrew.plans.charts import archive, previews, publishing, tables
-from chaincrew.plans.loading import charting, play_tables, raw, revisions, seasons, team_weeks
+from chaincrew.plans.loading import (
+    charting,
+    play_tables,
+    provider_files,
+    raw,
+    revisions,
+    seasons,
+    team_weeks,
+    timetable,
+)
 from chaincrew.plans.models import (
     drive_chain,
+    forecasts,
     fourth_downs,
     game_flow,
     predictions,
@@ -27,11 +37,12 @@ Job = Callable[..., DataFrame]
 _MODULES_BY_TOPIC = {
     "charts": (publishing, tables, archive),
     "single charts": (previews,),
-    "loading": (raw, play_tables, seasons, revisions, charting, team_weeks),
+    "loading": (raw, play_tables),
+    "updates": (provider_files, seasons, revisions, charting, team_weeks, timetable),
     "quality": (validation, audits),
     "teams": (efficiency, possessions, tendencies, play_design, spread),
     "players": (passing, rushing, on_field, sketches),
-    "models": (ratings, drive_chain, predictions, styles, fourth_downs, game_flow),
+    "models": (ratings, drive_chain, predictions, styles, fourth_downs, game_flow, forecasts),
     "streaming": (ingest, teams, passers),
 }
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chaincrew.concurrency import run_together
 from chaincrew.functions.predicates import all_known
 from chaincrew.operators.dedupe import latest_per_key
+from chaincrew.operators.skew import join_summary
+from chaincrew.plans.loading.team_weeks import WEEK_KEY
 from chaincrew.sources.inputs import read_table
 from chaincrew.sources.ledger import Extent, Ledger
 from chaincrew.sources.schemas import CHARTING, PLAY_KEY, TAG_COLUMNS
 from chaincrew.sources.stored import StoredTable
-from chaincrew.sources.workspace import new_folder
+from chaincrew.sources.workspace import materialize, new_folder
 
 LOOK_KEY = ["charting_id"]
 LOOK_COLUMNS = [*PLAY_KEY, "charting_id", "date_pulled", "week", *TAG_COLUMNS.values()]
@@ -29,19 +33,17 @@ def merge_charting(
     """
     out_dir = out_dir or new_folder(spark, "charting")
     charting = read_table(spark, data_dir, CHARTING)
-    pulled = F.unix_seconds("date_pulled")
-    first, last = charting.agg(F.min(pulled), F.max(pulled)).first()
-    period = F.width_bucket(pulled, F.lit(first or 0), F.lit((last or 0) + 1), deliveries)
-    for number in range(1, deliveries + 1):
-        merge_delivery(charting.where(F.coalesce(period, F.lit(1)) == number), out_dir)
+    for period in _periods(charting, deliveries):
+        merge_delivery(charting.where(period), out_dir)
     return latest_charting(charting, out_dir).read()
 
 
 def merge_delivery(delivery: DataFrame, out_dir: str) -> None:
     """Merge one pull of charting rows into the tables in ``out_dir``.
 
-    Every look is kept in a ledger, from which the delivered games are worked out anew. Order and
-    repetition of deliveries therefore do not matter. Rows that name no play go to quarantine.
+    Every look is kept in a ledger, from which the delivered plays are worked out anew. Order and
+    repetition of deliveries therefore do not matter. Only the weeks that hold those plays, before
+    or after, are rewritten. Rows that name no play go to quarantine.
     """
     extent = Extent.of(delivery)
     has_key = all_known(*PLAY_KEY)
@@ -54,13 +56,33 @@ def merge_delivery(delivery: DataFrame, out_dir: str) -> None:
         lambda: quarantine.add(delivery.where(~has_key), extent),
     )
     latest = latest_charting(delivery, out_dir)
-    of_other_games = latest.read().where(extent.has_season() & ~extent.has_game())
-    latest.replace_partitions(of_other_games.unionByName(_latest(looks.within(extent))))
+    delivered = keyed.select(*PLAY_KEY).distinct()
+    of_delivered = join_summary(looks.within(extent), delivered, PLAY_KEY, "left_semi")
+    merged = materialize(_latest(of_delivered), "latest-looks")
+    stored = latest.read().where(extent.has_season())
+    superseded = stored.where(extent.has_game()).join(merged, PLAY_KEY, "left_semi")
+    weeks = merged.unionByName(superseded).select(*WEEK_KEY).distinct().collect()
+    untouched = stored.where(_in_weeks(weeks)).join(merged, PLAY_KEY, "left_anti")
+    latest.replace_partitions(untouched.unionByName(merged).hint("rebalance", *WEEK_KEY), weeks)
 
 
 def latest_charting(like: DataFrame, out_dir: str) -> StoredTable:
     """The table of latest tags in ``out_dir``, for deliveries with the columns of ``like``."""
-    return StoredTable.like(_latest(like), f"{out_dir}/latest_charting")
+    return StoredTable.like(_latest(like), f"{out_dir}/latest_charting", WEEK_KEY)
+
+
+def _periods(charting: DataFrame, count: int) -> list[Column]:
+    """Filters for equal stretches of time, as plain bounds that a scan can skip files by."""
+    pulled = F.col("date_pulled")
+    first, last = charting.agg(F.min(F.unix_seconds(pulled)), F.max(F.unix_seconds(pulled))).first()
+    first, length = first or 0, (last or 0) + 1 - (first or 0)
+    bounds = [F.timestamp_seconds(F.lit(first + length * n // count)) for n in range(count + 1)]
+    earliest, *later = ((pulled >= start) & (pulled < end) for start, end in pairwise(bounds))
+    return [earliest | pulled.isNull(), *later]
+
+
+def _in_weeks(weeks: list[Row]) -> Column:
+    return F.concat_ws("/", *WEEK_KEY).isin([f"{season}/{week}" for season, week in weeks])
 
 
 def _latest(looks: DataFrame) -> DataFrame:

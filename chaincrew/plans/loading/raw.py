@@ -7,14 +7,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaincrew.arguments import choose
 from chaincrew.concurrency import run_together
 from chaincrew.functions.aggregates import sum_or_zero
 from chaincrew.functions.predicates import all_known
 from chaincrew.sources.files import FileSystem
 from chaincrew.sources.inputs import read_table
 from chaincrew.sources.schemas import CHARTING, PARTICIPATION, PLAYS, TEAMS, InputTable
-from chaincrew.sources.stored import StoredTable, store
+from chaincrew.sources.stored import BY_SEASON, StoredTable
 from chaincrew.sources.workspace import new_folder
 
 SEASONAL_TABLES = {table.name: table for table in (PLAYS, PARTICIPATION, CHARTING)}
@@ -30,36 +29,26 @@ JOIN_KEYS = {
 def load_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store plays, participation, charting and teams, and count the rows and keys stored.
 
-    All four schemas are checked before anything is written. ``out_dir`` can then serve as the
-    ``data_dir`` of any job that reads these tables.
+    All four schemas are checked before anything is written, and each table is replaced whole.
+    ``out_dir`` can then serve as the ``data_dir`` of any job that reads these tables.
     """
     out_dir = out_dir or new_folder(spark, "tables")
-    if FileSystem(spark, out_dir).is_same(out_dir, data_dir):
-        raise ValueError("The stored tables would replace the raw ones; choose another out_dir")
+    check_apart(spark, data_dir, out_dir)
     tables = [*SEASONAL_TABLES.values(), TEAMS]
     loads = [partial(_load, read_table(spark, data_dir, table), table, out_dir) for table in tables]
     stored = run_together(spark, *loads)
     return reduce(DataFrame.unionByName, map(_account, stored, tables))
 
 
-def ingest_season(
-    spark: SparkSession, source: str, dataset: str, season: int, out_dir: str
-) -> DataFrame:
-    """Replace one season of a stored table with the Parquet data at ``source``; return its rows.
-
-    Providers publish one file per season, and need not repeat the season inside it. A source that
-    is empty, unreadable or lacks a required column leaves the stored season as it was.
-    """
-    table = choose("dataset", dataset, SEASONAL_TABLES)
-    rows = table.conform(spark.read.parquet(source).withColumn("season", F.lit(season)))
-    return _load(rows, table, out_dir).where(F.col("season") == season)
+def check_apart(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    if FileSystem(spark, out_dir).is_same(out_dir, data_dir):
+        raise ValueError("The stored tables would replace the raw ones; choose another out_dir")
 
 
 def _load(rows: DataFrame, table: InputTable, out_dir: str) -> DataFrame:
-    if table.name not in SEASONAL_TABLES:
-        return store(rows, table.path(out_dir), partition_by=())
-    stored = StoredTable.like(rows, table.path(out_dir))
-    stored.replace_partitions(rows)
+    split_by = BY_SEASON if table.name in SEASONAL_TABLES else ()
+    stored = StoredTable.like(rows, table.path(out_dir), split_by)
+    stored.replace_all(rows)
     return stored.read()
 
 

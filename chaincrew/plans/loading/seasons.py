@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from chaincrew.plans.charts.inputs import ChartInputs
 from chaincrew.plans.charts.publishing import publish
 from chaincrew.plans.loading.downloads import FETCH_ORDER, REPLACED, Downloads, original_plays
 from chaincrew.sources.inputs import read_table
-from chaincrew.sources.schemas import PARTICIPATION, PLAY_FACTS, PLAY_KEY, PLAYS, TEAMS
+from chaincrew.sources.schemas import PLAY_FACTS, PLAY_KEY, PLAYS
 from chaincrew.sources.stored import StoredTable
 from chaincrew.sources.workspace import materialize, new_folder
 
@@ -62,20 +63,23 @@ def reload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reload_and_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The scheduled run: apply new downloads in order and republish the EPA chart after each.
+def reload_and_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, charts: Iterable[str] = ()
+) -> DataFrame:
+    """The scheduled run: apply new downloads in order and republish charts after each.
 
-    Returns the chart of every version of every season; version 0 is the original plays. A download
-    is logged only when its work is done, and doing that work twice is harmless, so a stopped run
-    resumes at the first download that is missing from the log. If an older download turns up late,
-    the versions after it no longer agree with the log and are redone.
+    The EPA chart is always republished, and with it the other ``charts`` named. Returns the EPA
+    chart of every version of every season; version 0 is the original plays. A download is logged
+    only when its work is done, and doing that work twice is harmless, so a stopped run resumes at
+    the first download that is missing from the log. If an older download turns up late, the
+    versions after it no longer agree with the log and are redone.
     """
     out_dir = out_dir or new_folder(spark, "reload")
     downloads = Downloads.from_folder(spark, data_dir)
     outcomes = materialize(downloads.outcomes(), "downloads")
     log = StoredTable.like(outcomes, f"{out_dir}/download_log", partition_by=())
     stored = _stored_plays(spark, data_dir, out_dir)
-    chart = _VersionedChart.open(spark, data_dir, out_dir)
+    chart = _VersionedChart.open(spark, data_dir, out_dir, charts)
     if not log.exists():
         chart.refresh(stored.read(), version=0, download_id=None)
         log.create(outcomes.limit(0))
@@ -102,19 +106,21 @@ def reload_and_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 @dataclass(frozen=True)
 class _VersionedChart:
-    """The published EPA chart, and a table that keeps its figures for every version of a season."""
+    """The published charts, and a table of the EPA chart for every version of a season."""
 
-    participation: DataFrame
-    teams: DataFrame
+    inputs: ChartInputs
+    charts: Sequence[catalog.Chart]
     site_dir: str
     versions: StoredTable
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, out_dir: str) -> _VersionedChart:
+    def open(
+        cls, spark: SparkSession, data_dir: str, out_dir: str, charts: Iterable[str]
+    ) -> _VersionedChart:
         schema = StructType.fromDDL(CHART_VERSION_SCHEMA)
         return cls(
-            read_table(spark, data_dir, PARTICIPATION),
-            read_table(spark, data_dir, TEAMS),
+            ChartInputs.from_folder(spark, data_dir),
+            catalog.named(["epa", *charts]),
             f"{out_dir}/charts",
             StoredTable(spark, f"{out_dir}/chart_versions", schema, ["season", "version"]),
         )
@@ -126,10 +132,8 @@ class _VersionedChart:
         covering = []
         if season is not None:
             plays, covering = plays.where(F.col("season") == season), [(season, version)]
-        inputs = ChartInputs.from_frames(
-            plays=plays, participation=self.participation, teams=self.teams
-        )
-        records = publish(inputs, [catalog.epa()], self.site_dir).records.withColumns(
+        published = publish(self.inputs.with_plays(plays), self.charts, self.site_dir).records
+        records = published.where(F.col("chart") == "epa").withColumns(
             {"version": F.lit(version), "download_id": F.lit(download_id).cast("long")}
         )
         self.versions.replace_partitions(records, covering)

@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chaincrew.definitions import definition_sql, with_common_tables
 
@@ -65,6 +65,20 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def plans_run_by(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The physical plan of every query that ``action`` runs, its intermediate tables included."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = store.executionsList().takeRight(200)
+        return {run.executionId(): run for run in map(recent.apply, range(recent.size()))}
+
+    last = max(executions(), default=-1)
+    action()
+    return [run.physicalPlanDescription() for number, run in executions().items() if number > last]
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, (int, float)):
         both_nan = math.isnan(got) and math.isnan(wanted)

@@ -14,6 +14,7 @@ from chaincrew.sources import schemas
 TABLES = {
     table.name: table for table in vars(schemas).values() if isinstance(table, schemas.InputTable)
 }
+PROVIDER_FILES = ("plays_file", "participation_file", "charting_file")
 KICKOFF = datetime(2023, 9, 10, 17, tzinfo=UTC)
 
 
@@ -81,13 +82,22 @@ def download(download_id: int, day: int, season: int = 2023, status: int | None
 
 
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
-    """Write rows with all columns of the named table; those that a row omits are null."""
-    table = TABLES[name]
+    """Write rows with all columns of the named table; those that a row omits are null.
+
+    A provider's file has no season, its columns in reverse, and floats for small whole numbers.
+    """
+    table = TABLES[name.removesuffix("_file")]
     raw_names = {new: raw for raw, new in table.renames.items()}
     schema = pa.schema(
         (raw_names.get(column, column), to_arrow_type(kind))
         for column, kind in {**table.required, **table.optional}.items()
     )
+    if name in PROVIDER_FILES:
+        schema = pa.schema(
+            column.with_type(pa.float64()) if column.type == pa.int32() else column
+            for column in reversed(schema)
+            if column.name != "season"
+        )
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
@@ -95,6 +105,6 @@ def write_table(path: Path, name: str, rows: list[dict]) -> None:
 def write_league(folder: Path, **tables: list[dict]) -> str:
     """Write all input tables. Teams default to A and B, and other tables to no rows."""
     tables.setdefault("teams", [team("A"), team("B")])
-    for name in TABLES:
+    for name in (*TABLES, *PROVIDER_FILES):
         write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)

@@ -52,7 +52,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         download(8, day=7, season=2021, status=None),
     ]
     reloads = [row for number in (1, 2, 3, 4, 5, 7, 8) for row in _reload(dice, plays, number)]
-    return {
+    tables = {
         "plays": dice.with_copies(plays),
         "participation": dice.with_copies([_on_field(dice, row) for row in dice.some(plays)]),
         "charting": dice.with_copies(
@@ -70,6 +70,11 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "play_reloads": dice.with_copies(reloads),
         "chart_files": [_chart_file(dice, number) for number in range(70)],
     }
+    return tables | {
+        "plays_file": dice.with_copies(_reload(dice, plays, 0)),
+        "participation_file": dice.with_copies([_on_field(dice, row) for row in plays[:400]]),
+        "charting_file": [_look(dice, row, n) for n, row in enumerate(dice.some(plays[:400]))],
+    }
 
 
 class _Dice(Random):

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from chaincrew.plans.charts.tables import pooled_seasons_report
 from chaincrew.plans.loading.charting import latest_charting, merge_charting, merge_delivery
 from chaincrew.plans.loading.play_tables import plays_with_charting, plays_with_participation
-from chaincrew.plans.loading.raw import ingest_season, load_raw_tables
+from chaincrew.plans.loading.provider_files import load_season
+from chaincrew.plans.loading.raw import load_raw_tables
 from chaincrew.plans.loading.revisions import play_epa_history, upsert_plays
 from chaincrew.plans.loading.seasons import reload_and_refresh, replace_seasons
 from chaincrew.plans.loading.team_weeks import update_team_weeks
 from chaincrew.plans.quality.validation import validate_plays
+from chaincrew.sources import files
 from chaincrew.sources.inputs import read_table
 from chaincrew.sources.schemas import CHARTING, PARTICIPATION, PLAYS, SchemaError
 from chaincrew.sources.site import chart_path
@@ -70,7 +72,7 @@ def test_ingesting_a_season_casts_floats_keeps_extras_and_spares_other_seasons(s
         text = pa.array(["x"] * len(play_ids), pa.string())
         columns = {"old_game_id": text, "play_id": pa.array(play_ids, pa.float32()), "extra": text}
         pq.write_table(pa.table(columns), source)
-        ingest_season(spark, source, "participation", season, str(tmp_path))
+        load_season(spark, source, "participation", season, str(tmp_path))
 
     ingest(2022, [7.0])
     ingest(2023, [8.0])
@@ -94,6 +96,61 @@ def test_a_failed_write_leaves_the_old_season_readable(spark, league, out_dir):
     assert rows_of(table.read()) == rows_of(plays)
 
 
+@pytest.mark.parametrize("rename", range(1, 6))
+def test_a_swap_stopped_at_any_rename_leaves_the_old_table(spark, league, out_dir, rename):
+    plays = read_table(spark, league(plays=ORIGINAL), PLAYS)
+    newer = read_table(spark, league(plays=[play(7), play(8, season=2024)]), PLAYS)
+    table = StoredTable.starting_as(plays, PLAYS.path(out_dir))
+    with stop_at_call(files.FileSystem, "move_into_place", rename), pytest.raises(Stopped):
+        table.replace_partitions(newer, covering=[(2022,)])
+    assert rows_of(read_table(spark, out_dir, PLAYS), *plays.columns) == rows_of(plays)
+    assert rows_of(table.read()) == rows_of(plays)
+
+    table.replace_partitions(newer, covering=[(2022,)])
+    assert rows_of(read_table(spark, out_dir, PLAYS), *plays.columns) == rows_of(newer)
+
+
+@pytest.mark.parametrize("job", [replace_seasons, upsert_plays, play_epa_history])
+def test_a_job_stopped_inside_a_swap_ends_like_an_unbroken_one(spark, league, out_dir, job):
+    data_dir = league(plays=[*ORIGINAL, play(3)], downloads=DOWNLOADS, play_reloads=RELOADS)
+    with stop_at_call(files.FileSystem, "move_into_place", 3), pytest.raises(Stopped):
+        job(spark, data_dir, out_dir)
+    assert not list(Path(out_dir).glob("*/season=2023"))
+    assert_as_defined(job(spark, data_dir, out_dir), job, data_dir)
+
+
+def test_replaced_files_are_removed_only_by_the_run_that_made_them(
+    spark, league, out_dir, monkeypatch
+):
+    plays = read_table(spark, league(plays=exchange(1.0)), PLAYS)
+    table = StoredTable.like(plays, PLAYS.path(out_dir))
+    table.replace_all(plays)
+    table.replace_all(plays)
+    assert [path.name for path in Path(out_dir).iterdir()] == ["plays.parquet"]
+
+    earlier = file_contents(table.path)
+    monkeypatch.setattr(files, "_own_versions", {})
+    table.replace_all(plays)
+    (kept,) = Path(out_dir, "_replaced", "plays.parquet").iterdir()
+    assert file_contents(kept) == earlier
+
+
+def test_a_full_load_drops_the_seasons_that_have_gone(spark, league, out_dir):
+    load_raw_tables(spark, league(plays=ORIGINAL), out_dir)
+    account = load_raw_tables(spark, league(plays=[play(1)]), out_dir)
+    assert [row[:3] for row in rows_of(account)] == [("plays", 2023, 1), ("teams", None, 2)]
+
+
+@pytest.mark.parametrize("job", [replace_seasons, reload_and_refresh])
+def test_a_job_refuses_a_stored_table_with_other_columns(spark, league, out_dir, job):
+    data_dir = league(plays=ORIGINAL, downloads=DOWNLOADS, play_reloads=RELOADS)
+    load_raw_tables(spark, data_dir, out_dir)
+    loaded = file_contents(out_dir)
+    with pytest.raises(SchemaError, match="description, download_id"):
+        job(spark, data_dir, out_dir)
+    assert file_contents(out_dir) == loaded
+
+
 @pytest.mark.parametrize(
     "job", [replace_seasons, reload_and_refresh, upsert_plays, play_epa_history]
 )
@@ -124,8 +181,9 @@ def test_the_scheduled_run_logs_every_download_and_republishes_its_season(spark,
     written = other_season.stat().st_mtime_ns
 
     data_dir = league(plays=ORIGINAL, downloads=DOWNLOADS[2:], play_reloads=RELOADS)
-    reload_and_refresh(spark, data_dir, out_dir)
+    reload_and_refresh(spark, data_dir, out_dir, charts=["qb_pa"])
 
+    assert Path(chart_path(f"{out_dir}/charts", 2023, "qb_pa")).exists()
     log = spark.read.parquet(f"{out_dir}/download_log")
     assert rows_of(log, "download_id", "outcome") == [(3, "replaced"), (4, "failed"), (5, "empty")]
     chart = json.loads(Path(chart_path(f"{out_dir}/charts", 2023, "epa")).read_text())
@@ -156,6 +214,18 @@ def test_charting_deliveries_may_come_in_any_order_and_twice(spark, messy_dir, o
     assert rows_of(quarantined, *charting.columns) == rows_of(without_key)
 
 
+def test_a_pull_rewrites_only_the_weeks_of_its_own_plays(spark, league, out_dir):
+    def pull(*looks: dict) -> list[tuple]:
+        charting = read_table(spark, league(charting=list(looks)), CHARTING)
+        merge_delivery(charting, out_dir)
+        return rows_of(latest_charting(charting, out_dir).read(), "game_id", "week", "n_versions")
+
+    pull(look(1, "G1", week=1), look(2, "G2", week=2))
+    other_week = file_contents(f"{out_dir}/latest_charting/season=2023/week=1")
+    assert pull(look(2, "G2", week=3, charting_id=9)) == [("G1", 1, 1), ("G2", 3, 2)]
+    assert file_contents(f"{out_dir}/latest_charting/season=2023/week=1") == other_week != {}
+
+
 def test_a_week_delivered_again_replaces_only_its_own_totals(spark, league, out_dir):
     def deliver(*plays: dict) -> None:
         update_team_weeks(read_table(spark, league(plays=list(plays)), PLAYS), out_dir)

@@ -1,20 +1,26 @@
 """The shape of the physical plans: what is read, how often, and what is shuffled."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from chaincrew.cli import main
+from chaincrew.jobs import JOBS
 from chaincrew.plans.charts import catalog
 from chaincrew.plans.charts.inputs import ChartInputs
+from chaincrew.plans.charts.publishing import refresh_all_charts
 from chaincrew.plans.charts.records import chart_records
 from chaincrew.plans.charts.tables import chart_exclusions, team_epa
+from chaincrew.plans.loading.raw import load_raw_tables
+from chaincrew.plans.models.game_flow import game_excitement
 from chaincrew.plans.teams.efficiency import team_rankings
 from chaincrew.plans.teams.play_design import tag_lift
 from chaincrew.plans.teams.possessions import drive_summaries
 from chaincrew.plans.teams.spread import sample_plays_per_team
 from chaincrew.plans.teams.tendencies import play_call_sequences
-from tests.comparing import assert_as_defined, plan_of
+from chaincrew.streaming.teams import stream_game_state
+from tests.comparing import assert_as_defined, plan_of, plans_run_by, rows_of
 
 
 def columns_read(plan: str, table: str) -> list[set[str]]:
@@ -31,10 +37,47 @@ def test_filters_and_projections_reach_the_scans(spark, sample_dir):
     plan = plan_of(team_epa(spark, sample_dir))
     key = {"season", "old_game_id", "play_id"}
     assert columns_read(plan, "plays") == [key | {"posteam", "defteam", "pass", "rush", "epa"}]
-    assert columns_read(plan, "participation") == [key]
+    assert {*map(frozenset, columns_read(plan, "participation"))} == {frozenset(key)}
     assert "PushedFilters: [Or(EqualTo(pass,1),EqualTo(rush,1))]" in plan
 
 
+def test_plays_are_totalled_before_they_meet_their_participation(spark_at_scale, sample_dir):
+    result = team_epa(spark_at_scale, sample_dir)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("participation.parquet") == 1
+    (above_plays,) = (stage for stage in plan.split("Exchange") if "plays.parquet" in stage)
+    assert "partial_count" in above_plays.partition("plays.parquet")[0]
+
+
+def test_a_full_refresh_reads_each_side_table_in_one_query(spark, sample_dir):
+    plans = plans_run_by(spark, lambda: refresh_all_charts(spark, sample_dir).collect())
+    tables = ("plays", "participation", "charting")
+    assert [sum(f"/{table}.parquet" in plan for plan in plans) for table in tables] == [4, 1, 1]
+    assert "from_json(StructField" in plans[-1] and "from_json(ArrayType" not in plans[-1]
+
+
+@pytest.mark.parametrize("job", [game_excitement, stream_game_state])
+def test_a_hot_game_is_cut_into_blocks_after_its_join(spark_at_scale, messy_dir, job):
+    plans = plans_run_by(spark_at_scale, lambda: job(spark_at_scale, messy_dir).collect())
+    gathering = [plan for plan in plans if "Window" in plan and "_block" in plan]
+    assert gathering
+    assert all(re.search(r"hashpartitioning\([^)]*_block", plan) for plan in gathering)
+
+
+@pytest.mark.parametrize("name", ["team_success", "off_motion", "chart_short_yardage"])
+def test_a_report_on_one_season_opens_no_other(spark, messy_dir, out_dir, name):
+    load_raw_tables(spark, messy_dir, out_dir)
+    for file in Path(out_dir).glob("*/season=2023/*.parquet"):
+        file.write_bytes(b"damaged on purpose")
+    expected = rows_of(JOBS[name](spark, messy_dir).where("season = 2022"))
+    assert rows_of(JOBS[name](spark, out_dir, seasons=[2022])) == expected != []
+
+
+def test_copies_are_dropped_by_hashing(spark, sample_dir):
+    assert "SortAggregate" not in plan_of(team_rankings(spark, sample_dir))
+
+
 def test_dropping_copies_carries_only_the_columns_in_use(spark, sample_dir):
     (read,) = columns_read(plan_of(team_rankings(spark, sample_dir)), "plays")
     assert read == {"season", "game_id", "play_id", "posteam", "defteam", "pass", "rush", "epa"}
