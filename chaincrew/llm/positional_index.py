@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chaincrew.llm.corpus import ids_and_texts, words
+from chaincrew.operators.membership import possible_matches
 from chaincrew.sources.files import FileSystem
 from chaincrew.sources.workspace import materialize, new_folder
 
 # The term after a document's last word. Its position is the document's number of words.
 END_TERM = ""
 POSITION_BLOCK_BITS = 5
-FILTER_WORDS = 1 << 20
 
 # Large dictionaries let Parquet store each term and each document's key once per row group.
 _FILE_OPTIONS = {"compression": "zstd", "parquet.dictionary.page.size": 16 << 20}
@@ -84,7 +84,7 @@ class PositionalIndex:
             F.size("terms").alias("n_terms"),
             F.posexplode("terms").alias("offset", "term"),
         )
-        frequencies = _thinned(self.postings, terms, "term").groupBy("term").count()
+        frequencies = possible_matches(self.postings, terms, "term").groupBy("term").count()
         rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         ranked = terms.join(frequencies, "term", "left").select(
             *terms.columns, F.row_number().over(rarest_first).alias("rarity")
@@ -96,33 +96,20 @@ class PositionalIndex:
         rarest = terms.where(F.col("rarity") == 1)
         next_rarest = terms.where(F.col("rarity") == F.least(F.lit(2), "n_terms"))
         anchored = (
-            _thinned(self.postings, rarest, "term")
+            possible_matches(self.postings, rarest, "term")
             .join(rarest, "term")
             .select("phrase_id", "doc", (F.col("position") - F.col("offset")).alias("origin"))
         )
-        postings = _thinned(self.postings, next_rarest, "term")
+        postings = possible_matches(self.postings, next_rarest, "term")
         left = _join_nearby(anchored.join(next_rarest, "phrase_id"), postings, slop, "left_semi")
         return materialize(left.select(*_CANDIDATE).distinct(), "phrase-candidates")
 
     def _terms_around(self, candidates: DataFrame, terms: DataFrame, slop: int) -> DataFrame:
-        postings = _thinned(_thinned(self.postings, candidates, "doc.text_hash"), terms, "term")
+        in_candidates = possible_matches(self.postings, candidates, "doc.text_hash")
+        postings = possible_matches(in_candidates, terms, "term")
         return _join_nearby(candidates.join(terms, "phrase_id"), postings, slop, "inner")
 
 
-def _thinned(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column`` is among the ``wanted``, and a few more, without a shuffle.
-
-    The wanted values are hashed into a bitmap of at most ``FILTER_WORDS`` words, however many they
-    are, so it is safe to broadcast. The exact join that follows drops the false hits.
-    """
-    hashed = F.xxhash64(column)
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
-
-
 def _join_nearby(expected: DataFrame, postings: DataFrame, slop: int, how: str) -> DataFrame:
     """Join each term to its postings within ``slop`` words of ``origin + offset``.
 

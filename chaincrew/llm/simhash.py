@@ -22,7 +22,6 @@ from chaincrew.llm.arrays import group_starts, text_slices, whole_groups
 from chaincrew.llm.bit_slices import bits_of, close_pairs
 from chaincrew.llm.components import LINK_SCHEMA, connected_components, unite
 from chaincrew.llm.corpus import ids_and_texts
-from chaincrew.operators.skew import join_summary
 from chaincrew.sources.workspace import materialize
 
 HASH_SEED = 42
