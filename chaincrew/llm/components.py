@@ -44,6 +44,13 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
+def smallest_nodes(nodes: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """The smallest node under each one's root. Links to any other hub would meet in one task."""
+    smallest = nodes.copy()
+    np.minimum.at(smallest, roots, nodes)
+    return smallest[roots]
+
+
 def _merged(links: DataFrame) -> DataFrame:
     """Links go to the task of their larger end, so the root of a huge group is no hot key."""
     downwards = links.select(

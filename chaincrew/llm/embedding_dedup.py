@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chaincrew.llm import binary_codes
 from chaincrew.llm.arrays import list_array, list_parts, offsets_of, raw_bytes
-from chaincrew.llm.components import connected_components, unite
+from chaincrew.llm.components import connected_components, smallest_nodes, unite
 from chaincrew.llm.corpus import wide_hash
 from chaincrew.operators.skew import join_summary
 from chaincrew.sources.workspace import materialize
@@ -192,7 +192,8 @@ def _compare(tile: pa.RecordBatch, min_cosine: float, search: Search) -> pa.Tabl
         np.add.at(n_links, left, copies[right])
         np.add.at(n_links, right, copies[left])
         roots = unite(roots, left, right)
-    found = tile.select([*_CONTENT, "node"]).append_column("parent", tile["node"].take(roots))
+    parents = smallest_nodes(tile["node"].to_numpy(), roots)
+    found = tile.select([*_CONTENT, "node"]).append_column("parent", pa.array(parents))
     return pa.table(found.append_column("n_links", pa.array(n_links)).filter(n_links > 0))
 
 

@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 
 from chaincrew.llm.arrays import group_starts, text_slices, whole_groups
 from chaincrew.llm.bit_slices import bits_of, close_pairs
-from chaincrew.llm.components import LINK_SCHEMA, connected_components, unite
+from chaincrew.llm.components import LINK_SCHEMA, connected_components, smallest_nodes, unite
 from chaincrew.llm.corpus import ids_and_texts
 from chaincrew.sources.workspace import materialize
 
@@ -145,8 +145,9 @@ def _links_in_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[
         prints, roots = rows["fingerprint"].to_numpy().view(np.uint64), places
         for left, right in close_pairs(prints, firsts, _group_ends(rows, _TILE), radius):
             roots = unite(roots, left, right)
-        nodes = rows["node"]
-        yield pa.record_batch({"node": nodes, "parent": nodes.take(roots)}).filter(roots != places)
+        nodes = rows["node"].to_numpy()
+        parents = smallest_nodes(nodes, roots)
+        yield pa.record_batch({"node": nodes, "parent": parents}).filter(nodes != parents)
 
 
 def _group_ends(rows: pa.RecordBatch, keys: list[str]) -> np.ndarray:
