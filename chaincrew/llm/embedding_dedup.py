@@ -1,7 +1,7 @@
 """Near-duplicate embeddings: binary codes decide which pairs get an exact cosine.
 
-Copies are merged first. A label's vectors are then dealt into cells around pivots, more cells for
-more vectors. A vector lives in the cell of its nearest pivot and visits the cells whose border is
+Copies are merged first. A label's vectors are then dealt into cells around pivots, which are a
+sample of them. A vector lives in the cell of its nearest pivot and visits the cells whose border is
 within half the linking distance; of two linked vectors in different cells, one is that close.
 Crowded cells are cut into tiles. A tile reports a count and one link per vector, never its pairs.
 """
@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +39,7 @@ class Search:
             in a billion pairs right at the threshold is missed.
         reach: The share of the safe border width within which cells are visited. At 1 the cells
             lose no link; less saves work on large inputs and costs some recall.
-        cell_rows: A label gets one cell per so many distinct vectors.
+        cell_rows: One in so many distinct vectors becomes a pivot of its label.
         block_rows: A tile holds about so many residents and so many probes at most.
         pivot_values: The pivots are a sample of the vectors with at most so many components in all.
             Where that allows too few cells, the tiles take over.
@@ -112,46 +111,49 @@ def _can_link() -> Column:
 
 def _coded(distinct: DataFrame, min_cosine: float, search: Search) -> DataFrame:
     """Store each vector with its code, correction factor, home cell and the cells it visits."""
-    n_cells = F.ceil(F.count("*") / search.cell_rows).alias("n_cells")
-    groups = materialize(distinct.groupBy(*_GROUP).agg(n_cells), "label-sizes")
-    pivots = distinct.sparkSession.sparkContext.broadcast(_sample_pivots(distinct, groups, search))
+    distinct = distinct.withColumn("group", F.xxhash64(*_GROUP))
+    shared = distinct.sparkSession.sparkContext.broadcast(_sample_pivots(distinct, search))
     border = search.reach * (2 - 2 * min_cosine) ** 0.5 / 2
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for dimensions, alike in (part for batch in batches for part in _by_dimensions(batch)):
-            centers = pivots.value.get(dimensions, np.eye(1, dimensions))
-            for rows in pa.table(alike).to_batches(max(PRODUCTS_AT_ONCE // len(centers), 1)):
+        for pivots, alike in (part for rows in batches for part in _by_pivots(rows, shared.value)):
+            for rows in pa.table(alike).to_batches(max(PRODUCTS_AT_ONCE // len(pivots), 1)):
                 units = _units(rows)
                 codes, factors = binary_codes.to_codes(binary_codes.rotate(units, search.seed))
-                homes, cells = _cells(units, centers, rows["n_cells"].to_numpy(), border)
-                added = [pa.array(list(map(bytes, codes))), factors, homes, cells]
+                added = [pa.array(list(map(bytes, codes))), factors, *_cells(units, pivots, border)]
                 names = [*rows.column_names, "code", "factor", "home", "cells"]
                 yield pa.record_batch([*rows.columns, *added], names)
 
-    sized = distinct.join(groups, _GROUP)
-    schema = f"{sized.schema.toDDL()}, code binary, factor float, home long, cells array<long>"
-    return materialize(sized.mapInArrow(index, schema), "vector-codes")
+    schema = f"{distinct.schema.toDDL()}, code binary, factor float, home long, cells array<long>"
+    return materialize(distinct.mapInArrow(index, schema), "vector-codes")
 
 
-def _sample_pivots(distinct: DataFrame, groups: DataFrame, search: Search) -> dict[int, np.ndarray]:
-    """Unit vectors by length, in random order, so that a smaller label can use the first few."""
-    most_cells, longest = groups.agg(F.max("n_cells"), F.max("dimensions")).first()
-    if most_cells is None:
+def _sample_pivots(distinct: DataFrame, search: Search) -> dict[int, np.ndarray]:
+    """Unit vectors by group. Their hashes pick them, so each label gets its share."""
+    count, longest = distinct.agg(F.count("*"), F.max("dimensions")).first()
+    size = min(count // search.cell_rows, search.pivot_values // (longest or 1))
+    if not size:
         return {}
-    size = min(most_cells, max(search.pivot_values // longest, 1))
-    sample = distinct.orderBy(*_CONTENT).limit(size).select("dimensions", "embedding").toArrow()
+    sample = distinct.orderBy("high").limit(size).select("group", "embedding").toArrow()
     rows = pa.concat_batches(sample.to_batches())
-    return {dimensions: _units(alike) for dimensions, alike in _by_dimensions(rows)}
+    return {group: _units(alike) for group, alike in _split(rows, rows["group"].to_numpy())}
 
 
-def _cells(
-    units: np.ndarray, centers: np.ndarray, n_cells: np.ndarray, border: float
-) -> tuple[np.ndarray, pa.ListArray]:
+def _by_pivots(
+    rows: pa.RecordBatch, pivots: dict[int, np.ndarray]
+) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+    """Rows of one length with their pivots. The groups that have none get one cell each."""
+    for dimensions, alike in _split(rows, rows["dimensions"].to_numpy()):
+        groups = [group if group in pivots else 0 for group in alike["group"].to_pylist()]
+        for group, members in _split(alike, np.array(groups)):
+            yield pivots.get(group, np.eye(1, dimensions)), members
+
+
+def _cells(units: np.ndarray, pivots: np.ndarray, border: float) -> tuple[np.ndarray, pa.ListArray]:
     """Each vector's nearest pivot, and all pivots whose bisector with it is within ``border``."""
-    centers = centers[: n_cells.max()]
-    nearness = np.where(np.arange(len(centers)) < n_cells[:, None], units @ centers.T, -np.inf)
+    nearness = units @ pivots.T
     homes = nearness.argmax(axis=1)
-    apart = np.sqrt(np.maximum(2 - 2 * centers[homes] @ centers.T, 0))
+    apart = np.sqrt(np.maximum(2 - 2 * pivots[homes] @ pivots.T, 0))
     rounding = 1e-7
     is_visited = nearness.max(axis=1, keepdims=True) - nearness <= border * apart + rounding
     return homes, list_array(np.nonzero(is_visited)[1], offsets_of(is_visited.sum(axis=1)))
@@ -233,9 +235,8 @@ def _is_reported_here(probes: pa.RecordBatch, residents: pa.RecordBatch) -> np.n
     return ~visits[home_of_probe] | (low < other_low) | (low == other_low) & (high < other_high)
 
 
-def _by_dimensions(rows: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for dimensions in rows["dimensions"].unique().to_pylist():
-        yield dimensions, rows.filter(pc.equal(rows["dimensions"], dimensions))
+def _split(rows: pa.RecordBatch, keys: np.ndarray) -> Iterator[tuple[int, pa.RecordBatch]]:
+    return ((key, rows.filter(keys == key)) for key in np.unique(keys).tolist())
 
 
 def _units(rows: pa.RecordBatch) -> np.ndarray:
