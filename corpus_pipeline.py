@@ -2,7 +2,7 @@
 
 Each stage takes all that the stage before it kept. Its result is written as Parquet and read again,
 so a lost executor costs the tasks of one stage at most. All stages but the last keep the columns
-that they are given, and treat nulls, repeated rows and empty input as their operators describe.
+that they are given, whatever their names. Texts are read whole, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -21,12 +21,18 @@ from chaincrew.sources.workspace import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the folder's labels rejects."""
+    """Drop the documents that a classifier trained on the folder's labels rejects.
+
+    Null, empty and blank texts go. Rows with a null or repeated id are judged by their text alone.
+    """
     return QualityClassifier.fit(docs, training_labels(spark, sf_dir)).accepted(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line in its first document only. ``n_chars`` follows the new text."""
+    """Leave each shared line in its first document only. ``n_chars`` follows the new text.
+
+    Every row stays. A null text, and one that loses all its lines, becomes empty.
+    """
     cleaned = without_repeated_lines(docs, min_docs=2, min_chars=10)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -34,20 +40,34 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
+    """Keep the document with the smallest id of each SimHash group.
+
+    Texts without words are one group. Rows with a null id stay, and so do all rows of a kept id.
+    """
     return without_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item.
+
+    Null and empty texts stay. Rows with a null or repeated id are judged by their text alone.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return without_contaminated(docs, benchmark, window_words=10)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return ``doc_id``, the byte-level BPE ``ids`` and ``n_tokens`` of each document."""
-    encoded = bpe.encode(docs, tokenizer_file(RANKS_FILE))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Return each ``doc_id`` with its BPE ``ids``, their number, and a digest of them decoded.
+
+    Every row gives a row, and null and empty texts have no ids.
+    """
+    ranks = tokenizer_file(RANKS_FILE)
+    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
