@@ -38,10 +38,10 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._fs.getFileStatus(self._path(path)).isDirectory()
 
-    def children(self, folder: str) -> list[str]:
+    def children(self, folder: str) -> Iterator[str]:
         """The paths in ``folder``, without Spark's markers and hidden files."""
         paths = (status.getPath().toString() for status in self._fs.listStatus(self._path(folder)))
-        return [path for path in paths if not path.rpartition("/")[2].startswith(("_", "."))]
+        return (path for path in paths if not path.rpartition("/")[2].startswith(("_", ".")))
 
     def count_files(self, folder: str) -> int:
         return self._fs.getContentSummary(self._path(folder)).getFileCount()

@@ -7,7 +7,7 @@ those partitions from there, and the next writer puts them back.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +29,8 @@ class TableFolder:
         return self._parts_in(self._path) if self._files.exists(self._path) else []
 
     def any_file(self) -> str | None:
-        """One data file, found without listing the others."""
-        waiting = [self._path] if self._files.exists(self._path) else []
-        while waiting and self._files.is_folder(waiting[-1]):
-            waiting += self._files.children(waiting.pop())
-        return waiting[-1] if waiting else None
+        """One data file, found without fetching the paths of the others."""
+        return next(self._files_in(self._path), None) if self._files.exists(self._path) else None
 
     def read(self) -> DataFrame:
         """The rows as of the last finished swap. No file is touched."""
@@ -87,11 +84,20 @@ class TableFolder:
 
     def _had_rows(self, part: str) -> bool:
         aside = f"{self._undo}/{part}"
-        return not self._files.is_folder(aside) or bool(self._files.children(aside))
+        return not self._files.is_folder(aside) or any(self._files.children(aside))
+
+    def _files_in(self, path: str) -> Iterator[str]:
+        if not self._files.is_folder(path):
+            return iter([path])
+        return (file for child in self._files.children(path) for file in self._files_in(child))
 
     def _parts_in(self, folder: str) -> list[str]:
         parts = []
-        for name in (child.rpartition("/")[2] for child in self._files.children(folder)):
-            inner = self._parts_in(f"{folder}/{name}") if "=" in name else []
-            parts += [f"{name}/{part}" for part in inner if "=" in part] or [name]
+        for name in self._names_in(folder):
+            is_split = "=" in name and "=" in next(self._names_in(f"{folder}/{name}"), "")
+            inner = self._parts_in(f"{folder}/{name}") if is_split else []
+            parts += [f"{name}/{part}" for part in inner] or [name]
         return parts
+
+    def _names_in(self, folder: str) -> Iterator[str]:
+        return (child.rpartition("/")[2] for child in self._files.children(folder))
