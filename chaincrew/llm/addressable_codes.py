@@ -43,7 +43,7 @@ def to_levels(numbers: np.ndarray, widths: Sequence[int] = CHUNK_WIDTHS) -> list
         chunks = _pack(rest.astype(np.uint8) & (1 << width) - 1, width)
         rest >>= width
         continues = rest != 0
-        size, rest = len(rest), rest.compress(continues)
+        size, rest = len(rest), rest[continues]
         bitmap, ranks = _ranked_bitmap(continues if len(rest) else continues[:0])
         levels.append(Level(width, size, chunks, bitmap, ranks))
         if not len(rest):

@@ -27,7 +27,7 @@ from chaincrew.operators.ordered import OrderedGroups
 from chaincrew.sources import files
 from chaincrew.sources.workspace import materialize
 
-SHARD_TOKENS = 1 << 23
+SHARD_TOKENS = 1 << 22
 DOCUMENTS_PER_BATCH = 512
 
 
@@ -135,7 +135,15 @@ def _shards(encoded: Iterable[pa.RecordBatch], shard_tokens: int) -> Iterator[pa
         held.append(rows)
         n_tokens += len(rows["ids"].flatten())
         if n_tokens >= shard_tokens:
-            yield pa.concat_batches(held)
-            held, n_tokens = [], 0
+            yield _drained(held)
+            n_tokens = 0
     if held:
-        yield pa.concat_batches(held)
+        yield _drained(held)
+
+
+def _drained(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The batches as one. The list is emptied, so that a shard is not held twice."""
+    whole = pa.concat_batches(batches)
+    batches.clear()
+    pa.default_memory_pool().release_unused()
+    return whole
