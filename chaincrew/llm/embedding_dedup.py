@@ -2,8 +2,7 @@
 
 Copies are merged first. A label's vectors are then dealt into cells around pivots, which are a
 sample of them. A vector lives in the cell of its nearest pivot and visits the cells whose border is
-within half the linking distance; of two linked vectors in different cells, one is that close.
-Crowded cells are cut into tiles. A tile reports a count and one link per vector, never its pairs.
+near. Crowded cells are cut into tiles. A tile reports a count and one link per vector, never pairs.
 """
 
 from __future__ import annotations
@@ -32,13 +31,15 @@ _CELL = [*_GROUP, "cell"]
 
 @dataclass(frozen=True)
 class Search:
-    """How links are searched for. Only ``sigmas`` and ``reach`` bear on the result.
+    """How links are searched for. Only the two ``sigmas`` bear on the result.
 
     Attributes:
         sigmas: The width of the codes' confidence bounds, in standard errors. At 6, less than one
             in a billion pairs right at the threshold is missed.
-        reach: The share of the safe border width within which cells are visited. At 1 the cells
-            lose no link; less saves work on large inputs and costs some recall.
+        border_sigmas: Of two linked vectors in different cells, one is within half their distance
+            of the border, and in many dimensions much closer. Cells are visited within so many
+            standard deviations of that. At 4.5, under one in a thousand pairs right at the
+            threshold is missed. Infinity misses none, but may visit nearly every cell.
         cell_rows: One in so many distinct vectors becomes a pivot of its label.
         block_rows: A tile holds about so many residents and so many probes at most.
         pivot_values: The pivots are a sample of the vectors with at most so many components in all.
@@ -46,12 +47,16 @@ class Search:
     """
 
     sigmas: float = 6.0
-    reach: float = 1.0
+    border_sigmas: float = 4.5
     cell_rows: int = 2048
     block_rows: int = 4096
     pivot_values: int = 1 << 23
     seed: int = 0
 
+    def border(self, min_cosine: float, dimensions: int) -> float:
+        """How close to another cell a unit vector must be to visit it."""
+        return min(1.0, self.border_sigmas / dimensions**0.5) * (2 - 2 * min_cosine) ** 0.5 / 2
+
 
 def embedding_groups(
     vectors: DataFrame, min_cosine: float = 0.93, search: Search = Search()
@@ -113,10 +118,10 @@ def _coded(distinct: DataFrame, min_cosine: float, search: Search) -> DataFrame:
     """Store each vector with its code, correction factor, home cell and the cells it visits."""
     distinct = distinct.withColumn("group", F.xxhash64(*_GROUP))
     shared = distinct.sparkSession.sparkContext.broadcast(_sample_pivots(distinct, search))
-    border = search.reach * (2 - 2 * min_cosine) ** 0.5 / 2
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pivots, alike in (part for rows in batches for part in _by_pivots(rows, shared.value)):
+            border = search.border(min_cosine, pivots.shape[1])
             for rows in pa.table(alike).to_batches(max(PRODUCTS_AT_ONCE // len(pivots), 1)):
                 units = _units(rows)
                 codes, factors = binary_codes.to_codes(binary_codes.rotate(units, search.seed))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from chaincrew.llm import binary_codes, queries
-from chaincrew.llm.embedding_dedup import Search, embedding_groups
+from chaincrew.llm.embedding_dedup import Search, _cells, embedding_groups
 from tests.llm.samples import bag, smallest_reachable, with_clashes
 
 ODD_VECTORS = [
@@ -75,11 +75,28 @@ def test_cells_and_tiles_find_every_link_once(spark_at_scale, dimensions):
     assert bag(groups) == bag(brute_force(rows))
 
 
-def test_a_shorter_reach_keeps_recall_high(spark):
-    rows, search = clustered(64), Search(reach=0.4, sigmas=3, **SMALL_CELLS)
-    groups = embedding_groups(vector_frame(spark, rows), search=search)
-    found = sum(row.n_links for row in groups.collect())
-    assert 0.99 <= found / sum(row[1] for row in brute_force(rows)) <= 1
+@pytest.mark.parametrize(
+    ("dimensions", "search", "least_recall", "most_visits"),
+    [
+        (64, Search(), 0.999, 20),
+        (256, Search(), 0.999, 20),
+        (64, Search(border_sigmas=float("inf")), 1, 100),
+    ],
+)
+def test_pairs_at_the_threshold_meet_in_few_cells(dimensions, search, least_recall, most_visits):
+    random = np.random.default_rng(0)
+    pivots, ones, aside = (
+        binary_codes.unit_vectors(random.normal(size=(count, dimensions)))
+        for count in (300, 5000, 5000)
+    )
+    aside = binary_codes.unit_vectors(aside - ones * (aside * ones).sum(axis=1, keepdims=True))
+    (homes, cells), (other_homes, other_cells) = (
+        _cells(units, pivots, search.border(0.93, dimensions))
+        for units in (ones, 0.93 * ones + (1 - 0.93**2) ** 0.5 * aside)
+    )
+    visits = zip(homes, other_cells.to_pylist(), other_homes, cells.to_pylist())
+    assert np.mean([a in of_b or b in of_a for a, of_b, b, of_a in visits]) >= least_recall
+    assert len(cells.flatten()) / len(ones) < most_visits
 
 
 def test_the_sample(spark, sample_dir):
