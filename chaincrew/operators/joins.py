@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chaincrew.functions.predicates import all_known, has_tag
 from chaincrew.functions.totals import TOTALS, epa_totals
 from chaincrew.operators.membership import flag_possible_matches
-from chaincrew.operators.skew import join_summary, salted_join
+from chaincrew.operators.skew import HotKeys, salted_join
 from chaincrew.sources.schemas import PARTICIPATION_KEY, PLAY_KEY, TAG_COLUMNS
 
 PLAY_AND_WEEK_KEY = [*PLAY_KEY, "week"]
@@ -92,7 +92,11 @@ def add_up_looks(looks: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def with_look_counts(
-    plays: DataFrame, looks: DataFrame, tags: Sequence[str], key: Sequence[str] = PLAY_KEY
+    plays: DataFrame,
+    looks: DataFrame,
+    tags: Sequence[str],
+    hot_plays: HotKeys,
+    key: Sequence[str] = PLAY_KEY,
 ) -> DataFrame:
     """Plays with ``n_looks``, the number of rows that `with_charting` makes of them.
 
@@ -102,7 +106,7 @@ def with_look_counts(
     tag_counts = list(map(looks_with, tags))
     matters = reduce(or_, map(F.isnotnull, tag_counts), F.col("n_looks") > 1)
     counts = add_up_looks(looks, key).where(matters).select(*key, "n_looks", *tag_counts)
-    joined = join_summary(plays, counts, key, "left")
+    joined = hot_plays.join(plays, counts, key, "left")
     return joined.withColumn("n_looks", F.coalesce("n_looks", F.lit(1)))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,38 @@ SAMPLED_ROWS_PER_PART = 50
 SALTS = ["_left_salt", "_right_salt"]
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The number of ``parts`` for each hot key on either side of a join; none if no key is hot."""
+
+    parts: DataFrame | None
+
+    @classmethod
+    def find(
+        cls,
+        left: DataFrame,
+        right: DataFrame | None,
+        key: Sequence[str],
+        rows_per_part: int = ROWS_PER_PART,
+    ) -> HotKeys:
+        """Sample both sides, or only the left one if the right has one row per key."""
+        right = left.limit(0) if right is None else right
+        parts = materialize(_parts_of_hot_keys(left, right, list(key), rows_per_part), "hot-keys")
+        return cls(None if parts.isEmpty() else parts)
+
+    def join(self, left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+        """Join on a ``key`` that holds the sampled columns, with the hot keys split up."""
+        key = list(key)
+        if self.parts is None:
+            return left.join(right, key, how)
+        joined = _salted(left, self.parts, key, "_left", "_right").join(
+            _salted(right, self.parts, key, "_right", "_left"), [*key, *SALTS], how
+        )
+        # A visitor's key is surely on the other side, so one that met nobody is no unmatched row.
+        visits = ["_left_visits", "_right_visits"]
+        return joined.where(all_known(*visits) | (F.coalesce(*visits) == 1)).drop(*SALTS, *visits)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -51,16 +84,7 @@ def salted_join(
     included; their rows are dealt into parts, and the other side's rows visit every part. The
     sample decides only where rows are joined, never whether.
     """
-    key = list(key)
-    parts = materialize(_parts_of_hot_keys(left, right, key, rows_per_part), "hot-keys")
-    if parts.isEmpty():
-        return left.join(right, key, how)
-    joined = _salted(left, parts, key, "_left", "_right").join(
-        _salted(right, parts, key, "_right", "_left"), [*key, *SALTS], how
-    )
-    # A visitor's key is on the other side for sure, so one that met nobody is not an unmatched row.
-    visits = ["_left_visits", "_right_visits"]
-    return joined.where(all_known(*visits) | (F.coalesce(*visits) == 1)).drop(*SALTS, *visits)
+    return HotKeys.find(left, right, key, rows_per_part).join(left, right, key, how)
 
 
 def _parts_of_hot_keys(
@@ -90,10 +114,11 @@ def _salted(rows: DataFrame, parts: DataFrame, key: list[str], own: str, other:
     Copies can only be told apart by their place in the table, which a retried scan reproduces. The
     shuffle is spelled out, or Spark may reuse a partitioning by the key alone and undo the salt.
     """
+    sampled_key = F.struct(*parts.schema["_key"].dataType.names)
     own_parts = F.coalesce(f"{own}_parts", F.lit(1))
     visits = F.coalesce(F.when(all_known(*key), F.col(f"{other}_parts")), F.lit(1))
     return (
-        rows.withColumns({"_key": F.struct(*key), "_place": F.monotonically_increasing_id()})
+        rows.withColumns({"_key": sampled_key, "_place": F.monotonically_increasing_id()})
         .join(parts, "_key", "left")
         .withColumns({f"{own}_salt": F.pmod(F.hash("_place"), own_parts), f"{own}_visits": visits})
         .withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(0).cast("long"), visits - 1)))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chaincrew.concurrency import once
 from chaincrew.operators.joins import PLAY_AND_WEEK_KEY, add_up_looks, as_look_counts
+from chaincrew.operators.skew import HotKeys
 from chaincrew.sources.inputs import read_table
-from chaincrew.sources.schemas import CHARTING, PARTICIPATION, PLAYS, TEAMS, InputTable
+from chaincrew.sources.schemas import CHARTING, PARTICIPATION, PLAY_KEY, PLAYS, TEAMS, InputTable
 from chaincrew.sources.workspace import materialize
 
 LOOKS = "looks"
@@ -21,6 +22,7 @@ class ChartInputs:
 
     def __init__(self, openers: dict[str, Callable[[], DataFrame]]) -> None:
         self._openers = {name: once(opener) for name, opener in openers.items()}
+        self.hot_plays = once(lambda: HotKeys.find(self.plays, None, PLAY_KEY))
 
     @classmethod
     def from_folder(

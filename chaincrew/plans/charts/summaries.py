@@ -39,7 +39,7 @@ def design_totals(inputs: ChartInputs, splits: Sequence[str]) -> DataFrame:
     """Totals of all plays, as kicks can be tagged too. ``splits`` may name counts of looks."""
     plays = inputs.plays.where(all_known("posteam") | all_known("defteam"))
     tags = [tag for tag in TAG_COLUMNS if looks_with(tag) in splits]
-    counted = with_look_counts(plays, inputs.looks, tags)
+    counted = with_look_counts(plays, inputs.looks, tags, inputs.hot_plays())
     return by_side(counted.groupBy(*PAIRING, *splits).agg(*epa_totals()))
 
 
@@ -72,9 +72,9 @@ def passer_totals(inputs: ChartInputs) -> DataFrame:
     row filed under a wrong week tags nothing.
     """
     plays = inputs.plays.withColumnsRenamed({"passer_player_name": "name", "posteam": "team"})
-    named = plays.where(all_known(*PASSER_KEY))
+    named, hot_plays = plays.where(all_known(*PASSER_KEY)), inputs.hot_plays()
     return (
-        with_look_counts(named, inputs.looks, ["play_action"], PLAY_AND_WEEK_KEY)
+        with_look_counts(named, inputs.looks, ["play_action"], hot_plays, PLAY_AND_WEEK_KEY)
         .groupBy(*PASSER_KEY, "team", "pass", "n_looks", looks_with("play_action"))
         .agg(*epa_totals())
     )

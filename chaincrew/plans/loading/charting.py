@@ -82,7 +82,9 @@ def _periods(charting: DataFrame, count: int) -> list[Column]:
 
 
 def _in_weeks(weeks: list[Row]) -> Column:
-    return F.concat_ws("/", *WEEK_KEY).isin([f"{season}/{week}" for season, week in weeks])
+    """Charting may leave out the week, which is then a partition like any other."""
+    week = F.coalesce(F.col("week").cast("string"), F.lit(str(None)))
+    return F.concat_ws("/", "season", week).isin([f"{row.season}/{row.week}" for row in weeks])
 
 
 def _latest(looks: DataFrame) -> DataFrame:

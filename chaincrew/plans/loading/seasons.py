@@ -9,11 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chaincrew.concurrency import run_together
 from chaincrew.operators.dedupe import distinct_plays
 from chaincrew.plans.charts import catalog
 from chaincrew.plans.charts.inputs import ChartInputs
 from chaincrew.plans.charts.publishing import publish
-from chaincrew.plans.loading.downloads import FETCH_ORDER, REPLACED, Downloads, original_plays
+from chaincrew.plans.loading.downloads import (
+    FETCH_ORDER,
+    REPLACED,
+    Downloads,
+    ids_of,
+    original_plays,
+)
 from chaincrew.sources.inputs import read_table
 from chaincrew.sources.schemas import PLAY_FACTS, PLAY_KEY, PLAYS
 from chaincrew.sources.stored import StoredTable
@@ -27,11 +34,15 @@ CHART_VERSION_SCHEMA = (
 def replace_seasons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace each season that has a good download with its newest one; return the stored plays.
 
-    Other seasons stay, and failed or empty downloads change nothing.
+    Other seasons stay, and failed, empty or already applied downloads change nothing.
     """
     downloads = Downloads.from_folder(spark, data_dir)
     stored = _stored_plays(spark, data_dir, out_dir or new_folder(spark, "seasons"))
-    stored.replace_partitions(downloads.plays(list(downloads.newest_good().values())))
+    newest, applied = run_together(
+        spark, downloads.newest_good, lambda: ids_of(stored.read().select("download_id").distinct())
+    )
+    if pending := set(newest.values()) - set(applied):
+        stored.replace_partitions(downloads.plays(sorted(pending)))
     return stored.read()
 
 

@@ -19,6 +19,9 @@ from chaincrew.sources.swaps import TableFolder
 
 BY_SEASON = ("season",)
 
+# How Spark spells a null in the name of a partition's folder.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -76,11 +79,7 @@ class StoredTable:
 
         Partitions listed in ``covering`` are replaced even when no row falls into them.
         """
-        names = [
-            "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition))
-            for partition in covering
-        ]
-        self._swap_in(rows, self._open(), names)
+        self._swap_in(rows, self._open(), list(map(self._folder_of, covering)))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Replace the whole table, whatever columns it had. It stays readable throughout."""
@@ -93,6 +92,10 @@ class StoredTable:
             for part in self._open().parts()
         ]
 
+    def _folder_of(self, partition: tuple) -> str:
+        values = (NULL_PARTITION if value is None else value for value in partition)
+        return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, values))
+
     def _open(self) -> TableFolder:
         if self._differing_columns:
             raise SchemaError(

@@ -53,7 +53,7 @@ def test_plays_are_totalled_before_they_meet_their_participation(spark_at_scale,
 def test_a_full_refresh_reads_each_side_table_in_one_query(spark, sample_dir):
     plans = plans_run_by(spark, lambda: refresh_all_charts(spark, sample_dir).collect())
     tables = ("plays", "participation", "charting")
-    assert [sum(f"/{table}.parquet" in plan for plan in plans) for table in tables] == [4, 1, 1]
+    assert [sum(f"/{table}.parquet" in plan for plan in plans) for table in tables] == [5, 1, 1]
     assert "from_json(StructField" in plans[-1] and "from_json(ArrayType" not in plans[-1]
 
 
