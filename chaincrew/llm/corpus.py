@@ -40,6 +40,15 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
 
 
+def sample_by_hash(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
+    """At most ``size`` rows, those lowest in a 64-bit hash, whatever the partitioning.
+
+    A bound on the hash goes first, or every task would send ``size`` rows to be merged.
+    """
+    share = min((2 * size + 100) / max(rows.count(), 1), 1.0)
+    return rows.where(hashed <= (share - 0.5) * 2.0**64).orderBy(hashed).limit(size)
+
+
 def wide_hash(*values: Column | str) -> Column:
     """A 128-bit hash. Among the lines or vectors of a large corpus, 64 bits would collide."""
     return F.struct(F.xxhash64(*values).alias("low"), F.xxhash64(F.lit(1), *values).alias("high"))

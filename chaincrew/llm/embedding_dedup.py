@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chaincrew.llm import binary_codes
 from chaincrew.llm.arrays import list_array, list_parts, offsets_of, raw_bytes
 from chaincrew.llm.components import connected_components, smallest_nodes, unite
-from chaincrew.llm.corpus import wide_hash
+from chaincrew.llm.corpus import sample_by_hash, wide_hash
 from chaincrew.operators.skew import join_summary
 from chaincrew.sources.workspace import materialize
 
@@ -139,7 +139,7 @@ def _sample_pivots(distinct: DataFrame, search: Search) -> dict[int, np.ndarray]
     size = min(count // search.cell_rows, search.pivot_values // (longest or 1))
     if not size:
         return {}
-    sample = distinct.orderBy("high").limit(size).select("group", "embedding").toArrow()
+    sample = sample_by_hash(distinct, F.col("high"), size).select("group", "embedding").toArrow()
     rows = pa.concat_batches(sample.to_batches())
     return {group: _units(alike) for group, alike in _split(rows, rows["group"].to_numpy())}
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaincrew.llm.arrays import list_array, slice_bounds, text_slices
-from chaincrew.llm.corpus import ids_and_texts, text_or_empty
+from chaincrew.llm.corpus import ids_and_texts, sample_by_hash, text_or_empty
 from chaincrew.llm.network import Network, fit_network
 from chaincrew.llm.word_vectors import N_POOLED, learn_word_vectors, pool
 
@@ -75,18 +75,17 @@ def _examples(docs: DataFrame, labels: DataFrame, vectors: Broadcast, limit: int
             features = list_array(pooled.ravel(), np.arange(len(rows) + 1) * N_POOLED)
             yield rows.drop_columns("text").append_column("features", features)
 
-    chosen = (
+    agreed = (
         labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int"))
         .where(F.isnotnull("doc_id") & F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"), F.max("quality").alias("highest"))
         .where(F.col("quality") == F.col("highest"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(limit)
+        .drop("highest")
     )
     return (
         ids_and_texts(docs)
-        .join(F.broadcast(chosen.drop("highest")), "doc_id")
+        .join(F.broadcast(sample_by_hash(agreed, F.xxhash64("doc_id"), limit)), "doc_id")
         .mapInArrow(to_features, "doc_id long, quality int, features array<float>")
         .distinct()
         .orderBy(F.xxhash64("doc_id"), "features")
