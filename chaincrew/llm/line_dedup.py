@@ -39,9 +39,9 @@ def _cleaned(docs: DataFrame, min_docs: int, min_chars: int) -> DataFrame:
     lines, dropped = F.col("lines"), F.coalesce("dropped", F.array().cast("array<int>"))
     kept_positions = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     return (
-        docs.select(F.struct("*").alias("row"), _text_key(), text_or_empty().alias("text"))
+        docs.select(F.struct("*").alias("row"), _text_key())
         .join(_positions_to_drop(docs, min_docs, min_chars), "text_key", "left")
-        .withColumn("lines", F.split("text", "\n"))
+        .withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
         .select(
             "row",
             F.array_join(F.transform(kept_positions, lambda at: lines[at]), "\n").alias("text"),
