@@ -39,7 +39,8 @@ class Search:
         border_sigmas: Of two linked vectors in different cells, one is within half their distance
             of the border, and in many dimensions much closer. Cells are visited within so many
             standard deviations of that. At 4.5, under one in a thousand pairs right at the
-            threshold is missed. Infinity misses none, but may visit nearly every cell.
+            threshold is missed, if they differ in a random direction. Infinity misses none, but may
+            visit nearly every cell.
         cell_rows: One in so many distinct vectors becomes a pivot of its label.
         block_rows: A tile holds about so many residents and so many probes at most.
         pivot_values: The pivots are a sample of the vectors with at most so many components in all.
@@ -53,10 +54,6 @@ class Search:
     pivot_values: int = 1 << 23
     seed: int = 0
 
-    def border(self, min_cosine: float, dimensions: int) -> float:
-        """How close to another cell a unit vector must be to visit it."""
-        return min(1.0, self.border_sigmas / dimensions**0.5) * (2 - 2 * min_cosine) ** 0.5 / 2
-
 
 def embedding_groups(
     vectors: DataFrame, min_cosine: float = 0.93, search: Search = Search()
@@ -121,11 +118,11 @@ def _coded(distinct: DataFrame, min_cosine: float, search: Search) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pivots, alike in (part for rows in batches for part in _by_pivots(rows, shared.value)):
-            border = search.border(min_cosine, pivots.shape[1])
             for rows in pa.table(alike).to_batches(max(PRODUCTS_AT_ONCE // len(pivots), 1)):
                 units = _units(rows)
                 codes, factors = binary_codes.to_codes(binary_codes.rotate(units, search.seed))
-                added = [pa.array(list(map(bytes, codes))), factors, *_cells(units, pivots, border)]
+                homes, cells = _cells(units, pivots, min_cosine, search)
+                added = [pa.array(list(map(bytes, codes))), factors, homes, cells]
                 names = [*rows.column_names, "code", "factor", "home", "cells"]
                 yield pa.record_batch([*rows.columns, *added], names)
 
@@ -154,13 +151,20 @@ def _by_pivots(
             yield pivots.get(group, np.eye(1, dimensions)), members
 
 
-def _cells(units: np.ndarray, pivots: np.ndarray, border: float) -> tuple[np.ndarray, pa.ListArray]:
-    """Each vector's nearest pivot, and all pivots whose bisector with it is within ``border``."""
+def _cells(
+    units: np.ndarray, pivots: np.ndarray, min_cosine: float, search: Search
+) -> tuple[np.ndarray, pa.ListArray]:
+    """Each vector's nearest pivot, and the pivots whose bisector with that one is near.
+
+    A link to a pivot does not cross borders in a random direction, so its cell is always visited.
+    """
     nearness = units @ pivots.T
     homes = nearness.argmax(axis=1)
     apart = np.sqrt(np.maximum(2 - 2 * pivots[homes] @ pivots.T, 0))
+    border = min(1, search.border_sigmas / units.shape[1] ** 0.5) * (2 - 2 * min_cosine) ** 0.5 / 2
+    bar = np.minimum(nearness.max(axis=1, keepdims=True) - border * apart, min_cosine)
     rounding = 1e-7
-    is_visited = nearness.max(axis=1, keepdims=True) - nearness <= border * apart + rounding
+    is_visited = nearness >= bar - rounding
     return homes, list_array(np.nonzero(is_visited)[1], offsets_of(is_visited.sum(axis=1)))
 
 

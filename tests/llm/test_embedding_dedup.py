@@ -91,7 +91,7 @@ def test_pairs_at_the_threshold_meet_in_few_cells(dimensions, search, least_reca
     )
     aside = binary_codes.unit_vectors(aside - ones * (aside * ones).sum(axis=1, keepdims=True))
     (homes, cells), (other_homes, other_cells) = (
-        _cells(units, pivots, search.border(0.93, dimensions))
+        _cells(units, pivots, 0.93, search)
         for units in (ones, 0.93 * ones + (1 - 0.93**2) ** 0.5 * aside)
     )
     visits = zip(homes, other_cells.to_pylist(), other_homes, cells.to_pylist())
@@ -99,6 +99,15 @@ def test_pairs_at_the_threshold_meet_in_few_cells(dimensions, search, least_reca
     assert len(cells.flatten()) / len(ones) < most_visits
 
 
+def test_recall_stays_high_where_vectors_vary_in_few_directions(spark):
+    random = np.random.default_rng(1)
+    vectors = random.normal(size=(3000, 8)) @ random.normal(size=(8, 64))
+    rows = [(vec_id, vector.tolist(), 1) for vec_id, vector in enumerate(vectors)]
+    groups = embedding_groups(vector_frame(spark, rows), search=Search(cell_rows=100))
+    found = sum(row.n_links for row in groups.collect())
+    assert 0.97 <= found / sum(row[1] for row in brute_force(rows)) <= 1
+
+
 def test_the_sample(spark, sample_dir):
     table = spark.read.parquet(f"{sample_dir}/embeddings.parquet")
     expected = brute_force(table.select("vec_id", "embedding", "label").collect())
