@@ -111,7 +111,7 @@ def chart_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def _parsed(files: DataFrame) -> DataFrame:
     """Parsing costs far more than shuffling, so an archive in few files is spread out first."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if len(files.inputFiles()) < cores:
+    if files.rdd.getNumPartitions() < cores:
         files = files.repartition(cores, "file_id")
     return files.withColumn("records", parse_document(F.col("body")))
 

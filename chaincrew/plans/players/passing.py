@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chaincrew.functions.aggregates import most_frequent, ratio, share, sum_or_zero
@@ -16,7 +16,7 @@ from chaincrew.functions.predicates import (
     is_success,
 )
 from chaincrew.functions.totals import Totals, epa_totals
-from chaincrew.operators.dedupe import BLOCK, distinct_plays, distinct_plays_by_game
+from chaincrew.operators.dedupe import BLOCK, distinct_facts, distinct_plays_by_game
 from chaincrew.operators.neighbors import nearest_neighbors
 from chaincrew.operators.ordered import OrderedGroups, previous
 from chaincrew.operators.skew import with_group_totals
@@ -43,8 +43,9 @@ def passer_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         "interceptions": F.count_if(is_set("interception")),
         "sacks": F.count_if(is_set("sack")),
     }
+    results = ("complete_pass", "yards_gained", "touchdown", "interception", "sack")
     qualified = (
-        _dropbacks(spark, data_dir)
+        _dropbacks(spark, data_dir, "passer_player_name", *results)
         .groupBy("season", PASSER, "passer_player_name")
         .agg(*epa_totals(), *(count.alias(name) for name, count in counts.items()))
         .groupBy("season", PASSER)
@@ -64,7 +65,7 @@ def passer_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passer_rolling_epa(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every dropback, the passer's mean EPA over the last 100 and over the career so far."""
-    dropbacks = _dropbacks(spark, data_dir, has_epa()).select(PASSER, *CAREER_ORDER, "epa")
+    dropbacks = _dropbacks(spark, data_dir, "week").where(has_epa())
     reach = ROLLING_DROPBACKS - 1
     careers = (
         OrderedGroups.by_range(dropbacks, [PASSER], CAREER_ORDER)
@@ -110,7 +111,8 @@ def similar_passers(spark: SparkSession, data_dir: str, per_season: int = 5) ->
         "sack_rate": share(is_set("sack")),
     }
     profiles = materialize(
-        _dropbacks(spark, data_dir, is_finite("epa"))
+        _dropbacks(spark, data_dir, "complete_pass", "sack")
+        .where(is_finite("epa"))
         .groupBy(F.col(PASSER).alias("owner"), F.col("season").alias("item"))
         .agg(F.count("*").alias("dropbacks"), *(f.alias(name) for name, f in figures.items()))
         .where(F.col("dropbacks") >= PROFILE_DROPBACKS),
@@ -137,8 +139,9 @@ def receiver_target_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each receiver's share of the team's targets, with catches, depth, EPA and main passer."""
     is_target = is_dropback() & all_known("receiver_player_id", "posteam")
     receiver = ["season", "team", "receiver_player_id"]
+    facts = ("posteam", "receiver_player_id", PASSER, "complete_pass", "air_yards", "epa")
     receivers = (
-        distinct_plays(read_table(spark, data_dir, PLAYS), is_target)
+        distinct_facts(read_table(spark, data_dir, PLAYS), is_target, *facts)
         .withColumnRenamed("posteam", "team")
         .groupBy(*receiver, PASSER)
         .agg(
@@ -163,9 +166,10 @@ def receiver_target_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _dropbacks(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
-    is_used = is_credited_dropback() if where is None else is_credited_dropback() & where
-    return distinct_plays(read_table(spark, data_dir, PLAYS), is_used)
+def _dropbacks(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Distinct dropbacks with their passer, EPA and ``columns``."""
+    plays = read_table(spark, data_dir, PLAYS)
+    return distinct_facts(plays, is_credited_dropback(), PASSER, "epa", *columns)
 
 
 def _runs_within_games(dropbacks: DataFrame) -> DataFrame:
