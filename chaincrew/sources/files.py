@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 REPLACED_FOLDER = "_replaced"
@@ -29,11 +30,11 @@ class FileSystem:
 
     def is_same(self, path: str, other: str) -> bool:
         """Whether two spellings name one location."""
-        first, second = (
-            self._path(name).makeQualified(self._fs.getUri(), self._fs.getWorkingDirectory())
-            for name in (path, other)
-        )
-        return first.equals(second)
+        return self._qualified(path).equals(self._qualified(other))
+
+    def uri(self, path: str) -> str:
+        """``path`` with its scheme, for libraries that do not know Spark's default file system."""
+        return self._qualified(path).toUri().toASCIIString()
 
     def is_folder(self, path: str) -> bool:
         return self._fs.getFileStatus(self._path(path)).isDirectory()
@@ -98,6 +99,9 @@ class FileSystem:
         elif not self._fs.rename(source_path, target_path):
             raise OSError(f"Could not rename {source} to {target}")
 
+    def _qualified(self, path: str) -> JavaObject:
+        return self._path(path).makeQualified(self._fs.getUri(), self._fs.getWorkingDirectory())
+
     def _rename_over(self, source: str, target: str) -> None:
         """A plain rename declines to replace a file. This one does, and on HDFS atomically."""
         rename = getattr(self._hadoop, "Options$Rename")
