@@ -50,6 +50,7 @@ def write_token_files(
     check_widths(chunk_widths)
     if files.exists(spark, f"{out_dir}/manifest"):
         raise FileExistsError(f"{out_dir} holds token files already")
+    shards = _shard_folder(spark, out_dir)
     encoder = spark.sparkContext.broadcast(PretokenEncoder.load(tokenizer_path))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +58,7 @@ def write_token_files(
         for number, shard in enumerate(_shards(encoded, shard_tokens)):
             part = TaskContext.get().partitionId()
             name = f"{part:06}-{number:04}-{uuid.uuid4().hex}.dac"
-            write_shard(f"{out_dir}/shards/{name}", shard["doc_id"], shard["ids"], chunk_widths)
+            write_shard(f"{shards}/{name}", shard["doc_id"], shard["ids"], chunk_widths)
             listed = {"part": part, "number": number, "file": name, "n_docs": len(shard)}
             yield pa.RecordBatch.from_pylist([listed | {"n_tokens": len(shard["ids"].flatten())}])
 
@@ -80,10 +81,11 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Return each stored document's ``doc_id``, ``start`` in the whole sequence, and ``ids``."""
+    shards = _shard_folder(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for listed in (row for batch in batches for row in batch.to_pylist()):
-            with open_shard(f"{folder}/shards/{listed['file']}") as shard:
+            with open_shard(f"{shards}/{listed['file']}") as shard:
                 docs = shard.documents()
             docs = docs.set_column(1, "start", pc.add(docs["start"], listed["start"]))
             yield from pa.table(docs).to_batches(DOCUMENTS_PER_BATCH)
@@ -99,12 +101,13 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     Only the pages that hold those tokens' chunks and ranks are read. Null positions and positions
     outside the sequence give no row.
     """
+    shards = _shard_folder(positions.sparkSession, folder)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             starts = group_starts(batch, ["start"])
             for first, wanted in zip(starts, np.split(batch["position"].to_numpy(), starts[1:])):
-                with open_shard(f"{folder}/shards/{batch['file'][first]}") as shard:
+                with open_shard(f"{shards}/{batch['file'][first]}") as shard:
                     ids = shard.ids_at(wanted - batch["start"][first].as_py())
                 yield pa.record_batch({"position": wanted, "token_id": ids})
 
@@ -123,6 +126,10 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def _shard_folder(spark: SparkSession, folder: str) -> str:
+    return files.FileSystem(spark, folder).uri(f"{folder}/shards")
+
+
 def _with_end_ids(rows: pa.RecordBatch, encoder: PretokenEncoder, end_id: int) -> pa.RecordBatch:
     ids, offsets = list_parts(encoder.encode(rows["text"]))
     ended = list_array(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))

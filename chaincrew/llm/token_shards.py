@@ -8,11 +8,9 @@ header's end. The arrays are the documents' ids and token offsets, then the leve
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +73,7 @@ class Shard:
         return access(self.levels, places).view(np.int32)
 
 
-def write_shard(path: str, doc_ids: pa.Array, ids: pa.ListArray, widths: Sequence[int]) -> None:
+def write_shard(uri: str, doc_ids: pa.Array, ids: pa.ListArray, widths: Sequence[int]) -> None:
     numbers, offsets = list_parts(ids)
     levels = to_levels(numbers, widths)
     arrays = [
@@ -90,7 +88,7 @@ def write_shard(path: str, doc_ids: pa.Array, ids: pa.ListArray, widths: Sequenc
         "arrays": [[array.dtype.str, len(array), start] for array, start in zip(arrays, starts)],
     }
     header = json.dumps(layout).encode()
-    file_system, location = _locate(path)
+    file_system, location = fs.FileSystem.from_uri(uri)
     file_system.create_dir(location.rpartition("/")[0])
     with file_system.open_output_stream(location) as file:
         file.write(MAGIC + len(header).to_bytes(8, "little") + header)
@@ -99,11 +97,11 @@ def write_shard(path: str, doc_ids: pa.Array, ids: pa.ListArray, widths: Sequenc
 
 
 @contextmanager
-def open_shard(path: str) -> Iterator[Shard]:
-    file_system, location = _locate(path)
+def open_shard(uri: str) -> Iterator[Shard]:
+    file_system, location = fs.FileSystem.from_uri(uri)
     with file_system.open_input_file(location) as file:
         if file.read(len(MAGIC)) != MAGIC:
-            raise ValueError(f"{path} is not a token shard")
+            raise ValueError(f"{uri} is not a token shard")
         layout = json.loads(file.read(int.from_bytes(file.read(8), "little")))
         doc_ids, id_is_null, offsets, *codes = (
             StoredArray(file, np.dtype(dtype), length, file.tell() + start)
@@ -114,7 +112,3 @@ def open_shard(path: str) -> Iterator[Shard]:
             for depth, (width, size) in enumerate(layout["levels"])
         ]
         yield Shard(doc_ids, id_is_null, offsets, levels)
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if urlparse(path).scheme else os.path.abspath(path))

@@ -59,8 +59,8 @@ def test_files_hold_all_rows_in_order_and_any_token_can_be_read(spark_at_scale,
     assert bag(found) == bag((position, sequence[position]) for position in inside)
 
 
-def test_files_of_lost_attempts_are_ignored_and_finished_ones_are_kept(spark, out_dir):
-    docs = [(1, "one"), (2, "two")]
+def test_files_of_lost_attempts_are_ignored_and_finished_ones_are_kept(spark, tmp_path):
+    docs, out_dir = [(1, "one"), (2, "two")], str(tmp_path / "token ids")
     Path(out_dir, "shards").mkdir(parents=True)
     Path(out_dir, "shards", "000000-0000-lost.dac").write_bytes(b"TOKD")
     write_token_files(frame(spark, docs), out_dir, TOKENIZER, end_id=2)
