@@ -1,8 +1,8 @@
 """Connected components of a graph of links that fits no single machine.
 
-Every round points each link at its parent's smallest parent, then lets each task merge the links
+Every pass points each link at its parent's smallest parent, then lets each task merge the links
 that it holds. These are the large-star and small-star steps of Kiveris et al. (2014), the second
-widened from one node's links to all links of a task, so that shallow graphs need few rounds.
+widened from one node's links to all links of a task, so that shallow graphs need few passes.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""The binary file that holds one shard of token ids.
+"""The binary file that holds one shard of token ids, at a URI or an absolute local path.
 
 A file is the magic number, the length of a JSON header as a little-endian 64-bit number, the
 header, and raw little-endian arrays. The header gives each array's type, length and offset from the
