@@ -45,6 +45,7 @@ def merge_delivery(delivery: DataFrame, out_dir: str) -> None:
     repetition of deliveries therefore do not matter. Only the weeks that hold those plays, before
     or after, are rewritten. Rows that name no play go to quarantine.
     """
+    delivery = materialize(delivery, "delivery")
     extent = Extent.of(delivery)
     has_key = all_known(*PLAY_KEY)
     keyed = delivery.where(has_key).select(*LOOK_COLUMNS)

@@ -19,7 +19,7 @@ from chaincrew.sources.inputs import read_table
 from chaincrew.sources.schemas import GAMES, PLAYS, TEAMS
 from chaincrew.sources.workspace import materialize
 
-ROUND = ["season", "week"]
+WEEK = ["season", "week"]
 
 # A team's net EPA counts half when it rests on this many plays.
 HALF_TRUST_PLAYS = 500
@@ -44,13 +44,13 @@ def game_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     games = read_table(spark, data_dir, GAMES)
     nets = materialize(_nets_before(games, read_table(spark, data_dir, PLAYS)), "team-nets")
     margin = (F.col("home_score").cast("long") - F.col("away_score")).try_cast("int")
-    rows = games.select("game_id", *ROUND, "home_team", "away_team", margin.alias("margin"))
+    rows = games.select("game_id", *WEEK, "home_team", "away_team", margin.alias("margin"))
     for side in ("home", "away"):
         of_side = nets.withColumnsRenamed({name: f"{side}_{name}" for name in nets.columns[2:]})
-        rows = rows.join(of_side, [*ROUND, f"{side}_team"], "left")
+        rows = rows.join(of_side, [*WEEK, f"{side}_team"], "left")
     rows = rows.withColumn("gap", F.zeroifnull("home_strength") - F.zeroifnull("away_strength"))
-    return rows.join(materialize(_fits_before(rows), "margin-fits"), ROUND).select(
-        "game_id", *ROUND, "home_team", "away_team", "home_net", "away_net", "margin",
+    return rows.join(materialize(_fits_before(rows), "margin-fits"), WEEK).select(
+        "game_id", *WEEK, "home_team", "away_team", "home_net", "away_net", "margin",
         (F.col("home_field") + F.col("slope") * F.col("gap")).alias("predicted_margin"),
     )
 
@@ -68,7 +68,7 @@ def playoff_odds(
 
     def play_out(key: tuple, pairings: pd.DataFrame) -> pd.DataFrame:
         random = np.random.default_rng([seed, *(int(part) % 2**32 for part in key)])
-        return _chances(pairings, simulations, random).assign(**dict(zip(ROUND, key)))
+        return _chances(pairings, simulations, random).assign(**dict(zip(WEEK, key)))
 
     teams = read_table(spark, data_dir, TEAMS)
     pairings = _pairings_by_week(spark, data_dir)
@@ -76,16 +76,16 @@ def playoff_odds(
     pairings = materialize(pairings, "open-games")
     chances = (
         pairings.where(all_known("conf", "division"))
-        .repartition(spark.sparkContext.defaultParallelism, *ROUND)
-        .groupBy(*ROUND)
+        .repartition(spark.sparkContext.defaultParallelism, *WEEK)
+        .groupBy(*WEEK)
         .applyInPandas(play_out, ODDS_SCHEMA)
     )
-    records = pairings.groupBy(*ROUND, "team").agg(
+    records = pairings.groupBy(*WEEK, "team").agg(
         F.sum("wins").alias("wins"),
         F.sum("n_open").alias("n_open"),
         F.sum(F.col("wins") + F.col("n_open") * F.col("p_win")).alias("expected_wins"),
     )
-    return records.join(chances, [*ROUND, "team"], "left")
+    return records.join(chances, [*WEEK, "team"], "left")
 
 
 def _nets_before(games: DataFrame, plays: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def _nets_before(games: DataFrame, plays: DataFrame) -> DataFrame:
     is_used = is_scrimmage() & is_finite("epa")
     weekly = (
         by_side(distinct_facts(plays, is_used, "week", "posteam", "defteam", "epa"))
-        .groupBy(F.struct(*ROUND).alias("played"), "side", "team")
+        .groupBy(F.struct(*WEEK).alias("played"), "side", "team")
         .agg(*epa_totals())
         .withColumn("season", F.explode(F.array("played.season", F.col("played.season") + 1)))
     )
@@ -101,11 +101,11 @@ def _nets_before(games: DataFrame, plays: DataFrame) -> DataFrame:
     strength = net * Totals().n_plays / (Totals().n_plays + HALF_TRUST_PLAYS)
     return (
         team_games(games)
-        .select(*ROUND, "team")
+        .select(*WEEK, "team")
         .distinct()
         .join(weekly, ["season", "team"])
-        .where(F.col("played") < F.struct(*ROUND))
-        .groupBy(*ROUND, "team")
+        .where(F.col("played") < F.struct(*WEEK))
+        .groupBy(*WEEK, "team")
         .agg(net.alias("net"), F.tanh(strength).alias("strength"))
     )
 
@@ -114,14 +114,14 @@ def _fits_before(games: DataFrame) -> DataFrame:
     """Per week, ``home_field`` and ``slope`` from all earlier weeks, which the calendar bounds."""
     gap, surprise = F.col("gap"), F.col("margin") - PLAYS_PER_GAME * F.col("gap")
     terms = {"n": F.lit(1), "x": gap, "xx": gap * gap, "y": surprise, "xy": gap * surprise}
-    weekly = games.groupBy(*ROUND).agg(
+    weekly = games.groupBy(*WEEK).agg(
         *(F.sum(F.when(all_known("margin"), term)).alias(name) for name, term in terms.items())
     )
-    earlier = Window.orderBy(*ROUND).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy(*WEEK).rowsBetween(Window.unboundedPreceding, -1)
     n, x, xx, y, xy = (F.sum(name).over(earlier) for name in terms)
     n, xx = n + PRIOR_GAMES, xx + PRIOR_GAMES * TYPICAL_GAP**2
     return weekly.select(
-        *ROUND,
+        *WEEK,
         ratio(xx * y - x * xy, n * xx - x * x).alias("home_field"),
         (PLAYS_PER_GAME + ratio(n * xy - x * y, n * xx - x * x)).alias("slope"),
     )
@@ -134,7 +134,7 @@ def _pairings_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     schedule = materialize(
         team_games(games)
         .where(F.col("team") != F.col("opponent"))
-        .groupBy(*ROUND, "team", "opponent")
+        .groupBy(*WEEK, "team", "opponent")
         .agg(F.count("*"), F.count(result), F.sum(result))
         .toDF("season", "played", "team", "opponent", "n_games", "n_scored", "wins"),
         "schedule",
@@ -146,24 +146,24 @@ def _pairings_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     weeks = schedule.select("season", F.col("played").alias("week")).distinct()
     pairings = (
         schedule.join(weeks, "season")
-        .groupBy(*ROUND, "team", "opponent")
+        .groupBy(*WEEK, "team", "opponent")
         .agg(
             F.sum("n_games").alias("n_games"),
             (F.sum("n_games") - known("n_scored")).alias("n_open"),
             known("wins").alias("wins"),
         )
     )
-    latest = F.last("rating_after", True).over(Window.partitionBy("team").orderBy(*ROUND))
+    latest = F.last("rating_after", True).over(Window.partitionBy("team").orderBy(*WEEK))
     ratings = materialize(
         weeks.join(schedule.select("season", "team").distinct(), "season")
-        .join(elo_ratings(spark, data_dir), [*ROUND, "team"], "full")
-        .select(*ROUND, "team", F.coalesce(latest, F.lit(ELO_START)).alias("rating")),
+        .join(elo_ratings(spark, data_dir), [*WEEK, "team"], "full")
+        .select(*WEEK, "team", F.coalesce(latest, F.lit(ELO_START)).alias("rating")),
         "ratings",
     )
     deficit = F.col("opponent_rating") - F.col("rating")
     return (
-        pairings.join(ratings, [*ROUND, "team"])
-        .join(ratings.toDF(*ROUND, "opponent", "opponent_rating"), [*ROUND, "opponent"])
+        pairings.join(ratings, [*WEEK, "team"])
+        .join(ratings.toDF(*WEEK, "opponent", "opponent_rating"), [*WEEK, "opponent"])
         .withColumn("p_win", 1 / (1 + F.pow(10.0, deficit / ELO_SCALE)))
     )
 

@@ -7,8 +7,7 @@ so one that fails or is stopped at any point leaves the table as it was.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,7 +22,7 @@ BY_SEASON = ("season",)
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
+@dataclass
 class StoredTable:
     """The writer's view of a Parquet folder that is split by whole numbers such as the season.
 
@@ -34,6 +33,7 @@ class StoredTable:
     path: str
     schema: StructType
     partition_by: Sequence[str] = BY_SEASON
+    _columns_agree: bool = field(default=False, init=False, repr=False)
 
     @classmethod
     def like(
@@ -65,10 +65,12 @@ class StoredTable:
         with file_system.staging_folder(self.path.rpartition("/")[0]) as staging:
             replace(self, path=staging)._write(rows, "error", **options)
             file_system.move_into_place(staging, self.path)
+        self._columns_agree = True
 
     def overwrite(self, rows: DataFrame) -> None:
         """Rebuild the whole table. It is unreadable meanwhile, so this suits derived tables."""
         self._write(rows, "overwrite", partitionOverwriteMode="static")
+        self._columns_agree = True
 
     def append(self, rows: DataFrame) -> None:
         self._open()
@@ -85,6 +87,7 @@ class StoredTable:
         """Replace the whole table, whatever columns it had. It stays readable throughout."""
         folder = _settled_folder(self.spark, self.path)
         self._swap_in(rows, folder, folder.parts())
+        self._columns_agree = True
 
     def partitions(self) -> list[tuple[int, ...]]:
         return [
@@ -97,14 +100,11 @@ class StoredTable:
         return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, values))
 
     def _open(self) -> TableFolder:
-        if self._differing_columns:
-            raise SchemaError(
-                f"The table at {self.path} differs from this job's in the columns: "
-                + ", ".join(self._differing_columns)
-            )
+        if not self._columns_agree and (differing := ", ".join(self._differing_columns())):
+            raise SchemaError(f"The table at {self.path} differs from this job's in: {differing}")
+        self._columns_agree = True
         return _settled_folder(self.spark, self.path)
 
-    @cached_property
     def _differing_columns(self) -> list[str]:
         def columns(schema: StructType) -> set[tuple[str, str]]:
             in_files = (column for column in schema if column.name not in self.partition_by)

@@ -1,5 +1,7 @@
 """Streams give the same result for any batching, arrival order and restart."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,7 +14,7 @@ from chaincrew.streaming.ingest import stream_ingest_plays
 from chaincrew.streaming.revisions import RevisedTable
 from chaincrew.streaming.teams import stream_game_state
 from tests.ahead import run_ahead
-from tests.comparing import assert_as_defined, rows_of
+from tests.comparing import assert_as_defined, plans_run_by, rows_of
 from tests.interruptions import file_contents, stop_after_call
 from tests.league import play, write_table
 from tests.messy import messy_tables
@@ -90,6 +92,18 @@ def test_a_single_file_is_ingested_whole_in_several_batches_and_once(spark, mess
     assert file_contents(PLAYS.path(out_dir)) == stored
 
 
+def test_a_batch_scans_only_the_seasons_of_its_games(spark, tmp_path, out_dir):
+    def deliver(season: int) -> None:
+        plays = [play(1, season=season, game_id=f"G{season}")]
+        write_table(tmp_path / "plays.parquet" / f"{season}.parquet", "plays", plays)
+        stream_game_state(spark, str(tmp_path), out_dir)
+
+    deliver(2022)
+    plans = "".join(plans_run_by(spark, lambda: deliver(2023)))
+    scans = re.findall(r"Location: .*/game_state/plays\]\n(.*)", plans)
+    assert scans and all(re.match(r"PartitionFilters: .* = 2023\)", scan) for scan in scans)
+
+
 def test_a_late_play_corrects_lead_changes_but_not_the_score(spark, tmp_path, out_dir):
     def deliver(name: str, *scores: tuple[int, int, int]) -> list[tuple]:
         plays = [play(n, total_home_score=home, total_away_score=away) for n, home, away in scores]
