@@ -111,7 +111,8 @@ def _runs_from(days: DataFrame, schedule: Schedule) -> DataFrame:
     coming_days = F.slice(F.filter(F.sequence("day", F.col("day") + 372), touches_run_date), 1, 4)
     first = F.col("coming_day") * MINUTES_PER_DAY
     return (
-        days.withColumn("coming_day", F.explode(coming_days))
+        days.repartition(days.sparkSession.sparkContext.defaultParallelism, "day")
+        .withColumn("coming_day", F.explode(coming_days))
         .withColumn("run", F.explode(F.sequence(first, first + MINUTES_PER_DAY - 1)))
         .where(schedule.is_run(F.col("run")))
         .groupBy("day")
