@@ -6,16 +6,13 @@ Texts, ids and spans are reported as digests, so that two runs are cheap to comp
 from __future__ import annotations
 
 import hashlib
-import zlib
-from collections.abc import Iterator
 from importlib.resources import files
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import StringType
 
 from chaincrew.llm import bpe
 from chaincrew.llm.arrays import list_parts
@@ -118,8 +115,11 @@ def token_id_files(
     out_dir = out_dir or new_folder(spark, "token-ids")
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
     write_token_files(_documents(spark, data_dir), out_dir, tokenizer, END_ID)
-    return read_token_files(spark, out_dir).select(
-        "doc_id", "start", _size("ids").alias("n_tokens"), _crc32_of_ids("ids").alias("ids_crc32")
+    return read_token_files(spark, out_dir, packed=True).select(
+        "doc_id",
+        "start",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 
@@ -176,16 +176,8 @@ def _size(values: Column | str) -> Column:
     return F.size(values).cast("long")
 
 
-def _as_uint32(lists: pa.Array) -> Iterator[np.ndarray]:
-    ids, offsets = list_parts(lists)
-    return (ids[start:end].astype("<u4") for start, end in pairwise(offsets.tolist()))
-
-
 @F.arrow_udf(StringType())
 def _sha256_of_ids(lists: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in _as_uint32(lists)], pa.string())
-
-
-@F.arrow_udf(LongType())
-def _crc32_of_ids(lists: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(ids) for ids in _as_uint32(lists)], pa.int64())
+    ids, offsets = list_parts(lists)
+    packed = (ids[start:end].astype("<u4") for start, end in pairwise(offsets.tolist()))
+    return pa.array([hashlib.sha256(part).hexdigest() for part in packed], pa.string())

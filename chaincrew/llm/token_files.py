@@ -79,8 +79,11 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Return each stored document's ``doc_id``, ``start`` in the whole sequence, and ``ids``."""
+def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """Return each stored document's ``doc_id``, ``start`` in the whole sequence, and ``ids``.
+
+    The ids are a list or, if ``packed``, the bytes of little-endian unsigned 32-bit numbers.
+    """
     shards = _shard_folder(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,11 +91,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             with open_shard(f"{shards}/{listed['file']}") as shard:
                 docs = shard.documents()
             docs = docs.set_column(1, "start", pc.add(docs["start"], listed["start"]))
+            if packed:
+                docs = docs.set_column(2, "ids", _as_bytes(docs["ids"]))
             yield from pa.table(docs).to_batches(DOCUMENTS_PER_BATCH)
 
     manifest = read_manifest(spark, folder)
     one_per_task = manifest.repartitionByRange(max(manifest.count(), 1), "start")
-    return one_per_task.mapInArrow(read, "doc_id long, start long, ids array<int>")
+    ids_type = "binary" if packed else "array<int>"
+    return one_per_task.mapInArrow(read, f"doc_id long, start long, ids {ids_type}")
 
 
 def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
@@ -130,6 +136,12 @@ def _shard_folder(spark: SparkSession, folder: str) -> str:
     return files.FileSystem(spark, folder).uri(f"{folder}/shards")
 
 
+def _as_bytes(lists: pa.ListArray) -> pa.Array:
+    ids, offsets = list_parts(lists)
+    buffers = map(pa.py_buffer, ((4 * offsets).astype(np.int32), ids.astype("<i4", copy=False)))
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, *buffers])
+
+
 def _with_end_ids(rows: pa.RecordBatch, encoder: PretokenEncoder, end_id: int) -> pa.RecordBatch:
     ids, offsets = list_parts(encoder.encode(rows["text"]))
     ended = list_array(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
