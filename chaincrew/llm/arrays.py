@@ -49,6 +49,13 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Like `list_array`, but each row is the bytes that its values take up."""
+    byte_offsets = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
+    buffers = [None, byte_offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def list_parts(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of `list_array`. A null list counts as empty."""
     lengths = lists.value_lengths().fill_null(0).to_numpy()

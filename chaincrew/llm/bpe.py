@@ -19,11 +19,12 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from chaincrew.llm.arrays import list_array, offsets_of, raw_bytes, text_slices
+from chaincrew.llm.arrays import binary_array, list_array, offsets_of, raw_bytes, text_slices
 from chaincrew.llm.corpus import ids_and_texts
 
 # The pre-token pattern of the GPT-2 family of vocabularies.
@@ -61,15 +62,15 @@ class Vocabulary:
             tokens[rank] = token
         return pa.array(tokens, pa.binary())
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the offsets between the texts."""
         ids = list(map(self._ids, texts.to_pylist()))
-        return list_array(np.concatenate(ids).astype(np.int32), offsets_of(list(map(len, ids))))
+        return np.concatenate(ids).astype("<i4"), offsets_of(list(map(len, ids)))
 
-    def decode(self, ids: pa.Array) -> bytes:
-        ranks = ids.fill_null(-1).to_numpy()
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all ids end to end, and the offsets between the ids."""
         unknown = len(self._tokens) - 1
-        tokens = self._tokens.take(np.where((ranks < 0) | (ranks > unknown), unknown, ranks))
-        return raw_bytes(tokens)[0].tobytes()
+        return raw_bytes(self._tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
 
     def _ids(self, text: str) -> np.ndarray:
         try:
@@ -130,24 +131,12 @@ def encode(docs: DataFrame, ranks_path: str, chunking: Chunking = Chunking()) ->
     huge word, the rest of that text stays one piece. Null ids and repeated rows are encoded like
     any other row, other columns are ignored, and no rows give no rows.
     """
-    vocabulary = Vocabulary(Path(ranks_path).read_bytes(), chunking.pattern)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = _shared_vocabulary(docs.sparkSession, ranks_path, chunking.pattern)
 
-    def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            yield rows.drop_columns("text").append_column("ids", shared.value.encode(rows["text"]))
+    def to_ids(texts: pa.Array) -> list[pa.Array]:
+        return [list_array(*shared.value.encode(texts))]
 
-    texts = ids_and_texts(docs)
-    is_one_chunk = F.length("text") <= chunking.stride
-    pieces = _stitch(_pretokenised_chunks(texts.where(~is_one_chunk), chunking), chunking.stride)
-    in_order = F.sort_array(F.collect_list(F.struct("piece", "ids")))
-    rejoined = (
-        _encoded(pieces, to_ids)
-        .groupBy(*_TEXT_KEY)
-        .agg(F.flatten(in_order["ids"]).alias("ids"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    )
-    return _encoded(texts.where(is_one_chunk), to_ids).union(rejoined.select("doc_id", "ids"))
+    return _piece_by_piece(docs, chunking, to_ids, "ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -157,17 +146,79 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     id gives the bytes of U+FFFD, and a null or empty list gives no bytes. All rows and other
     columns stay.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(Vocabulary(Path(ranks_path).read_bytes()))
+    shared = _shared_vocabulary(encoded.sparkSession, ranks_path)
+
+    def bytes_of(ids: pa.Array) -> bytes:
+        data, _ = shared.value.decode(ids.fill_null(-1).to_numpy())
+        return data.tobytes()
 
     @F.arrow_udf("binary")
     def to_bytes(lists: pa.Array) -> pa.Array:
         pa.default_memory_pool().release_unused()
-        decoded = (shared.value.decode(ids.values) if ids.is_valid else b"" for ids in lists)
+        decoded = (bytes_of(ids.values) if ids.is_valid else b"" for ids in lists)
         return pa.array(decoded, pa.binary(), size=len(lists))
 
     return encoded.withColumn("decoded", to_bytes("ids"))
 
 
+def round_trip(
+    docs: DataFrame, ranks_path: str, chunking: Chunking = Chunking(), packed: bool = False
+) -> DataFrame:
+    """Return ``doc_id``, ``ids`` and ``decoded``, the same rows as `decode` of `encode` gives.
+
+    Each piece's ids are decoded by the worker that made them, so a task needs one Python process
+    and one vocabulary, not two. If ``packed``, ``ids`` is binary: little-endian, 32 bits each.
+    """
+    shared = _shared_vocabulary(docs.sparkSession, ranks_path, chunking.pattern)
+    ids_type, ids_array = ("binary", binary_array) if packed else ("array<int>", list_array)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids, offsets = shared.value.encode(texts)
+        data, id_offsets = shared.value.decode(ids)
+        return [ids_array(ids, offsets), binary_array(data, id_offsets[offsets])]
+
+    return _piece_by_piece(docs, chunking, there_and_back, f"ids {ids_type}, decoded binary")
+
+
+def _shared_vocabulary(
+    spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN
+) -> Broadcast[Vocabulary]:
+    return spark.sparkContext.broadcast(Vocabulary(Path(ranks_path).read_bytes(), pattern))
+
+
+def _piece_by_piece(
+    docs: DataFrame, chunking: Chunking, convert: Callable[[pa.Array], list[pa.Array]], columns: str
+) -> DataFrame:
+    """Convert every piece into ``columns``, and put those of a text's pieces end to end."""
+    added = StructType.fromDDL(columns)
+
+    def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            keys = rows.drop_columns("text")
+            names = [*keys.schema.names, *added.names]
+            yield pa.record_batch([*keys.columns, *convert(rows["text"])], names)
+
+    def converted(pieces: DataFrame) -> DataFrame:
+        return pieces.mapInArrow(convert_all, StructType([*pieces.drop("text").schema, *added]))
+
+    texts = ids_and_texts(docs)
+    is_one_chunk = F.length("text") <= chunking.stride
+    pieces = _stitch(_pretokenised_chunks(texts.where(~is_one_chunk), chunking), chunking.stride)
+    rejoined = (
+        converted(pieces)
+        .groupBy(*_TEXT_KEY)
+        .agg(*(_end_to_end(field).alias(field.name) for field in added))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    )
+    return converted(texts.where(is_one_chunk)).union(rejoined.select("doc_id", *added.names))
+
+
+def _end_to_end(field: StructField) -> Column:
+    if field.dataType == BinaryType():
+        return F.expr(f"listagg({field.name}) WITHIN GROUP (ORDER BY piece)")
+    return F.flatten(F.sort_array(F.collect_list(F.struct("piece", field.name)))[field.name])
+
+
 def _can_be_seam(chunk: str, at: int) -> bool:
     """Whether the texts on both sides of a boundary split on their own as they do together.
 
@@ -210,8 +261,3 @@ def _stitch(chunks: DataFrame, stride: int) -> DataFrame:
         .groupBy(*_TEXT_KEY, "piece")
         .agg(F.array_join(in_order["part"], "").alias("text"))
     )
-
-
-def _encoded(pieces: DataFrame, to_ids: Callable) -> DataFrame:
-    ids = StructField("ids", ArrayType(IntegerType()))
-    return pieces.mapInArrow(to_ids, StructType([*pieces.drop("text").schema, ids]))

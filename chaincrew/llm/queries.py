@@ -5,17 +5,12 @@ Texts, ids and spans are reported as digests, so that two runs are cheap to comp
 
 from __future__ import annotations
 
-import hashlib
 from importlib.resources import files
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from chaincrew.llm import bpe
-from chaincrew.llm.arrays import list_parts
 from chaincrew.llm.corpus import read_corpus_table, tokenizer_file
 from chaincrew.llm.decontamination import find_contamination
 from chaincrew.llm.embedding_dedup import embedding_groups
@@ -54,10 +49,10 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode each document and decode it again; report digests of the ids and of the bytes."""
     ranks = tokenizer_file(RANKS_FILE, tokenizer_dir)
-    return bpe.decode(bpe.encode(_documents(spark, data_dir), ranks), ranks).select(
+    return bpe.round_trip(_documents(spark, data_dir), ranks, packed=True).select(
         "doc_id",
-        _size("ids").alias("n_tokens"),
-        _sha256_of_ids("ids").alias("ids_sha256"),
+        _packed_size("ids").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -118,7 +113,7 @@ def token_id_files(
     return read_token_files(spark, out_dir, packed=True).select(
         "doc_id",
         "start",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        _packed_size("ids").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
 
@@ -176,8 +171,5 @@ def _size(values: Column | str) -> Column:
     return F.size(values).cast("long")
 
 
-@F.arrow_udf(StringType())
-def _sha256_of_ids(lists: pa.Array) -> pa.Array:
-    ids, offsets = list_parts(lists)
-    packed = (ids[start:end].astype("<u4") for start, end in pairwise(offsets.tolist()))
-    return pa.array([hashlib.sha256(part).hexdigest() for part in packed], pa.string())
+def _packed_size(ids: str) -> Column:
+    return (F.length(ids) / 4).cast("long")

@@ -61,8 +61,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Every row gives a row, and null and empty texts have no ids.
     """
-    ranks = tokenizer_file(RANKS_FILE)
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    return bpe.round_trip(docs, tokenizer_file(RANKS_FILE)).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -34,6 +34,16 @@ def test_any_chunking_gives_the_whole_texts_ids_and_its_bytes_back(spark, docs,
     assert bag(decoded) == bag((key, ids_of(text), (text or "").encode()) for key, text in docs)
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_a_round_trip_in_one_worker_gives_the_same_ids_and_bytes(spark, docs, packed):
+    def expected_ids(text):
+        return np.array(ids_of(text), "<u4").tobytes() if packed else ids_of(text)
+
+    result = bpe.round_trip(frame(spark, docs), RANKS, bpe.Chunking(40, 24), packed)
+    expected = ((key, expected_ids(text), (text or "").encode()) for key, text in docs)
+    assert bag(result) == bag(expected)
+
+
 def test_seams_fall_anywhere_in_contractions_spaces_and_overlong_words(spark):
     tail = "we'll!!'see it's  \n\n x\n\ny " * 3 + "z" * 70 + " they're done" * 5
     docs = [(shift, "a" * shift + tail) for shift in range(33)]
@@ -49,9 +59,10 @@ def test_a_long_text_is_encoded_in_many_pieces(spark):
 
 def test_a_huge_run_of_spaces_is_encoded():
     vocabulary, text = bpe.Vocabulary(Path(RANKS).read_bytes()), " " * 1_100_000 + "the end"
-    ids = vocabulary.encode(pa.array([text])).flatten()
-    assert vocabulary.decode(ids) == text.encode()
-    assert ids[-3:].to_pylist() == ids_of("  the end")
+    ids, _ = vocabulary.encode(pa.array([text]))
+    data, _ = vocabulary.decode(ids)
+    assert data.tobytes() == text.encode()
+    assert ids[-3:].tolist() == ids_of("  the end")
 
 
 def test_decoding_keeps_raw_bytes_and_marks_unknown_ids(spark):
