@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from chaincrew.operators.dedupe import BLOCK, distinct_plays_by_game, play_id_block
 from chaincrew.sources.workspace import materialize
 
+# The edges of a group's blocks meet in one task, so play ids may span only so many blocks.
+MOST_ID_BLOCKS = 4096
+
 
 class Cuts(Enum):
     """What is known about the number of cuts between blocks."""
@@ -60,11 +63,15 @@ class OrderedGroups:
         """Put the plays of a game, or of a part of it, in order of play. Copies are dropped.
 
         Usually a scan of the ids shows that all lie in one block, so that no group is cut at all.
+        Ids that lie far apart would each get a block of their own, so they are cut `by_range`.
         """
         first, last = plays.agg(F.min(play_id_block()), F.max(play_id_block())).first()
         cuts = Cuts.NONE if first == last else Cuts.ANY
+        blocks = distinct_plays_by_game(plays, keys)
         order = F.desc("play_id") if backwards else "play_id"
-        return cls(distinct_plays_by_game(plays, keys), keys, [order], cuts, backwards)
+        if cuts is Cuts.ANY and last - first >= MOST_ID_BLOCKS:
+            return cls.by_range(blocks.drop(BLOCK), keys, [order])
+        return cls(blocks, keys, [order], cuts, backwards)
 
     @property
     def rows(self) -> DataFrame:

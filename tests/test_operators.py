@@ -62,6 +62,19 @@ def test_blocked_windows_equal_plain_windows(skewed, cut):
     assert groups.blocks.groupBy("key", BLOCK).count().agg(F.max("count")).first()[0] < 200
 
 
+@pytest.mark.parametrize("backwards", [False, True])
+def test_play_ids_far_apart_do_not_get_a_block_each(skewed, backwards):
+    sparse = skewed.withColumn("play_id", F.col("play_id") * 2**PLAY_ID_BLOCK_BITS)
+    groups = OrderedGroups.by_play_id(sparse.union(sparse), ["key"], backwards)
+    whole = Window.partitionBy("key").orderBy(F.desc("play_id") if backwards else "play_id")
+
+    blocked = groups.running_sums(so_far=F.col("value")).looking_back(1, before=previous("value"))
+
+    plain = sparse.select("*", F.sum("value").over(whole), F.lag("value").over(whole))
+    assert_same_rows(rows_of(blocked.rows), rows_of(plain))
+    assert 1 < groups.blocks.where("key = 'hot'").select(BLOCK).distinct().count() <= 4
+
+
 def test_blocked_ranks_share_ties(skewed):
     ranked = OrderedGroups.by_range(skewed, ["key"], [F.desc("value")]).ranked("rank").rows
     plain = F.rank().over(Window.partitionBy("key").orderBy(F.desc("value")))
