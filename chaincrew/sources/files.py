@@ -47,6 +47,9 @@ class FileSystem:
     def count_files(self, folder: str) -> int:
         return self._fs.getContentSummary(self._path(folder)).getFileCount()
 
+    def count_bytes(self, folder: str) -> int:
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def version(self, path: str) -> str:
         """A label that changes whenever the file or folder is replaced."""
         status = self._fs.getFileStatus(self._path(path))

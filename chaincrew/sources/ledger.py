@@ -60,6 +60,14 @@ class Ledger:
         seen = self.within(extent).select(*key)
         self.table.append(delivery.dropDuplicates(key).join(seen, key, "left_anti"))
 
+    def compact(self, extent: Extent) -> None:
+        """Merge the small files that deliveries have left in the seasons of ``extent``.
+
+        This suits only a table that no stream watches, which would take the merged files for new.
+        """
+        for season in extent.seasons:
+            self.table.compact((season,), ["game_id", *self.key])
+
     def within(self, extent: Extent) -> DataFrame:
         return self.read().where(extent.has_season() & extent.has_game())
 

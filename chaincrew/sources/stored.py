@@ -6,6 +6,7 @@ so one that fails or is stopped at any point leaves the table as it was.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -21,6 +22,10 @@ BY_SEASON = ("season",)
 # How Spark spells a null in the name of a partition's folder.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A partition is compacted into files of this size once it has four times as many, and some more.
+COMPACTED_FILE_BYTES = 32 << 20
+SPARE_FILES = 64
+
 
 @dataclass
 class StoredTable:
@@ -89,6 +94,22 @@ class StoredTable:
         self._swap_in(rows, folder, folder.parts())
         self._columns_agree = True
 
+    def compact(self, partition: tuple, order: Sequence[str]) -> None:
+        """If small files have piled up in a partition, merge them into a few sorted by ``order``.
+
+        The larger the partition, the more files it takes, so the cost per added file is bounded.
+        """
+        self._open()
+        folder = f"{self.path}/{self._folder_of(partition)}"
+        file_system = files.FileSystem(self.spark, folder)
+        if not file_system.exists(folder):
+            return
+        n_needed = math.ceil(file_system.count_bytes(folder) / COMPACTED_FILE_BYTES)
+        if file_system.count_files(folder) > 4 * n_needed + SPARE_FILES:
+            rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(folder)
+            merged = rows.repartitionByRange(n_needed, *order)
+            self.replace_partitions(merged.sortWithinPartitions(*self.partition_by, *order))
+
     def partitions(self) -> list[tuple[int, ...]]:
         return [
             tuple(int(level.partition("=")[2]) for level in part.split("/"))

@@ -53,6 +53,8 @@ def stream_charting_join(
             lambda: snaps.add(batch.where(~is_look), extent),
             lambda: looks.add(batch.where(is_look), extent),
         )
+        snaps.compact(extent)
+        looks.compact(extent)
         pairs.add(_pair(snaps.within(extent), looks.within(extent)), extent)
 
     arrivals = snap_feed.dropna(subset="time_of_day").unionByName(

@@ -106,6 +106,7 @@ def _keep_summarized(
     def apply_batch(batch: DataFrame, _: int) -> None:
         extent = Extent.of(batch)
         seen.add(batch, extent)
+        seen.compact(extent)
         earlier = summaries.table.read().where(extent.has_game()).select(F.explode("seasons"))
         seasons = {*extent.seasons, *(season for (season,) in earlier.distinct().collect())}
         nearby = seen.within(replace(extent, seasons=sorted(seasons)))

@@ -1,6 +1,7 @@
 """Streams give the same result for any batching, arrival order and restart."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -81,6 +82,16 @@ def test_revisions_are_merged_as_they_pile_up(spark, out_dir):
     assert rows_of(table.current()) == sorted((number % 7, number) for number in range(11, 18))
 
 
+def test_the_files_of_plays_seen_are_merged_as_they_pile_up(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr("chaincrew.sources.stored.SPARE_FILES", 0)
+    for number in range(1, 7):
+        plays = [play(n, total_home_score=3 * n, total_away_score=7) for n in (1, number)]
+        write_table(tmp_path / "plays.parquet" / f"{number}.parquet", "plays", plays)
+        scoreboard = stream_game_state(spark, str(tmp_path), out_dir)
+        assert len(list(Path(out_dir).glob("game_state/plays/season=*/*.parquet"))) <= 4
+    assert rows_of(scoreboard, "n_plays", "last_play_id", "lead_changes") == [(6, 6, 1)]
+
+
 def test_a_single_file_is_ingested_whole_in_several_batches_and_once(spark, messy_dir, out_dir):
     stream_ingest_plays(spark, messy_dir, out_dir)
     assert list(file_contents(f"{out_dir}/ingest/checkpoint/commits")) == ["0", "1", "2"]
