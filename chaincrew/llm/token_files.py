@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaincrew.llm.addressable_codes import CHUNK_WIDTHS, check_widths
-from chaincrew.llm.arrays import group_starts, list_array, list_parts, text_slices
+from chaincrew.llm.arrays import binary_array, group_starts, list_array, list_parts, text_slices
 from chaincrew.llm.corpus import ids_and_texts
 from chaincrew.llm.pretokens import PretokenEncoder
 from chaincrew.llm.token_shards import open_shard, write_shard
@@ -29,6 +29,8 @@ from chaincrew.sources.workspace import materialize
 
 SHARD_TOKENS = 1 << 22
 DOCUMENTS_PER_BATCH = 512
+# Beyond so many shards, a task reads several of them, one after the other.
+MOST_READING_TASKS = 100_000
 
 
 def write_token_files(
@@ -96,9 +98,10 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
             yield from pa.table(docs).to_batches(DOCUMENTS_PER_BATCH)
 
     manifest = read_manifest(spark, folder)
-    one_per_task = manifest.repartitionByRange(max(manifest.count(), 1), "start")
+    n_tasks = min(max(manifest.count(), 1), MOST_READING_TASKS)
+    dealt = manifest.repartitionByRange(n_tasks, "start")
     ids_type = "binary" if packed else "array<int>"
-    return one_per_task.mapInArrow(read, f"doc_id long, start long, ids {ids_type}")
+    return dealt.mapInArrow(read, f"doc_id long, start long, ids {ids_type}")
 
 
 def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
@@ -138,8 +141,7 @@ def _shard_folder(spark: SparkSession, folder: str) -> str:
 
 def _as_bytes(lists: pa.ListArray) -> pa.Array:
     ids, offsets = list_parts(lists)
-    buffers = map(pa.py_buffer, ((4 * offsets).astype(np.int32), ids.astype("<i4", copy=False)))
-    return pa.Array.from_buffers(pa.binary(), len(lists), [None, *buffers])
+    return binary_array(ids.astype("<i4", copy=False), offsets)
 
 
 def _with_end_ids(rows: pa.RecordBatch, encoder: PretokenEncoder, end_id: int) -> pa.RecordBatch:
