@@ -40,6 +40,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
 
 
+def numbers_below(count: Column) -> Column:
+    """0 to ``count - 1``. Null if there are none, where a plain sequence would count down."""
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1))
+
+
 def sample_by_hash(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
     """At most ``size`` rows, those lowest in a 64-bit hash, whatever the partitioning.
 

@@ -4,6 +4,11 @@ Equal fingerprints are merged first. The 64 bits are then cut into bands, and tw
 within the radius differ in at most that many bands. So they share a bucket in one of the tables
 that are keyed by all bands but so many (Manku et al., 2007). Buckets are compared bit-sliced, large
 ones in tiles, and a tile reports only enough links to hold its groups together.
+
+Near copies crowd a bucket, but few of their links are needed to connect them. So the rows of an
+oversized bucket first meet only their neighbors in sorted order. The largest component that this
+gives is the bucket's core, and the tiles hold every pair except those inside it, which could not
+change a group (as in Afforest; Sutton et al., 2018).
 """
 
 from __future__ import annotations
@@ -21,13 +26,14 @@ from xxhash import xxh64_intdigest
 from chaincrew.llm.arrays import group_starts, text_slices, whole_groups
 from chaincrew.llm.bit_slices import bits_of, close_pairs
 from chaincrew.llm.components import LINK_SCHEMA, connected_components, smallest_nodes, unite
-from chaincrew.llm.corpus import ids_and_texts
+from chaincrew.llm.corpus import ids_and_texts, numbers_below
 from chaincrew.sources.workspace import materialize
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 65_535
 BLOCK_ROWS = 4096
 MOST_TABLES = 256
+SORTED_NEIGHBORS = 64
 
 _BUCKET = ["table", "key"]
 _TILE = [*_BUCKET, "low_block", "high_block"]
@@ -44,20 +50,21 @@ def simhash_groups(
     id links with nothing and has a null component. Other columns are ignored, and no rows give no
     rows. A task compares two blocks of about ``block_rows`` at once, which changes no result.
     """
-    if shingle_words < 1 or not 0 <= max_distance < 64:
-        raise ValueError("shingle_words must be positive and max_distance between 0 and 63")
-    prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
+    return fingerprint_groups(fingerprints(docs, shingle_words), max_distance, block_rows)
+
+
+def fingerprint_groups(
+    prints: DataFrame, max_distance: int = 4, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """The `simhash_groups` of stored `fingerprints`, so that old texts need not be read again."""
+    if not 0 <= max_distance < 64:
+        raise ValueError("max_distance must be between 0 and 63")
+    prints = materialize(prints.select("doc_id", "fingerprint"), "fingerprints")
     named = prints.where(F.col("doc_id").isNotNull())
     distinct = materialize(
         named.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints"
     )
-    masks = table_masks(distinct.count(), max_distance, block_rows)
-    near_links = (
-        _tiles(distinct, masks, block_rows)
-        .repartition(*_TILE)
-        .sortWithinPartitions(F.xxhash64(*_TILE), *_TILE, "block")
-        .mapInArrow(partial(_links_in_tiles, radius=max_distance), LINK_SCHEMA)
-    )
+    near_links = _near_links(distinct, max_distance, block_rows)
     equal_links = named.join(distinct, "fingerprint").select("doc_id", "node")
     components = connected_components(near_links.union(equal_links.where("doc_id != node")))
     return prints.join(components, F.col("doc_id") == F.col("node"), "left").select(
@@ -76,6 +83,8 @@ def without_near_duplicates(
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """Return ``doc_id`` and the `fingerprint` of every row, as a signed long."""
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be positive")
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
@@ -116,38 +125,95 @@ def table_masks(n_fingerprints: int, radius: int, block_rows: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _tiles(distinct: DataFrame, masks: list[int], block_rows: int) -> DataFrame:
-    """Deal an oversized bucket into blocks, and send each block to a tile with every other."""
+def _near_links(distinct: DataFrame, radius: int, block_rows: int) -> DataFrame:
+    """Enough links to connect the nodes of all fingerprints that lie within ``radius``."""
+    members = _bucket_members(distinct, table_masks(distinct.count(), radius, block_rows))
+    sizes = members.groupBy(*_BUCKET).count()
+    oversized = materialize(sizes.where(F.col("count") > block_rows), "oversized-buckets")
+    as_one_tile = dict.fromkeys(["low_block", "high_block", "block"], F.lit(0))
+    if oversized.isEmpty():
+        return _compared(members.withColumns(as_one_tile), radius)
+    crowded = materialize(members.join(oversized, _BUCKET, "left_semi"), "crowded-buckets")
+    known = _neighbor_components(crowded, radius)
+    roomy = members.join(oversized, _BUCKET, "left_anti").withColumns(as_one_tile)
+    return _compared(roomy.unionByName(_tiles(crowded, known, block_rows)), radius).union(known)
+
+
+def _bucket_members(distinct: DataFrame, masks: list[int]) -> DataFrame:
     keys = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))
-    members = distinct.select("node", "fingerprint", F.posexplode(keys).alias(*_BUCKET))
-    oversized = (
-        members.groupBy(*_BUCKET)
-        .agg(F.ceil(F.count("*") / block_rows).cast("int").alias("n_blocks"))
-        .where(F.col("n_blocks") > 1)
+    return distinct.select("node", "fingerprint", F.posexplode(keys).alias(*_BUCKET))
+
+
+def _neighbor_components(crowded: DataFrame, radius: int) -> DataFrame:
+    """What the links between sorted neighbors connect. Any cut of the order into tasks will do."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            nexts = np.arange(len(rows)) + 1
+            yield _links(rows, nexts, np.minimum(nexts + SORTED_NEIGHBORS, len(rows)), radius)
+
+    order = [*_BUCKET, "fingerprint"]
+    in_order = crowded.repartitionByRange(*order).sortWithinPartitions(*order)
+    return connected_components(in_order.mapInArrow(link, LINK_SCHEMA))
+
+
+def _tiles(crowded: DataFrame, known: DataFrame, block_rows: int) -> DataFrame:
+    """Deal each bucket into blocks, those of its core last, and pair all but two of the core."""
+    placed = crowded.join(known, "node", "left").select(
+        *crowded.columns, F.coalesce("component_id", "node").alias("component")
+    )
+    placed = materialize(placed, "crowded-components")
+    cores = (
+        placed.groupBy(*_BUCKET, "component")
+        .count()
+        .groupBy(*_BUCKET)
+        .agg(
+            F.max_by("component", "count").alias("core"),
+            F.ceil(F.max("count") / block_rows).cast("int").alias("n_core"),
+            F.ceil((F.sum("count") - F.max("count")) / block_rows).cast("int").alias("n_outer"),
+        )
     )
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    in_core, dealt = F.col("component") == F.col("core"), F.hash("fingerprint")
+    n_core, n_outer = F.col("n_core"), F.col("n_outer")
+    block = F.when(in_core, n_outer + F.pmod(dealt, n_core)).otherwise(F.pmod(dealt, n_outer))
+    n_partners = F.when(in_core, n_outer).otherwise(n_outer + n_core)
     return (
-        members.join(materialize(oversized, "oversized-buckets"), _BUCKET, "left")
-        .withColumn("block", F.pmod(F.hash("fingerprint"), n_blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        placed.join(materialize(cores, "bucket-cores"), _BUCKET)
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(numbers_below(n_partners)))
         .withColumn("low_block", F.least("block", "partner"))
         .withColumn("high_block", F.greatest("block", "partner"))
         .select(*_TILE, "block", "node", "fingerprint")
     )
 
 
+def _compared(tiles: DataFrame, radius: int) -> DataFrame:
+    return (
+        tiles.repartition(*_TILE)
+        .sortWithinPartitions(F.xxhash64(*_TILE), *_TILE, "block")
+        .mapInArrow(partial(_links_in_tiles, radius=radius), LINK_SCHEMA)
+    )
+
+
 def _links_in_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     """A row meets the later rows of its tile; in a tile of two blocks, those of the later block."""
     for rows in whole_groups(batches, _TILE):
-        places = np.arange(len(rows))
         is_one_block = rows["low_block"].to_numpy() == rows["high_block"].to_numpy()
-        firsts = np.where(is_one_block, places + 1, _group_ends(rows, [*_TILE, "block"]))
-        prints, roots = rows["fingerprint"].to_numpy().view(np.uint64), places
-        for left, right in close_pairs(prints, firsts, _group_ends(rows, _TILE), radius):
-            roots = unite(roots, left, right)
-        nodes = rows["node"].to_numpy()
-        parents = smallest_nodes(nodes, roots)
-        yield pa.record_batch({"node": nodes, "parent": parents}).filter(nodes != parents)
+        later_block = _group_ends(rows, [*_TILE, "block"])
+        firsts = np.where(is_one_block, np.arange(len(rows)) + 1, later_block)
+        yield _links(rows, firsts, _group_ends(rows, _TILE), radius)
+
+
+def _links(
+    rows: pa.RecordBatch, firsts: np.ndarray, ends: np.ndarray, radius: int
+) -> pa.RecordBatch:
+    """Compare each row with its range of rows, and link it to the smallest node that it reaches."""
+    prints, roots = rows["fingerprint"].to_numpy().view(np.uint64), np.arange(len(rows))
+    for left, right in close_pairs(prints, firsts, ends, radius):
+        roots = unite(roots, left, right)
+    nodes = rows["node"].to_numpy()
+    parents = smallest_nodes(nodes, roots)
+    return pa.record_batch({"node": nodes, "parent": parents}).filter(nodes != parents)
 
 
 def _group_ends(rows: pa.RecordBatch, keys: list[str]) -> np.ndarray:

@@ -7,7 +7,9 @@ import string
 from collections import Counter
 from collections.abc import Iterable
 from random import Random
+from types import ModuleType
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +71,18 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in listed)
 
 
+def results_of(monkeypatch: pytest.MonkeyPatch, module: ModuleType, function: str) -> list:
+    """A list that receives what each later call of a module's function returns."""
+    original, results = getattr(module, function), []
+
+    def recorded(*arguments):
+        results.append(original(*arguments))
+        return results[-1]
+
+    monkeypatch.setattr(module, function, recorded)
+    return results
+
+
 def ascii_lower(text: str | None) -> str:
     return (text or "").translate(_LOWER)
 

@@ -5,11 +5,11 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from chaincrew.llm import queries
+from chaincrew.llm import queries, simhash
 from chaincrew.llm.bit_slices import close_pairs
 from chaincrew.llm.components import connected_components
-from chaincrew.llm.simhash import fingerprint, simhash_groups, table_masks
-from tests.llm.samples import ascii_lower, bag, frame, prose, smallest_reachable
+from chaincrew.llm.simhash import fingerprint, fingerprint_groups, simhash_groups, table_masks
+from tests.llm.samples import ascii_lower, bag, frame, prose, results_of, smallest_reachable
 
 
 def plain_fingerprint(text):
@@ -75,6 +75,36 @@ def test_chains_and_crowded_buckets_lose_no_link(spark_at_scale):
     assert unsigned(simhash_groups(frame(spark_at_scale, docs), block_rows=4)) == bag(expected)
 
 
+def crowd(seed, size, noise):
+    """Fingerprints of near copies: the closer a bit's vote, the more often it flips."""
+    random = np.random.default_rng(seed)
+    votes = random.normal(size=64) + noise * random.normal(size=(size, 64))
+    return np.packbits(votes > 0, axis=1).view(np.int64).ravel()
+
+
+def assert_grouped_as_by_brute_force(spark, prints, radius, block_rows):
+    is_close = np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= radius
+    groups = np.arange(len(prints), dtype=np.int16)
+    while (groups != (lower := np.where(is_close, groups, len(prints)).min(axis=1))).any():
+        groups = lower
+    rows = spark.createDataFrame(enumerate(prints.tolist()), "doc_id long, fingerprint long")
+    found = fingerprint_groups(rows.coalesce(2), radius, block_rows)
+    assert bag(found) == bag(zip(range(len(prints)), prints.tolist(), groups.tolist()))
+
+
+def test_crowds_that_share_buckets_keep_their_stragglers_and_stay_apart(spark_at_scale):
+    outside_first_key = ~table_masks(0, 4, 16)[0]
+    prints = np.concatenate([crowd(0, 900, 0.25), crowd(0, 300, 0.25) ^ outside_first_key])
+    assert_grouped_as_by_brute_force(spark_at_scale, prints, radius=4, block_rows=16)
+
+
+def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
+    tiles, prints = results_of(monkeypatch, simhash, "_tiles"), np.unique(crowd(1, 6000, 0.12))
+    assert_grouped_as_by_brute_force(spark, prints, radius=4, block_rows=32)
+    assert len(prints) > 50 * 32
+    assert tiles[0].count() < 2 * len(prints) * len(table_masks(len(prints), 4, 32))
+
+
 def test_components_of_paths_and_hubs_across_tasks(spark_at_scale):
     shuffled = Random(0).sample(range(1000, 1200), 200)
     links = [(node, node + 1) for node in range(-20, 100)] + list(zip(shuffled, shuffled[1:]))
