@@ -3,6 +3,10 @@
 Copies are merged first. A label's vectors are then dealt into cells around pivots, which are a
 sample of them. A vector lives in the cell of its nearest pivot and visits the cells whose border is
 near. Crowded cells are cut into tiles. A tile reports a count and one link per vector, never pairs.
+
+A mass of near copies gets one pivot, at its center. The vectors within half the linking angle of a
+pivot, the cell's core, all link with each other. So a core that outgrows a block is counted instead
+of compared with itself, and only its pairs with the vectors outside it go to the tiles.
 """
 
 from __future__ import annotations
@@ -18,11 +22,12 @@ from pyspark.sql import functions as F
 from chaincrew.llm import binary_codes
 from chaincrew.llm.arrays import list_array, list_parts, offsets_of, raw_bytes
 from chaincrew.llm.components import connected_components, smallest_nodes, unite
-from chaincrew.llm.corpus import sample_by_hash, wide_hash
+from chaincrew.llm.corpus import numbers_below, sample_by_hash, wide_hash
 from chaincrew.operators.skew import join_summary
 from chaincrew.sources.workspace import materialize
 
 PRODUCTS_AT_ONCE = 1 << 20
+ROUNDING = 1e-7
 
 _CONTENT = ["low", "high"]
 _GROUP = ["label", "dimensions"]
@@ -112,9 +117,12 @@ def _can_link() -> Column:
 
 
 def _coded(distinct: DataFrame, min_cosine: float, search: Search) -> DataFrame:
-    """Store each vector with its code, correction factor, home cell and the cells it visits."""
+    """Store each vector with its code, its correction factor and its place among the cells."""
     distinct = distinct.withColumn("group", F.xxhash64(*_GROUP))
-    shared = distinct.sparkSession.sparkContext.broadcast(_sample_pivots(distinct, search))
+    samples = _sample_pivots(distinct, search)
+    shared = distinct.sparkSession.sparkContext.broadcast(
+        {group: _merge_pivots(sample, min_cosine) for group, sample in samples.items()}
+    )
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pivots, alike in (part for rows in batches for part in _by_pivots(rows, shared.value)):
@@ -122,11 +130,13 @@ def _coded(distinct: DataFrame, min_cosine: float, search: Search) -> DataFrame:
                 units = _units(rows)
                 codes, factors = binary_codes.to_codes(binary_codes.rotate(units, search.seed))
                 homes, cells = _cells(units, pivots, min_cosine, search)
-                added = [pa.array(list(map(bytes, codes))), factors, homes, cells]
-                names = [*rows.column_names, "code", "factor", "home", "cells"]
+                in_core = _is_in_core(units, pivots[homes], min_cosine)
+                added = [pa.array(list(map(bytes, codes))), factors, homes, in_core, cells]
+                names = [*rows.column_names, "code", "factor", "home", "in_core", "cells"]
                 yield pa.record_batch([*rows.columns, *added], names)
 
-    schema = f"{distinct.schema.toDDL()}, code binary, factor float, home long, cells array<long>"
+    placed = "home long, in_core boolean, cells array<long>"
+    schema = f"{distinct.schema.toDDL()}, code binary, factor float, {placed}"
     return materialize(distinct.mapInArrow(index, schema), "vector-codes")
 
 
@@ -141,6 +151,20 @@ def _sample_pivots(distinct: DataFrame, search: Search) -> dict[int, np.ndarray]
     return {group: _units(alike) for group, alike in _split(rows, rows["group"].to_numpy())}
 
 
+def _merge_pivots(pivots: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Each pivot joins the first that it links with, and each such set becomes its own center."""
+    step = max(PRODUCTS_AT_ONCE // len(pivots), 1)
+    sums = np.zeros_like(pivots)
+    for some in np.split(pivots, range(step, len(pivots), step)):
+        np.add.at(sums, (some @ pivots.T >= min_cosine - ROUNDING).argmax(axis=1), some)
+    return binary_codes.unit_vectors(sums[sums.any(axis=1)])
+
+
+def _is_in_core(units: np.ndarray, own_pivots: np.ndarray, min_cosine: float) -> np.ndarray:
+    cosine_of_half_angle = ((1 + min_cosine) / 2) ** 0.5
+    return np.einsum("ij,ij->i", units, own_pivots) >= cosine_of_half_angle + ROUNDING
+
+
 def _by_pivots(
     rows: pa.RecordBatch, pivots: dict[int, np.ndarray]
 ) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
@@ -163,36 +187,75 @@ def _cells(
     apart = np.sqrt(np.maximum(2 - 2 * pivots[homes] @ pivots.T, 0))
     border = min(1, search.border_sigmas / units.shape[1] ** 0.5) * (2 - 2 * min_cosine) ** 0.5 / 2
     bar = np.minimum(nearness.max(axis=1, keepdims=True) - border * apart, min_cosine)
-    rounding = 1e-7
-    is_visited = nearness >= bar - rounding
+    is_visited = nearness >= bar - ROUNDING
     return homes, list_array(np.nonzero(is_visited)[1], offsets_of(is_visited.sum(axis=1)))
 
 
 def _links(coded: DataFrame, min_cosine: float, search: Search) -> DataFrame:
-    """In a cell, each block of residents meets each block of probes: residents and visitors."""
-    probes = coded.withColumn("cell", F.explode("cells")).drop("code", "factor", "cells")
-    residents = coded.withColumn("cell", F.col("home"))
-    blocks = probes.groupBy(*_CELL).agg(
-        F.ceil(F.count_if(F.col("cell") == F.col("home")) / search.block_rows).alias("residents"),
-        F.ceil(F.count("*") / search.block_rows).alias("probes"),
-    )
-    blocks = materialize(blocks.where(F.col("residents") > 0), "cell-sizes")
-
-    def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            side.join(blocks, _CELL)
-            .withColumn(own, F.pmod("low", F.col(own)) + 1)
-            .withColumn(other, F.explode(F.sequence(F.lit(1), other)))
-        )
+    """Per vector and tile or core: the number of its links there, and one node that they reach."""
+    cells = materialize(_cell_sizes(coded, search.block_rows), "cell-sizes")
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(pa.concat_batches(tile.to_batches()), min_cosine, search)
 
+    within_cores = (
+        coded.withColumn("cell", F.col("home"))
+        .join(cells, _CELL)
+        .where(_is_set_apart())
+        .select(*_CONTENT, "node", "core_node", F.col("core_copies") - F.col("copies"))
+    )
     return (
-        in_tiles(residents, "residents", "probes")
-        .unionByName(in_tiles(probes, "probes", "residents"), allowMissingColumns=True)
+        _tiles(coded, cells)
         .groupBy(*_CELL, "residents", "probes")
         .applyInArrow(compare, "low long, high long, node long, parent long, n_links long")
+        .union(within_cores)
+    )
+
+
+def _cell_sizes(coded: DataFrame, block_rows: int) -> DataFrame:
+    """The number of blocks in each cell's oversized core, and of the residents and probes left."""
+    is_home = F.col("cell") == F.col("home")
+    in_core = is_home & F.col("in_core")
+    n_apart = F.when(F.count_if(in_core) > block_rows, F.count_if(in_core)).otherwise(0)
+    return (
+        coded.withColumn("cell", F.explode("cells"))
+        .groupBy(*_CELL)
+        .agg(
+            F.ceil((F.count_if(is_home) - n_apart) / block_rows).alias("residents"),
+            F.ceil((F.count("*") - n_apart) / block_rows).alias("probes"),
+            F.ceil(n_apart / block_rows).alias("core_blocks"),
+            F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+            F.min(F.when(in_core, F.col("node"))).alias("core_node"),
+        )
+        .where(F.col("residents") + F.col("core_blocks") > 0)
+    )
+
+
+def _is_set_apart() -> Column:
+    return (F.col("cell") == F.col("home")) & F.col("in_core") & (F.col("core_blocks") > 0)
+
+
+def _tiles(coded: DataFrame, cells: DataFrame) -> DataFrame:
+    """In a cell, each block of residents meets each block of probes: residents and visitors.
+
+    The blocks of an oversized core are numbered last, and do not meet each other.
+    """
+    residents = coded.withColumn("cell", F.col("home"))
+    probes = coded.withColumn("cell", F.explode("cells")).drop("code", "factor", "cells")
+    is_apart, core_blocks = _is_set_apart(), F.col("core_blocks")
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        core_block = F.col(own) + F.pmod("low", core_blocks)
+        n_partners = F.col(other) + F.when(is_apart, 0).otherwise(core_blocks)
+        return (
+            side.join(cells, _CELL)
+            .withColumn(own, F.when(is_apart, core_block).otherwise(F.pmod("low", own)))
+            .withColumn(other, F.explode(numbers_below(n_partners)))
+            .drop("in_core", "core_blocks", "core_copies", "core_node")
+        )
+
+    return dealt(residents, "residents", "probes").unionByName(
+        dealt(probes, "probes", "residents"), allowMissingColumns=True
     )
 
 

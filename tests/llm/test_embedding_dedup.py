@@ -3,9 +3,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from chaincrew.llm import binary_codes, queries
+from chaincrew.llm import binary_codes, embedding_dedup, queries
 from chaincrew.llm.embedding_dedup import Search, _cells, embedding_groups
-from tests.llm.samples import bag, smallest_reachable, with_clashes
+from tests.llm.samples import bag, results_of, smallest_reachable, with_clashes
 
 ODD_VECTORS = [
     *((1, [1.0, 0.0], 1), (2, [2.0, 0.1], 1), (3, [1.0, 0.0], 2), (4, [-1.0, 0.0], 1)),
@@ -75,6 +75,29 @@ def test_cells_and_tiles_find_every_link_once(spark_at_scale, dimensions):
     assert bag(groups) == bag(brute_force(rows))
 
 
+def crowd(size, noise, n_others):
+    """Near copies of one vector, every tenth of them twice, and unrelated vectors."""
+    random = np.random.default_rng(size)
+    near = random.normal(size=64) + noise * random.normal(size=(size, 64))
+    vectors = random.permutation(np.vstack([near, near[::10], random.normal(size=(n_others, 64))]))
+    return [(vec_id, vector.tolist(), 1) for vec_id, vector in enumerate(vectors)]
+
+
+@pytest.mark.parametrize("n_others", [0, 40])
+def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, monkeypatch, n_others):
+    tiles, rows = results_of(monkeypatch, embedding_dedup, "_tiles"), crowd(600, 0.1, n_others)
+    groups = embedding_groups(vector_frame(spark, rows), search=Search(**SMALL_CELLS))
+    assert bag(groups) == bag(brute_force(rows))
+    assert tiles[0].count() <= (5 * len(rows) if n_others else 0)
+
+
+def test_a_crowd_that_reaches_beyond_its_core_has_every_link_counted_once(spark, monkeypatch):
+    cells, rows = results_of(monkeypatch, embedding_dedup, "_cell_sizes"), crowd(500, 0.2, 100)
+    groups = embedding_groups(vector_frame(spark, rows), search=Search(**SMALL_CELLS))
+    assert bag(groups) == bag(brute_force(rows))
+    assert cells[0].where("core_blocks > 1 AND residents > 1").count() == 1
+
+
 @pytest.mark.parametrize(
     ("dimensions", "search", "least_recall", "most_visits"),
     [
