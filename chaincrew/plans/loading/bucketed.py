@@ -19,14 +19,17 @@ from chaincrew.sources.schemas import GAMES, TEAMS, InputTable
 
 
 def load_bucketed_tables(spark: SparkSession, data_dir: str, database: str, buckets: int) -> str:
-    """Copy the inputs of the reports into an existing catalog database, replacing earlier copies.
+    """Copy the inputs of the reports into a catalog database that does not hold them yet.
 
     Returns what to give jobs as their ``data_dir``. Choose ``buckets`` so that one bucket of plays
-    is a few hundred megabytes. The schedule is copied too if there is one.
+    is a few hundred megabytes. The schedule is copied too if there is one. An earlier copy is never
+    removed: give each load a new database, and drop the old one once no job reads it.
     """
     tables = [*SEASONAL_TABLES.values(), TEAMS]
     if files.exists(spark, GAMES.path(data_dir)):
         tables.append(GAMES)
+    if any(spark.catalog.tableExists(f"{database}.{table.name}") for table in tables):
+        raise ValueError(f"The database {database} holds a copy already; give a new one")
     saves = [
         partial(_save, read_table(spark, data_dir, table), table, database, buckets)
         for table in tables
@@ -42,4 +45,4 @@ def _save(rows: DataFrame, table: InputTable, database: str, buckets: int) -> No
         # With one task per bucket, each season gets one file per bucket.
         writer = rows.repartition(buckets, *key).write.partitionBy("season")
         writer = writer.bucketBy(buckets, *key).sortBy(*key)
-    writer.saveAsTable(f"{database}.{table.name}", format="parquet", mode="overwrite")
+    writer.saveAsTable(f"{database}.{table.name}", format="parquet")

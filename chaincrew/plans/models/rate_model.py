@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaincrew.functions.predicates import holds
+from chaincrew.sources.files import FileSystem
 from chaincrew.sources.workspace import materialize
 
 
@@ -48,7 +49,10 @@ class RateModel:
             family="binomial", weightCol="weight", regParam=self.penalty / n_examples, tol=1e-3
         )
         vectors = merged.withColumn("features", array_to_vector(F.array(*self.features())))
-        regression.fit(vectors).write().overwrite().save(self._path(models_dir))
+        file_system = FileSystem(examples.sparkSession, models_dir)
+        with file_system.staging_folder(models_dir) as staging:
+            regression.fit(vectors).save(staging)
+            file_system.replace_folder(staging, self._path(models_dir))
         return self.saved_prediction(models_dir)
 
     def saved_prediction(self, models_dir: str) -> Column:

@@ -79,6 +79,13 @@ class FileSystem:
             stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
             self.move_into_place(path, f"{parent}/{REPLACED_FOLDER}/{name}/{stamp}")
 
+    def replace_folder(self, finished: str, target: str) -> None:
+        """Put a folder that this run has made at ``target``, and `retire` what lay there."""
+        if self.exists(target):
+            self.retire(target, target, self.is_own(target))
+        self.move_into_place(finished, target)
+        self.claim(target)
+
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new hidden folder in ``parent`` for files in the making, removed again afterwards."""

@@ -72,11 +72,6 @@ class StoredTable:
             file_system.move_into_place(staging, self.path)
         self._columns_agree = True
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Rebuild the whole table. It is unreadable meanwhile, so this suits derived tables."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
-        self._columns_agree = True
-
     def append(self, rows: DataFrame) -> None:
         self._open()
         self._write(rows, "append")
@@ -159,7 +154,10 @@ def schema_of_files(spark: SparkSession, path: str) -> StructType | None:
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = BY_SEASON) -> DataFrame:
     """Rebuild the table at ``path`` from ``rows`` and return it as read back."""
     table = StoredTable.like(rows, path, partition_by)
-    table.overwrite(rows)
+    if table.exists():
+        table.replace_all(rows)
+    else:
+        table.create(rows)
     return table.read()
 
 

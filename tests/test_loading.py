@@ -10,6 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from chaincrew.plans.charts.tables import pooled_seasons_report
+from chaincrew.plans.loading.bucketed import load_bucketed_tables
 from chaincrew.plans.loading.charting import latest_charting, merge_charting, merge_delivery
 from chaincrew.plans.loading.play_tables import plays_with_charting, plays_with_participation
 from chaincrew.plans.loading.provider_files import load_season
@@ -22,7 +23,7 @@ from chaincrew.sources import files
 from chaincrew.sources.inputs import read_table
 from chaincrew.sources.schemas import CHARTING, PARTICIPATION, PLAYS, SchemaError
 from chaincrew.sources.site import chart_path
-from chaincrew.sources.stored import StoredTable
+from chaincrew.sources.stored import StoredTable, store
 from tests.comparing import assert_as_defined, plan_of, rows_of
 from tests.interruptions import Stopped, file_contents, stop_at_call
 from tests.league import download, look, on_field, play
@@ -135,6 +136,36 @@ def test_replaced_files_are_removed_only_by_the_run_that_made_them(
     assert file_contents(kept) == earlier
 
 
+def test_a_failed_rebuild_leaves_a_derived_table_as_it_was(spark, league, out_dir):
+    plays = read_table(spark, league(plays=ORIGINAL), PLAYS)
+    store(plays, out_dir)
+    built = file_contents(out_dir)
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        store(plays.withColumn("epa", F.raise_error("lost").cast("double")), out_dir)
+    assert file_contents(out_dir) == built
+    one_season = plays.where("season = 2023")
+    assert rows_of(store(one_season, out_dir)) == rows_of(one_season) != rows_of(plays)
+
+
+def test_a_replaced_folder_is_kept_unless_this_run_made_it(spark, tmp_path):
+    for name in ("model", "second", "third"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "weights").write_text(name)
+    file_system = files.FileSystem(spark, str(tmp_path))
+    for name in ("second", "third"):
+        file_system.replace_folder(f"{tmp_path}/{name}", f"{tmp_path}/model")
+    assert file_contents(tmp_path / "model") == {"weights": b"third"}
+    assert list(file_contents(tmp_path / "_replaced").values()) == [b"model"]
+
+
+def test_bucketing_again_keeps_the_earlier_copy(spark, league, out_dir):
+    spark.sql(f"CREATE DATABASE reloaded LOCATION '{out_dir}'")
+    source = load_bucketed_tables(spark, league(plays=ORIGINAL), "reloaded", 2)
+    with pytest.raises(ValueError, match="holds a copy already"):
+        load_bucketed_tables(spark, league(plays=[play(99)]), "reloaded", 2)
+    assert read_table(spark, source, PLAYS).count() == len(ORIGINAL)
+
+
 def test_a_full_load_drops_the_seasons_that_have_gone(spark, league, out_dir):
     load_raw_tables(spark, league(plays=ORIGINAL), out_dir)
     account = load_raw_tables(spark, league(plays=[play(1)]), out_dir)
