@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from chaincrew.llm.arrays import text_slices
 from chaincrew.llm.boosting import BoostedTrees
 from chaincrew.llm.calibration import fit_temperature, sigmoid
-from chaincrew.llm.corpus import ids_and_texts, text_or_empty
+from chaincrew.llm.corpus import ids_and_texts, sample_by_hash, text_or_empty
 from chaincrew.llm.pii_examples import generated_examples
 from chaincrew.llm.pii_spans import (
     KINDS,
@@ -32,6 +32,7 @@ from chaincrew.llm.pii_spans import (
     features,
     in_reading_order,
 )
+from chaincrew.sources.workspace import materialize
 
 CANDIDATES_AT_ONCE = 20_000
 CALIBRATE_ON_ONE_IN = 4
@@ -70,7 +71,8 @@ class PiiModel:
         described = annotated.select(text_or_empty().alias("text"), "spans").mapInArrow(
             describe, "kind string, features array<long>, is_true boolean"
         )
-        return cls._trained(described.orderBy(F.rand(0)).limit(max_candidates).toArrow())
+        drawn = materialize(described.withColumn("lot", F.xxhash64(F.rand(0))), "pii-candidates")
+        return cls._trained(sample_by_hash(drawn, F.col("lot"), max_candidates).toArrow())
 
     @classmethod
     @cache
