@@ -17,6 +17,7 @@ from chaincrew.llm.line_dedup import without_repeated_lines
 from chaincrew.llm.quality import QualityClassifier
 from chaincrew.llm.queries import RANKS_FILE, training_labels
 from chaincrew.llm.simhash import without_near_duplicates
+from chaincrew.sources.files import FileSystem
 from chaincrew.sources.workspace import materialize
 
 
@@ -79,8 +80,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, and return the last stage's table."""
+    """Apply the stages to the folder's documents, and return the last stage's table.
+
+    The stages' tables last until the application ends. `run_into` keeps them.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
+    """Like `run`, but keep each stage's table in ``out_dir``, under the stage's name.
+
+    A table appears whole or not at all, and a stage whose table is there does not run again. So a
+    run that was stopped carries on, and a changed corpus needs a new ``out_dir``.
+    """
+    file_system = FileSystem(spark, out_dir)
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        table = f"{out_dir}/{name}"
+        if not file_system.exists(table):
+            with file_system.staging_folder(out_dir) as staging:
+                stage(spark, docs, sf_dir).write.parquet(staging)
+                file_system.move_into_place(staging, table)
+        docs = spark.read.parquet(table)
+    return docs

@@ -1,10 +1,14 @@
+import os
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from chaincrew.llm.quality import QualityClassifier
+from chaincrew.sources.files import FileSystem
 from chaincrew.sources.workspace import materialize
+from tests.interruptions import Stopped, stop_at_call
 from tests.llm.samples import bag, frame, prose
 from tests.llm.test_bpe import ids_of
 from tests.llm.test_decontamination import benchmark_frame
@@ -35,6 +39,18 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, folder):
     assert bag(corpus_pipeline.run(spark, folder).select("doc_id", "ids")) == bag(expected)
 
 
+def test_a_stopped_run_carries_on_after_its_finished_stages(spark, folder, out_dir):
+    frame(spark, CLEAN_AND_JUNK).write.parquet(f"{folder}/documents.parquet")
+    with stop_at_call(FileSystem, "move_into_place", 2), pytest.raises(Stopped):
+        corpus_pipeline.run_into(spark, folder, out_dir)
+    assert os.listdir(out_dir) == ["quality_classifier"]
+
+    with stop_at_call(QualityClassifier, "fit", 1):
+        result = corpus_pipeline.run_into(spark, folder, out_dir)
+    expected = [(doc_id, ids_of(text)) for doc_id, text in CLEAN_AND_JUNK[::2]]
+    assert bag(result.select("doc_id", "ids")) == bag(expected)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_keeps_the_columns(spark, folder, docs, name, stage):
     leaks = [(None, ITEM), (8, ITEM)] if docs else []
