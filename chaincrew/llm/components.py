@@ -30,7 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     forest = _merged(links)
     while not _is_flat(forest):
         forest = _merged(_to_grandparents(forest))
-    return forest.withColumnRenamed("parent", "component_id")
+    # A node with children in several tasks gets its link to the root from each of them.
+    return forest.distinct().withColumnRenamed("parent", "component_id")
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -113,6 +113,12 @@ def test_components_of_paths_and_hubs_across_tasks(spark_at_scale):
     assert bag(found) == bag(pair for pair in smallest_reachable(links).items() if len({*pair}) > 1)
 
 
+def test_a_node_that_several_tasks_link_to_the_root_gets_one_row(spark_at_scale):
+    links = [(node, parent) for node in range(1, 60) for parent in (0, node - 1)]
+    found = connected_components(spark_at_scale.createDataFrame(links, "node long, parent long"))
+    assert bag(found) == bag((node, 0) for node in range(1, 60))
+
+
 def test_the_sample(spark, sample_dir, sample_docs):
     expected = ((doc_id, f"{bits:016x}", group) for doc_id, bits, group in brute_force(sample_docs))
     assert bag(queries.simhash_near_duplicates(spark, sample_dir)) == bag(expected)
