@@ -42,10 +42,9 @@ class Search:
         sigmas: The width of the codes' confidence bounds, in standard errors. At 6, less than one
             in a billion pairs right at the threshold is missed.
         border_sigmas: Of two linked vectors in different cells, one is within half their distance
-            of the border, and in many dimensions much closer. Cells are visited within so many
-            standard deviations of that. At 4.5, under one in a thousand pairs right at the
-            threshold is missed, if they differ in a random direction. Infinity misses none, but may
-            visit nearly every cell.
+            of the border. By default every cell that near is visited, which misses no pair but may
+            be nearly every cell. A finite value narrows the border to so many standard deviations
+            of a random direction. That loses links, most where vectors vary in few directions.
         cell_rows: One in so many distinct vectors becomes a pivot of its label.
         block_rows: A tile holds about so many residents and so many probes at most.
         pivot_values: The pivots are a sample of the vectors with at most so many components in all.
@@ -53,7 +52,7 @@ class Search:
     """
 
     sigmas: float = 6.0
-    border_sigmas: float = 4.5
+    border_sigmas: float = float("inf")
     cell_rows: int = 2048
     block_rows: int = 4096
     pivot_values: int = 1 << 23

@@ -101,8 +101,9 @@ def test_a_crowd_that_reaches_beyond_its_core_has_every_link_counted_once(spark,
 @pytest.mark.parametrize(
     ("dimensions", "search", "least_recall", "most_visits"),
     [
-        (64, Search(), 0.999, 20),
-        (256, Search(), 0.999, 20),
+        (64, Search(border_sigmas=4.5), 0.999, 20),
+        (256, Search(border_sigmas=4.5), 0.999, 20),
+        (64, Search(), 1, 100),
         (64, Search(border_sigmas=float("inf")), 1, 100),
     ],
 )
@@ -131,6 +132,26 @@ def test_recall_stays_high_where_vectors_vary_in_few_directions(spark):
     assert 0.97 <= found / sum(row[1] for row in brute_force(rows)) <= 1
 
 
+@pytest.mark.parametrize("dimensions", [64, 384, 768])
+def test_a_pair_that_crosses_a_border_head_on_meets(dimensions):
+    angles = np.pi / 4 + np.array([-0.5, 0.5]) * np.arccos(0.93)
+    pivots = np.eye(2, dimensions)
+    pair = np.column_stack([np.cos(angles), np.sin(angles)]) @ pivots
+    homes, cells = _cells(pair, pivots, 0.93, Search())
+    assert homes.tolist() == [0, 1] and cells.to_pylist() == [[0, 1], [0, 1]]
+
+
+def test_a_label_with_several_cells_loses_no_link_by_default(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(6200, 8)) @ random.normal(size=(8, 384))
+    rows = [(vec_id, vector.tolist(), 1) for vec_id, vector in enumerate(vectors)]
+    cells = results_of(monkeypatch, embedding_dedup, "_cell_sizes")
+    found, expected = embedding_groups(vector_frame(spark, rows)).collect(), list(brute_force(rows))
+    assert cells[0].count() > 1
+    assert sum(row.n_links for row in found) == sum(row[1] for row in expected)
+    assert bag(found) == bag(expected)
+
+
 def test_the_sample(spark, sample_dir):
     table = spark.read.parquet(f"{sample_dir}/embeddings.parquet")
     expected = brute_force(table.select("vec_id", "embedding", "label").collect())
