@@ -13,9 +13,6 @@ from typing import NamedTuple
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "ssn")
 
-# Every span and candidate holds one of these, so a text without them needs no closer look.
-TRIGGER = r"[0-9@]|[\[({<][aA][tT][\])}>]| (?:dot|DOT) "
-
 MOST_GROUPS = 7
 CONTEXT_CHARS = 32
 
@@ -31,7 +28,8 @@ _AT = re.compile(r" ?(?:@|[\[({<]at[\])}>]) ?| at ", re.I)
 _DOT = r"(?:\.| ?[\[({<]dot[\])}>] ?| dot )"
 _MAILBOX = re.compile(r"(?<![\w%+-])\w[\w.%+-]*+\Z")
 _DOMAIN = re.compile(rf"(?:[\w-]{{1,63}}+{_DOT}){{1,6}}[^\W\d_]{{2,24}}\b", re.I)
-_IPV6 = re.compile(r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?![\w:])")
+_HEX_GROUPS = r"[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}"
+_IPV6 = re.compile(rf"(?<![\w:]){_HEX_GROUPS}(?![\w:])")
 _DATE = re.compile(r"\b(?:(?:19|20)\d\d([-./])\d\d?\1\d\d?|\d\d?([-./])\d\d?\2(?:19|20)\d\d)\b")
 _YEARS = re.compile(r"(?:(?:1[5-9]|20)\d\d\b\D*)+")
 _COMMON_ENDING = re.compile(r"\b(?:com|org|net|edu|gov|info|[a-z]{2})\Z", re.I)
@@ -39,6 +37,10 @@ _NUMBER_BEFORE = re.compile(r"\+?[0-9][0-9().-]*[ /]?\(?\Z")
 _NUMBER_AFTER = re.compile(r"[ ().-]{1,2}([0-9]+)(.?)")
 _CONTEXT_WORD = re.compile(r"[^\W\d_]+")
 
+# Every span and candidate holds one of these, so a text without them needs no closer look. It is
+# for Arrow's RE2, whose \w knows ASCII only, so \S stands for the characters of a domain.
+TRIGGER = rf"(?i)[0-9@]|(?:{_AT.pattern})\S+{_DOT}|{_HEX_GROUPS}"
+
 # Words that announce each kind of personal data, and words that announce harmless numbers.
 CUES = {
     "email": ("email", "mail", "write", "contact", "correo", "courriel"),

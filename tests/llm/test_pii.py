@@ -2,14 +2,16 @@
 
 import re
 from hashlib import sha256
+from itertools import product
 from random import Random
 
 import numpy as np
+import pyarrow.compute as pc
 
 from chaincrew.llm import queries
 from chaincrew.llm.pii import PiiModel, find_pii
 from chaincrew.llm.pii_examples import generated_examples
-from chaincrew.llm.pii_spans import base_spans, candidates, features, in_reading_order
+from chaincrew.llm.pii_spans import TRIGGER, base_spans, candidates, features, in_reading_order
 from tests.llm.samples import bag, frame
 
 PATTERNS = {
@@ -77,6 +79,24 @@ def test_context_decides_and_base_spans_stay(spark):
     assert [row.redacted for row in found.collect()] == list(redactions.values())
 
 
+def test_every_text_with_a_candidate_holds_a_trigger():
+    ats = ("@", " at ", " At ", "[at]", " (AT) ", "{at} ", " <aT>", " ", ":", "::")
+    dots = (".", " dot ", " Dot ", "[dot]", " (DOT) ", "{dot} ", " <dOt>", " ", ":", "::")
+    words = ("ann", "org", "bücher", "例", "a-b", "_", "٣", "beef", "CAFE", "2025550143")
+    texts = map("".join, product(words, ats, words, dots, words))
+    suspects = [text for text in texts if any(candidates(text)) or base_spans(text)]
+    assert len(suspects) > 10_000
+    assert pc.match_substring_regex(suspects, TRIGGER).false_count == 0
+
+
+def test_an_unrelated_digit_does_not_change_what_is_found(spark):
+    addresses = ("ann at example [dot] org", "ann at example Dot org", "dead:beef::cafe")
+    texts = [f"contact {address} {'and so on ' * 5}{end}" for address in addresses for end in "x7"]
+    found = find_pii(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [row.spans for row in found[::2]] == [row.spans for row in found[1::2]]
+    assert found[0].redacted.startswith("contact [EMAIL] and")
+
+
 def test_clean_and_odd_rows_are_left_alone(spark, docs):
     assert bag(find_pii(frame(spark, docs))) == bag((key, [], text or "") for key, text in docs)
 
