@@ -72,6 +72,19 @@ def packed_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return np.stack([head, tail | lengths.astype(np.uint64) << 56])
 
 
+def folded_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Like `packed_keys`, but all further bytes of a longer range are hashed into its key."""
+    keys = packed_keys(data, starts, ends)
+    longer = np.flatnonzero(ends - starts > PACKED_BYTES)
+    n_pieces = (ends[longer] - starts[longer] - 1) // PACKED_BYTES
+    owners = longer.repeat(n_pieces)
+    places = 1 + np.arange(len(owners)) - offsets_of(n_pieces)[:-1].repeat(n_pieces)
+    pieces = packed_keys(data, starts[owners] + places * PACKED_BYTES, ends[owners])
+    placed = np.stack([key_slots(pieces, 64), places]).view(np.uint64)
+    np.add.at(keys[0], owners, key_slots(placed, 64).view(np.uint64))
+    return keys
+
+
 def key_slots(keys: np.ndarray, bits: int) -> np.ndarray:
     """Hash `packed_keys` to numbers of ``bits`` bits."""
     mixed = keys[0] * _MULTIPLIERS[0] + keys[1] * _MULTIPLIERS[1]

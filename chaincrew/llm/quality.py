@@ -14,21 +14,25 @@ from pyspark.sql import functions as F
 from chaincrew.llm.arrays import list_array, slice_bounds, text_slices
 from chaincrew.llm.corpus import ids_and_texts, sample_by_hash, text_or_empty
 from chaincrew.llm.network import Network, fit_network
-from chaincrew.llm.word_vectors import N_POOLED, learn_word_vectors, pool
+from chaincrew.llm.word_vectors import N_POOLED, SLOT_BITS, learn_word_vectors, pool
 
 MIN_SCORE = 0.7
 
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """Scores a text by its tokens alone. The broadcast word vectors take a fixed 8 MB."""
+    """Scores a text by its tokens alone. The broadcast word vectors take 8 MB by default."""
 
     vectors: Broadcast[np.ndarray]
     network: Network
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 50_000
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_examples: int = 50_000,
+        slot_bits: int = SLOT_BITS,
     ) -> QualityClassifier:
         """Learn word vectors from all ``docs``, and the network from ``doc_id`` and ``quality``.
 
@@ -36,8 +40,11 @@ class QualityClassifier:
         Labels other than 0 and 1, labels with a null id and ids with both labels are left out, and
         repeated rows count once. Unless both labels remain, every text scores the smoothed share of
         label 1, which is 0.5 without any label. Other columns of both tables are ignored.
+
+        Tokens of one shape share ``2 ** slot_bits`` vectors, so raise it for a large vocabulary.
+        `learn_word_vectors` gives the cost in memory.
         """
-        vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(docs))
+        vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(docs, slot_bits))
         examples = _examples(docs, labels, vectors, max_examples)
         features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, N_POOLED)
         return cls(vectors, fit_network(features, examples["quality"].to_numpy()))

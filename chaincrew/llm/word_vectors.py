@@ -2,8 +2,9 @@
 
 Every token has a fixed sparse random index vector. Its word vector is the sum of the index vectors
 of its neighbors over the whole corpus, left neighbors in one half and right ones in the other.
-Tokens are words, runs of symbols and line breaks. They are hashed into a fixed number of slots per
-shape, so the table's size does not depend on the corpus and unseen words have vectors too.
+Tokens are words, runs of symbols and line breaks, and single characters in scripts without spaces.
+All their bytes are hashed into a chosen number of slots per shape, so the table's size does not
+depend on the corpus and unseen words have vectors too. Tokens in one slot share a vector.
 """
 
 from __future__ import annotations
@@ -17,17 +18,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chaincrew.llm.arrays import key_slots, packed_keys, raw_bytes, text_slices
+from chaincrew.llm.arrays import folded_keys, key_slots, raw_bytes, text_slices
 from chaincrew.llm.corpus import text_or_empty
 
 SLOT_BITS = 13
-N_SLOTS = 4 << SLOT_BITS
+N_SHAPES = 4
+N_SLOTS = N_SHAPES << SLOT_BITS
 INDEX_DIMENSIONS = 32
 DIMENSIONS = 2 * INDEX_DIMENSIONS
 INDEX_SIGNS = (1, 1, -1, -1)
 LAGS = (1, 2, 3)
 N_POOLED = DIMENSIONS + len(LAGS) + 2
 TOKENS_AT_ONCE = 8192
+# A longer run of non-ASCII bytes is taken for text without spaces, not for a word.
+LONGEST_WORD_BYTES = 40
 
 _SYMBOL, _WORD, _LINE_BREAK, _SPACE = range(4)
 _BYTE_KINDS = np.full(256, _SYMBOL, np.uint8)
@@ -35,20 +39,29 @@ _BYTE_KINDS[[*(string.ascii_letters + string.digits).encode(), *range(0x80, 0x10
 _BYTE_KINDS[list(b"\n")] = _LINE_BREAK
 _BYTE_KINDS[list(b" \t\v\f\r")] = _SPACE
 _IS_TALL = np.isin(np.arange(256), list((string.ascii_uppercase + string.digits).encode()))
+# The first bytes of U+3000 to U+9FFF: Chinese and Japanese characters and their punctuation.
+_STARTS_IDEOGRAPH = np.isin(np.arange(256), range(0xE3, 0xEA))
 
 
-def learn_word_vectors(docs: DataFrame) -> np.ndarray:
+def learn_word_vectors(docs: DataFrame, slot_bits: int = SLOT_BITS) -> np.ndarray:
     """One unit vector per slot, from every token of ``docs``; zero for a slot that none fell in.
 
-    Each task adds up its own documents and sends at most ``N_SLOTS`` rows. The sums are whole
+    Each shape of token has ``2 ** slot_bits`` slots, which makes ``N_SLOTS`` in all by default. One
+    more bit halves the number of words that share a vector, and doubles both the result (8 MB by
+    default) and each task's sums (16 MB).
+
+    Each task adds up its own documents and sends at most one row per slot. The sums are whole
     numbers, so the result does not depend on the partitioning.
     """
+    if slot_bits < 1:
+        raise ValueError("slot_bits must be at least 1")
+    n_slots = N_SHAPES << slot_bits
     columns = [f"d{dimension}" for dimension in range(DIMENSIONS)]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((N_SLOTS, DIMENSIONS), np.int64)
+        sums = np.zeros((n_slots, DIMENSIONS), np.int64)
         for rows in text_slices(batches):
-            _add_neighbors(sums, *token_slots(rows["text"]))
+            _add_neighbors(sums, *token_slots(rows["text"], slot_bits))
         used = np.flatnonzero(sums.any(axis=1))
         yield pa.record_batch([used, *sums[used].T], ["slot", *columns])
 
@@ -59,7 +72,7 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
         .sum(*columns)
         .toArrow()
     )
-    vectors = np.zeros((N_SLOTS, DIMENSIONS))
+    vectors = np.zeros((n_slots, DIMENSIONS))
     vectors[totals["slot"].to_numpy()] = np.column_stack(totals.columns[1:])
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     return (vectors / np.maximum(lengths, 1)).astype(np.float32)
@@ -71,7 +84,7 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     They are the mean word vector, the mean cosine of the vectors at each of the ``LAGS``, which
     shows repetition, the mean vector's length, and a measure of how few tokens these rest on.
     """
-    slots, offsets = token_slots(texts)
+    slots, offsets = token_slots(texts, slot_bits=(len(vectors) // N_SHAPES).bit_length() - 1)
     sums = np.zeros((len(texts), DIMENSIONS + len(LAGS)))
     for row, (start, end) in enumerate(pairwise(offsets.tolist())):
         for first in range(start, end, TOKENS_AT_ONCE):
@@ -88,27 +101,40 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     return pooled.astype(np.float32)
 
 
-def token_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def token_slots(texts: pa.Array, slot_bits: int = SLOT_BITS) -> tuple[np.ndarray, np.ndarray]:
     """The slot of every token, and the offsets between the texts' tokens."""
     data, text_offsets = raw_bytes(texts)
     kinds = _BYTE_KINDS.take(data)
     is_cut = np.ones(len(data) + 1, bool)
     is_cut[1:-1] = kinds[1:] != kinds[:-1]
     is_cut[text_offsets] = True
+    is_cut[_character_cuts(data, is_cut)] = True
     cuts = np.flatnonzero(is_cut)
     tokens = np.flatnonzero(kinds[cuts[:-1]] != _SPACE)
     starts, ends = cuts[tokens], cuts[tokens + 1]
     # The shapes: lower case, capitalized, capitals or digits at both ends, and not a word.
     word_shapes = _IS_TALL[data[starts]] * (1 + _IS_TALL[data[ends - 1]])
     shapes = np.where(kinds[starts] == _WORD, word_shapes, 3)
-    slots = shapes << SLOT_BITS | key_slots(packed_keys(data, starts, ends), SLOT_BITS)
+    slots = shapes << slot_bits | key_slots(folded_keys(data, starts, ends), slot_bits)
     return slots, starts.searchsorted(text_offsets)
 
 
+def _character_cuts(data: np.ndarray, is_cut: np.ndarray) -> np.ndarray:
+    """The edges of the characters in each non-ASCII run that is long or holds an ideograph."""
+    places = np.flatnonzero(data >= 0x80)
+    is_first = is_cut[places] | (data[places - 1] < 0x80)
+    runs = np.cumsum(is_first)
+    is_unspaced = np.bincount(runs) > LONGEST_WORD_BYTES
+    is_unspaced[runs[_STARTS_IDEOGRAPH[data[places]]]] = True
+    is_split = is_unspaced[runs]
+    character_starts = places[is_split & (data[places] >= 0xC0)]
+    return np.concatenate([character_starts, places[is_split & np.roll(is_first, -1)] + 1])
+
+
 @cache
-def _index_dimensions() -> np.ndarray:
+def _index_dimensions(n_slots: int) -> np.ndarray:
     """For each of the ``INDEX_SIGNS``, the dimension that it takes in each slot's index vector."""
-    shuffled = np.random.default_rng(0).random((INDEX_DIMENSIONS, N_SLOTS)).argsort(axis=0)
+    shuffled = np.random.default_rng(0).random((INDEX_DIMENSIONS, n_slots)).argsort(axis=0)
     return shuffled[: len(INDEX_SIGNS)].astype(np.uint8)
 
 
@@ -119,5 +145,5 @@ def _add_neighbors(sums: np.ndarray, slots: np.ndarray, offsets: np.ndarray) ->
     left, right = slots[later - 1], slots[later]
     for own, neighbors, half in ((right, left, 0), (left, right, INDEX_DIMENSIONS)):
         first_cells = own * DIMENSIONS + half
-        for dimensions, sign in zip(_index_dimensions(), INDEX_SIGNS):
+        for dimensions, sign in zip(_index_dimensions(len(sums)), INDEX_SIGNS):
             np.add.at(sums.ravel(), first_cells + dimensions[neighbors], sign)

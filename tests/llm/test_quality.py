@@ -39,6 +39,40 @@ def test_words_with_the_same_neighbors_get_the_same_vector_in_any_partitioning(s
     assert np.array_equal(vectors, learn_word_vectors(docs.repartition(5)))
 
 
+@pytest.mark.parametrize("length", [15, 16, 30, 31, 300])
+def test_every_byte_of_a_token_bears_on_its_slot(length):
+    words = ["a" * at + "b" + "a" * (length - at - 1) for at in range(length)] + ["a" * length]
+    slots = token_slots(pa.array(words))[0].tolist()
+    assert len(set(slots)) > 0.95 * len(words)
+    assert slots == [token_slots(pa.array([word]))[0].item() for word in words]
+
+
+def test_scripts_without_spaces_are_read_by_character_and_other_words_stay_whole():
+    thai = "ภาษาไทยเขียนโดยไม่เว้นวรรค"
+    tokens = {
+        "今天天气很好。": list("今天天气很好。"),
+        "abcひらがなdef": ["abc", *"ひらがな", "def"],
+        thai: list(thai),
+        "": [],
+        "größer предложение": ["größer", "предложение"],
+        "продолжение": ["продолжение"],
+    }
+    slots, offsets = token_slots(pa.array(list(tokens)))
+    assert np.diff(offsets).tolist() == list(map(len, tokens.values()))
+    assert np.array_equal(slots, token_slots(pa.array(map(" ".join, tokens.values())))[0])
+
+
+def test_more_slots_tell_apart_words_that_share_one(spark):
+    words = np.array([f"word{number}" for number in range(1000)])
+    slots = token_slots(pa.array(words))[0]
+    one, other = words[slots == np.bincount(slots).argmax()][:2].tolist()
+    corpus = frame(spark, [(0, f"the {one} sat"), (1, f"a {other} is")])
+    vectors = QualityClassifier.fit(corpus, label_frame(spark, []), slot_bits=15).vectors.value
+    pooled = pool(pa.array([one, other]), vectors)[:, : word_vectors.DIMENSIONS]
+    assert len(vectors) == 4 * 2**15
+    assert np.allclose(np.linalg.norm(pooled, axis=1), 1) and pooled[0] @ pooled[1] < 0.6
+
+
 def test_pooling_covers_the_whole_text_whatever_the_step(monkeypatch):
     vectors = np.random.default_rng(0).normal(size=(word_vectors.N_SLOTS, word_vectors.DIMENSIONS))
     texts = pa.array([prose(Random(0), 500), "", "one", "two words"])
