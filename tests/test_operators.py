@@ -1,6 +1,7 @@
 """The skew-proof operators against the plain, single-task way of doing the same."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from itertools import permutations
 from random import Random
@@ -21,7 +22,7 @@ from chaincrew.operators.quantiles import SortedValues
 from chaincrew.operators.ridge import fit_ridge
 from chaincrew.operators.skew import salted_join
 from chaincrew.operators.top import top_distinct
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plans_run_by, rows_of
 
 
 @pytest.fixture
@@ -205,6 +206,38 @@ def test_ridge_reaches_the_exact_solution_in_one_block_or_many(frame, block_rows
     assert {name: row.n_rows for name, row in fitted.items()} == Counter(sum(features, []))
 
 
+@pytest.fixture(scope="module")
+def ridge_of_many_blocks(spark):
+    """A fit where broadcasts are allowed, with a block and a feature of its own for every row."""
+    targets = np.arange(10.0 * spark.sparkContext.defaultParallelism)
+    features = [["common", f"own {n}"] for n in range(len(targets))]
+    rows = spark.createDataFrame(pa.table({"features": features, "target": targets}))
+    fitted = []
+    plans = plans_run_by(spark, lambda: fitted.extend(rows_of(fit_ridge(rows, 10, 1e-4, 1))))
+    return targets, fitted, "".join(plans)
+
+
+def test_ridge_broadcasts_no_table(ridge_of_many_blocks):
+    *_, plans = ridge_of_many_blocks
+    assert "FlatMapCoGroupsInArrow" in plans
+    assert plans.count("BroadcastExchange") == 0
+
+
+def test_ridge_samples_no_whole_rows_to_sort_them(ridge_of_many_blocks):
+    *_, plans = ridge_of_many_blocks
+    keys = re.findall(r"rangepartitioning\((.*)", plans)
+    assert keys and not any(re.search(r"features#\d+ ASC", key) for key in keys)
+
+
+def test_ridge_stays_exact_when_blocks_share_tasks(ridge_of_many_blocks):
+    targets, fitted, plans = ridge_of_many_blocks
+    tasks = re.findall(r"hashpartitioning\(block#\w+, (\d+)\)", plans)
+    assert max(map(int, tasks)) < len(targets) / 2
+
+    own = [(f"own {n}", 1, surplus / 11) for n, surplus in enumerate(targets - targets.mean())]
+    assert_same_rows(fitted, [("common", len(targets), 0.0), *own])
+
+
 def test_bootstrap_does_not_depend_on_partitioning(skewed):
     def intervals(rows: DataFrame) -> list[tuple]:
         return rows_of(bootstrap_mean(rows.dropna(), ["key"], "value", F.xxhash64("play_id")))
