benchmark_contamination: write the postings without sorting them

Symptom: Building the positional index spilled twice the input's size to disk.
Evidence: On 0.51 GB, all 1,050 MB of spill came from the index write, where each task sorted one row per word and held up to 369 MB.
Fix: Stream the same postings straight into the files. Searches fetch a term's list by a join, which needs no order.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1106 -> 1275 s, shuffle 0.39 -> 0.39 GB, spill 1.59 -> 0.00 GB, read 3.20 -> 2.87 GB, longest task 58 -> 42 s, peak JVM execution memory of a task 738 -> 104 MB; at 6 GB of input CPU 7632 -> 7368 s, shuffle 4.40 -> 4.39 GB, spill 19.10 -> 0.00 GB, read 32.77 -> 28.08 GB, longest task 167 -> 106 s, peak JVM execution memory of a task 738 -> 252 MB; with hot keys, at 0.6 GB of input CPU 807 -> 548 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 0.80 GB, longest task 31 -> 16 s, peak JVM execution memory of a task 570 -> 107 MB.

@@ -1,9 +1,12 @@
 """A positional inverted index of a corpus, and phrase search on it, in Spark SQL alone.
 
-The index is sharded by document: each file holds the postings of some documents, term by term. So
-building it needs no shuffle, and the list of the commonest word is spread over all files. A search
-starts from each phrase's rarest term, intersects that list with the next rarest at the right
-offset, and looks up the other terms only in the documents that are left.
+The index is sharded by document: each file holds the postings of some documents. So building it
+needs no shuffle, and the list of the commonest word is spread over all files. A search starts from
+each phrase's rarest term, intersects that list with the next rarest at the right offset, and looks
+up the other terms only in the documents that are left.
+
+A term's list is fetched by a join on the term, which needs no order in the files. So postings are
+written as they arise: to sort them, a task would have to hold a row for every word that it reads.
 """
 
 from __future__ import annotations
@@ -47,7 +50,6 @@ class PositionalIndex:
             ids_and_texts(docs)
             .withColumn("text_hash", F.xxhash64("text"))
             .select("doc_id", "text_hash", F.posexplode(terms).alias("position", "term"))
-            .sortWithinPartitions(F.hash("term"))
             .write.options(**_FILE_OPTIONS)
             .parquet(folder)
         )

@@ -6,7 +6,8 @@ import pytest
 
 from chaincrew.llm import queries
 from chaincrew.llm.decontamination import find_contamination
-from chaincrew.llm.positional_index import PositionalIndex
+from chaincrew.llm.positional_index import END_TERM, PositionalIndex
+from tests.comparing import plans_run_by
 from tests.llm.samples import bag, frame, odd_docs, with_clashes, words
 
 COUNTING = "one two three four five six seven eight nine ten eleven twelve"
@@ -79,6 +80,20 @@ def test_a_stored_index_answers_proximity_searches(spark, out_dir):
     )
 
 
+def test_every_word_is_indexed_without_a_sort_or_a_shuffle(spark, out_dir):
+    docs = odd_docs() + LEAKING
+    rows = frame(spark, docs)
+    (plan,) = plans_run_by(spark, lambda: PositionalIndex.build(rows, out_dir))
+    assert "Generate" in plan and "Sort" not in plan
+    assert "Exchange" not in plan.partition("Generate")[0]
+    postings = PositionalIndex.open(spark, out_dir).postings
+    assert bag(postings.select("doc.doc_id", "position", "term")) == bag(
+        (doc_id, position, term)
+        for doc_id, text in docs
+        for position, term in enumerate([*words(text), END_TERM])
+    )
+
+
 def test_the_sample(spark, sample_dir, sample_docs):
     items = spark.read.parquet(f"{sample_dir}/benchmark.parquet").select("item_id", "text")
     assert bag(queries.benchmark_contamination(spark, sample_dir)) == bag(
