player_snap_counts: shuffle the player lists only once

Symptom: The query shuffled 302 MB for 0.08 GB of input.
Evidence: The wide player lists were shuffled for the join by play, and again (103 MB) to gather each game. The join with the repeated keys also shuffles all of them once those keys are too many to broadcast.
Fix: Deal the join by game and count snaps in its tasks, splitting games that share an old id by game_id. A bounded bitmap keeps single rows out of the join with the repeated keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1003 -> 667 s, shuffle 3.92 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.08 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 226 -> 168 MB; at 6 GB of input CPU 4118 -> 2880 s, shuffle 26.42 -> 12.96 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 6.92 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1042 -> 1037 s, shuffle 3.77 -> 2.44 GB, spill 0.47 -> 0.47 GB, read 1.06 -> 1.54 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 226 -> 238 MB.

@@ -17,12 +17,18 @@ from pyspark.sql import functions as F
 
 from chaincrew.functions.predicates import all_known, has_tag
 from chaincrew.functions.totals import TOTALS, epa_totals
+from chaincrew.operators.dedupe import BLOCK, play_id_block
 from chaincrew.operators.membership import flag_possible_matches
-from chaincrew.operators.skew import HotKeys, salted_join
+from chaincrew.operators.skew import ROWS_PER_PART, HotKeys, salted_join
 from chaincrew.sources.schemas import PARTICIPATION_KEY, PLAY_KEY, TAG_COLUMNS
 
 PLAY_AND_WEEK_KEY = [*PLAY_KEY, "week"]
 
+# A game as participation names it, or one block of play ids of a very large game.
+GAME_BLOCK = ["season", "old_game_id", BLOCK]
+# A game shares its task with many others, so it counts as hot well before it would fill one.
+ROWS_PER_GAME_PART = ROWS_PER_PART // 10
+
 
 def with_participation(plays: DataFrame, participation: DataFrame) -> DataFrame:
     """Each play with each of its participation rows, or alone with ``matched`` false."""
@@ -31,6 +37,22 @@ def with_participation(plays: DataFrame, participation: DataFrame) -> DataFrame:
     return joined.withColumn("matched", F.col("matched").isNotNull())
 
 
+def find_hot_games(plays: DataFrame, rows_per_part: int = ROWS_PER_GAME_PART) -> HotKeys:
+    """The values of `GAME_BLOCK` that have too many plays for one task."""
+    return HotKeys.find(_with_block(plays), None, GAME_BLOCK, rows_per_part)
+
+
+def join_by_game(plays: DataFrame, side: DataFrame, hot_games: HotKeys) -> DataFrame:
+    """Inner join to a ``side`` with one row per participation key, leaving each game in one task.
+
+    Where many games share an ``old_game_id``, they are split up by their ``game_id``.
+    """
+    key = [*PARTICIPATION_KEY, BLOCK]
+    return hot_games.join(
+        _with_block(plays), _with_block(side), key, "inner", GAME_BLOCK, split_by="game_id"
+    ).drop(BLOCK)
+
+
 def with_charting(
     plays: DataFrame, charting: DataFrame, key: Sequence[str] = PLAY_KEY
 ) -> DataFrame:
@@ -126,6 +148,10 @@ def with_team(rows: DataFrame, teams: DataFrame, how: str, **attributes: str) ->
     return rows.join(teams.select(F.col("team_abbr").alias("team"), *picked), "team", how)
 
 
+def _with_block(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(BLOCK, play_id_block())
+
+
 def _prefix_shared(side: DataFrame, prefix: str, plays: DataFrame, key: Sequence[str]) -> DataFrame:
     """Where both tables have a column that is no key, plays keep the plain name."""
     shared = set(side.columns) & set(plays.columns) - set(key)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaincrew.functions.predicates import all_known
@@ -36,14 +36,33 @@ class HotKeys:
         parts = materialize(_parts_of_hot_keys(left, right, list(key), rows_per_part), "hot-keys")
         return cls(None if parts.isEmpty() else parts)
 
-    def join(self, left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-        """Join on a ``key`` that holds the sampled columns, with the hot keys split up."""
+    def join(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        key: Sequence[str],
+        how: str,
+        group: Sequence[str] = (),
+        split_by: str | None = None,
+    ) -> DataFrame:
+        """Join on a ``key`` that holds the sampled columns, with the hot keys split up.
+
+        Rows that agree in ``group``, a part of the key, meet in one task unless they are hot. Hot
+        left rows are dealt into parts by their column ``split_by``, or else one by one.
+        """
         key = list(key)
         if self.parts is None:
+            if group:
+                return _join_in_groups(left, right, key, how, group)
             return left.join(right, key, how)
-        joined = _salted(left, self.parts, key, "_left", "_right").join(
-            _salted(right, self.parts, key, "_right", "_left"), [*key, *SALTS], how
-        )
+        left = _salted(left, self.parts, key, "_left", "_right", split_by)
+        right = _salted(right, self.parts, key, "_right", "_left")
+        key += SALTS
+        if group:
+            joined = _join_in_groups(left, right, key, how, [*group, *SALTS])
+        else:
+            # Unless the shuffle is spelled out, Spark may reuse a partitioning and undo the salt.
+            joined = left.repartition(*key).join(right.repartition(*key), key, how)
         # A visitor's key is surely on the other side, so one that met nobody is no unmatched row.
         visits = ["_left_visits", "_right_visits"]
         return joined.where(all_known(*visits) | (F.coalesce(*visits) == 1)).drop(*SALTS, *visits)
@@ -87,6 +106,31 @@ def salted_join(
     return HotKeys.find(left, right, key, rows_per_part).join(left, right, key, how)
 
 
+def _join_in_groups(
+    left: DataFrame, right: DataFrame, key: list[str], how: str, group: Sequence[str]
+) -> DataFrame:
+    """Join with the rows dealt out by ``group`` alone, which is a part of the ``key``.
+
+    A plain repartition by part of a join's key is overruled by default; one by id is kept.
+    """
+    n_tasks = _tasks_for_groups(left.sparkSession)
+    left, right = (
+        rows.withColumn("_task", F.pmod(F.hash(*group), n_tasks)).repartitionById(n_tasks, "_task")
+        for rows in (left, right)
+    )
+    return left.join(right, [*key, "_task"], how).drop("_task")
+
+
+def _tasks_for_groups(spark: SparkSession) -> int:
+    """More tasks than usual, as whole groups fill them unevenly and are often totalled there too.
+
+    Beyond a threshold Spark holds a shuffle's rows in memory to sort them, so it is not crossed.
+    """
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    threshold = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return 3 * usual if usual > threshold else min(3 * usual, threshold)
+
+
 def _parts_of_hot_keys(
     left: DataFrame, right: DataFrame, key: list[str], rows_per_part: int
 ) -> DataFrame:
@@ -108,20 +152,26 @@ def _parts_of_hot_keys(
     )
 
 
-def _salted(rows: DataFrame, parts: DataFrame, key: list[str], own: str, other: str) -> DataFrame:
+def _salted(
+    rows: DataFrame,
+    parts: DataFrame,
+    key: list[str],
+    own: str,
+    other: str,
+    split_by: str | None = None,
+) -> DataFrame:
     """Deal each row into one of its own side's parts, and send it to all of the other side's.
 
-    Copies can only be told apart by their place in the table, which a retried scan reproduces. The
-    shuffle is spelled out, or Spark may reuse a partitioning by the key alone and undo the salt.
+    Copies can only be told apart by their place in the table, which a retried scan reproduces.
     """
+    place = F.col(split_by) if split_by else F.monotonically_increasing_id()
     sampled_key = F.struct(*parts.schema["_key"].dataType.names)
     own_parts = F.coalesce(f"{own}_parts", F.lit(1))
     visits = F.coalesce(F.when(all_known(*key), F.col(f"{other}_parts")), F.lit(1))
     return (
-        rows.withColumns({"_key": sampled_key, "_place": F.monotonically_increasing_id()})
+        rows.withColumns({"_key": sampled_key, "_place": place})
         .join(parts, "_key", "left")
         .withColumns({f"{own}_salt": F.pmod(F.hash("_place"), own_parts), f"{own}_visits": visits})
         .withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(0).cast("long"), visits - 1)))
         .drop("_place", *parts.columns)
-        .repartition(*key, *SALTS)
     )

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from chaincrew.functions.aggregates import ratio, share, success_share
 from chaincrew.functions.predicates import all_known, is_dropback, is_finite, is_rated, is_scrimmage
-from chaincrew.operators.dedupe import distinct_facts, play_id_block
+from chaincrew.operators.dedupe import distinct_facts
+from chaincrew.operators.joins import find_hot_games
 from chaincrew.operators.lineups import LINEUP_FACTS, LINEUP_SIZE, with_players
 from chaincrew.operators.partners import top_partners
 from chaincrew.operators.sides import DEFENSE, OFFENSE, by_side, for_side
-from chaincrew.operators.skew import with_group_totals
+from chaincrew.operators.skew import HotKeys, with_group_totals
 from chaincrew.sources.inputs import read_table
 from chaincrew.sources.schemas import PARTICIPATION, PLAYS
 
@@ -21,9 +22,11 @@ from chaincrew.sources.schemas import PARTICIPATION, PLAYS
 def player_snap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's snaps in every game, and their share of the team's plays that list players."""
     unit = ["game_id", "side", "team"]
-    plays = _plays_with_players(spark, data_dir, is_scrimmage(), OFFENSE, DEFENSE)
-    # With a game's plays together, its 22 rows per play are counted before they are shuffled.
-    plays = plays.repartition("game_id", play_id_block())
+    hot_games = find_hot_games(read_table(spark, data_dir, PLAYS).where(is_scrimmage()))
+    # The join leaves a game's plays together, so its 22 rows per play are counted where they arise.
+    plays = _plays_with_players(
+        spark, data_dir, is_scrimmage(), OFFENSE, DEFENSE, hot_games=hot_games
+    )
     snaps = _seats(plays).groupBy(*unit, "player_id").agg(F.count("*").alias("snaps"))
     return _beside_unit(snaps, unit, "snaps").select(
         *unit, "player_id", "snaps", (F.col("snaps") / F.col("unit_snaps")).alias("snap_share")
@@ -90,10 +93,12 @@ def teammate_pairs(spark: SparkSession, data_dir: str, per_player: int = 3) -> D
 
 
 def _plays_with_players(
-    spark: SparkSession, data_dir: str, where: Column, *sides: str
+    spark: SparkSession, data_dir: str, where: Column, *sides: str, hot_games: HotKeys | None = None
 ) -> DataFrame:
     plays = distinct_facts(read_table(spark, data_dir, PLAYS), where, *LINEUP_FACTS)
-    return with_players(plays, read_table(spark, data_dir, PARTICIPATION), *sides)
+    return with_players(
+        plays, read_table(spark, data_dir, PARTICIPATION), *sides, hot_games=hot_games
+    )
 
 
 def _seats(plays: DataFrame) -> DataFrame:

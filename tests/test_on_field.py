@@ -1,9 +1,15 @@
-"""Figures with and without a player, where single plays dwarf all others."""
+"""Attaching players to plays, and figures with and without a player."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from chaincrew.plans.players.on_field import player_on_off
-from tests.comparing import rows_of
+from chaincrew.operators import membership
+from chaincrew.operators.joins import find_hot_games
+from chaincrew.operators.lineups import with_players
+from chaincrew.plans.players.on_field import player_on_off, player_snap_counts
+from chaincrew.sources.inputs import read_table
+from chaincrew.sources.schemas import PARTICIPATION, PLAYS
+from tests.comparing import assert_as_defined, plans_run_by, rows_of
 from tests.league import on_field, play
 
 
@@ -16,3 +22,65 @@ def test_an_extreme_play_stays_out_of_the_mean_without_its_players(spark, league
         ("a", extreme / 2, 0.5),
         ("b", 1.0, extreme),
     ]
+
+
+def test_snap_counts_with_null_keys_repeats_and_empty_lists(spark_at_scale, league):
+    plays = [play(1), play(1), play(2), play(3), play(4, posteam=None), play(5, old_game_id=None)]
+    plays += [play(1 << 40), play(1, game_id="G2", old_game_id="old-G1"), play(6)]
+    lineups = [
+        on_field(1, offense_players="a;b"),
+        on_field(1, offense_players=" b ;c"),
+        on_field(2, offense_players="a;;a", defense_players=""),
+        *[on_field(3)] * 2,
+        on_field(4, offense_players="a", defense_players="x"),
+        on_field(5, old_game_id=None, offense_players="nobody"),
+        on_field(None, offense_players="nobody"),
+        on_field(1 << 40, offense_players="a"),
+    ]
+    result = player_snap_counts(spark_at_scale, league(plays=plays, participation=lineups))
+    assert rows_of(result) == [
+        ("G1", "defense", "B", "x", 1, 1.0),
+        ("G1", "offense", "A", "a", 3, 1.0),
+        ("G1", "offense", "A", "b", 1, 1 / 3),
+        ("G1", "offense", "A", "c", 1, 1 / 3),
+        *(("G2", "offense", "A", player, 1, 1.0) for player in "abc"),
+    ]
+
+
+def test_snaps_are_counted_in_the_tasks_that_join_the_players(spark_at_scale, messy_dir):
+    session = spark_at_scale.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.requireAllClusterKeysForCoPartition", True)
+    plans = plans_run_by(session, lambda: player_snap_counts(session, messy_dir))
+    (plan,) = (plan for plan in plans if "posexplode" in plan)
+    between = plan.partition("Generate")[2].partition("SortMergeJoin Inner")[0]
+    assert "Exchange" not in between
+    assert "SortMergeJoin Inner" in plan
+
+
+def test_rows_wrongly_suspected_of_repeats_keep_their_players(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(membership, "BITMAP_WORDS", 1)
+    assert_as_defined(player_snap_counts(spark, messy_dir), player_snap_counts, messy_dir)
+
+
+def test_lists_of_single_rows_meet_their_plays_without_an_earlier_shuffle(
+    spark_at_scale, messy_dir
+):
+    plays, side = (read_table(spark_at_scale, messy_dir, table) for table in (PLAYS, PARTICIPATION))
+    plan = with_players(plays, side, "offense")._jdf.queryExecution().executedPlan().toString()
+    above_scan = plan.partition("Union")[2].partition("participation.parquet")[0]
+    assert "participation.parquet" in plan and "Exchange" not in above_scan
+
+
+@pytest.mark.parametrize("rows_per_part", [10, 1000])
+def test_games_stay_whole_even_where_many_share_an_old_id(spark_at_scale, league, rows_per_part):
+    data_dir = league(
+        plays=[play(n, game_id=f"G{g}", old_game_id="old-G1") for g in range(30) for n in range(9)],
+        participation=[on_field(n, offense_players=f"p{n}") for n in range(1, 12)],
+    )
+    plays, side = (read_table(spark_at_scale, data_dir, table) for table in (PLAYS, PARTICIPATION))
+    joined = with_players(plays, side, "offense", hot_games=find_hot_games(plays, rows_per_part))
+    assert rows_of(joined) == rows_of(with_players(plays, side, "offense"))
+    places = set(rows_of(joined.select("game_id", F.spark_partition_id())))
+    assert len(places) == 30
+    assert (len({task for _, task in places}) > 1) == (rows_per_part == 10)
