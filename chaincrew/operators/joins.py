plays_with_participation: shuffle the rows of a game together

Symptom: The query shuffled 296 MB for 0.08 GB of input.
Evidence: Each table is shuffled once with all its columns (158 and 138 MB). Dealing by play scatters rows that repeat the same game, teams and players, so they compress poorly.
Fix: Deal both sides of the join by game. Oversized games are still dealt by play, hot plays are still salted, and bucketed tables keep their join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 545 -> 957 s, shuffle 3.61 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.11 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 214 -> 71 MB; at 6 GB of input CPU 3720 -> 2868 s, shuffle 21.65 -> 15.29 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 6.49 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 361 -> 403 MB; with hot keys, at 1 GB of input CPU 1000 -> 637 s, shuffle 3.58 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.17 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 214 -> 105 MB.

@@ -30,10 +30,27 @@ GAME_BLOCK = ["season", "old_game_id", BLOCK]
 ROWS_PER_GAME_PART = ROWS_PER_PART // 10
 
 
-def with_participation(plays: DataFrame, participation: DataFrame) -> DataFrame:
-    """Each play with each of its participation rows, or alone with ``matched`` false."""
+def with_participation(
+    plays: DataFrame, participation: DataFrame, by_game: bool = False
+) -> DataFrame:
+    """Each play with each of its participation rows, or alone with ``matched`` false.
+
+    With ``by_game``, the rows of a game are shuffled together. They repeat its teams and players,
+    so they compress better than rows that are dealt out play by play.
+    """
     side = _prefix_shared(participation, "participation", plays, PARTICIPATION_KEY)
-    joined = salted_join(plays, side.withColumn("matched", F.lit(True)), PARTICIPATION_KEY, "left")
+    side = side.withColumn("matched", F.lit(True))
+    if by_game:
+        joined = salted_join(
+            _with_block(plays),
+            _with_block(side),
+            [*PARTICIPATION_KEY, BLOCK],
+            "left",
+            group=GAME_BLOCK,
+            rows_per_group=ROWS_PER_GAME_PART,
+        ).drop(BLOCK)
+    else:
+        joined = salted_join(plays, side, PARTICIPATION_KEY, "left")
     return joined.withColumn("matched", F.col("matched").isNotNull())
 
 
@@ -45,12 +62,12 @@ def find_hot_games(plays: DataFrame, rows_per_part: int = ROWS_PER_GAME_PART) ->
 def join_by_game(plays: DataFrame, side: DataFrame, hot_games: HotKeys) -> DataFrame:
     """Inner join to a ``side`` with one row per participation key, leaving each game in one task.
 
-    Where many games share an ``old_game_id``, they are split up by their ``game_id``.
+    Where many games share an ``old_game_id``, they are split up by their ``game_id``. The tasks
+    are kept small, to leave room for the totals per game that follow in them.
     """
-    key = [*PARTICIPATION_KEY, BLOCK]
-    return hot_games.join(
-        _with_block(plays), _with_block(side), key, "inner", GAME_BLOCK, split_by="game_id"
-    ).drop(BLOCK)
+    plays, side, key = _with_block(plays), _with_block(side), [*PARTICIPATION_KEY, BLOCK]
+    joined = hot_games.join(plays, side, key, "inner", GAME_BLOCK, split_by="game_id", headroom=3)
+    return joined.drop(BLOCK)
 
 
 def with_charting(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,12 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaincrew.functions.predicates import all_known
+from chaincrew.operators.membership import flag_possible_matches
 from chaincrew.sources.workspace import materialize
 
 # A key with more rows than this on one side of a join is split into parts of about this size.
 ROWS_PER_PART = 200_000
 SAMPLED_ROWS_PER_PART = 50
 SALTS = ["_left_salt", "_right_salt"]
+# Whole groups fill tasks less evenly than single keys, so their join gets some more tasks.
+GROUP_HEADROOM = 1.25
 
 
 @dataclass(frozen=True)
@@ -44,22 +48,24 @@ class HotKeys:
         how: str,
         group: Sequence[str] = (),
         split_by: str | None = None,
+        headroom: float = GROUP_HEADROOM,
     ) -> DataFrame:
         """Join on a ``key`` that holds the sampled columns, with the hot keys split up.
 
         Rows that agree in ``group``, a part of the key, meet in one task unless they are hot. Hot
-        left rows are dealt into parts by their column ``split_by``, or else one by one.
+        left rows are dealt into parts by their column ``split_by``, or else one by one. A join in
+        groups has ``headroom`` times the usual number of tasks.
         """
         key = list(key)
         if self.parts is None:
             if group:
-                return _join_in_groups(left, right, key, how, group)
+                return _join_in_groups(left, right, key, how, group, headroom)
             return left.join(right, key, how)
         left = _salted(left, self.parts, key, "_left", "_right", split_by)
         right = _salted(right, self.parts, key, "_right", "_left")
         key += SALTS
         if group:
-            joined = _join_in_groups(left, right, key, how, [*group, *SALTS])
+            joined = _join_in_groups(left, right, key, how, [*group, *SALTS], headroom)
         else:
             # Unless the shuffle is spelled out, Spark may reuse a partitioning and undo the salt.
             joined = left.repartition(*key).join(right.repartition(*key), key, how)
@@ -96,24 +102,47 @@ def salted_join(
     key: Sequence[str],
     how: str,
     rows_per_part: int = ROWS_PER_PART,
+    group: Sequence[str] = (),
+    rows_per_group: int = ROWS_PER_PART,
 ) -> DataFrame:
     """The same rows as ``left.join(right, key, how)``, with hot keys split up.
 
     Spark never splits the optional side of an outer join. So a sample finds the hot keys, null ones
     included; their rows are dealt into parts, and the other side's rows visit every part. The
     sample decides only where rows are joined, never whether.
+
+    Rows that agree in ``group``, a part of the key, meet in one task. A group of more than
+    ``rows_per_group`` is dealt out key by key. The key must then have equal types on both sides.
     """
-    return HotKeys.find(left, right, key, rows_per_part).join(left, right, key, how)
+    if not group:
+        return HotKeys.find(left, right, key, rows_per_part).join(left, right, key, how)
+    hot_groups = HotKeys.find(left, right, group, min(rows_per_group, rows_per_part))
+    if hot_groups.parts is None:
+        return hot_groups.join(left, right, key, how, group)
+    hot_keys = HotKeys.find(left, right, key, rows_per_part)
+    dealt_by = F.when(F.col("_is_hot"), F.hash(*key)).otherwise(F.hash(*group))
+    left, right = (
+        flag_possible_matches(rows, hot_groups.parts.select("_key.*"), "_is_hot", *group)
+        .withColumn("_group", dealt_by)
+        .drop("_is_hot")
+        for rows in (left, right)
+    )
+    return hot_keys.join(left, right, [*key, "_group"], how, ["_group"]).drop("_group")
 
 
 def _join_in_groups(
-    left: DataFrame, right: DataFrame, key: list[str], how: str, group: Sequence[str]
+    left: DataFrame,
+    right: DataFrame,
+    key: list[str],
+    how: str,
+    group: Sequence[str],
+    headroom: float,
 ) -> DataFrame:
     """Join with the rows dealt out by ``group`` alone, which is a part of the ``key``.
 
     A plain repartition by part of a join's key is overruled by default; one by id is kept.
     """
-    n_tasks = _tasks_for_groups(left.sparkSession)
+    n_tasks = _tasks_for_groups(left.sparkSession, headroom)
     left, right = (
         rows.withColumn("_task", F.pmod(F.hash(*group), n_tasks)).repartitionById(n_tasks, "_task")
         for rows in (left, right)
@@ -121,14 +150,15 @@ def _join_in_groups(
     return left.join(right, [*key, "_task"], how).drop("_task")
 
 
-def _tasks_for_groups(spark: SparkSession) -> int:
-    """More tasks than usual, as whole groups fill them unevenly and are often totalled there too.
+def _tasks_for_groups(spark: SparkSession, headroom: float) -> int:
+    """The session's number of shuffle partitions, times ``headroom``.
 
     Beyond a threshold Spark holds a shuffle's rows in memory to sort them, so it is not crossed.
     """
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     threshold = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
-    return 3 * usual if usual > threshold else min(3 * usual, threshold)
+    wanted = math.ceil(headroom * usual)
+    return wanted if usual > threshold else min(wanted, threshold)
 
 
 def _parts_of_hot_keys(

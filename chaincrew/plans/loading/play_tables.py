@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chaincrew.functions import predicates
 from chaincrew.operators.joins import PLAY_AND_WEEK_KEY, with_charting, with_participation
 from chaincrew.operators.sides import by_side
-from chaincrew.sources.inputs import read_table
+from chaincrew.sources.inputs import CATALOG_PREFIX, read_table
 from chaincrew.sources.schemas import CHARTING, PARTICIPATION, PLAY_KEY, PLAYS, TAG_COLUMNS
 from chaincrew.sources.stored import store
 from chaincrew.sources.workspace import new_folder
@@ -26,8 +26,10 @@ def plays_with_participation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store every play with its participation rows, all columns kept; return the main columns."""
+    # Participation that is bucketed by play need not be shuffled at all.
+    by_game = not str(data_dir).startswith(CATALOG_PREFIX)
     joined = with_participation(
-        read_table(spark, data_dir, PLAYS), read_table(spark, data_dir, PARTICIPATION)
+        read_table(spark, data_dir, PLAYS), read_table(spark, data_dir, PARTICIPATION), by_game
     )
     return _store(joined, out_dir, "plays_with_participation").select(
         *PLAY_KEY, "old_game_id", *PLAY_OUTLINE, "matched", *FORMATION_COLUMNS

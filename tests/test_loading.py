@@ -289,3 +289,14 @@ def test_joined_tables_keep_all_columns(spark, league, out_dir, job, side_table)
     stored = spark.read.parquet(f"{out_dir}/{job.__name__}/season=2023")
     for table in (PLAYS, side_table):
         assert set(read_table(spark, data_dir, table).columns) - set(stored.columns) == {"season"}
+
+
+def test_a_game_is_joined_to_its_participation_in_one_task(spark_at_scale, league, out_dir):
+    plays = [play(n) for n in (*range(40), 1)] + [play(50, game_id="G2", old_game_id=None)]
+    lineups = [on_field(n) for n in (*range(30), 1, None)] + [on_field(50, old_game_id=None)]
+    data_dir = league(plays=plays, participation=lineups)
+    result = plays_with_participation(spark_at_scale, data_dir, out_dir)
+    assert_as_defined(result, plays_with_participation, data_dir)
+    stored = spark_at_scale.read.parquet(f"{out_dir}/plays_with_participation")
+    assert stored.where("game_id = 'G1'").select("_metadata.file_name").distinct().count() == 1
+    assert not [name for name in stored.columns if name.startswith("_")]

@@ -133,6 +133,24 @@ def test_salted_join_equals_the_plain_join(frame, how):
     assert salted.where("key = 'right'").select(F.spark_partition_id()).distinct().count() > 1
 
 
+@pytest.mark.parametrize("rows_per_part", [20, 1000])
+def test_a_join_in_groups_equals_the_plain_join_and_spreads_only_hot_ones(frame, rows_per_part):
+    shared = [("cold", n) for n in range(5)] + [("wide", n) for n in range(99)]
+    shared += [("deep", 1)] * 50 + [(None, n) for n in range(50)] + [("cold", None)]
+    games, plays = zip(*shared, ("deep", 2), ("lonely", 1))
+    left = frame(game=games, play=plays, a=list(range(len(games))))
+    games, plays = zip(*shared, ("wide", -1), ("unused", 1))
+    right = frame(game=games, play=plays, b=list(range(len(games))))
+    key = ["game", "play"]
+
+    joined = salted_join(left, right, key, "left", rows_per_part, group=["game"])
+
+    assert rows_of(joined) == rows_of(left.join(right, key, "left"))
+    places = set(rows_of(joined.select("game", F.spark_partition_id())))
+    spread = {game for game, n_tasks in Counter(game for game, _ in places).items() if n_tasks > 1}
+    assert spread == ({"wide", "deep", None} if rows_per_part == 20 else set())
+
+
 @pytest.mark.parametrize("crowd_size", [5, 1000])
 def test_top_partners_are_exact_with_and_without_crowds(frame, crowd_size):
     dice = Random(0)
